@@ -82,7 +82,7 @@ CHOICES = {
     "typical_chargeback_rate": [0.0125, 0.25, 0.5],
     "included_payments_count": [0, 1, 2],
     "linked_release_id": [520000018, 520000019],
-    "counterparty_id": [7] * 40 + list(range(100, 400)),
+    "counterparty_id": [7] * 250 + list(range(100, 400)),
     "user_id": [7] * 20 + list(range(100, 1600)),
     "time_to_resolution_seconds": [-18, 0, 18, 54, 3600, 86399],
 }

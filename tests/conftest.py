@@ -4,8 +4,6 @@ from pathlib import Path
 
 import pytest
 
-pytest.register_assert_rewrite("tests.helpers")
-
 from tests.awkward import write_awkward_tables
 from tests.helpers import spark_settings, write_tables
 from tillmark.session import build_session

@@ -5,14 +5,17 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillmark.sources.schemas import TABLE_COLUMNS, TABLE_OF, stored_schema
+from tillmark.storage.journal import Journal
 
 
 def at(text: str) -> datetime:
@@ -67,7 +70,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return pa.table(connection.execute(sql).arrow())
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -102,6 +105,22 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
             spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_write(table_name: str, after_commit: bool = False) -> Iterator[None]:
+    """Expect a job to stop at a table, with its files written and its commit just before or just behind it."""
+    commit = Journal.append
+
+    def stop_at_commit(journal: Journal, after: int, record: dict) -> None:
+        is_target = Path(journal.path).parent.name == table_name
+        if after_commit or not is_target:
+            commit(journal, after, record)
+        if is_target:
+            raise RuntimeError("stopped for the test")
+
+    with mock.patch.object(Journal, "append", stop_at_commit), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def _in_order(records) -> list[tuple]:
     def rank(value):
         return (0, 0) if value is None else (1, round(value, 6) if isinstance(value, float) else value)

@@ -24,6 +24,12 @@ def approved_sales(warehouse: Warehouse, *columns: Selected) -> DataFrame:
     return card_transactions(warehouse, *columns, where="is_sale AND is_approved")
 
 
+def with_dispute_flag(warehouse: Warehouse, cards: DataFrame) -> DataFrame:
+    """Card transactions with `disputed`: whether any chargeback names them."""
+    named = warehouse["stg_chargebacks"].selectExpr("card_transaction_id", "true AS disputed").distinct()
+    return cards.join(named, "card_transaction_id", "left").fillna(False, ["disputed"])
+
+
 def chargebacks(warehouse: Warehouse, *columns: Selected) -> DataFrame:
     """Chargebacks, each `chargeback_id` once."""
     return _once_each(warehouse["stg_chargebacks"], "chargeback_id", columns)

@@ -8,7 +8,7 @@ and doubles add whole numbers exactly up to 2^53, which is nine billion dollars
 totals and finer values fall back to ordinary double precision; nothing is cut off.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MILLION = 1e6
@@ -27,6 +27,11 @@ def exact_sum(value: Column | str) -> Column:
     return F.sum(to_micros(value)) / MILLION
 
 
+def exact_sum_over(value: Column | str, window: WindowSpec) -> Column:
+    """The sum of the non-null values in a window; null if there are none."""
+    return F.sum(to_micros(value)).over(window) / MILLION
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of the non-null values; 0 if there are none."""
     return F.coalesce(exact_sum(value), F.lit(0.0))

@@ -52,7 +52,7 @@ def hour_start(time: Column | str) -> Column:
 
 def month_number(time: Column | str) -> Column:
     """A count of months that rises by one from each calendar month to the next."""
-    return F.year(time) * 12 + F.month(time)
+    return F.year(time).cast("bigint") * 12 + F.month(time)
 
 
 def whole_elapsed(start: Column | str, end: Column | str, unit: str) -> Column:

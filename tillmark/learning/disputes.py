@@ -49,17 +49,15 @@ def chargeback_prediction(
 
 def dispute_examples(warehouse: Warehouse) -> DataFrame:
     """Each dated, approved sale with its label. The features come from its own row and its industry."""
-    disputed = warehouse["stg_chargebacks"].select("card_transaction_id", F.lit(True).alias("disputed")).distinct()
+    sales = facts.approved_sales(warehouse, "org_id", "created_at", "amount_usd", "risk_score", *_CARD_TRAITS)
     return (
-        facts.approved_sales(warehouse, "org_id", "created_at", "amount_usd", "risk_score", *_CARD_TRAITS)
-        .where("created_at IS NOT NULL")
-        .join(disputed, "card_transaction_id", "left")
+        facts.with_dispute_flag(warehouse, sales.where("created_at IS NOT NULL"))
         .join(org_links(warehouse["organizations"]), "org_id", "left")
         .select(
             "card_transaction_id",
             "created_at",
             "risk_score",
-            F.col("disputed").isNotNull().alias("disputed"),
+            "disputed",
             *_CARD_TRAITS,
             F.col("industry_id").cast("string").alias("industry"),
             log_odds("risk_score").alias("risk"),

@@ -1,6 +1,6 @@
 """Group orgs into usage segments."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +74,11 @@ def _cluster(points: DataFrame, segments: int, restarts: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
     points = points.withColumn("features", array_to_vector(F.array(*USAGE)))
-    runs = run_together(
-        points.sparkSession,
-        lambda seed: KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3, predictionCol="segment").fit(points),
-        range(restarts),
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails when there are fewer distinct points than segments.
+        kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3, solver="row", predictionCol="segment")
+        return kmeans.fit(points)
+
+    runs = run_together(points.sparkSession, fit, range(restarts))
     return min(runs, key=lambda model: model.summary.trainingCost).transform(points)

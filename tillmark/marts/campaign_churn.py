@@ -14,6 +14,14 @@ ACTIVATED_STATUSES = ("active", "past_due", "churned", "suspended")
 _COUNTS = ["attributed_orgs", "activated_orgs", "churned_orgs", "churned_within_90d"]
 
 
+def last_touch_campaigns(attributions: DataFrame) -> DataFrame:
+    """Each `org_id` with the `campaign_id` of its latest last touch. Ties go to the higher campaign id."""
+    touches = attributions.where("attribution_model = 'last_touch' AND organization_id IS NOT NULL").selectExpr(
+        "organization_id AS org_id", "touchpoint_at", "marketing_campaign_id AS campaign_id"
+    )
+    return latest_per_key(touches, ["org_id"], ["touchpoint_at", "campaign_id"]).drop("touchpoint_at")
+
+
 def campaign_cohort_churn(
     campaigns: DataFrame, attributions: DataFrame, summary: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -21,14 +29,10 @@ def campaign_cohort_churn(
 
     Internal and unknown orgs count as attributed, but can neither activate nor churn.
     """
-    touches = attributions.where(
-        (F.col("attribution_model") == "last_touch") & F.col("organization_id").isNotNull()
-    ).selectExpr("organization_id AS org_id", "touchpoint_at", "marketing_campaign_id AS campaign_id")
-
     churned = F.col("account_status") == "churned"
     left_early = whole_elapsed("org_created_at", "churned_at", "day") <= settings.early_churn_days
     cohorts = (
-        latest_per_key(touches, ["org_id"], ["touchpoint_at", "campaign_id"])
+        last_touch_campaigns(attributions)
         .join(summary, "org_id", "left")
         .groupBy("campaign_id")
         .agg(

@@ -87,6 +87,22 @@ class MetricQuery:
         )
 
 
+def query_metrics(
+    spark: SparkSession,
+    source: Source,
+    metrics: Sequence[str],
+    group_by: Sequence[str] = (),
+    grain: str | None = None,
+    where: dict[str, Any] | None = None,
+    between: tuple[date, date] | None = None,
+    with_total: bool = False,
+    target: str | None = None,
+) -> DataFrame:
+    """Any named metrics by time grain, dimensions and filter; from the stored marts if `target` is given."""
+    query = MetricQuery(metrics, group_by, grain, where or {}, between, with_total)
+    return query.from_stored(spark, target) if target else query.from_sources(spark, source)
+
+
 def _require(what: str, names: Iterable[str], offered: Collection[str]) -> None:
     for name in names:
         if name not in offered:

@@ -15,6 +15,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def shuffle_width(df: DataFrame) -> int:
+    """The session's number of shuffle partitions, for a shuffle that must not be merged into fewer tasks."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows of declarations or statuses. Arrow puts them in the plan, without a Python worker."""
     struct = StructType.fromDDL(schema)

@@ -13,7 +13,7 @@ from tillmark.marts.tables import store_mart, use_stored_inputs
 from tillmark.operators.frames import literal_frame
 from tillmark.plans.controls import control_figures
 from tillmark.quality.checks import ERROR, PASS, REPORT_SCHEMA, WARN, run_checks
-from tillmark.quality.quarantine import store_split_feeds
+from tillmark.quality.quarantine import screen_feeds
 from tillmark.quality.suites import checks_on
 from tillmark.sources.reader import Source
 from tillmark.sources.schemas import SOURCE_COLUMNS
@@ -56,8 +56,8 @@ def build_from_clean_feeds(
     """
     warehouse = Warehouse(spark, source, as_of, settings)
     target = resolve_target(spark, target)
-    for feed, split in store_split_feeds(spark, warehouse.sources, target).items():
-        warehouse[feed] = split.clean
+    for screened in screen_feeds(spark, warehouse.sources, target):
+        warehouse[screened.feed] = screened.clean()
     return build_models(warehouse, list(MODELS.values()), target, SOURCE_COLUMNS)
 
 

@@ -1,75 +1,81 @@
 """Split the fact feeds into rows that pass their error checks and rows that are set aside."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.catalog import STAGING, tagged
 from tillmark.concurrency import run_together
-from tillmark.operators.frames import union_all
+from tillmark.operators.frames import shuffle_width, union_all
 from tillmark.operators.joins import attach
 from tillmark.quality.checks import ERROR, AcceptedValues, NotNull
 from tillmark.quality.suites import checks_on
 from tillmark.sources.reader import Source, Sources, open_sources
-from tillmark.storage.tables import StoredTable
-from tillmark.storage.workspace import materialize, resolve_target
+from tillmark.storage.tables import Layout, StoredTable
+from tillmark.storage.workspace import resolve_target
 
 FEEDS = ("card_transactions", "payments", "chargebacks", "kyc_kyb_check_steps", "sanctions_screenings")
 # Feeds in which an id comes back with new content. In the others it can only come back as a copy.
 VERSIONED_FEEDS = ("payments",)
 
-# The most copies of one row that a single task writes back out.
+CLEAN = "clean"
+
+# The most copies of one row that are written back out in one piece.
 _COPIES_PER_CHUNK = 10_000
 
 
-@dataclass(frozen=True)
-class SplitFeed:
-    """`clean` has the raw schema and unique ids. `quarantined` has the other rows, each with a `reason`."""
+class ScreenedFeed:
+    """A feed's clean rows and its quarantine, stored under `screened/<feed>` in a target folder.
+
+    They are partitions of one write, by `reason`. So the feed is shuffled and written once, all files
+    have the raw schema, and a rerun replaces both in the same instant.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, feed: str):
+        self.feed = feed
+        self._table = StoredTable(spark, f"{target}/screened/{feed}", Layout("reason"))
+
+    def replace(self, raw: DataFrame) -> None:
+        self._table.replace(with_reasons(raw, self.feed))
+
+    def clean(self) -> DataFrame:
+        """The rows that pass, with the raw schema. Their ids are unique."""
+        return self._table.read().where(F.col("reason") == CLEAN).drop("reason")
 
-    clean: DataFrame
-    quarantined: DataFrame
+    def quarantined(self) -> DataFrame:
+        """All other rows, unchanged, each with its `reason`."""
+        return self._table.read().where(F.col("reason") != CLEAN)
 
 
-def split_feed(raw: DataFrame, feed: str) -> SplitFeed:
-    """Give each row the first reason that applies to it, or call it clean.
+def with_reasons(raw: DataFrame, feed: str) -> DataFrame:
+    """Every row of a feed with the first `reason` that applies to it, or `clean`.
 
     The reasons are `repeat` for all copies but one, `superseded` for older versions, then
     `missing_amount` and `unexpected_value` for failed error checks. A bad latest version does not
     bring an older one back.
     """
-    rows = materialize(raw.groupBy(*raw.columns).agg((F.count("*") - 1).alias("_repeats")))
-    judged, reasons = rows, _failed_checks(feed)
+    rows = raw.groupBy(*raw.columns).agg((F.count("*") - 1).alias("_repeats"))
+    originals, reasons = rows, _failed_checks(feed)
     if feed in VERSIONED_FEEDS:
-        judged = attach(rows, rows.groupBy("id").agg(F.max("loaded_at").alias("_newest")), ["id"])
+        originals = attach(rows, raw.groupBy("id").agg(F.max("loaded_at").alias("_newest")), ["id"])
         reasons.insert(0, F.when(F.col("loaded_at") < F.col("_newest"), "superseded"))
-    judged = judged.select(*raw.columns, F.coalesce(*reasons).alias("reason"))
-    repeats = _expand(rows, "_repeats").select(*raw.columns, F.lit("repeat").alias("reason"))
-    return SplitFeed(
-        clean=judged.where("reason IS NULL").drop("reason"),
-        quarantined=judged.where("reason IS NOT NULL").unionByName(repeats),
-    )
-
-
-def store_split_feeds(spark: SparkSession, sources: Sources, target: str) -> dict[str, SplitFeed]:
-    """Replace the tables `clean/<feed>` and `quarantine/<feed>` in `target`, and return them as stored."""
+    # The filter drops nothing. It makes both branches need the same columns, so they share one shuffle.
+    labelled = originals.where("_repeats >= 0").withColumn("reason", F.coalesce(*reasons, F.lit(CLEAN)))
+    repeats = _expand(rows, "_repeats").withColumn("reason", F.lit("repeat"))
+    return union_all([labelled, repeats]).select(*raw.columns, "reason")
 
-    def store(feed: str) -> SplitFeed:
-        split = split_feed(sources.read(feed), feed)
-        clean, quarantine = (StoredTable(spark, f"{target}/{part}/{feed}") for part in ("clean", "quarantine"))
-        quarantine.replace(split.quarantined)
-        clean.replace(split.clean)
-        return SplitFeed(clean.read(), quarantine.read())
 
-    return dict(zip(FEEDS, run_together(spark, store, FEEDS), strict=True))
+def screen_feeds(spark: SparkSession, sources: Sources, target: str) -> list[ScreenedFeed]:
+    """Replace the clean rows and the quarantine of all five feeds."""
+    screened = [ScreenedFeed(spark, target, feed) for feed in FEEDS]
+    run_together(spark, lambda each: each.replace(sources.read(each.feed)), screened)
+    return screened
 
 
 def quarantine_bad_rows(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store a clean table and a quarantine for each feed, and count the rows set aside by id and reason."""
-    stored = store_split_feeds(spark, open_sources(spark, source), resolve_target(spark, target))
+    screened = screen_feeds(spark, open_sources(spark, source), resolve_target(spark, target))
     set_aside = union_all(
-        split.quarantined.select(F.lit(feed).alias("table_name"), "id", "reason")
-        for feed, split in stored.items()
+        each.quarantined().select(F.lit(each.feed).alias("table_name"), "id", "reason") for each in screened
     )
     return set_aside.groupBy("table_name", "id", "reason").agg(F.count("*").alias("row_count"))
 
@@ -92,7 +98,6 @@ def _expand(df: DataFrame, times: str) -> DataFrame:
     chunks = df.where(count > 0).withColumn(
         "_first", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_CHUNK)))
     )
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return chunks.repartition(tasks, "id", "_first").withColumn(
+    return chunks.repartition(shuffle_width(df), "id", "_first").withColumn(
         "_copy", F.explode(F.sequence(first, F.least(first + (_COPIES_PER_CHUNK - 1), count)))
     )

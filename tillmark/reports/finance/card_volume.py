@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillmark import facts
 from tillmark.catalog import CARD_INTERCHANGE
 from tillmark.config import DEFAULT_SETTINGS, Settings
-from tillmark.functions.amounts import MILLION, exact_sum, ratio, sum_or_zero, to_micros
+from tillmark.functions.amounts import exact_sum, exact_sum_over, ratio, sum_or_zero
 from tillmark.functions.dates import month_number, period_start
 from tillmark.marts.dimensions import industry_attributes, org_links, plan_attributes
 from tillmark.operators.intervals import precedence_timeline
@@ -16,6 +16,7 @@ from tillmark.sources.reader import Source
 from tillmark.storage.workspace import materialize
 from tillmark.warehouse import Warehouse
 
+BASIS_POINTS = 10_000
 HOLIDAY_SEASON_DAYS = 61
 
 # Sketches of 2^14 registers have a standard error of about 0.8%.
@@ -56,6 +57,47 @@ def interchange_pooled_subtotals(
     )
 
 
+def interchange_mix_shift(spark: SparkSession, source: Source) -> DataFrame:
+    """Why the pooled interchange rate moved from one quarter to the next: routing, or the processors' rates.
+
+    `mix_effect_bps` comes from a processor's share of volume changing, and is positive when volume
+    moves to one that is dearer than average. `rate_effect_bps` comes from its own rate changing. Over
+    a quarter's processors the two add up to the change in the pooled rate.
+    """
+    quarters = materialize(
+        Warehouse(spark, source)[CARD_INTERCHANGE]
+        .groupBy("processor_name", period_start("txn_month", "quarter").alias("txn_quarter"))
+        .agg(sum_or_zero("volume_usd").alias("volume_usd"), sum_or_zero("total_interchange_usd").alias("cost"))
+        .where("txn_quarter IS NOT NULL AND volume_usd > 0")
+    )
+    first, last = earliest(quarters, "txn_quarter"), latest(quarters, "txn_quarter")
+    market, history = Window.partitionBy("txn_quarter"), Window.partitionBy("processor_name").orderBy("txn_quarter")
+    market_volume = exact_sum_over("volume_usd", market)
+    figures = {
+        "volume_share": ratio("volume_usd", market_volume),
+        "rate_bps": ratio("cost", "volume_usd") * BASIS_POINTS,
+        "pooled_rate_bps": ratio(exact_sum_over("cost", market), market_volume) * BASIS_POINTS,
+    }
+    compared = (
+        fill_gaps(quarters, ["processor_name"], "txn_quarter", first, last, "3 months")
+        .withColumns(figures)
+        .withColumn("before", F.lag(F.struct(*figures)).over(history))
+        .where("volume_share + before.volume_share > 0")
+    )
+    # A processor that comes or goes has only one rate, so all of its effect is one of routing.
+    rate, rate_before = F.coalesce("rate_bps", "before.rate_bps"), F.coalesce("before.rate_bps", "rate_bps")
+    share, share_before = F.col("volume_share"), F.col("before.volume_share")
+    premium = (rate + rate_before - F.col("pooled_rate_bps") - F.col("before.pooled_rate_bps")) / 2
+    return compared.select(
+        "txn_quarter",
+        "processor_name",
+        "volume_usd",
+        *figures,
+        ((share - share_before) * premium).alias("mix_effect_bps"),
+        ((rate - rate_before) * (share + share_before) / 2).alias("rate_effect_bps"),
+    )
+
+
 def processor_daily_volume(
     spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -71,13 +113,12 @@ def processor_daily_volume(
     )
     days = fill_gaps(daily, ["processor_id"], "date_day", earliest(daily, "date_day"), latest(daily, "date_day"))
 
-    volume = F.sum(to_micros("volume_usd"))
     month_so_far = Window.partitionBy("processor_id", period_start("date_day", "month")).orderBy("date_day")
-    all_processors = F.sum(to_micros("trailing_28d_usd")).over(Window.partitionBy("date_day")) / MILLION
+    all_processors = exact_sum_over("trailing_28d_usd", Window.partitionBy("date_day"))
     return days.withColumns(
         {
-            "month_to_date_usd": volume.over(month_so_far) / MILLION,
-            "trailing_28d_usd": volume.over(trailing_days(["processor_id"], "date_day", 28)) / MILLION,
+            "month_to_date_usd": exact_sum_over("volume_usd", month_so_far),
+            "trailing_28d_usd": exact_sum_over("volume_usd", trailing_days(["processor_id"], "date_day", 28)),
         }
     ).withColumn("trailing_28d_share", ratio("trailing_28d_usd", all_processors))
 

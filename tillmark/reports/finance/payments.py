@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tillmark import facts
 from tillmark.functions.amounts import sum_or_zero
-from tillmark.functions.dates import elapsed, period_start
+from tillmark.functions.dates import elapsed, period_start, whole_elapsed
 from tillmark.sources.reader import Source
 from tillmark.warehouse import Warehouse
 
+REVERSED_STATUSES = ("returned", "refunded")
+
 _PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 
@@ -38,6 +40,39 @@ def payments_weekly_margin(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def payment_reversals(spark: SparkSession, source: Source) -> DataFrame:
+    """Per rail and quarter, how many payments that had completed were later returned or refunded.
+
+    Only the history of versions shows this. Days run from the load of the first completed version to
+    that of the current one, which is how long the money looked final.
+    """
+    versions = Warehouse(spark, source)["stg_payments"].withColumns(
+        {
+            "initiated_quarter": period_start("initiated_at", "quarter"),
+            "is_reversed": F.col("status").isin(*REVERSED_STATUSES),
+        }
+    )
+    current = ("delivery_method_id", "initiated_quarter", "is_reversed", "amount_usd")
+    first_completed = F.min(F.when(F.col("is_completed"), F.col("loaded_at")))
+    is_reversed = F.col("is_reversed")
+    return (
+        versions.groupBy("payment_id")
+        .agg(
+            *[F.max_by(name, "loaded_at").alias(name) for name in current],
+            whole_elapsed(first_completed, F.max("loaded_at"), "day").alias("days"),
+        )
+        .where("days IS NOT NULL")
+        .groupBy("delivery_method_id", "initiated_quarter")
+        .agg(
+            F.count("*").alias("completed_count"),
+            F.count_if(is_reversed).alias("reversed_count"),
+            (F.count_if(is_reversed) / F.count("*")).alias("reversal_rate"),
+            sum_or_zero(F.when(is_reversed, F.col("amount_usd"))).alias("reversed_usd"),
+            F.avg(F.when(is_reversed, F.col("days"))).alias("avg_days_to_reversal"),
+        )
+    )
+
+
 def approx_payment_time_percentiles(spark: SparkSession, source: Source, accuracy: int = 10_000) -> DataFrame:
     """Median and tail hours to completion per rail and quarter, each within 1/`accuracy` in rank."""
     payments = facts.current_payments(

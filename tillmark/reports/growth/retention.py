@@ -40,7 +40,7 @@ def payment_cohort_retention(spark: SparkSession, source: Source, as_of: datetim
     cohort_size = F.max("active_orgs").over(Window.partitionBy("cohort_month"))
     return fill_gaps(activity, ["cohort_month"], "month", F.col("cohort_month"), last_month, "1 month").select(
         "cohort_month",
-        (month_number("month") - month_number("cohort_month")).cast("bigint").alias("months_since"),
+        (month_number("month") - month_number("cohort_month")).alias("months_since"),
         cohort_size.alias("cohort_size"),
         "active_orgs",
         "volume_usd",

@@ -9,7 +9,7 @@ from tillmark import facts
 from tillmark.catalog import ORG_SUMMARY
 from tillmark.config import DEFAULT_AS_OF
 from tillmark.functions.amounts import exact_mean
-from tillmark.functions.dates import instant
+from tillmark.functions.dates import instant, period_start
 from tillmark.marts.org_summary import BILLED_STATUSES
 from tillmark.sources.reader import Source
 from tillmark.storage.tables import Layout, StoredTable
@@ -90,6 +90,30 @@ def health_band_history(spark: SparkSession, source: Source, target: str | None
     return table.read()
 
 
+def health_band_transitions(spark: SparkSession, source: Source) -> DataFrame:
+    """Month by month, where orgs in each health band stood at their next snapshot.
+
+    It shows whether red orgs recover and whether more green ones are starting to slide.
+    """
+    by_date = Window.partitionBy("org_id").orderBy("score_date")
+    moves = (
+        facts.health_snapshots(Warehouse(spark, source), "health_band", "health_score")
+        .withColumn("before", F.lag(F.struct("health_band", "health_score")).over(by_date))
+        .where("before IS NOT NULL")
+        .groupBy(
+            period_start("score_date", "month").alias("score_month"),
+            F.col("before.health_band").alias("from_band"),
+            F.col("health_band").alias("to_band"),
+        )
+        .agg(
+            F.count("*").alias("transition_count"),
+            F.avg(F.col("health_score") - F.col("before.health_score")).alias("avg_score_change"),
+        )
+    )
+    from_same_band = F.sum("transition_count").over(Window.partitionBy("score_month", "from_band"))
+    return moves.withColumn("transition_share", F.col("transition_count") / from_same_band)
+
+
 def pre_churn_login_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Mean logins and health of churned orgs by whole weeks before they left."""
     warehouse = Warehouse(spark, source)

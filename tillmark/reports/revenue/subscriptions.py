@@ -1,92 +1,19 @@
-"""Recurring revenue over time, and how customers move between plans."""
+"""How customers move between plans, and who outgrows theirs."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark import facts
 from tillmark.catalog import ORG_SUMMARY
-from tillmark.config import DEFAULT_AS_OF
-from tillmark.functions.amounts import MILLION, difference, exact_sum, ratio, sum_or_zero, to_micros
-from tillmark.functions.dates import instant, period_start
+from tillmark.functions.amounts import exact_sum
+from tillmark.functions.dates import period_start
 from tillmark.marts.dimensions import plan_attributes
 from tillmark.operators.graph import trace_roots
 from tillmark.operators.joins import attach
-from tillmark.operators.series import earliest, fill_gaps
 from tillmark.sources.reader import Source
-from tillmark.storage.workspace import materialize
 from tillmark.warehouse import Warehouse
 
 
-def org_mrr_changes(subscriptions: DataFrame) -> DataFrame:
-    """Each org's `mrr` in every `mrr_month` in which one of its paid subscriptions starts or ends.
-
-    A subscription counts from the month of its start up to, but excluding, that of its cancellation.
-    `previous` is the revenue before the month, and `has_paid` says whether it was ever positive.
-    Only the changes are kept: the work does not grow with how long a subscription lasts.
-    """
-    end_unknown = F.col("is_canceled").eqNullSafe(True) & F.col("canceled_at").isNull()
-    paid = subscriptions.where("org_id IS NOT NULL AND started_at IS NOT NULL AND mrr_usd > 0").where(~end_unknown)
-    # A subscription canceled before it began ends as it starts, and so counts in no month.
-    end = F.when(F.col("canceled_at").isNotNull(), F.greatest(period_start("canceled_at", "month"), "started_month"))
-    steps = F.stack(F.lit(2), "started_month", "mrr_usd", end, -F.col("mrr_usd")).alias("mrr_month", "step")
-
-    history = Window.partitionBy("org_id").orderBy("mrr_month")
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        paid.select("org_id", steps)
-        .where("mrr_month IS NOT NULL")
-        .groupBy("org_id", "mrr_month")
-        .agg(F.sum(to_micros("step")).alias("step"))
-        .withColumn("mrr", F.round(F.sum("step").over(history) / MILLION, 2))
-        .select(
-            "org_id",
-            "mrr_month",
-            "mrr",
-            F.lag("mrr", default=0.0).over(history).alias("previous"),
-            (F.zeroifnull(F.max("mrr").over(earlier)) > 0).alias("has_paid"),
-        )
-    )
-
-
-def mrr_movements(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Monthly recurring revenue from opening to closing: new, returning, expanded, contracted and lost."""
-    now, previous = F.col("mrr"), F.col("previous")
-    change = difference(now, previous)
-    movements = {
-        "new_usd": (previous == 0) & ~F.col("has_paid"),
-        "reactivated_usd": (previous == 0) & F.col("has_paid"),
-        "expansion_usd": (previous > 0) & (now > previous),
-        "contraction_usd": (now > 0) & (now < previous),
-        "churned_usd": now == 0,
-    }
-    monthly = materialize(
-        org_mrr_changes(Warehouse(spark, source)["stg_subscriptions"])
-        .withColumn("change", change)
-        .groupBy("mrr_month")
-        .agg(
-            *[sum_or_zero(F.when(applies, F.abs("change"))).alias(name) for name, applies in movements.items()],
-            exact_sum("change").alias("net_change"),
-            (F.count_if(now > 0) - F.count_if(previous > 0)).alias("net_orgs"),
-        )
-    )
-    first, last = earliest(monthly, "mrr_month"), period_start(instant(as_of), "month")
-    # This window has no partition, but it sees one row per calendar month.
-    so_far = Window.orderBy("mrr_month")
-    return (
-        fill_gaps(monthly, [], "mrr_month", first, last, "1 month")
-        .withColumn("closing_usd", F.sum(to_micros("net_change")).over(so_far) / MILLION)
-        .select(
-            "mrr_month",
-            difference("closing_usd", "net_change").alias("opening_usd"),
-            *movements,
-            "closing_usd",
-            F.sum("net_orgs").over(so_far).alias("paying_orgs"),
-        )
-    )
-
-
 def plan_migration_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Moves between plan tiers per quarter, with the recurring revenue before and after them."""
     warehouse = Warehouse(spark, source)

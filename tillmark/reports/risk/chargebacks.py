@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmark import facts
 from tillmark.config import DEFAULT_AS_OF
-from tillmark.functions.amounts import exact_sum, sum_or_zero, to_micros
+from tillmark.functions.amounts import MILLION, difference, exact_sum, exact_sum_over, sum_or_zero, to_micros
 from tillmark.functions.dates import elapsed, instant, month_number, period_start
 from tillmark.marts.dimensions import industry_attributes, org_links
 from tillmark.operators.frames import union_all
@@ -49,7 +49,7 @@ def chargeback_vintage_curves(
     disputed = month_number("dispute_month") - month_number("sale_month") <= F.col("months_after")
     return (
         by_lag.where(age >= 0)
-        .withColumn("months_after", F.explode(F.sequence(F.lit(0), F.least(age, F.lit(months)).cast("bigint"))))
+        .withColumn("months_after", F.explode(F.sequence(F.lit(0), F.least(age, F.lit(months)))))
         .groupBy("sale_month", "months_after")
         .agg(
             F.sum("sales").alias("sale_count"),
@@ -100,6 +100,44 @@ def merchant_chargeback_watchlist(
     )
 
 
+def risk_threshold_tradeoff(spark: SparkSession, source: Source, steps: int = 20) -> DataFrame:
+    """What declining every sale from a given risk score upward would have saved and cost.
+
+    It saves the amounts of the sales that were later disputed, and costs the margin on the others.
+    There is a row for each multiple of 1/`steps` at which some scored sale is first declined.
+    """
+    warehouse = Warehouse(spark, source)
+    margin = difference(F.zeroifnull("platform_fee_amount"), F.zeroifnull("interchange_amount"))
+    step = F.floor(to_micros(F.least(F.greatest("risk_score", F.lit(0.0)), F.lit(1.0))) * steps / MILLION)
+    disputed = F.col("disputed")
+    bands = (
+        facts.with_dispute_flag(
+            warehouse, facts.approved_sales(warehouse, "risk_score", "amount_usd", margin.alias("margin"))
+        )
+        .where("risk_score IS NOT NULL")
+        .groupBy((step / steps).alias("threshold"))
+        .agg(
+            F.count("*").alias("sales"),
+            F.count_if(disputed).alias("disputes"),
+            sum_or_zero(F.when(disputed, F.col("amount_usd"))).alias("saved"),
+            sum_or_zero(F.when(~disputed, F.col("margin"))).alias("lost"),
+        )
+    )
+    # These windows have no partition, but they see `steps` + 1 rows at most.
+    declined = Window.orderBy(F.desc("threshold"))
+    everything = declined.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sales, disputes = F.sum("sales"), F.sum("disputes")
+    return bands.select(
+        "threshold",
+        sales.over(declined).alias("declined_sales"),
+        (sales.over(declined) / sales.over(everything)).alias("declined_share"),
+        disputes.over(declined).alias("avoided_disputes"),
+        F.try_divide(disputes.over(declined), disputes.over(everything)).alias("avoided_share"),
+        exact_sum_over("saved", declined).alias("avoided_usd"),
+        exact_sum_over("lost", declined).alias("lost_margin_usd"),
+    ).withColumn("net_benefit_usd", difference("avoided_usd", "lost_margin_usd"))
+
+
 def chargeback_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Win rates and median days to resolution by reason, network and the timeliness of the response."""
     response = (

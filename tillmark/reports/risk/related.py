@@ -52,7 +52,7 @@ def card_transaction_families(spark: SparkSession, source: Source) -> DataFrame:
     """Each original card transaction with its captures, refunds and voids, and whether it was over-refunded.
 
     Only approved members count toward the amounts, and not those that an approved void has undone.
-    Transactions without relatives, and those whose parents go round in a circle, are left out.
+    Transactions without relatives, and those whose parents form a cycle, are left out.
     """
     cards = materialize(
         facts.card_transactions(

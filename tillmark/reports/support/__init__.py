@@ -1 +1 @@
-"""Support reports: ticket spikes, backlog and service levels."""
+"""Support reports: ticket spikes, release incidents and backlog."""

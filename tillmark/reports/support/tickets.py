@@ -1,4 +1,4 @@
-"""Ticket volume and backlog, day by day."""
+"""Ticket spikes, the releases behind them, and the backlog."""
 
 from datetime import datetime
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmark.config import DEFAULT_AS_OF
-from tillmark.functions.dates import instant, period_start
+from tillmark.functions.dates import elapsed, instant, period_start
 from tillmark.operators.series import earliest, fill_gaps, trailing_days
 from tillmark.sources.reader import Source
 from tillmark.storage.workspace import materialize
@@ -51,6 +51,37 @@ def ticket_spike_detection(
     )
 
 
+def release_incident_impact(spark: SparkSession, source: Source, horizon_days: int = 90) -> DataFrame:
+    """For each release that tickets blame: the support load that it caused, and the customers lost after it.
+
+    An org is affected from its first such ticket. It is lost if it churned within `horizon_days` of that.
+    """
+    warehouse = Warehouse(spark, source)
+    days_to_churn = elapsed("first_ticket_at", "churned_at", "day")
+    was_customer = F.col("first_ticket_at").isNotNull() & F.coalesce(days_to_churn >= 0, F.lit(True))
+    affected = F.col("is_customer_org") & was_customer
+    return (
+        warehouse["stg_support_tickets"]
+        .where("linked_release_id IS NOT NULL")
+        .groupBy(F.col("linked_release_id").alias("release_id"), "org_id")
+        .agg(
+            F.min("created_at").alias("first_ticket_at"),
+            F.count("*").alias("ticket_count"),
+            F.count_if("escalated").alias("escalated_count"),
+            F.count_if("sla_breached").alias("sla_breached_count"),
+        )
+        .join(warehouse["stg_organizations"], "org_id", "left")
+        .groupBy("release_id")
+        .agg(
+            F.min("first_ticket_at").alias("first_ticket_at"),
+            *[F.sum(name).alias(name) for name in ("ticket_count", "escalated_count", "sla_breached_count")],
+            F.count_if(affected).alias("affected_customers"),
+            F.count_if(affected & (days_to_churn < horizon_days)).alias("lost_customers"),
+        )
+        .withColumn("loss_rate", F.try_divide("lost_customers", "affected_customers"))
+    )
+
+
 def support_backlog_daily(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, aged_after_days: int = 7
 ) -> DataFrame:

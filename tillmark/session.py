@@ -13,7 +13,9 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark reclaim a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a model.
+    # A build or a streaming batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every column expression slows down building a model.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -4,7 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.catalog import STAGING, tagged
+from tillmark.concurrency import run_together
 from tillmark.config import DEFAULT_AS_OF, DEFAULT_SETTINGS, Settings
+from tillmark.operators.frames import union_all
 from tillmark.sources.reader import Source
 from tillmark.warehouse import Warehouse
 
@@ -15,6 +18,19 @@ def publish_view(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.spark.table(name)
 
 
+def publish_staging_views(
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Publish all ten staging models for a SQL session, and list each view with its size."""
+    warehouse = Warehouse(spark, source, as_of, settings)
+    names = [model.name for model in tagged(STAGING)]
+    views = run_together(spark, lambda name: publish_view(warehouse, name), names)
+    return union_all(
+        view.selectExpr(f"'{name}' AS view_name", f"{len(view.columns)}L AS column_count", "count(*) AS row_count")
+        for name, view in zip(names, views, strict=True)
+    )
+
+
 def stg_organizations(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

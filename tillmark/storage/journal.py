@@ -48,6 +48,7 @@ class Journal:
     """A numbered sequence of records, of which the last is the current one."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._folder = Folder(spark, path)
 
     def latest(self) -> tuple[int, dict[str, Any] | None]:

@@ -11,7 +11,7 @@ A job that stops midway leaves the earlier record in force. Nothing is ever dele
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillmark.operators.frames import shuffle_width
 from tillmark.storage.journal import Folder, Journal
 
 # The folder name that Spark gives to a null partition value.
@@ -33,8 +34,8 @@ Period = date | None
 class Layout:
     """One folder per value of `partition_by`, with like values of `cluster_by` stored together.
 
-    `spread_by` is a column of many values. It lets one crowded partition or cluster be written by
-    many tasks, and is needed when the table grows with the data.
+    `spread_by` is a column of many values. It lets one crowded cluster be written by many tasks, and
+    is needed when the table grows with the data. Without `cluster_by`, rows are written as they come.
     """
 
     partition_by: str | None = None
@@ -43,11 +44,10 @@ class Layout:
 
     def arrange(self, df: DataFrame) -> DataFrame:
         """Sort the rows across tasks, so that files are few and their min/max statistics prune well."""
-        order = [name for name in (self.partition_by, *self.cluster_by, self.spread_by) if name]
-        if not order:
+        if not self.cluster_by:
             return df
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        order = [name for name in (self.partition_by, *self.cluster_by, self.spread_by) if name]
+        return df.repartitionByRange(shuffle_width(df), *order).sortWithinPartitions(*order)
 
 
 def in_periods(column: str, periods: Collection[Period]) -> Column:
@@ -140,7 +140,7 @@ class StoredTable:
 
     def _commit(self, df: DataFrame, keep: Callable[[str], bool], properties: dict[str, Any]) -> None:
         version, record = self._versions.latest()
-        kept: Sequence[str] = [folder for folder in record["folders"] if keep(folder)] if record else []
+        kept = [folder for folder in record["folders"] if keep(folder)] if record else []
         if kept and StructType.fromJson(record["schema"]).simpleString() != df.schema.simpleString():
             raise ValueError(f"the new rows do not have the schema of the table at {self.path}")
         folders = [*kept, *self.stage(df)]

@@ -1,6 +1,7 @@
 """What the streaming jobs share: the trigger, the checkpoint and an exactly-once sink."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,14 @@ from tillmark.storage.merge import upsert
 from tillmark.storage.tables import StoredTable
 from tillmark.storage.workspace import materialize
 
+# State grows with the orgs and payments, so it belongs on disk rather than in the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -43,13 +52,9 @@ def run_stream(
         on_batch(no_rows.union(materialize(batch)), batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .outputMode("update")
-        .option("checkpointLocation", f"{table.path}/_stream")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(handle).outputMode("update").trigger(**trigger)
+    with _unless_set(table.spark, _STATE_ON_DISK):
+        query = writer.start(checkpointLocation=f"{table.path}/_stream")
     try:
         query.awaitTermination()
     finally:
@@ -63,7 +68,25 @@ def maintain(aggregate: DataFrame, table: StoredTable, keys: Sequence[str], pace
     return table.read()
 
 
+def lacks_batch(table: StoredTable, batch_id: int) -> bool:
+    """Whether a batch has yet to reach a table whose writes record their `batch`."""
+    return table.properties().get("batch", -1) < batch_id
+
+
 def append_once(ledger: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Add a batch to an append-only table, unless an earlier attempt at that batch has done so."""
-    if ledger.properties().get("batch", -1) < batch_id:
+    if lacks_batch(ledger, batch_id):
         ledger.append(rows, batch=batch_id)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A stream copies them when it starts."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
