@@ -76,7 +76,8 @@ def test_disputes_of_scored_sales_do_not_change_any_probability(spark, awkward,
     scored = chargeback_prediction(spark, awkward)
     probabilities = keyed(scored, "card_transaction_id", "dispute_probability")
     sales = run_sql(statement("approved_sales"), awkward).to_pylist()
-    assert set(probabilities) == {s["card_transaction_id"] for s in sales if (s["txn_date"] or date.min) >= date(2025, 7, 1)}
+    later = [sale for sale in sales if sale["txn_date"] and sale["txn_date"] >= date(2025, 7, 1)]
+    assert set(probabilities) == {sale["card_transaction_id"] for sale in later}
 
     earlier = [row for row in raw_rows(awkward, "chargebacks") if row["card_transaction_id"] not in probabilities]
     unchanged = {table: raw_rows(awkward, table) for table in ("card_transactions", "organizations")}
@@ -104,7 +105,8 @@ def test_routing_is_accurate_on_later_tickets_and_reads_only_the_subject(spark,
 def test_routing_takes_areas_exactly_as_written(spark, tables):
     labelled = [{"feature_area": area, "subject": subject} for area, subject in (("", "blank"), ("Login ", "password"))]
     tickets = [ticket | {"created_at": day} for day in ("2025-12-31 23:59:59", "2026-01-01") for ticket in labelled]
-    routed = ticket_routing(spark, tables(support_tickets=[*tickets, {"subject": "password", "created_at": "2025-01-01"}]))
+    unlabelled = {"subject": "password", "created_at": "2025-01-01"}
+    routed = ticket_routing(spark, tables(support_tickets=[*tickets, unlabelled]))
     assert keyed(routed, "ticket_id", "predicted_area") == {3: "", 4: "Login ", 5: "Login "}
 
 
@@ -154,7 +156,8 @@ def test_the_forecast_is_the_least_squares_fit(spark, awkward):
     for industry, series in sorted(volumes.items()):
         fit = np.linalg.lstsq(design[seen], [series[day] for day in days[seen].date])[0]
         for month in range(7, 13):
-            expected.append((industry, month, (design[(days.year == 2026) & (days.month == month)] @ fit).sum(), *fit[1:]))
+            fitted = design[(days.year == 2026) & (days.month == month)] @ fit
+            expected.append((industry, month, fitted.sum(), *fit[1:]))
     forecast = card_volume_forecast(spark, awkward).withColumn("forecast_month", F.month("forecast_month"))
     assert np.array(rows(forecast)) == pytest.approx(np.array(expected), rel=1e-8)
 
@@ -201,7 +204,8 @@ def test_topics_are_found_without_a_stop_list_and_a_new_one_emerges(spark, table
 
     steady = [("billing", "credit note"), ("billing", "renewal"), ("login", "password"), ("Login ", "team access")]
     tickets = [ticket(area, topic, week) for area, topic in steady for week in range(20) for _ in range(2)]
-    tickets += [ticket("login", "passkey", 19) for _ in range(12)] + [ticket("billing", "renewal", 19) for _ in range(15)]
+    tickets += [ticket("login", "passkey", 19) for _ in range(12)]
+    tickets += [ticket("billing", "renewal", 19) for _ in range(15)]
     tickets += [ticket(None, "credit note", 19), ticket("login", "", 19), {"created_at": "n/a"}]
 
     weekly = ticket_topic_discovery(spark, tables(support_tickets=tickets))

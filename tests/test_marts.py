@@ -38,6 +38,7 @@ def test_the_summary_picks_the_latest_billed_subscription_and_the_latest_health(
 
 def test_campaign_cohorts(spark, tables):
     churned = CUSTOMER | {"account_status": "churned"}
+    last_touch = {"marketing_campaign_id": 7, "attribution_model": "last_touch"}
     folder = tables(
         organizations=[
             churned | {"churned_at": "2025-04-01 23:00:00"},
@@ -47,12 +48,13 @@ def test_campaign_cohorts(spark, tables):
         ],
         marketing_campaigns=[{"id": 7, "spend_usd": "300"}, {"id": 8, "spend_usd": "10"}],
         campaign_attributions=[
-            *[{"organization_id": org, "marketing_campaign_id": 7, "attribution_model": "last_touch"} for org in range(1, 5)],
+            *[last_touch | {"organization_id": org} for org in range(1, 5)],
             {"organization_id": 1, "marketing_campaign_id": 8, "attribution_model": "first_touch"},
         ],
     )
     counts = ("attributed_orgs", "activated_orgs", "churned_orgs", "churned_within_90d")
-    assert rows(Warehouse(spark, folder)[catalog.CAMPAIGN_CHURN], "campaign_id", *counts, "churn_rate_90d", "cac_usd") == [
+    mart = Warehouse(spark, folder)[catalog.CAMPAIGN_CHURN]
+    assert rows(mart, "campaign_id", *counts, "churn_rate_90d", "cac_usd") == [
         (7, 4, 3, 2, 1, 0.25, 100.0),
         (8, 0, 0, 0, 0, None, None),
     ]

@@ -39,7 +39,8 @@ def test_latest_version_takes_nulls_too(spark):
 
 
 def test_drop_copies_needs_no_sort(spark):
-    once = drop_copies(literal_frame(spark, [(1, "a", 1.0)] * 3 + [(2, None, None)], "id int, s string, x double"), "id")
+    df = literal_frame(spark, [(1, "a", 1.0)] * 3 + [(2, None, None)], "id int, note string, amount double")
+    once = drop_copies(df, "id")
     assert rows(once) == [(1, "a", 1.0), (2, None, None)]
     assert "Sort" not in executed_plan(once)
 
@@ -86,9 +87,8 @@ def test_the_strongest_covering_period_applies_to_each_event(spark):
         periods.append((rng.choice([0, 0, rng.randint(1, 30)]), rng.choices([start, None], [20, 1])[0], end, id_))
     events = [(skewed_key(rng), rng.randint(-5, 520), id_) for id_ in range(1500)]
 
-    timeline = precedence_timeline(
-        literal_frame(spark, periods, "key int, start int, end int, id int"), "key", "start", "end", F.struct("start", "id")
-    )
+    spells = literal_frame(spark, periods, "key int, start int, end int, id int")
+    timeline = precedence_timeline(spells, "key", "start", "end", F.struct("start", "id"))
     found = as_of_lookup(
         literal_frame(spark, events, "key int, time int, event int"),
         timeline.selectExpr("key", "since", "claim.id AS winner"),
@@ -107,7 +107,8 @@ def test_the_strongest_covering_period_applies_to_each_event(spark):
 
 
 def test_fill_gaps_keeps_null_keys(spark):
-    totals = literal_frame(spark, [("a", date(2025, 1, 1), 2), (None, date(2025, 1, 2), 5)], "key string, day date, n int")
+    given = [("a", date(2025, 1, 1), 2), (None, date(2025, 1, 2), 5)]
+    totals = literal_frame(spark, given, "key string, day date, n int")
     filled = fill_gaps(totals, ["key"], "day", earliest(totals, "day"), F.lit(date(2025, 1, 3)))
     assert [n for *_, n in rows(filled)] == [0, 5, 0, 2, 0, 0]
     assert fill_gaps(totals, ["key"], "day", earliest(totals, "day"), F.lit(date(2024, 1, 1))).isEmpty()

@@ -31,10 +31,9 @@ SALE = {
     "interchange_rate_bps": 150,
     "created_at": "2026-01-10",
 }
+ORG = {"display_name": "Acme", "partner_id": 2, "current_plan_id": 3, "industry_id": 30, "created_at": at("2026-05-15")}
 HEALTHY = {
-    "organizations": [
-        {"display_name": "Acme", "partner_id": 2, "current_plan_id": 3, "industry_id": 30, "created_at": at("2026-05-15")}
-    ],
+    "organizations": [ORG],
     "customer_health_scores": [{"organization_id": 1, "health_score": 80, "churn_risk_score": 0.1}],
     "payments": [PAYMENT],
     "card_transactions": [SALE],
@@ -81,7 +80,7 @@ def test_a_broken_schema_stops_the_build_before_any_write(spark, empty, target):
     files = Sources.in_folder(spark, empty)
     frames = {name: files.read(name) for name in SOURCE_COLUMNS} | {"mcc_codes": files.read("plans")}
     with pytest.raises(SchemaError, match="mcc_codes"):
-        daily_build(spark, Sources.from_frames(frames), target)
+        daily_build(spark, Sources.from_frames(spark, frames), target)
     assert not Path(target).exists()
 
 

@@ -16,7 +16,12 @@ from tillmark.quality.suites import MART_CHECKS, SOURCE_CHECKS, STAGING_CHECKS
 from tillmark.sources.reader import Sources
 from tillmark.warehouse import Warehouse
 
-ONE_OF_EACH = [Unique("t", "x"), NotNull("t", "x", severity=WARN), AcceptedValues("t", "x", (1,)), NonNegative("t", "x")]
+ONE_OF_EACH = [
+    Unique("t", "x"),
+    NotNull("t", "x", severity=WARN),
+    AcceptedValues("t", "x", (1,)),
+    NonNegative("t", "x"),
+]
 
 
 def test_the_declared_checks():
@@ -42,7 +47,8 @@ def test_listing_and_counting_agree_and_the_table_is_scanned_once(spark, tmp_pat
         ("not_null", 3, "warn"),
         ("unique", 2, "error"),
     ]
-    assert {check.name: check.violations(df).count() for check in ONE_OF_EACH} == keyed(report, "check_name", "failures")
+    listed = {check.name: check.violations(df).count() for check in ONE_OF_EACH}
+    assert listed == keyed(report, "check_name", "failures")
     assert executed_plan(report).count("FileScan") == 1
 
 
@@ -57,8 +63,8 @@ def test_an_unknown_severity_is_rejected():
 
 
 def test_a_listing_takes_any_model_and_negative_zero_passes(spark, tables):
-    folder = tables(payments=[{"platform_fee_amount": -0.0}, {"platform_fee_amount": 1.0, "third_party_fee_amount": "3"}])
-    losses = check_non_negative(spark, folder, [NonNegative("stg_payments", "gross_profit_usd")])
+    payments = [{"platform_fee_amount": -0.0}, {"platform_fee_amount": 1.0, "third_party_fee_amount": "3"}]
+    losses = check_non_negative(spark, tables(payments=payments), [NonNegative("stg_payments", "gross_profit_usd")])
     assert rows(losses) == [("stg_payments", "gross_profit_usd", 2, -2.0)]
 
 

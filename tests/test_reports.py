@@ -32,7 +32,8 @@ def either(request):
 
 def test_payer_estimates_are_within_five_percent(spark, either):
     payers, sales = defaultdict(set), Counter()
-    for sale in run_sql(statement("approved_sales"), either).select(["processor_id", "txn_month", "counterparty_id"]).to_pylist():
+    approved = run_sql(statement("approved_sales"), either).select(["processor_id", "txn_month", "counterparty_id"])
+    for sale in approved.to_pylist():
         if sale["processor_id"] is not None and sale["txn_month"]:
             group = (sale["processor_id"], sale["txn_month"].year * 12 + sale["txn_month"].month)
             sales[group] += 1
@@ -97,10 +98,11 @@ def test_the_audit_sample_depends_on_the_seed_but_not_on_order_or_copies(spark,
 def journeys_in(folder):
     orgs = {org["org_id"]: org for org in run_sql(statement("stg_organizations"), folder).to_pylist()}
     touches = defaultdict(set)
-    for touch in run_sql(statement("campaign_attributions"), folder).to_pylist():
-        org, time, campaign = orgs.get(touch["organization_id"]), touch["touchpoint_at"], touch["marketing_campaign_id"]
-        if org and org["is_customer_org"] and org["org_created_at"] and campaign and time and time <= org["org_created_at"]:
-            touches[org["org_id"]].add((time, campaign, touch["id"]))
+    of_any_model = run_sql(statement("campaign_attributions"), folder).drop_columns("attribution_model")
+    for touch in of_any_model.drop_null().to_pylist():
+        org, time = orgs.get(touch["organization_id"]), touch["touchpoint_at"]
+        if org and org["is_customer_org"] and org["org_created_at"] and time <= org["org_created_at"]:
+            touches[org["org_id"]].add((time, touch["marketing_campaign_id"], touch["id"]))
     for org_id, path in touches.items():
         won = orgs[org_id]["account_status"] in ("active", "past_due", "churned", "suspended")
         yield ["start", *[campaign for _, campaign, _ in sorted(path)], "won" if won else "lost"]
@@ -175,11 +177,8 @@ def test_an_older_plan_applies_again_when_a_newer_one_ends(spark, tables):
 
 def test_revenue_moves_from_opening_to_closing(spark, tables):
     spells = [(50.0, "2026-01-31", "2026-04-01"), (30.0, "2026-02-01", "2026-03-15"), (20.0, "2026-06-01", None)]
-    folder = tables(
-        subscriptions=[
-            {"organization_id": 1, "mrr_usd": mrr, "started_at": start, "canceled_at": end} for mrr, start, end in spells
-        ]
-    )
+    names = ("mrr_usd", "started_at", "canceled_at")
+    folder = tables(subscriptions=[dict(zip(names, spell), organization_id=1) for spell in spells])
     assert [row[1:] for row in rows(mrr_movements(spark, folder))] == [
         (0, 50, 0, 0, 0, 0, 50, 1),
         (50, 0, 0, 30, 0, 0, 80, 1),
@@ -201,10 +200,10 @@ def test_many_equal_payments_in_one_instant_are_chained_not_paired(spark, tables
 
 
 def test_a_voided_capture_leaves_its_refund_uncovered(spark, tables):
-    chain = [("auth", None, 10.0), ("capture", "1", 10.0), ("void", "2", 10.0), ("refund", "2", -4.0), ("sale", "99", 1.0)]
+    chain = [("auth", None, 10.0), ("capture", "1", 10.0), ("void", "2", 10.0), ("refund", "2", -4.0)]
     cards = [
         SALE | {"transaction_type": kind, "parent_transaction_id": parent, "amount_usd": amount}
-        for kind, parent, amount in chain
+        for kind, parent, amount in [*chain, ("sale", "99", 1.0)]
     ]
     families = card_transaction_families(spark, tables(card_transactions=cards))
     assert rows(families) == [(1, 1, "auth", 4, 2, 0.0, 4.0, True)]

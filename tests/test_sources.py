@@ -19,18 +19,18 @@ def test_all_sources_are_declared():
 def test_a_missing_column_is_named(spark, empty):
     payments = Sources.in_folder(spark, empty).read("payments").drop("memo", "status")
     with pytest.raises(SchemaError, match="payments lacks .* status, memo"):
-        Sources.from_frames({"payments": payments}).read("payments")
+        Sources.from_frames(spark, {"payments": payments}).read("payments")
 
 
 def test_a_column_of_an_unrelated_type_is_named(spark, empty):
     payments = Sources.in_folder(spark, empty).read("payments").withColumn("amount", F.lit("12"))
     with pytest.raises(SchemaError, match="amount of source payments is string"):
-        Sources.from_frames({"payments": payments}).read("payments")
+        Sources.from_frames(spark, {"payments": payments}).read("payments")
 
 
 def test_extra_columns_are_ignored_and_dirty_text_is_kept(spark, tables):
     raw = spark.read.parquet(f"{tables(payments=[{'completed_at': ' n/a '}])}/payments.parquet")
-    read = Sources.from_frames({"payments": raw.withColumn("extra", F.lit(1))}).read("payments")
+    read = Sources.from_frames(spark, {"payments": raw.withColumn("extra", F.lit(1))}).read("payments")
     assert read.columns == list(SOURCE_COLUMNS["payments"])
     assert rows(read, "completed_at") == [(" n/a ",)]
 
@@ -46,8 +46,8 @@ def test_text_columns_may_already_have_their_types(spark, tables):
             "failed_at": F.lit(date(2025, 3, 9)),
         }
     )
-    staged = Warehouse(spark, Sources.from_frames({"payments": typed}))["stg_payments"]
-    assert staged.dtypes == Warehouse(spark, Sources.from_frames({"payments": raw}))["stg_payments"].dtypes
+    staged = Warehouse(spark, Sources.from_frames(spark, {"payments": typed}))["stg_payments"]
+    assert staged.dtypes == Warehouse(spark, Sources.from_frames(spark, {"payments": raw}))["stg_payments"].dtypes
     assert rows(staged, "processor_id", "third_party_fee_amount", "completed_at", "failed_at") == [
         (13, 1.5, at("2025-03-09 02:30"), at("2025-03-09"))
     ]

@@ -65,7 +65,8 @@ def test_grandfathering_is_a_text_match(spark, tables):
 def test_health_thresholds(spark, tables):
     cases = [(0.70, 4, 15), (0.69, 5, 15), (None, 4, 14), (1.0, None, 14), (0.0, None, 15)]
     names = ("churn_risk_score", "login_count_30d", "days_since_last_login")
-    scores = views.stg_customer_health_scores(spark, tables(customer_health_scores=[dict(zip(names, c)) for c in cases]))
+    folder = tables(customer_health_scores=[dict(zip(names, case)) for case in cases])
+    scores = views.stg_customer_health_scores(spark, folder)
     assert by_id(scores, "is_high_churn_risk") == [True, False, None, True, False]
     assert by_id(scores, "shows_login_decline") == [True, False, False, False, None]
 

@@ -50,6 +50,11 @@ def hour_start(time: Column | str) -> Column:
     return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
 
 
+def month_starts(first: Column | str, last: Column | str) -> Column:
+    """An array of the first days of all months from that of `first` to that of `last`."""
+    return F.sequence(period_start(first, "month"), period_start(last, "month"), F.expr("INTERVAL 1 MONTH"))
+
+
 def month_number(time: Column | str) -> Column:
     """A count of months that rises by one from each calendar month to the next."""
     return F.year(time).cast("bigint") * 12 + F.month(time)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.frames import literal_frame, union_all
 from tillmark.operators.ordered import scan_in_order, total
+from tillmark.storage.workspace import materialize
 
 _HASHED_FEATURES = 1 << 12
 
@@ -33,18 +34,20 @@ def train(examples: DataFrame, features: Sequence[str], label: str, prior_streng
     Features are hashed, so the model has a fixed size. They are not standardised: a rare category
     should stay near zero until its rows outweigh `prior_strength`. Keep numbers on a scale near 1.
     """
+    # Equal examples become one weighted row, so the solver's passes do not grow with repeats.
+    seen = examples.groupBy(*features, F.col(label).cast("double").alias("label")).agg(F.count("*").alias("weight"))
     # One faint example of each outcome lets training succeed on a history that lacks either.
     faint = literal_frame(examples.sparkSession, [(0.0, 1e-3), (1.0, 1e-3)], "label double, weight double")
-    seen = examples.select(*features, F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    weighted = materialize(union_all([seen, faint]).hint("rebalance"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(
         family="binomial",
         weightCol="weight",
-        regParam=prior_strength / max(examples.count(), 1),
+        regParam=prior_strength / weighted.agg(F.sum("weight")).first()[0],
         standardization=False,
         tol=1e-5,
     )
-    return Pipeline(stages=[hasher, regression]).fit(union_all([seen, faint]))
+    return Pipeline(stages=[hasher, regression]).fit(weighted)
 
 
 def score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

@@ -35,7 +35,7 @@ def churn_prediction(
     """
     warehouse = Warehouse(spark, source)
     store = ModelStore(spark, resolve_target(spark, target), "churn_model")
-    training = materialize(churn_examples(warehouse, train_at))
+    training = churn_examples(warehouse, train_at)
     features = [name for name in training.columns if name not in _NOT_FEATURES]
     store.save(binary.train(training, features, "churned", prior_strength=8))
 

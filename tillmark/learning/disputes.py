@@ -39,16 +39,21 @@ def chargeback_prediction(
     is_training = F.col("created_at") < instant(train_before)
     store.save(binary.train(sales.where(is_training), _FEATURES, "disputed", prior_strength=5))
 
-    scored = binary.score(store.load(), sales.where(~is_training), "dispute_probability").withColumn(
-        "is_mature", F.col("created_at") < instant(mature_before)
+    is_mature = (F.col("created_at") < instant(mature_before)).alias("is_mature")
+    scored = binary.score(store.load(), sales.where(~is_training), "dispute_probability")
+    scored = materialize(
+        scored.select("card_transaction_id", "dispute_probability", "disputed", is_mature, "risk_score")
     )
     scorers = {"model": "dispute_probability", "supplied": "risk_score"}
     store.save_report(binary.backtest(scored.where("is_mature"), "disputed", scorers))
-    return scored.select("card_transaction_id", "dispute_probability", "disputed", "is_mature")
+    return scored.drop("risk_score")
 
 
 def dispute_examples(warehouse: Warehouse) -> DataFrame:
-    """Each dated, approved sale with its label. The features come from its own row and its industry."""
+    """Each dated, approved sale with its label. The features come from its own row and its industry.
+
+    Risk and size are taken in steps, so the distinct examples are bounded however many sales there are.
+    """
     sales = facts.approved_sales(warehouse, "org_id", "created_at", "amount_usd", "risk_score", *_CARD_TRAITS)
     return (
         facts.with_dispute_flag(warehouse, sales.where("created_at IS NOT NULL"))
@@ -60,9 +65,9 @@ def dispute_examples(warehouse: Warehouse) -> DataFrame:
             "disputed",
             *_CARD_TRAITS,
             F.col("industry_id").cast("string").alias("industry"),
-            log_odds("risk_score").alias("risk"),
+            F.round(log_odds("risk_score"), 1).alias("risk"),
             F.col("risk_score").isNull().cast("double").alias("is_unscored"),
-            log_size("amount_usd").alias("size"),
+            F.rint(log_size("amount_usd")).alias("size"),
             (F.col("amount_usd") < _TINY_SALE).cast("double").alias("is_tiny"),
         )
     )

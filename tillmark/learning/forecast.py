@@ -13,7 +13,7 @@ from tillmark.marts.dimensions import org_links
 from tillmark.operators.series import earliest, fill_gaps
 from tillmark.sources.reader import Source
 from tillmark.staging.transactions import HOLIDAY_MONTHS
-from tillmark.storage.workspace import materialize
+from tillmark.storage.workspace import checkpoint
 from tillmark.warehouse import Warehouse
 
 
@@ -27,7 +27,7 @@ def card_volume_forecast(
     """
     warehouse = Warehouse(spark, source)
     last_day = F.date_sub(instant(as_of).cast("date"), 1)
-    daily = materialize(
+    daily = checkpoint(
         facts.approved_sales(warehouse, "org_id", "txn_date", "amount_usd")
         .where(F.col("txn_date") <= last_day)
         .groupBy("org_id", "txn_date")

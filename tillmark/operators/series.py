@@ -23,7 +23,7 @@ def fill_gaps(
 ) -> DataFrame:
     """One row per key and period from `first` to `last`, with zeros where `totals` has no row.
 
-    `totals` is read more than once, so materialize it if it is costly. The bounds may use the keys.
+    `totals` is read more than once, so checkpoint it if it is costly. The bounds may use the keys.
     """
     series = totals.select(*keys, F.lit(True).alias("_exists")).distinct()
     grid = (

@@ -98,8 +98,9 @@ def build_models(
     """Build `models` behind their check gates and give one status row for each."""
     spark = warehouse.spark
     # Opening every source first lets a broken schema stop the job before anything is written.
-    run_together(spark, warehouse.__getitem__, checked_sources)
-    results = run_checks(spark, warehouse, checks_on(checked_sources)).collect()
+    warehouse.open_together(checked_sources)
+    raw = {name: warehouse[name] for name in checked_sources}
+    results = run_checks(spark, raw, checks_on(raw)).collect()
 
     def build(model: Model) -> None:
         if model.layer == MART:

@@ -16,7 +16,7 @@ from tillmark.operators.frames import literal_frame, union_all
 from tillmark.quality.checks import ERROR, PASS, WARN
 from tillmark.sources.conform import read_as
 from tillmark.sources.reader import Source, open_sources
-from tillmark.sources.schemas import SOURCE_COLUMNS, Columns
+from tillmark.sources.schemas import SOURCE_COLUMNS, Columns, text_columns
 from tillmark.warehouse import Warehouse
 
 # The hour of the day, in UTC, at which the daily build starts.
@@ -48,12 +48,13 @@ LINKS = (
     Link("organizations", "industry_id", "industries"),
 )
 
-_READINGS = ("null", "blank", "readable", "unreadable")
+_COUNTS = ("null_count", "blank_count", "readable_count", "unreadable_count")
 
 
 def source_scan(spark: SparkSession, source: Source) -> DataFrame:
     """Hold every source against its declared schema, and count its rows and ids. Empty ones show as 0."""
     sources = open_sources(spark, source)
+    sources.open_together(SOURCE_COLUMNS)
     arrived = union_all(
         sources.read(name).select(F.lit(number).alias("source"), "id")
         for number, name in enumerate(SOURCE_COLUMNS)
@@ -74,57 +75,45 @@ def unreadable_value_audit(spark: SparkSession, source: Source) -> DataFrame:
     `top_unreadable` is the commonest unreadable text, which usually points to the system that sends it.
     """
     sources = open_sources(spark, source)
-    text_columns: dict[str, dict] = {}
-    for name, columns in SOURCE_COLUMNS.items():
-        for column, kind in columns.items():
-            if kind.as_text:
-                text_columns.setdefault(sources.table_of(name), {})[column] = kind
+    with_text = [name for name, columns in SOURCE_COLUMNS.items() if text_columns(columns)]
+    sources.open_together(with_text)
+    tables = {sources.table_of(name): text_columns(SOURCE_COLUMNS[name]) for name in with_text}
+    audited = [(table, column) for table, columns in tables.items() for column in columns]
 
     readings = union_all(
-        _readings(sources.read_table(table), columns).withColumn("table_name", F.lit(table))
-        for table, columns in text_columns.items()
+        _readings(sources.read_table(table), columns, audited.index((table, next(iter(columns)))))
+        for table, columns in tables.items()
     )
-    rows = F.col("count")
+    totals = [F.sum(F.when(F.col("reading") == code, F.col("count"))).alias(name) for code, name in enumerate(_COUNTS)]
     counts = (
-        readings.groupBy("table_name", "column_name", "reading", "unreadable_text")
+        readings.groupBy("column", "reading", "unreadable_text")
         .count()
-        .groupBy("table_name", "column_name")
-        .agg(
-            *[F.sum(F.when(F.col("reading") == each, rows)).alias(f"{each}_count") for each in _READINGS],
-            most_frequent("unreadable_text", "count").alias("top_unreadable"),
-        )
+        .groupBy("column")
+        .agg(*totals, most_frequent("unreadable_text", "count").alias("top_unreadable"))
     )
     declared = literal_frame(
         spark,
         [
-            (table, column, kind.type.simpleString().removesuffix("_ntz"))
-            for table, columns in text_columns.items()
-            for column, kind in columns.items()
+            (number, table, column, tables[table][column].type.simpleString().removesuffix("_ntz"))
+            for number, (table, column) in enumerate(audited)
         ],
-        "table_name string, column_name string, target_type string",
+        "column int, table_name string, column_name string, target_type string",
     )
-    audit = declared.join(counts, ["table_name", "column_name"], "left")
-    return audit.fillna(0, [f"{each}_count" for each in _READINGS])
+    return declared.join(counts, "column", "left").fillna(0, list(_COUNTS)).drop("column")
 
 
-def _readings(table: DataFrame, columns: Columns) -> DataFrame:
+def _readings(table: DataFrame, columns: Columns, first_number: int) -> DataFrame:
     """How each value of the columns reads, from one scan. Only unreadable text is carried along."""
     values = []
-    for name, kind in columns.items():
-        raw = F.col(name).cast("string")
-        is_readable = read_as(table, name, kind.type).isNotNull()
-        values += [F.lit(name), raw, is_readable]
+    for number, (name, kind) in enumerate(columns.items(), first_number):
+        values += [F.lit(number), F.col(name).cast("string"), read_as(table, name, kind.type).isNotNull()]
+    null, blank, readable, unreadable = range(len(_COUNTS))
     raw = F.col("raw")
-    reading = (
-        F.when(F.col("is_readable"), "readable")
-        .when(raw.isNull(), "null")
-        .when(F.trim(raw) == "", "blank")
-        .otherwise("unreadable")
-    )
-    return (
-        table.select(F.stack(F.lit(len(columns)), *values).alias("column_name", "raw", "is_readable"))
-        .withColumn("reading", reading)
-        .select("column_name", "reading", F.when(F.col("reading") == "unreadable", raw).alias("unreadable_text"))
+    reading = F.when(F.col("is_readable"), readable).when(raw.isNull(), null).when(F.trim(raw) == "", blank)
+    return table.select(F.stack(F.lit(len(columns)), *values).alias("column", "raw", "is_readable")).select(
+        "column",
+        reading.otherwise(unreadable).alias("reading"),
+        F.when(reading.isNull(), raw).alias("unreadable_text"),
     )
 
 
@@ -132,6 +121,7 @@ def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For each link between sources, the rows whose value is null or matches nothing."""
     sources = open_sources(spark, source)
     targets = list(dict.fromkeys(link.target for link in LINKS))
+    sources.open_together([*targets, *[link.table for link in LINKS]])
     used = union_all(
         sources.read(link.table).selectExpr(
             f"{number} AS link", f"{targets.index(link.target)} AS target", f"{link.column} AS id"

@@ -28,22 +28,22 @@ AMOUNTS_AND_DURATIONS = (
 
 def quality_report_sources(spark: SparkSession, source: Source) -> DataFrame:
     """The failures and status of every declared check on the raw sources."""
-    return run_checks(spark, Warehouse(spark, source), SOURCE_CHECKS)
+    return run_checks(spark, _tables_of(spark, source, SOURCE_CHECKS), SOURCE_CHECKS)
 
 
 def quality_report_staging(spark: SparkSession, source: Source) -> DataFrame:
     """The failures and status of every declared check on the staging models."""
-    return run_checks(spark, Warehouse(spark, source), STAGING_CHECKS)
+    return run_checks(spark, _tables_of(spark, source, STAGING_CHECKS), STAGING_CHECKS)
 
 
 def quality_report_marts(spark: SparkSession, source: Source) -> DataFrame:
     """The failures and status of every check and business assertion on marts built without gates."""
-    return run_checks(spark, Warehouse(spark, source), MART_CHECKS)
+    return run_checks(spark, _tables_of(spark, source, MART_CHECKS), MART_CHECKS)
 
 
 def check_unique(spark: SparkSession, source: Source, checks: Sequence[Unique] = FEED_KEYS) -> DataFrame:
     """The key values that occur more than once, with the number of rows holding each."""
-    warehouse = Warehouse(spark, source)
+    warehouse = _tables_of(spark, source, checks)
     return union_all(
         check.violations(warehouse[check.table]).select(
             F.lit(check.table).alias("table_name"), F.col(check.column).alias("id"), "n_records"
@@ -56,7 +56,7 @@ def check_not_null(
     spark: SparkSession, source: Source, checks: Sequence[NotNull] = REQUIRED_VALUES
 ) -> DataFrame:
     """The id of every row that lacks a required value."""
-    warehouse = Warehouse(spark, source)
+    warehouse = _tables_of(spark, source, checks)
     return union_all(
         check.violations(warehouse[check.table]).select(*_subject(check), _row_id(warehouse[check.table]))
         for check in checks
@@ -67,7 +67,7 @@ def check_accepted_values(
     spark: SparkSession, source: Source, checks: Sequence[AcceptedValues] = EXPECTED_VALUES
 ) -> DataFrame:
     """The unexpected values in status and type columns, with the number of rows holding each."""
-    warehouse = Warehouse(spark, source)
+    warehouse = _tables_of(spark, source, checks)
     return union_all(
         check.violations(warehouse[check.table]).select(
             *_subject(check), F.col(check.column).cast("string").alias("bad_value"), "n_records"
@@ -80,7 +80,7 @@ def check_non_negative(
     spark: SparkSession, source: Source, checks: Sequence[NonNegative] = AMOUNTS_AND_DURATIONS
 ) -> DataFrame:
     """The id and value of every row with a negative amount or duration."""
-    warehouse = Warehouse(spark, source)
+    warehouse = _tables_of(spark, source, checks)
     return union_all(
         check.violations(warehouse[check.table]).select(
             *_subject(check),
@@ -101,6 +101,12 @@ def check_chargeback_ramp(spark: SparkSession, source: Source) -> DataFrame:
     return chargeback_ramp(Warehouse(spark, source)[CHARGEBACK_RATE])
 
 
+def _tables_of(spark: SparkSession, source: Source, checks: Sequence[Check]) -> Warehouse:
+    warehouse = Warehouse(spark, source)
+    warehouse.open_together(check.table for check in checks)
+    return warehouse
+
+
 def _subject(check: Check) -> list[Column]:
     return [F.lit(check.table).alias("table_name"), F.lit(check.column).alias("column_name")]
 

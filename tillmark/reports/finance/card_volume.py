@@ -13,7 +13,7 @@ from tillmark.operators.intervals import precedence_timeline
 from tillmark.operators.ordered import as_of_lookup
 from tillmark.operators.series import earliest, fill_gaps, latest, trailing_days
 from tillmark.sources.reader import Source
-from tillmark.storage.workspace import materialize
+from tillmark.storage.workspace import checkpoint
 from tillmark.warehouse import Warehouse
 
 BASIS_POINTS = 10_000
@@ -64,7 +64,7 @@ def interchange_mix_shift(spark: SparkSession, source: Source) -> DataFrame:
     moves to one that is dearer than average. `rate_effect_bps` comes from its own rate changing. Over
     a quarter's processors the two add up to the change in the pooled rate.
     """
-    quarters = materialize(
+    quarters = checkpoint(
         Warehouse(spark, source)[CARD_INTERCHANGE]
         .groupBy("processor_name", period_start("txn_month", "quarter").alias("txn_quarter"))
         .agg(sum_or_zero("volume_usd").alias("volume_usd"), sum_or_zero("total_interchange_usd").alias("cost"))
@@ -105,7 +105,7 @@ def processor_daily_volume(
 
     Days without sales are present as zeros, so an outage or a change in routing shows as such.
     """
-    daily = materialize(
+    daily = checkpoint(
         facts.approved_sales(Warehouse(spark, source), "processor_id", "txn_date", "amount_usd")
         .where(F.col("processor_id").isNotNull() & F.col("txn_date").between(*settings.calendar))
         .groupBy("processor_id", F.col("txn_date").alias("date_day"))

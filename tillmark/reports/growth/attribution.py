@@ -11,7 +11,7 @@ from tillmark.operators.markov import expected_visits
 from tillmark.operators.ordered import greatest, scan_in_order
 from tillmark.operators.picks import drop_copies
 from tillmark.sources.reader import Source
-from tillmark.storage.workspace import materialize
+from tillmark.storage.workspace import checkpoint, materialize
 from tillmark.warehouse import Warehouse
 
 _TOUCH_ORDER = ("touchpoint_at", "campaign_id", "touch_id")
@@ -71,7 +71,7 @@ def attribution_removal_effects(spark: SparkSession, source: Source) -> DataFram
     The journeys form a first-order Markov chain over campaigns. One matrix of expected visits answers
     the question for all campaigns at once, so the chain is not solved again for each removal.
     """
-    moves = materialize(_journey_moves(signup_touches(Warehouse(spark, source))))
+    moves = checkpoint(_journey_moves(signup_touches(Warehouse(spark, source))))
     campaigns = moves.groupBy("target").agg(
         F.sum("moves").alias("touches"),
         F.sum(F.when(F.col("source").isNull(), F.col("moves")).otherwise(0)).alias("starts"),
@@ -92,7 +92,7 @@ def attribution_removal_effects(spark: SparkSession, source: Source) -> DataFram
     )
     # A chain fitted by counting reproduces its counts: it wins as often as the journeys did, and visits
     # a campaign as often as they touched it. Dividing by `returns` leaves only the first visits.
-    wins_through = materialize(
+    wins_through = checkpoint(
         outlook.join(as_source, "source").selectExpr(
             "source AS campaign_id", "starts", "wins", "touches / returns * win_chance AS through"
         )

@@ -12,7 +12,7 @@ from tillmark.marts.campaign_churn import last_touch_campaigns
 from tillmark.operators.series import earliest, fill_gaps
 from tillmark.reports.revenue.recurring import org_mrr_changes
 from tillmark.sources.reader import Source
-from tillmark.storage.workspace import materialize
+from tillmark.storage.workspace import checkpoint
 from tillmark.warehouse import Warehouse
 
 
@@ -23,7 +23,7 @@ def campaign_payback(spark: SparkSession, source: Source, as_of: datetime = DEFA
     campaign, as in the campaign mart. `payback_month` is null until the spend is covered.
     """
     warehouse = Warehouse(spark, source)
-    changes = materialize(
+    changes = checkpoint(
         org_mrr_changes(warehouse["stg_subscriptions"])
         .join(last_touch_campaigns(warehouse["campaign_attributions"]), "org_id")
         .groupBy("campaign_id", "mrr_month")

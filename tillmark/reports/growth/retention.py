@@ -12,7 +12,7 @@ from tillmark.functions.dates import instant, month_number, period_start
 from tillmark.marts.campaign_churn import ACTIVATED_STATUSES
 from tillmark.operators.series import fill_gaps
 from tillmark.sources.reader import Source
-from tillmark.storage.workspace import materialize
+from tillmark.storage.workspace import checkpoint
 from tillmark.warehouse import Warehouse
 
 
@@ -27,7 +27,7 @@ def payment_cohort_retention(spark: SparkSession, source: Source, as_of: datetim
         "amount_usd",
         period_start("completed_at", "month").alias("month"),
     )
-    activity = materialize(
+    activity = checkpoint(
         payments.where("is_outbound AND is_completed AND org_id IS NOT NULL")
         .where(F.col("month") <= last_month)
         .groupBy("org_id", "month")

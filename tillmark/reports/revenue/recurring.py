@@ -10,7 +10,7 @@ from tillmark.functions.amounts import difference, exact_sum, exact_sum_over, ra
 from tillmark.functions.dates import instant, period_start
 from tillmark.operators.series import earliest, fill_gaps
 from tillmark.sources.reader import Source
-from tillmark.storage.workspace import materialize
+from tillmark.storage.workspace import checkpoint
 from tillmark.warehouse import Warehouse
 
 
@@ -118,7 +118,7 @@ def net_revenue_retention(
 
 
 def _every_month(monthly: DataFrame, as_of: datetime) -> DataFrame:
-    monthly = materialize(monthly)
+    monthly = checkpoint(monthly)
     first, last = earliest(monthly, "mrr_month"), period_start(instant(as_of), "month")
     return fill_gaps(monthly, [], "mrr_month", first, last, "1 month")
 

@@ -9,7 +9,7 @@ from tillmark.config import DEFAULT_AS_OF
 from tillmark.functions.dates import elapsed, instant, period_start
 from tillmark.operators.series import earliest, fill_gaps, trailing_days
 from tillmark.sources.reader import Source
-from tillmark.storage.workspace import materialize
+from tillmark.storage.workspace import checkpoint
 from tillmark.warehouse import Warehouse
 
 
@@ -100,7 +100,7 @@ def support_backlog_daily(
         "became_aged": F.when(ended.isNull() | (ended > aged), aged),
         "ended_aged": F.when(ended > aged, ended),
     }
-    daily = materialize(
+    daily = checkpoint(
         Warehouse(spark, source)["stg_support_tickets"]
         .select(
             "priority",

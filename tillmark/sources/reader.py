@@ -1,11 +1,12 @@
 """Find the raw sources by name in a folder, in a catalog database or among given DataFrames."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.concurrency import run_together
 from tillmark.sources.conform import conform
 from tillmark.sources.schemas import SOURCE_COLUMNS, STRING, TABLE_COLUMNS, TABLE_OF, stored_schema
 
@@ -17,7 +18,10 @@ class Sources:
     `shared_tables=False` each of them is expected in a table of its own name.
     """
 
-    def __init__(self, location: str, open_table: Callable[[str], DataFrame], shared_tables: bool = True):
+    def __init__(
+        self, spark: SparkSession, location: str, open_table: Callable[[str], DataFrame], shared_tables: bool = True
+    ):
+        self.spark = spark
         self.location = location
         self._open = cache(open_table)
         self._shared_tables = shared_tables
@@ -27,21 +31,27 @@ class Sources:
         cls, spark: SparkSession, folder: str, file_format: str = "parquet", shared_tables: bool = True
     ) -> "Sources":
         """Tables stored as `<folder>/<table>.<format>`, each a file or a folder of files."""
-        return cls(
-            folder,
-            lambda table: spark.read.format(file_format).load(f"{folder}/{table}.{file_format}"),
-            shared_tables,
-        )
+
+        def open_table(table: str) -> DataFrame:
+            return spark.read.load(f"{folder}/{table}.{file_format}", format=file_format)
+
+        return cls(spark, folder, open_table, shared_tables)
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str, shared_tables: bool = True) -> "Sources":
         """Tables or views named `<database>.<table>`."""
-        return cls(database, lambda table: spark.table(f"{database}.{table}"), shared_tables)
+        return cls(spark, database, lambda table: spark.table(f"{database}.{table}"), shared_tables)
 
     @classmethod
-    def from_frames(cls, frames: Mapping[str, DataFrame]) -> "Sources":
+    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Sources":
         """DataFrames that the caller already holds, one for each source that a job needs."""
-        return cls("given DataFrames", frames.__getitem__, shared_tables=False)
+        return cls(spark, "given DataFrames", frames.__getitem__, shared_tables=False)
+
+    def open_together(self, sources: Iterable[str]) -> None:
+        """List the files and fetch the schemas of several sources at once, ahead of reading them."""
+        tables = {self.table_of(source) for source in sources}
+        if len(tables) > 1:
+            run_together(self.spark, self._open, tables)
 
     def table_of(self, source: str) -> str:
         """The name of the table that holds a source."""

@@ -284,6 +284,11 @@ TABLE_COLUMNS: dict[str, Columns] = OWN_TABLES | {
 }
 
 
+def text_columns(columns: Columns) -> Columns:
+    """Those of the columns that are stored as text but mean something else."""
+    return {name: kind for name, kind in columns.items() if kind.as_text}
+
+
 def stored_schema(table: str) -> T.StructType:
     """The schema of a table as it is delivered, with its text-stored columns as strings."""
     return T.StructType(

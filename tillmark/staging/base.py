@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.sources.conform import conform, read_as
-from tillmark.sources.schemas import SOURCE_COLUMNS
+from tillmark.sources.schemas import SOURCE_COLUMNS, text_columns
 
 ORG_ID = {"organization_id": "org_id"}
 
@@ -21,6 +21,6 @@ def stage(
     """
     columns = SOURCE_COLUMNS[source]
     raw = conform(raw, source, columns)
-    values = {name: read_as(raw, name, kind.type) for name, kind in columns.items() if kind.as_text}
+    values = {name: read_as(raw, name, kind.type) for name, kind in text_columns(columns).items()}
     originals = {alias: F.col(name) for name, alias in (keep_raw or {}).items()}
     return raw.withColumns(values | originals).withColumnsRenamed(dict(renames))

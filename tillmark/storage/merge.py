@@ -20,7 +20,7 @@ def upsert(
 
     By default a changed row replaces the stored row of its key. `combine` can decide instead: it gets
     stored and changed rows together and returns one row per key, in the partition of either. Null
-    keys match each other. `changes` is read several times, so materialize it first.
+    keys match each other. `changes` is read several times, so materialize or checkpoint it first.
     """
     if table.is_empty():
         table.replace(changes, **properties)

@@ -88,22 +88,22 @@ class StoredTable:
         record = self._versions.latest()[1]
         return record["properties"] if record else {}
 
-    def read(self) -> DataFrame:
-        """The committed rows, with the column order and types that were written."""
+    def read(self, last_write_only: bool = False) -> DataFrame:
+        """The committed rows, or just the last write's, with the column order and types that were written."""
         record = self._versions.latest()[1]
         if record is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
+        folders = record["folders"][record["kept"] :] if last_write_only else record["folders"]
         schema = StructType.fromJson(record["schema"])
         reader = self.spark.read.schema(schema)
-        if record["folders"]:
+        if folders:
             reader = reader.option("basePath", self._data)
-        folders = [f"{self._data}/{folder}" for folder in record["folders"]]
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*[f"{self._data}/{folder}" for folder in folders]).select(*schema.names)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Make the table readable, without rows, before anything has been written to it."""
         if not self.exists():
-            self._versions.append(0, {"schema": schema.jsonValue(), "folders": [], "properties": {}})
+            self._versions.append(0, _record(schema, [], [], {}))
 
     def stage(self, df: DataFrame) -> list[str]:
         """Write the rows to new folders that readers cannot see yet, and return the folders."""
@@ -143,7 +143,8 @@ class StoredTable:
         kept = [folder for folder in record["folders"] if keep(folder)] if record else []
         if kept and StructType.fromJson(record["schema"]).simpleString() != df.schema.simpleString():
             raise ValueError(f"the new rows do not have the schema of the table at {self.path}")
-        folders = [*kept, *self.stage(df)]
-        self._versions.append(
-            version, {"schema": df.schema.jsonValue(), "folders": folders, "properties": properties}
-        )
+        self._versions.append(version, _record(df.schema, kept, self.stage(df), properties))
+
+
+def _record(schema: StructType, kept: list[str], added: list[str], properties: dict[str, Any]) -> dict[str, Any]:
+    return {"schema": schema.jsonValue(), "folders": kept + added, "kept": len(kept), "properties": properties}

@@ -1,4 +1,7 @@
-"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`.
+
+Whatever is kept there survives the loss of any executor.
+"""
 
 import tempfile
 import uuid
@@ -23,6 +26,20 @@ def resolve_target(spark: SparkSession, target: str | None) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage. The rows survive the loss of any executor."""
+    """Compute `df` once into a Parquet table in the shared folder, and continue from that table.
+
+    This is for results that grow with the data, and for loops. The table can be read column by column
+    and has a true size, which is what Spark goes by when it considers a broadcast.
+    """
+    path = f"{shared_folder(df.sparkSession)}/tillmark-step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute `df` once into a reliable checkpoint in the shared folder.
+
+    This is for small totals and for streaming batches: it starts faster, and Spark can reclaim it.
+    """
     shared_folder(df.sparkSession)
     return df.checkpoint()

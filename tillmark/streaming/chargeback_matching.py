@@ -8,13 +8,13 @@ batch reads only the months that its rows can match, with an ordinary join that
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import elapsed, period_start, whole_elapsed
+from tillmark.functions.dates import elapsed, month_starts, period_start, whole_elapsed
 from tillmark.operators.frames import union_all
 from tillmark.operators.picks import drop_copies
 from tillmark.staging.transactions import stage_card_transactions, stage_chargebacks
 from tillmark.storage.merge import upsert
 from tillmark.storage.tables import Layout, StoredTable, in_periods, periods_in
-from tillmark.storage.workspace import materialize, resolve_target
+from tillmark.storage.workspace import checkpoint, resolve_target
 from tillmark.streaming.runner import CATCH_UP, Pace, append_once, run_stream
 
 _DISPUTE = ("chargeback_id", "card_transaction_id", "org_id", "reason_category", "dispute_amount", "received_at")
@@ -27,25 +27,26 @@ def stream_chargeback_matching(
 ) -> DataFrame:
     """Each chargeback received within `within_days` of its card transaction, with that transaction."""
     target = resolve_target(spark, target)
-    by_month = Layout("month", ("card_transaction_id",))
-    card_ledger = StoredTable(spark, f"{target}/card_ledger", by_month)
-    by_month_spread = Layout("month", ("card_transaction_id",), "chargeback_id")
-    dispute_ledger = StoredTable(spark, f"{target}/dispute_ledger", by_month_spread)
+    card_ledger = StoredTable(spark, f"{target}/card_ledger", Layout("month", ("card_transaction_id",)))
+    dispute_ledger = StoredTable(spark, f"{target}/dispute_ledger", Layout("month", ("chargeback_id",)))
     matches = StoredTable(spark, f"{target}/chargeback_matches", Layout("month", ("chargeback_id",)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        cards = _side(batch, _CARD, "sold_at")
-        disputes = _side(batch, _DISPUTE, "received_at")
-        append_once(card_ledger, cards, batch_id)
-        append_once(dispute_ledger, disputes, batch_id)
-        earlier_cards = _within_reach(card_ledger, disputes, "received_at", -within_days)
-        later_disputes = _within_reach(dispute_ledger, cards, "sold_at", within_days)
+        batch = checkpoint(batch)
+        waiting = dispute_ledger.read()
+        append_once(card_ledger, _side(batch, _CARD, "sold_at"), batch_id)
+        append_once(dispute_ledger, _side(batch, _DISPUTE, "received_at"), batch_id)
+        cards, disputes = card_ledger.read(last_write_only=True), dispute_ledger.read(last_write_only=True)
+        # New disputes meet all cards so far, and new cards meet the disputes that came before them.
+        earlier_cards = _within_reach(card_ledger.read(), disputes, -within_days)
+        later_disputes = _within_reach(waiting, cards, within_days)
         found = _match(disputes, earlier_cards, within_days).union(_match(later_disputes, cards, within_days))
-        upsert(matches, materialize(drop_copies(found, "chargeback_id")), ["month", "chargeback_id"])
+        upsert(matches, checkpoint(drop_copies(found, "chargeback_id")), ["month", "chargeback_id"])
 
     card_stream = stage_card_transactions(pace.read(spark, source, "card_transactions"))
     card_stream = card_stream.withColumnRenamed("created_at", "sold_at").select(*_CARD)
     dispute_stream = stage_chargebacks(pace.read(spark, source, "chargebacks")).select(*_DISPUTE)
+    dispute_ledger.create_if_missing(_side(dispute_stream, _DISPUTE, "received_at").schema)
     matches.create_if_missing(_match(dispute_stream, card_stream, within_days).schema)
     run_stream(union_all([card_stream, dispute_stream]), matches, apply, pace)
     return matches.read().drop("month")
@@ -57,12 +58,11 @@ def _side(batch: DataFrame, columns: tuple[str, ...], time: str) -> DataFrame:
     return rows.withColumn("month", period_start(time, "month"))
 
 
-def _within_reach(ledger: StoredTable, rows: DataFrame, time: str, days: int) -> DataFrame:
-    """The partitions of a ledger from each row's month to the month `days` away from it."""
-    own, far = period_start(time, "month"), period_start(F.date_add(period_start(time, "day"), days), "month")
-    ends = rows.select(F.least(own, far).alias("first"), F.greatest(own, far).alias("last")).distinct()
-    months = ends.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return ledger.read().where(in_periods("month", periods_in(months, "month")))
+def _within_reach(ledger: DataFrame, rows: DataFrame, days: int) -> DataFrame:
+    """The partitions of a ledger that lie up to `days` after the months of `rows`, or before if negative."""
+    first, last = F.date_add("month", min(days, 0)), F.date_add(F.last_day("month"), max(days, 0))
+    months = rows.select("month").distinct().select(F.explode(month_starts(first, last)).alias("month"))
+    return ledger.where(in_periods("month", periods_in(months, "month")))
 
 
 def _match(disputes: DataFrame, cards: DataFrame, within_days: int) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmark.functions.amounts import exact_sum, sum_or_zero
-from tillmark.functions.dates import elapsed, instant, period_start, whole_elapsed
+from tillmark.functions.dates import elapsed, instant, month_starts, period_start, whole_elapsed
 from tillmark.operators.joins import attach
 from tillmark.operators.picks import drop_copies
 from tillmark.staging.transactions import stage_card_transactions
 from tillmark.storage.tables import Layout, StoredTable, in_periods, periods_in
-from tillmark.storage.workspace import materialize, resolve_target
+from tillmark.storage.workspace import checkpoint, resolve_target
 from tillmark.streaming.runner import CATCH_UP, Pace, append_once, run_stream
 
 _BURSTS = (
@@ -48,11 +48,10 @@ def stream_decline_bursts(
     bursts = StoredTable(spark, f"{target}/decline_bursts", Layout("month", ("org_id", "started_at")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_once(ledger, drop_copies(batch, "card_transaction_id"), batch_id)
+        append_once(ledger, drop_copies(batch, "card_transaction_id").where("month IS NOT NULL"), batch_id)
         stored = bursts.read()
-        stretches = materialize(_affected_stretches(batch, stored, rule))
-        spanned = F.sequence(period_start("low", "month"), period_start("high", "month"), F.expr("INTERVAL 1 MONTH"))
-        months = periods_in(stretches.select(F.explode(spanned).alias("month")), "month")
+        stretches = checkpoint(_affected_stretches(ledger.read(last_write_only=True), stored, rule))
+        months = periods_in(stretches.select(F.explode(month_starts("low", "high")).alias("month")), "month")
 
         nearby = attach(ledger.read().where(in_periods("month", months)), stretches, ["org_id"])
         found = find_bursts(nearby.where("created_at BETWEEN low AND high"), rule)
@@ -65,7 +64,7 @@ def stream_decline_bursts(
 
     declines = (
         stage_card_transactions(pace.read(spark, source, "card_transactions"))
-        .where("is_sale AND is_declined AND org_id IS NOT NULL AND created_at IS NOT NULL")
+        .where("is_sale AND is_declined AND org_id IS NOT NULL")
         .selectExpr("card_transaction_id", "org_id", "created_at", "card_last4", "amount_usd", "txn_month AS month")
     )
     bursts.create_if_missing(StructType.fromDDL(_BURSTS))
@@ -81,7 +80,7 @@ def find_bursts(declines: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame
     """
     minute = whole_elapsed(instant(date.min), "created_at", "minute")
     columns = ("card_transaction_id", "org_id", "created_at", "card_last4", "amount_usd")
-    cards = materialize(
+    cards = checkpoint(
         drop_copies(declines.select(*columns), "card_transaction_id")
         .groupBy("org_id", F.floor(minute / rule.gap_minutes).alias("slot"), "card_last4")
         .agg(

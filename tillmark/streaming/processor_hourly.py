@@ -14,7 +14,7 @@ from tillmark.operators.picks import drop_copies
 from tillmark.staging.transactions import stage_card_transactions
 from tillmark.storage.merge import upsert
 from tillmark.storage.tables import Layout, StoredTable, in_periods, periods_in
-from tillmark.storage.workspace import materialize, resolve_target
+from tillmark.storage.workspace import checkpoint, resolve_target
 from tillmark.streaming.runner import CATCH_UP, Pace, append_once, lacks_batch, run_stream
 
 _ID = "card_transaction_id"
@@ -30,8 +30,10 @@ def stream_processor_hourly(
     hourly = StoredTable(spark, f"{target}/processor_hourly", Layout("month", ("hour_start",)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        seen = ledger.read().where(in_periods("month", periods_in(batch, "month")))
-        fresh = materialize(drop_copies(batch, _ID).join(seen, _ID, "left_anti"))
+        fresh = checkpoint(drop_copies(batch, _ID).where("month IS NOT NULL"))
+        if not ledger.is_empty():
+            seen = ledger.read().where(in_periods("month", periods_in(fresh, "month")))
+            fresh = checkpoint(fresh.join(seen, _ID, "left_anti"))
         # The totals go first. Once the ledger has the ids, a replay no longer finds these sales fresh.
         if lacks_batch(hourly, batch_id):
             upsert(hourly, _add_up(fresh), _HOUR, combine=_add_up, batch=batch_id)
@@ -39,7 +41,7 @@ def stream_processor_hourly(
 
     sales = (
         stage_card_transactions(pace.read(spark, source, "card_transactions"))
-        .where("is_sale AND created_at IS NOT NULL")
+        .where("is_sale")
         .select(
             _ID,
             F.col("txn_month").alias("month"),

@@ -10,7 +10,7 @@ from tillmark.operators.frames import literal_frame
 from tillmark.sources.reader import read_stream
 from tillmark.storage.merge import upsert
 from tillmark.storage.tables import StoredTable
-from tillmark.storage.workspace import materialize
+from tillmark.storage.workspace import checkpoint
 
 # State grows with the orgs and payments, so it belongs on disk rather than in the executors' heap.
 _STATE_ON_DISK = {
@@ -43,13 +43,14 @@ def run_stream(
 ) -> None:
     """Hand the new or changed rows of each batch to `on_batch`, which must tolerate a replay.
 
+    A batch is computed anew each time it is read, so `on_batch` should read it only once.
     The stream's checkpoint lies in the folder of the table that it maintains, so they move together.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A batch belongs to a copy of the session with adaptive execution off. The union moves it back.
         no_rows = literal_frame(table.spark, [], batch.schema.toDDL())
-        on_batch(no_rows.union(materialize(batch)), batch_id)
+        on_batch(no_rows.union(batch), batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode("update").trigger(**trigger)
@@ -64,7 +65,7 @@ def run_stream(
 def maintain(aggregate: DataFrame, table: StoredTable, keys: Sequence[str], pace: Pace) -> DataFrame:
     """Keep `table` equal to a streaming aggregate, rewriting only the partitions whose groups changed."""
     table.create_if_missing(aggregate.schema)
-    run_stream(aggregate, table, lambda changes, _: upsert(table, changes, keys), pace)
+    run_stream(aggregate, table, lambda changes, _: upsert(table, checkpoint(changes), keys), pace)
     return table.read()
 
 

@@ -9,7 +9,7 @@ from tillmark.functions.dates import elapsed, instant, whole_elapsed
 from tillmark.operators.picks import latest_version
 from tillmark.staging.transactions import stage_payments
 from tillmark.storage.tables import StoredTable
-from tillmark.storage.workspace import resolve_target
+from tillmark.storage.workspace import checkpoint, resolve_target
 from tillmark.streaming.runner import CATCH_UP, Pace, run_stream
 
 UNDER_WAY_STATUSES = ("initiated", "processing")
@@ -34,7 +34,8 @@ def stream_stuck_payments(
         too_old = under_way.read().where(elapsed("initiated_at", instant(clock), "hour") > after_hours)
         return too_old.withColumn("hours_open", whole_elapsed("initiated_at", instant(clock), "hour"))
 
-    def apply(changes: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
+        changes = checkpoint(batch)
         recorded = datetime.fromisoformat(under_way.properties().get("clock", datetime.min.isoformat()))
         clock = max(recorded, changes.agg(F.max("loaded_at")).first()[0] or recorded)
         unchanged = under_way.read().join(changes, "payment_id", "left_anti")

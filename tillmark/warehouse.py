@@ -1,5 +1,6 @@
 """Every source and model by name, as a lazy DataFrame."""
 
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 from inspect import signature
 
@@ -39,6 +40,16 @@ class Warehouse:
     def derive(self, name: str) -> DataFrame:
         """A model as computed from its inputs, even if a stored copy of it has been set."""
         model = MODELS[name]
+        self.open_together(model.inputs)
         offered = {"spark": self.spark, "as_of": self.as_of, "settings": self.settings}
         options = {key: value for key, value in offered.items() if key in signature(model.build).parameters}
         return model.build(*[self[needed] for needed in model.inputs], **options)
+
+    def open_together(self, names: Iterable[str]) -> None:
+        """Open at once all the raw tables that the named sources and models still need."""
+        self.sources.open_together(self._unread_sources(names))
+
+    def _unread_sources(self, names: Iterable[str]) -> Iterator[str]:
+        for name in names:
+            if name not in self._frames:
+                yield from self._unread_sources(MODELS[name].inputs) if name in MODELS else [name]
