@@ -30,6 +30,13 @@ def test_a_failed_error_check_sets_the_exit_status(spark, tables):
     assert main(["quality_report_sources", "--source", tables(invoices=[{"id": 1}, {"id": 1}])]) == 1
 
 
+def test_stored_marts_can_be_published_to_sql_users(spark, tables, target):
+    folder = tables(marketing_campaigns=[{"name": "Spring"}])
+    options = ["--source", folder, "--target", target, "--publish-to", "analytics"]
+    assert main(["mart_campaign_cohort_churn", *options]) == 0
+    assert rows(spark.table("analytics.mart_campaign_cohort_churn"), "campaign_name") == [("Spring",)]
+
+
 def test_a_required_option_is_asked_for(capsys):
     with pytest.raises(SystemExit):
         main(["refresh_tagged_marts", "--source", "raw", "--target", "marts"])

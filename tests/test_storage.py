@@ -11,6 +11,7 @@ from tillmark.operators.frames import literal_frame
 from tillmark.storage.journal import Journal
 from tillmark.storage.merge import upsert
 from tillmark.storage.tables import Layout, StoredTable
+from tillmark.storage.views import publish_table
 from tillmark.storage.workspace import materialize, resolve_target, shared_folder
 
 JAN, FEB, MAR = (date(2025, month, 1) for month in (1, 2, 3))
@@ -105,6 +106,20 @@ def test_a_crowded_partition_is_spread_over_sorted_files(spark, target):
     assert [row for run in runs for row in run] == sorted((id_ % 2, id_) for id_ in range(4000))
 
 
+def test_a_published_view_shows_the_version_at_which_it_was_published(spark, table, monthly):
+    def published():
+        publish_table(table, "monthly_notes")
+        assert spark.table("monthly_notes").dtypes == table.read().dtypes
+        return rows(spark.table("monthly_notes"))
+
+    table.replace(monthly())
+    assert published() == []
+    table.replace(monthly((JAN, 1, "a"), (FEB, 2, "b"), (None, 3, "c")))
+    assert rows(spark.table("monthly_notes")) == []
+    table.replace_periods(monthly((None, 4, "d")), {FEB, None})
+    assert published() == [(None, 4, "d"), (JAN, 1, "a")]
+
+
 def test_a_missing_table_says_so(table):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):

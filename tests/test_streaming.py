@@ -1,11 +1,13 @@
 """Each stream must end with its batch answer, however its rows arrive and wherever it is stopped."""
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, at, deliver, failing_write, raw_rows, rows, run_sql
+from tillmark.sources.conform import SchemaError
 from tillmark.statements import statement
 from tillmark.streaming.aggregates import stream_latest_health, stream_support_mart
 from tillmark.streaming.chargeback_matching import stream_chargeback_matching
@@ -90,6 +92,18 @@ def test_a_payment_gets_stuck_as_the_clock_advances_and_an_old_version_cannot_re
     assert after(1, "initiated", "2026-01-02 00:00") == []
 
 
+def test_a_stream_holds_its_files_against_the_declared_schema(spark, tables, tmp_path):
+    folder = tables(customer_health_scores=[{"organization_id": 1}])
+    scores = spark.read.parquet(f"{folder}/customer_health_scores.parquet")
+    typed = scores.withColumn("score_date", F.lit(date(2026, 1, 1)))
+    typed.write.parquet(f"{tmp_path}/typed/customer_health_scores.parquet")
+    assert rows(stream_latest_health(spark, f"{tmp_path}/typed"), "score_date") == [(date(2026, 1, 1),)]
+
+    scores.drop("health_band").write.parquet(f"{tmp_path}/broken/customer_health_scores.parquet")
+    with pytest.raises(SchemaError, match="health_band"):
+        stream_latest_health(spark, f"{tmp_path}/broken")
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, empty):
     before = spark.conf.getAll
     stream_latest_health(spark, empty)

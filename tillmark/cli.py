@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.jobs import Job, all_jobs
+from tillmark.marts.tables import publish_marts
 from tillmark.plans.build import SKIPPED
 from tillmark.quality.checks import ERROR
 from tillmark.session import build_session
@@ -30,7 +31,10 @@ _READERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and show or store its result. The exit status is 1 if a check or a build failed."""
-    options = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    options = vars(parser.parse_args(argv))
+    if options.get("publish_to") and not options["target"]:
+        parser.error("--publish-to needs --target")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillmark").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
@@ -38,6 +42,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = all_jobs()[options["job"]]
     source = options["source"] or Sources.in_catalog(spark, options["database"])
     result = job(spark, source, **_arguments(job, options))
+    if options.get("publish_to"):
+        publish_marts(spark, options["target"], options["publish_to"])
     if options["output"]:
         result.write.parquet(options["output"])
     else:
@@ -59,6 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=40, help="rows to print without --output")
         for parameter in _parameters(job):
             _add_option(command, parameter.name, parameter.annotation, parameter.default)
+        if "target" in inspect.signature(job).parameters:
+            command.add_argument("--publish-to", help="catalog database in which to name the target's marts")
     return parser
 
 
@@ -102,6 +110,6 @@ def _arguments(job: Job, options: dict[str, Any]) -> dict[str, Any]:
 
 def _reports_failure(result: DataFrame) -> bool:
     """Whether the result is a build or check report in which something failed or was held back."""
-    if {"failed_checks", "failures"}.isdisjoint(result.columns):
+    if {"failed_checks", "failures", "hours_since_load"}.isdisjoint(result.columns):
         return False
     return not result.where(F.col("status").isin(ERROR, SKIPPED)).isEmpty()

@@ -10,6 +10,7 @@ from tillmark import catalog
 from tillmark.config import DEFAULT_AS_OF, DEFAULT_SETTINGS, Settings
 from tillmark.sources.reader import Source
 from tillmark.storage.tables import StoredTable
+from tillmark.storage.views import publish_table
 from tillmark.storage.workspace import resolve_target
 from tillmark.warehouse import Warehouse
 
@@ -34,6 +35,15 @@ def use_stored_inputs(warehouse: Warehouse, models: Sequence[catalog.Model], tar
         warehouse[name] = mart_table(warehouse.spark, target, name).read()
 
 
+def publish_marts(spark: SparkSession, target: str, database: str) -> None:
+    """Make the marts stored in `target` available as views in a catalog database."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+    for model in catalog.tagged(catalog.MART):
+        table = mart_table(spark, target, model.name)
+        if table.exists():
+            publish_table(table, f"{database}.{model.name}")
+
+
 def mart_org_summary(
     spark: SparkSession,
     source: Source,

@@ -21,7 +21,7 @@ class CurrentPayments:
     """
 
     def __init__(self, spark: SparkSession, target: str):
-        layout = Layout("first_loaded_month", ("payment_id",))
+        layout = Layout("first_loaded_month", spread_by="payment_id")
         self.table = StoredTable(spark, f"{target}/current_payments", layout)
 
     def merge(self, batch: DataFrame) -> None:

@@ -40,7 +40,7 @@ def refresh_interchange(
     it has got, so the job can stop anywhere and be run again.
     """
     warehouse = Warehouse(spark, source, settings=settings)
-    totals = StoredTable(spark, f"{target}/merchant_sale_totals", Layout("txn_month", ("org_id",)))
+    totals = StoredTable(spark, f"{target}/merchant_sale_totals", Layout("txn_month", spread_by="org_id"))
     mart = mart_table(spark, target, CARD_INTERCHANGE)
     before = mart.read() if mart.exists() else None
 

@@ -40,7 +40,7 @@ def conform(df: DataFrame, source: str, columns: Columns) -> DataFrame:
                 f"but is declared as {kind.type.simpleString()}"
             )
         converted[name] = _convert(F.col(name), found[name], kind.type)
-    declared = df.selectExpr(*columns)
+    declared = df if list(found) == list(columns) else df.selectExpr(*columns)
     return declared.withColumns(converted) if converted else declared
 
 

@@ -3,8 +3,10 @@
 from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillmark.concurrency import run_together
 from tillmark.sources.conform import conform
@@ -69,8 +71,9 @@ class Sources:
         return shared.where(F.col("source_name") == source).drop("source_name")
 
     def read_table(self, table: str) -> DataFrame:
-        """All rows of a table, including those of a shared table that belong to no source."""
-        return conform(self._open(table), table, (SOURCE_COLUMNS | TABLE_COLUMNS)[table])
+        """All rows of a table, whichever source they belong to. An undeclared table is read as it is."""
+        columns = (SOURCE_COLUMNS | TABLE_COLUMNS).get(table)
+        return conform(self._open(table), table, columns) if columns else self._open(table)
 
 
 # Jobs take either a folder of Parquet tables or a `Sources`.
@@ -82,12 +85,21 @@ def open_sources(spark: SparkSession, source: Source) -> Sources:
     return source if isinstance(source, Sources) else Sources.in_folder(spark, str(source))
 
 
-def read_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet table as a stream of its files, with the declared schema."""
-    reader = spark.readStream.schema(stored_schema(table))
+    reader = spark.readStream.schema(_stream_schema(spark, folder, table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Written as a glob, the path may name a single file as well as a folder that keeps receiving files.
     return reader.parquet(f"{folder}/{{{table}.parquet}}")
+
+
+def _stream_schema(spark: SparkSession, folder: str, table: str) -> StructType:
+    """The declared columns. Files that are there already are held against them, as in a batch read."""
+    try:
+        present = spark.read.parquet(f"{folder}/{table}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return stored_schema(table)
+    return StructType([present.schema[name] for name in conform(present, table, TABLE_COLUMNS[table]).columns])

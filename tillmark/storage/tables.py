@@ -24,7 +24,7 @@ from tillmark.operators.frames import shuffle_width
 from tillmark.storage.journal import Folder, Journal
 
 # The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Tables that are updated in part are partitioned by a calendar period, so their partitions are few.
 Period = date | None
@@ -34,8 +34,9 @@ Period = date | None
 class Layout:
     """One folder per value of `partition_by`, with like values of `cluster_by` stored together.
 
-    `spread_by` is a column of many values. It lets one crowded cluster be written by many tasks, and
-    is needed when the table grows with the data. Without `cluster_by`, rows are written as they come.
+    A table that grows with the data needs `spread_by`, a column of many values by which a crowded
+    partition or cluster is shared among tasks. Without it, a partition is one file. With neither
+    `cluster_by` nor `spread_by`, rows are written as they come.
     """
 
     partition_by: str | None = None
@@ -44,9 +45,11 @@ class Layout:
 
     def arrange(self, df: DataFrame) -> DataFrame:
         """Sort the rows across tasks, so that files are few and their min/max statistics prune well."""
-        if not self.cluster_by:
+        if not self.cluster_by and not self.spread_by:
             return df
         order = [name for name in (self.partition_by, *self.cluster_by, self.spread_by) if name]
+        if self.partition_by and not self.spread_by:
+            return df.repartition(shuffle_width(df), self.partition_by).sortWithinPartitions(*order)
         return df.repartitionByRange(shuffle_width(df), *order).sortWithinPartitions(*order)
 
 
@@ -76,8 +79,12 @@ class StoredTable:
 
     def is_empty(self) -> bool:
         """Whether the table is missing or has no folders."""
+        return not self.folders()
+
+    def folders(self) -> list[str]:
+        """The paths of the folders that make up the table."""
         record = self._versions.latest()[1]
-        return not (record and record["folders"])
+        return [f"{self._data}/{folder}" for folder in record["folders"]] if record else []
 
     def version(self) -> int:
         """The number of writes committed so far."""
@@ -123,16 +130,14 @@ class StoredTable:
 
     def replace_periods(self, df: DataFrame, periods: Collection[Period], **properties: Any) -> None:
         """Make `df` the content of the given partitions. The files of the others stay as they are."""
-        replaced = tuple(f"/{self.layout.partition_by}={period or _NULL_PARTITION}" for period in periods)
+        replaced = tuple(f"/{self.layout.partition_by}={period or NULL_PARTITION}" for period in periods)
         self._commit(df, lambda folder: not folder.endswith(replaced), properties)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or abandoned writes, for a retention job to expire while no job runs."""
-        record = self._versions.latest()[1]
-        used = set(record["folders"]) if record else set()
         writes = Folder(self.spark, self._data).names()
-        folders = [folder for write in writes for folder in self._partitions_of(write) or [write]]
-        return [f"{self._data}/{folder}" for folder in folders if folder not in used]
+        present = {f"{self._data}/{folder}" for write in writes for folder in self._partitions_of(write) or [write]}
+        return sorted(present.difference(self.folders()))
 
     def _partitions_of(self, write: str) -> list[str]:
         names = Folder(self.spark, f"{self._data}/{write}").names()

@@ -44,7 +44,7 @@ def stream_latest_health(
         # Orgs that are no longer scored stay behind in old partitions, which are never written again.
         .withColumn("month", period_start("score_date", "month"))
     )
-    table = StoredTable(spark, f"{resolve_target(spark, target)}/latest_health", Layout("month", ("org_id",)))
+    table = StoredTable(spark, f"{resolve_target(spark, target)}/latest_health", Layout("month", spread_by="org_id"))
     return maintain(latest, table, ["org_id"], pace).drop("month")
 
 

@@ -27,9 +27,9 @@ def stream_chargeback_matching(
 ) -> DataFrame:
     """Each chargeback received within `within_days` of its card transaction, with that transaction."""
     target = resolve_target(spark, target)
-    card_ledger = StoredTable(spark, f"{target}/card_ledger", Layout("month", ("card_transaction_id",)))
-    dispute_ledger = StoredTable(spark, f"{target}/dispute_ledger", Layout("month", ("chargeback_id",)))
-    matches = StoredTable(spark, f"{target}/chargeback_matches", Layout("month", ("chargeback_id",)))
+    card_ledger = StoredTable(spark, f"{target}/card_ledger", Layout("month", spread_by="card_transaction_id"))
+    dispute_ledger = StoredTable(spark, f"{target}/dispute_ledger", Layout("month", spread_by="chargeback_id"))
+    matches = StoredTable(spark, f"{target}/chargeback_matches", Layout("month", spread_by="chargeback_id"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch)

@@ -45,7 +45,7 @@ def stream_decline_bursts(
     """One row per burst of declined sales, including bursts that are still going on."""
     target = resolve_target(spark, target)
     ledger = StoredTable(spark, f"{target}/decline_ledger", Layout("month", ("org_id",), "card_transaction_id"))
-    bursts = StoredTable(spark, f"{target}/decline_bursts", Layout("month", ("org_id", "started_at")))
+    bursts = StoredTable(spark, f"{target}/decline_bursts", Layout("month", ("org_id",), "started_at"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         append_once(ledger, drop_copies(batch, "card_transaction_id").where("month IS NOT NULL"), batch_id)

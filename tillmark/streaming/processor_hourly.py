@@ -26,7 +26,7 @@ def stream_processor_hourly(
 ) -> DataFrame:
     """Hourly sales, approved volume and decline rate per processor, unaffected by copies and late rows."""
     target = resolve_target(spark, target)
-    ledger = StoredTable(spark, f"{target}/sale_id_ledger", Layout("month", (_ID,)))
+    ledger = StoredTable(spark, f"{target}/sale_id_ledger", Layout("month", spread_by=_ID))
     hourly = StoredTable(spark, f"{target}/processor_hourly", Layout("month", ("hour_start",)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
