@@ -52,7 +52,7 @@ def test_churn_candidates_and_labels(spark, awkward):
         for org in run_sql(statement("stg_organizations"), awkward).to_pylist()
         if org["is_customer_org"] and org["org_id"] in scored_lately and (org["churned_at"] or cutoff) >= cutoff
     }
-    assert keyed(churn_examples(Warehouse(spark, awkward), cutoff.date()), "org_id", "churned") == expected
+    assert keyed(churn_examples(Warehouse(spark, awkward), [cutoff.date()]), "org_id", "churned") == expected
 
 
 def test_churn_features_ignore_everything_from_the_cutoff_on(spark, tables):
@@ -62,7 +62,7 @@ def test_churn_features_ignore_everything_from_the_cutoff_on(spark, tables):
             customer_health_scores=[{"organization_id": 1, "score_date": d, "health_score": int(d[-2:])} for d in days],
             support_tickets=[{"organization_id": 1, "created_at": day} for day in days],
         )
-        return churn_examples(Warehouse(spark, folder), date(2026, 4, 1))
+        return churn_examples(Warehouse(spark, folder), [date(2026, 4, 1)])
 
     assert_same(examples("2026-03-31", "2026-04-01", "2026-05-05"), examples("2026-03-31"))
 

@@ -11,8 +11,16 @@ from tillmark.quality import audits
 from tillmark.quality.assertions import chargeback_ramp, cohort_churn_lift
 from tillmark.quality.checks import WARN, AcceptedValues, NonNegative, NotNull, Unique, run_checks
 from tillmark.quality.findings import check_non_negative
-from tillmark.quality.quarantine import ScreenedFeed, quarantine_bad_rows, screen_feeds, with_reasons
+from tillmark.quality.quarantine import (
+    FEEDS,
+    ScreenedFeed,
+    clean_sources,
+    quarantine_bad_rows,
+    screen_feeds,
+    with_reasons,
+)
 from tillmark.quality.suites import MART_CHECKS, SOURCE_CHECKS, STAGING_CHECKS
+from tillmark.reports.finance.payments import payments_weekly_margin
 from tillmark.sources.reader import Sources
 from tillmark.warehouse import Warehouse
 
@@ -92,6 +100,16 @@ def test_clean_and_quarantined_rows_are_the_feed_unchanged(spark, awkward, targe
         assert_same(clean.union(screened.quarantined().drop("reason")), raw)
 
 
+def test_reports_on_clean_feeds_skip_the_shuffle_that_removes_repeats(spark, awkward, target):
+    quarantine_bad_rows(spark, awkward, target)
+    trusted = clean_sources(Sources.in_folder(spark, awkward), target)
+    same_rows = Sources.from_frames(spark, {feed: trusted.read(feed) for feed in FEEDS})
+    for report in (audits.card_feed_lateness, payments_weekly_margin):
+        quick, careful = report(spark, trusted), report(spark, same_rows)
+        assert_same(quick, careful)
+        assert executed_plan(quick).count("Exchange") == executed_plan(careful).count("Exchange") - 1
+
+
 def test_a_bad_latest_version_does_not_bring_back_an_older_one_and_a_rerun_replaces(spark, tables, target):
     older = {"id": 1, "amount_usd": 5.0, "loaded_at": at("2026-01-01")}
     latest = {"id": 1, "direction": "sideways", "loaded_at": at("2026-01-02")}

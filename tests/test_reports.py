@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -9,12 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, keyed, raw_rows, rows, run_sql
+from tests.helpers import at, executed_plan, keyed, raw_rows, rows, run_sql
 from tillmark.reports.finance.card_volume import (
     approx_distinct_payers,
     card_volume_by_plan_at_sale,
     interchange_mix_shift,
 )
+from tillmark.reports.finance.merchants import top_merchants_by_industry_month
 from tillmark.reports.finance.payments import approx_payment_time_percentiles
 from tillmark.reports.growth.attribution import attribution_removal_effects, multi_touch_attribution
 from tillmark.reports.revenue.recurring import mrr_movements, net_revenue_retention
@@ -95,6 +97,11 @@ def test_the_audit_sample_depends_on_the_seed_but_not_on_order_or_copies(spark,
     assert rows(screening_audit_sample(spark, awkward, per_stratum=5, seed=1)) != drawn
 
 
+@pytest.mark.parametrize("job", [top_merchants_by_industry_month, screening_audit_sample], ids=lambda job: job.__name__)
+def test_rows_beyond_the_top_are_dropped_before_the_shuffle(spark, awkward, as_if_large, job):
+    assert re.search("WindowGroupLimit .* Partial", executed_plan(job(spark, awkward)))
+
+
 def journeys_in(folder):
     orgs = {org["org_id"]: org for org in run_sql(statement("stg_organizations"), folder).to_pylist()}
     touches = defaultdict(set)

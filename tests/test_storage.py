@@ -126,6 +126,20 @@ def test_a_missing_table_says_so(table):
         table.read()
 
 
+def test_a_journal_finds_its_last_record(spark, target):
+    journal = Journal(spark, target)
+    assert journal.latest() == (0, None)
+    for number in range(1, 19):
+        journal.append(number - 1, {"number": number})
+        assert journal.latest() == (number, {"number": number})
+
+
+def test_chosen_periods_are_read_without_listing_the_others(table, monthly):
+    table.replace(monthly((JAN, 1, "a"), (FEB, 2, "b"), (None, 3, "c")))
+    chosen = table.read({JAN, MAR, None})
+    assert (rows(chosen, "id"), len(chosen.inputFiles())) == ([(1,), (3,)], 2)
+
+
 def test_the_second_of_two_writers_fails(spark, target):
     journal = Journal(spark, target)
     journal.append(0, {"writer": 1})

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, at, deliver, failing_write, raw_rows, rows, run_sql
+from tillmark.operators.frames import literal_frame
 from tillmark.sources.conform import SchemaError
 from tillmark.statements import statement
 from tillmark.streaming.aggregates import stream_latest_health, stream_support_mart
 from tillmark.streaming.chargeback_matching import stream_chargeback_matching
 from tillmark.streaming.decline_bursts import stream_decline_bursts
+from tillmark.streaming.ledger import Ledger
 from tillmark.streaming.processor_hourly import stream_processor_hourly
 from tillmark.streaming.runner import Pace
 from tillmark.streaming.stuck_payments import stream_stuck_payments
@@ -55,6 +57,15 @@ def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, job):
     assert job(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_ledger_takes_each_batch_once_and_merges_small_folders(spark, target):
+    batches = [literal_frame(spark, [(id_, date(2026, 1, 1))], "id int, month date") for id_ in range(8)]
+    ledger = Ledger(batches[0], target, "id", merge_after=3)
+    for batch_id, batch in enumerate(batches):
+        assert rows(ledger.add(batch, batch_id)) == rows(ledger.add(batch, batch_id)) == rows(batch)
+    assert rows(ledger.read([date(2026, 1, 1)]), "id") == [(id_,) for id_ in range(8)]
+    assert len(ledger.table.folders()) == 4
+
+
 def declines(*minutes):
     """Declines of one merchant, at minutes counted from an hour before a month ends."""
     times = {minute: at("2026-01-31 23:00") + timedelta(minutes=minute) for minute in minutes}

@@ -17,8 +17,9 @@ from tillmark.jobs import Job, all_jobs
 from tillmark.marts.tables import publish_marts
 from tillmark.plans.build import SKIPPED
 from tillmark.quality.checks import ERROR
+from tillmark.quality.quarantine import clean_sources
 from tillmark.session import build_session
-from tillmark.sources.reader import Sources
+from tillmark.sources.reader import Sources, open_sources
 
 
 def _moment(text: str) -> datetime:
@@ -41,6 +42,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     job = all_jobs()[options["job"]]
     source = options["source"] or Sources.in_catalog(spark, options["database"])
+    if options.get("clean_feeds"):
+        source = clean_sources(open_sources(spark, source), options["clean_feeds"])
     result = job(spark, source, **_arguments(job, options))
     if options.get("publish_to"):
         publish_marts(spark, options["target"], options["publish_to"])
@@ -61,6 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
         origin.add_argument("--source", help="folder that holds the raw tables")
         if inspect.signature(job).parameters["source"].annotation is not str:
             origin.add_argument("--database", help="catalog database that holds the raw tables")
+            command.add_argument("--clean-feeds", help="target of a quarantine run, to read its clean feeds instead")
         command.add_argument("--output", help="write the result to this new folder as Parquet")
         command.add_argument("--show", type=int, default=40, help="rows to print without --output")
         for parameter in _parameters(job):

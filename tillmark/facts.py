@@ -7,6 +7,7 @@ takes the columns that the caller needs, so only those travel through the shuffl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.catalog import MODELS
 from tillmark.functions.amounts import difference
 from tillmark.operators.picks import drop_copies, latest_per_key, latest_version
 from tillmark.warehouse import Warehouse
@@ -16,7 +17,7 @@ Selected = Column | str
 
 def card_transactions(warehouse: Warehouse, *columns: Selected, where: Selected = "true") -> DataFrame:
     """Card transactions, each `card_transaction_id` once."""
-    return _once_each(warehouse["stg_card_transactions"].where(where), "card_transaction_id", columns)
+    return _once_each(warehouse, "stg_card_transactions", "card_transaction_id", columns, where)
 
 
 def approved_sales(warehouse: Warehouse, *columns: Selected) -> DataFrame:
@@ -32,30 +33,30 @@ def with_dispute_flag(warehouse: Warehouse, cards: DataFrame) -> DataFrame:
 
 def chargebacks(warehouse: Warehouse, *columns: Selected) -> DataFrame:
     """Chargebacks, each `chargeback_id` once."""
-    return _once_each(warehouse["stg_chargebacks"], "chargeback_id", columns)
+    return _once_each(warehouse, "stg_chargebacks", "chargeback_id", columns)
 
 
 def screenings(warehouse: Warehouse, *columns: Selected) -> DataFrame:
     """Sanctions screenings, each `screening_id` once."""
-    return _once_each(warehouse["stg_sanctions_screenings"], "screening_id", columns)
+    return _once_each(warehouse, "stg_sanctions_screenings", "screening_id", columns)
 
 
 def kyc_steps(warehouse: Warehouse, *columns: Selected) -> DataFrame:
     """Attempts at identity-check steps, each `step_id` once."""
-    return _once_each(warehouse["stg_kyc_check_steps"], "step_id", columns)
+    return _once_each(warehouse, "stg_kyc_check_steps", "step_id", columns)
 
 
 def kyc_checks(warehouse: Warehouse) -> DataFrame:
     """Each `check_id` once, with its `org_id`."""
-    return warehouse["kyc_kyb_checks"].groupBy(F.col("id").alias("check_id")).agg(
-        F.max("organization_id").alias("org_id")
-    )
+    return drop_copies(warehouse["kyc_kyb_checks"].toDF("check_id", "org_id"), "check_id")
 
 
 def current_payments(warehouse: Warehouse, *columns: Selected) -> DataFrame:
     """Each `payment_id` once, in its last loaded version."""
     versions = warehouse["stg_payments"].select("payment_id", "loaded_at", *columns)
-    return latest_version(versions, "payment_id", "loaded_at").drop("loaded_at")
+    if "payments" not in warehouse.sources.deduplicated:
+        versions = latest_version(versions, "payment_id", "loaded_at")
+    return versions.drop("loaded_at")
 
 
 def gross_profit() -> Column:
@@ -75,5 +76,8 @@ def customers(warehouse: Warehouse, *columns: Selected) -> DataFrame:
     return warehouse["stg_organizations"].where("is_customer_org").select("org_id", *columns)
 
 
-def _once_each(df: DataFrame, key: str, columns: tuple[Selected, ...]) -> DataFrame:
-    return drop_copies(df.select(key, *columns), key)
+def _once_each(
+    warehouse: Warehouse, model: str, key: str, columns: tuple[Selected, ...], where: Selected = "true"
+) -> DataFrame:
+    rows = warehouse[model].where(where).select(key, *columns)
+    return rows if warehouse.sources.deduplicated.issuperset(MODELS[model].inputs) else drop_copies(rows, key)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmark import facts
+from tillmark.learning.binary import log_size
 from tillmark.marts.dimensions import org_links
 from tillmark.operators.joins import attach
 from tillmark.operators.ordered import row_count, scan_in_order
@@ -40,7 +41,7 @@ def payment_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
             "counterparty_id",
             "delivery_method_id",
             F.floor(F.hour("initiated_at") / HOURS_PER_PART_OF_DAY).alias("part_of_day"),
-            (F.signum("amount_usd") * F.log1p(F.abs("amount_usd"))).alias("size"),
+            F.when(F.col("amount_usd").isNotNull(), log_size("amount_usd")).alias("size"),
         )
     )
     scored = _with_amount_surprise(payments, org_links(warehouse["organizations"]))

@@ -1,12 +1,13 @@
 """Predict which customers will churn within 90 days."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark import facts
-from tillmark.functions.dates import elapsed, instant
+from tillmark.functions.conditions import is_true
 from tillmark.learning import binary
 from tillmark.learning.binary import log_odds, log_size
 from tillmark.learning.store import ModelStore
@@ -19,7 +20,7 @@ HORIZON_DAYS = 90
 RECENT_DAYS = 28
 HISTORY_DAYS = 91
 
-_NOT_FEATURES = ("org_id", "churned", "supplied_score")
+_NOT_FEATURES = ("org_id", "cutoff", "churned", "supplied_score")
 
 
 def churn_prediction(
@@ -33,43 +34,42 @@ def churn_prediction(
 
     The report in the model's folder compares it with the upstream risk score on the scored customers.
     """
-    warehouse = Warehouse(spark, source)
     store = ModelStore(spark, resolve_target(spark, target), "churn_model")
-    training = churn_examples(warehouse, train_at)
-    features = [name for name in training.columns if name not in _NOT_FEATURES]
-    store.save(binary.train(training, features, "churned", prior_strength=8))
+    examples = materialize(churn_examples(Warehouse(spark, source), {train_at, score_at}))
+    features = [name for name in examples.columns if name not in _NOT_FEATURES]
+    store.save(binary.train(examples.where(F.col("cutoff") == train_at), features, "churned", prior_strength=8))
 
-    scored = binary.score(store.load(), churn_examples(warehouse, score_at), "churn_probability")
+    scored = binary.score(store.load(), examples.where(F.col("cutoff") == score_at), "churn_probability")
     scored = materialize(scored.select("org_id", "churn_probability", "churned", "supplied_score"))
     scorers = {"model": "churn_probability", "supplied": "supplied_score"}
     store.save_report(binary.backtest(scored, "churned", scorers))
     return scored.drop("supplied_score")
 
 
-def churn_examples(warehouse: Warehouse, cutoff: date) -> DataFrame:
-    """One row per customer that was still there at `cutoff`. Only `churned` looks past that moment."""
-    days_to_churn = elapsed(instant(cutoff), "churned_at", "day")
-    candidates = facts.customers(
-        warehouse,
-        (days_to_churn < HORIZON_DAYS).eqNullSafe(True).alias("churned"),
-        log_size(elapsed("org_created_at", instant(cutoff), "day")).alias("tenure"),
-        "signup_source",
-        "is_bad_fit_campaign_org",
-        days_to_churn.alias("days_to_churn"),
-    ).where("(days_to_churn < 0) IS NOT TRUE")
-
-    created = F.col("created_at")
+def churn_examples(warehouse: Warehouse, cutoffs: Collection[date]) -> DataFrame:
+    """One row per `cutoff` and customer that was still there. Only `churned` looks past the cutoff."""
+    each_cutoff = F.explode(F.lit(sorted(cutoffs))).alias("cutoff")
+    days_to_churn = F.datediff("churned_at", "cutoff")
     tickets = (
         warehouse["stg_support_tickets"]
-        .where((created < instant(cutoff)) & (created >= instant(cutoff - timedelta(HISTORY_DAYS))))
-        .groupBy("org_id")
+        .select("org_id", "created_at", "is_negative", each_cutoff)
+        .where(F.datediff("cutoff", "created_at").between(1, HISTORY_DAYS))
+        .groupBy("org_id", "cutoff")
         .agg(log_size(F.count("*")).alias("tickets"), log_size(F.count_if("is_negative")).alias("complaints"))
     )
-    health = _health_features(warehouse, cutoff)
-    return candidates.drop("days_to_churn").join(health, "org_id").join(tickets, "org_id", "left")
+    orgs = facts.customers(warehouse, "org_created_at", "churned_at", "signup_source", "is_bad_fit_campaign_org")
+    return (
+        _health_features(warehouse, cutoffs, each_cutoff)
+        .join(tickets, ["org_id", "cutoff"], "left")
+        .join(orgs, "org_id")
+        .where(F.col("churned_at").isNull() | (days_to_churn >= 0))
+        .withColumn("churned", is_true(days_to_churn < HORIZON_DAYS))
+        .withColumn("tenure", log_size(F.datediff("cutoff", "org_created_at")))
+        .drop("org_created_at", "churned_at")
+    )
 
 
-def _health_features(warehouse: Warehouse, cutoff: date) -> DataFrame:
+def _health_features(warehouse: Warehouse, cutoffs: Collection[date], each_cutoff: Column) -> DataFrame:
     """Each signal's latest value, its recent mean and how that mean has moved."""
     signals = {
         "risk": log_odds("churn_risk_score"),
@@ -80,27 +80,29 @@ def _health_features(warehouse: Warehouse, cutoff: date) -> DataFrame:
         "payments": log_size("payments_count_30d"),
         "support": log_size("support_ticket_count_30d"),
     }
-    age = F.datediff(F.lit(cutoff), "score_date")
-    snapshots = facts.health_snapshots(
-        warehouse, "churn_risk_score", *[signal.alias(name) for name, signal in signals.items()]
-    ).where(age.between(1, HISTORY_DAYS))
+    age, is_recent = F.datediff("cutoff", "score_date"), F.col("is_recent")
 
     def summaries(name: str) -> list[Column]:
         value = F.col(name)
-        recent = F.avg(F.when(age <= RECENT_DAYS, value))
+        recent = F.avg(F.when(is_recent, value))
         return [
             F.max_by(value, F.when(value.isNotNull(), F.col("score_date"))).alias(f"{name}_latest"),
             recent.alias(f"{name}_recent"),
-            (recent - F.avg(F.when(age > RECENT_DAYS, value))).alias(f"{name}_trend"),
+            (recent - F.avg(F.when(~is_recent, value))).alias(f"{name}_trend"),
         ]
 
     return (
-        snapshots.groupBy("org_id")
+        facts.health_snapshots(warehouse, "churn_risk_score", *[each.alias(name) for name, each in signals.items()])
+        .where(F.col("score_date").between(min(cutoffs) - timedelta(HISTORY_DAYS), max(cutoffs)))
+        .select("*", each_cutoff)
+        .where(age.between(1, HISTORY_DAYS))
+        .withColumn("is_recent", age <= RECENT_DAYS)
+        .groupBy("org_id", "cutoff")
         .agg(
-            F.min(age).alias("days_since_scored"),
+            F.bool_or(is_recent).alias("is_candidate"),
             F.max_by("churn_risk_score", "score_date").alias("supplied_score"),
             *[summary for name in signals for summary in summaries(name)],
         )
-        .where(F.col("days_since_scored") <= RECENT_DAYS)
-        .drop("days_since_scored")
+        .where("is_candidate")
+        .drop("is_candidate")
     )

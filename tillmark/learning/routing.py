@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.functions.conditions import is_true
 from tillmark.functions.dates import instant
 from tillmark.functions.text import phrases, words
 from tillmark.learning.store import ModelStore
@@ -30,7 +31,7 @@ def ticket_routing(
     tickets = Warehouse(spark, source)["stg_support_tickets"]
     is_training = F.col("feature_area").isNotNull() & (F.col("created_at") < instant(train_before))
     training = tickets.where(is_training)
-    others = tickets.where(~is_training.eqNullSafe(True))
+    others = tickets.where(~is_true(is_training))
     if training.isEmpty():
         return others.selectExpr("ticket_id", "feature_area", "string(NULL) AS predicted_area", "0D AS confidence")
 

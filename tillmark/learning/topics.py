@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.text import phrases, words
+from tillmark.operators.frames import union_all
 from tillmark.operators.joins import attach
 from tillmark.operators.series import trailing_days
 from tillmark.sources.reader import Source
-from tillmark.storage.workspace import materialize
+from tillmark.storage.workspace import checkpoint, materialize
 from tillmark.warehouse import Warehouse
 
 BASELINE_WEEKS = 8
@@ -58,7 +59,7 @@ def ticket_topic_discovery(spark: SparkSession, source: Source, min_tickets: int
 def discover_topics(tickets: DataFrame, min_tickets: int) -> DataFrame:
     """The phrases that mark one area, as `(phrase, home_area, home_tickets)`."""
     labelled = tickets.where("area IS NOT NULL")
-    sizes = labelled.groupBy("area").agg(F.count("*").alias("area_size"))
+    sizes = checkpoint(labelled.groupBy(F.col("area").alias("home_area")).agg(F.count("*").alias("area_size")))
     usage = materialize(
         labelled.select("area", F.explode("phrases").alias("phrase"))
         .groupBy("phrase", "area")
@@ -66,30 +67,38 @@ def discover_topics(tickets: DataFrame, min_tickets: int) -> DataFrame:
         .groupBy("phrase")
         .agg(F.sum("count").alias("uses"), F.max(F.struct("count", "area")).alias("home"))
         .where(F.col("uses") >= min_tickets)
-        .selectExpr("phrase", "uses", "home.area", "home.count AS home_tickets")
+        .selectExpr("phrase", "uses", "home.area AS home_area", "home.count AS home_tickets")
     )
-    elsewhere = labelled.select(F.count("*")).scalar() - F.col("area_size")
-    # Half a ticket is added elsewhere, so that a phrase seen a few times is not typical by luck.
-    rate_elsewhere = F.zeroifnull(F.try_divide(F.col("uses") - F.col("home_tickets") + 0.5, elsewhere))
-    typical = (
-        usage.where(F.col("home_tickets") >= min_tickets)
-        .join(sizes, "area")
-        .where(F.col("home_tickets") / F.col("area_size") >= rate_elsewhere * _MIN_LIFT)
+    is_pair, each_word = F.col("phrase").contains(" "), F.explode(F.split("phrase", " "))
+    single_words = usage.where(~is_pair)
+
+    halves = _typical(usage.where(is_pair), sizes, min_tickets).withColumn("word", each_word)
+    pairs = materialize(
+        attach(halves, single_words.selectExpr("phrase AS word", "uses AS word_uses"), ["word"])
+        .where(F.col("uses") >= F.col("word_uses") * _MIN_COHESION)
+        .select(*usage.columns)
+        .distinct()
     )
-    with_words = typical.withColumn("word", F.explode(F.split("phrase", " ")))
-    return (
-        attach(with_words, usage.selectExpr("phrase AS word", "uses AS word_uses"), ["word"])
-        .groupBy("phrase", F.col("area").alias("home_area"), "home_tickets")
-        .agg(F.max(F.col("uses") / F.col("word_uses")).alias("cohesion"))
-        .where(F.col("cohesion") >= _MIN_COHESION)
-        .drop("cohesion")
+
+    # A word must be typical without its commonest pair: "account mapping" does not make "account" a topic.
+    in_pair = (
+        pairs.select(each_word.alias("phrase"), F.struct("uses", "home_area", "home_tickets").alias("pair"))
+        .groupBy("phrase")
+        .agg(F.max("pair").alias("pair"))
+    )
+    at_home = F.when(F.col("pair.home_area") == F.col("home_area"), F.col("pair.home_tickets"))
+    alone = single_words.join(in_pair, "phrase", "left").withColumns(
+        {
+            "uses": F.col("uses") - F.zeroifnull("pair.uses"),
+            "home_tickets": F.col("home_tickets") - F.zeroifnull(at_home),
+        }
     )
+    return union_all([pairs, _typical(alone, sizes, min_tickets)]).select("phrase", "home_area", "home_tickets")
 
 
 def assign_topics(tickets: DataFrame, topics: DataFrame) -> DataFrame:
     """Each ticket's best topic: one of its own area first, then a pair before a word, then the commonest."""
-    details = [name for name in tickets.columns if name != "phrases"]
-    mentions = attach(tickets.select(*details, F.explode_outer("phrases").alias("phrase")), topics, ["phrase"], "left")
+    mentions = tickets.select("ticket_id", "area", F.explode("phrases").alias("phrase"))
     merit = F.struct(
         F.col("home_area").eqNullSafe(F.col("area")).alias("is_own_area"),
         F.col("phrase").contains(" ").alias("is_pair"),
@@ -97,9 +106,21 @@ def assign_topics(tickets: DataFrame, topics: DataFrame) -> DataFrame:
         "phrase",
         "home_area",
     )
-    best = mentions.groupBy(*details).agg(F.max(F.when(F.col("home_area").isNotNull(), merit)).alias("best"))
-    return best.select(
-        *details, F.coalesce("best.home_area", "area").alias("feature_area"), F.col("best.phrase").alias("topic")
+    best = attach(mentions, topics, ["phrase"]).groupBy("ticket_id").agg(F.max(merit).alias("best"))
+    return tickets.join(best, "ticket_id", "left").withColumns(
+        {"feature_area": F.coalesce("best.home_area", "area"), "topic": F.col("best.phrase")}
+    )
+
+
+def _typical(usage: DataFrame, sizes: DataFrame, min_tickets: int) -> DataFrame:
+    """The phrases that are common enough in their home area, and much rarer in the others."""
+    elsewhere = sizes.select(F.sum("area_size")).scalar() - F.col("area_size")
+    # Half a ticket is added elsewhere, so that a phrase seen a few times is not typical by luck.
+    rate_elsewhere = F.zeroifnull(F.try_divide(F.col("uses") - F.col("home_tickets") + 0.5, elsewhere))
+    return (
+        usage.where(F.col("home_tickets") >= min_tickets)
+        .join(sizes, "home_area")
+        .where(F.col("home_tickets") / F.col("area_size") >= rate_elsewhere * _MIN_LIFT)
     )
 
 

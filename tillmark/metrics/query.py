@@ -5,9 +5,10 @@ from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.functions.conditions import is_among
 from tillmark.functions.dates import GRAINS, period_start
 from tillmark.marts.tables import mart_table
 from tillmark.metrics.definitions import METRIC_SETS, MetricSet
@@ -58,7 +59,7 @@ class MetricQuery:
         """The answer from the given rows of the mart."""
         offer = self.metric_set
         for dimension, wanted in self.where.items():
-            mart = mart.where(_is_among(dimension, wanted))
+            mart = mart.where(is_among(dimension, wanted if isinstance(wanted, list | tuple | set) else [wanted]))
         if self.between:
             mart = mart.where(F.col(offer.time_column).between(*self.between))
 
@@ -107,9 +108,3 @@ def _require(what: str, names: Iterable[str], offered: Collection[str]) -> None:
     for name in names:
         if name not in offered:
             raise ValueError(f"{name!r} is not an available {what}; choose from {', '.join(offered)}")
-
-
-def _is_among(dimension: str, wanted: Any) -> Column:
-    values = list(wanted) if isinstance(wanted, list | tuple | set) else [wanted]
-    known = F.col(dimension).isin([value for value in values if value is not None])
-    return known | F.col(dimension).isNull() if None in values else known

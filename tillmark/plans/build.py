@@ -13,9 +13,9 @@ from tillmark.marts.tables import store_mart, use_stored_inputs
 from tillmark.operators.frames import literal_frame
 from tillmark.plans.controls import control_figures
 from tillmark.quality.checks import ERROR, PASS, REPORT_SCHEMA, WARN, run_checks
-from tillmark.quality.quarantine import screen_feeds
+from tillmark.quality.quarantine import clean_sources, screen_feeds
 from tillmark.quality.suites import checks_on
-from tillmark.sources.reader import Source
+from tillmark.sources.reader import Source, open_sources
 from tillmark.sources.schemas import SOURCE_COLUMNS
 from tillmark.staging.views import publish_view
 from tillmark.storage.tables import StoredTable
@@ -54,10 +54,9 @@ def build_from_clean_feeds(
 
     Redelivered rows and older payment versions then neither block a model nor inflate a mart.
     """
-    warehouse = Warehouse(spark, source, as_of, settings)
-    target = resolve_target(spark, target)
-    for screened in screen_feeds(spark, warehouse.sources, target):
-        warehouse[screened.feed] = screened.clean()
+    sources, target = open_sources(spark, source), resolve_target(spark, target)
+    screen_feeds(spark, sources, target)
+    warehouse = Warehouse(spark, clean_sources(sources, target), as_of, settings)
     return build_models(warehouse, list(MODELS.values()), target, SOURCE_COLUMNS)
 
 

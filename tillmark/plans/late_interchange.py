@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tillmark.catalog import CARD_INTERCHANGE
 from tillmark.config import DEFAULT_SETTINGS, Settings
 from tillmark.functions.amounts import exact_sum
+from tillmark.functions.conditions import is_among
 from tillmark.functions.dates import instant
 from tillmark.marts.card_interchange import merchant_sale_totals, roll_up_interchange
 from tillmark.marts.tables import mart_table
 from tillmark.operators.joins import attach
 from tillmark.sources.reader import Source
-from tillmark.storage.tables import Layout, Period, StoredTable, in_periods, periods_in
+from tillmark.storage.tables import Layout, Period, StoredTable, periods_in
 from tillmark.warehouse import Warehouse
 
 # The table property that says up to which `loaded_at`, inclusive, a table is current.
@@ -71,9 +72,8 @@ def _roll_up_touched_months(warehouse: Warehouse, totals: StoredTable, mart: Sto
     progress = {LOADED_THROUGH: totals.properties()[LOADED_THROUGH]}
     if mart.properties() == progress:
         return set()
-    stored_totals = totals.read()
-    touched = periods_in(roll_up(_newer_than(stored_totals, "load", mart)), "txn_month")
-    rows = roll_up(stored_totals.where(in_periods("txn_month", touched)))
+    touched = periods_in(roll_up(_newer_than(totals.read(), "load", mart)), "txn_month")
+    rows = roll_up(totals.read(touched))
     if LOADED_THROUGH in mart.properties():
         mart.replace_periods(rows, touched, **progress)
     else:
@@ -97,7 +97,7 @@ def _compare(before: DataFrame, after: DataFrame, replaced: set[Period]) -> Data
     )
     return attach(months, earlier, ["txn_month"], "left").select(
         "txn_month",
-        in_periods("txn_month", replaced).eqNullSafe(True).alias("replaced"),
+        is_among("txn_month", replaced).alias("replaced"),
         F.zeroifnull("earlier_count").alias("txn_count_before"),
         "mart_rows",
         "txn_count",

@@ -71,6 +71,14 @@ def screen_feeds(spark: SparkSession, sources: Sources, target: str) -> list[Scr
     return screened
 
 
+def clean_sources(sources: Sources, target: str) -> Sources:
+    """`sources` with the clean rows stored in `target` in place of the five raw feeds.
+
+    Any job accepts the result as its source. Removing repeats is then paid for once, not by every report.
+    """
+    return sources.with_deduplicated({feed: ScreenedFeed(sources.spark, target, feed).clean() for feed in FEEDS})
+
+
 def quarantine_bad_rows(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store a clean table and a quarantine for each feed, and count the rows set aside by id and reason."""
     screened = screen_feeds(spark, open_sources(spark, source), resolve_target(spark, target))

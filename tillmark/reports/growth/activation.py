@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillmark import facts
 from tillmark.catalog import ACTIVATION_FUNNEL
 from tillmark.functions.aggregates import most_frequent
+from tillmark.functions.conditions import is_true
 from tillmark.operators.joins import attach
 from tillmark.operators.medians import counts_and_median
 from tillmark.sources.reader import Source
@@ -45,7 +46,7 @@ def activation_cohort_conversion(spark: SparkSession, source: Source) -> DataFra
 
     The stages are nested. Orgs that paid without the earlier stages on record are `paid_out_of_order`.
     """
-    passed = F.col("reached_legal_details_pass").eqNullSafe(True)
+    passed = is_true("reached_legal_details_pass")
     ready = passed & F.col("added_payment_method")
     has_paid = F.col("completed_first_payment")
     stages = {

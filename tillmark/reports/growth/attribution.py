@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark import facts
+from tillmark.functions.conditions import is_true
 from tillmark.functions.dates import elapsed
 from tillmark.marts.campaign_churn import ACTIVATED_STATUSES
 from tillmark.operators.joins import attach
@@ -22,7 +23,7 @@ def signup_touches(warehouse: Warehouse) -> DataFrame:
     touches = warehouse["campaign_attributions"].selectExpr(
         "id AS touch_id", "organization_id AS org_id", "marketing_campaign_id AS campaign_id", "touchpoint_at"
     )
-    activated = F.col("account_status").isin(*ACTIVATED_STATUSES).eqNullSafe(True)
+    activated = is_true(F.col("account_status").isin(*ACTIVATED_STATUSES))
     orgs = facts.customers(warehouse, "org_created_at", activated.alias("activated"))
     return (
         attach(drop_copies(touches.dropna(), "touch_id"), orgs, ["org_id"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillmark import facts
 from tillmark.catalog import ORG_SUMMARY
 from tillmark.functions.amounts import exact_sum
+from tillmark.functions.conditions import is_true
 from tillmark.functions.dates import period_start
 from tillmark.marts.dimensions import plan_attributes
 from tillmark.operators.graph import trace_roots
@@ -90,7 +91,7 @@ def grandfathered_overage(spark: SparkSession, source: Source) -> DataFrame:
             "org_id",
             "usage_month",
             "plan_tier",
-            F.col("is_grandfathered").eqNullSafe(True).alias("is_grandfathered"),
+            is_true("is_grandfathered").alias("is_grandfathered"),
             "included_payments_count",
             "payment_count",
             overage.alias("overage_count"),

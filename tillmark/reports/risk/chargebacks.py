@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmark import facts
 from tillmark.config import DEFAULT_AS_OF
 from tillmark.functions.amounts import MILLION, difference, exact_sum, exact_sum_over, sum_or_zero, to_micros
+from tillmark.functions.conditions import is_true
 from tillmark.functions.dates import elapsed, instant, month_number, period_start
 from tillmark.marts.dimensions import industry_attributes, org_links
 from tillmark.operators.frames import union_all
@@ -95,7 +96,7 @@ def merchant_chargeback_watchlist(
             sales,
             F.try_divide(disputes, sales).alias("rate_90d"),
             F.col("typical_chargeback_rate").alias("baseline_rate"),
-            ((disputes >= min_chargebacks) & (sales > 0) & far_above).eqNullSafe(True).alias("is_flagged"),
+            is_true((disputes >= min_chargebacks) & (sales > 0) & far_above).alias("is_flagged"),
         )
     )
 

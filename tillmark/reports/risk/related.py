@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark import facts
 from tillmark.functions.amounts import difference, sum_or_zero
+from tillmark.functions.conditions import is_true
 from tillmark.functions.dates import elapsed, whole_elapsed
 from tillmark.operators.frames import union_all
 from tillmark.operators.graph import connected_components, trace_roots
@@ -78,7 +79,7 @@ def card_transaction_families(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     kind, is_root = F.col("transaction_type"), F.col("depth") == 0
-    standing = F.when(F.col("is_approved") & ~F.col("is_voided").eqNullSafe(True), F.col("amount"))
+    standing = F.when(F.col("is_approved") & ~is_true("is_voided"), F.col("amount"))
     return (
         union_all([roots, descendants])
         .groupBy(F.col("root").alias("root_transaction_id"))

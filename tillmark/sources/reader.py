@@ -25,6 +25,8 @@ class Sources:
     ):
         self.spark = spark
         self.location = location
+        # The feeds that are known to hold each id once. Reports skip their largest shuffle for these.
+        self.deduplicated: frozenset[str] = frozenset()
         self._open = cache(open_table)
         self._shared_tables = shared_tables
 
@@ -49,6 +51,17 @@ class Sources:
         """DataFrames that the caller already holds, one for each source that a job needs."""
         return cls(spark, "given DataFrames", frames.__getitem__, shared_tables=False)
 
+    def with_deduplicated(self, feeds: Mapping[str, DataFrame]) -> "Sources":
+        """These sources with some feeds replaced by versions in which each id occurs once."""
+        replaced = Sources(
+            self.spark,
+            f"{self.location} with deduplicated feeds",
+            lambda table: feeds[table] if table in feeds else self._open(table),
+            self._shared_tables,
+        )
+        replaced.deduplicated = self.deduplicated.union(feeds)
+        return replaced
+
     def open_together(self, sources: Iterable[str]) -> None:
         """List the files and fetch the schemas of several sources at once, ahead of reading them."""
         tables = {self.table_of(source) for source in sources}

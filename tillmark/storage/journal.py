@@ -1,14 +1,12 @@
 """Small JSON records kept beside the data, on any file system that Spark can write to."""
 
 import json
-import re
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-_ENTRY = re.compile(r"\d{10}\.json")
-
 
 class Folder:
     """A folder seen through the Hadoop file system of its path."""
@@ -24,6 +22,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._path_type(self._path, name))
+
     def read(self, name: str) -> bytes:
         stream = self._files.open(self._path_type(self._path, name))
         try:
@@ -40,7 +41,7 @@ class Folder:
         finally:
             stream.close()
         final = self._path_type(self._path, name)
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        if self.holds(name) or not self._files.rename(draft, final):
             raise FileExistsError(f"another job wrote {final.toString()} first")
 
 
@@ -53,11 +54,17 @@ class Journal:
 
     def latest(self) -> tuple[int, dict[str, Any] | None]:
         """The number and content of the last record; 0 and None if there is none."""
-        entries = [name for name in self._folder.names() if _ENTRY.fullmatch(name)]
-        if not entries:
-            return 0, None
-        return int(entries[-1].removesuffix(".json")), json.loads(self._folder.read(entries[-1]))
+        # Numbers have no gaps, so a few probes find the last without listing a long history.
+        beyond = 1
+        while self._folder.holds(_file_name(beyond)):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._folder.holds(_file_name(n)))
+        return last, json.loads(self._folder.read(_file_name(last))) if last else None
 
     def append(self, after: int, record: dict[str, Any]) -> None:
         """Add the record that follows number `after`. Fails if another job has done so."""
-        self._folder.publish(f"{after + 1:010d}.json", json.dumps(record).encode())
+        self._folder.publish(_file_name(after + 1), json.dumps(record).encode())
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillmark.operators.joins import attach
-from tillmark.storage.tables import StoredTable, in_periods, periods_in
+from tillmark.storage.tables import StoredTable, periods_in
 
 
 def upsert(
@@ -27,14 +27,13 @@ def upsert(
         return
 
     period = table.layout.partition_by
-    stored = table.read()
     affected = changes.select(period)
     if period not in keys:
         # The stored row of a key may lie in another partition. Finding it reads only the key columns.
-        affected = affected.union(attach(stored, changes.select(*keys), keys, "left_semi").select(period))
+        affected = affected.union(attach(table.read(), changes.select(*keys), keys, "left_semi").select(period))
     touched = periods_in(affected, period)
 
-    neighbours = stored.where(in_periods(period, touched))
+    neighbours = table.read(touched)
     if combine:
         rows = combine(neighbours.unionByName(changes))
     else:

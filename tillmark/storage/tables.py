@@ -16,8 +16,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillmark.operators.frames import shuffle_width
@@ -53,12 +52,6 @@ class Layout:
         return df.repartitionByRange(shuffle_width(df), *order).sortWithinPartitions(*order)
 
 
-def in_periods(column: str, periods: Collection[Period]) -> Column:
-    """A filter on a partition column that also matches the null period."""
-    known = F.col(column).isin([period for period in periods if period is not None])
-    return known | F.col(column).isNull() if None in periods else known
-
-
 def periods_in(df: DataFrame, column: str) -> set[Period]:
     """The distinct values of a calendar column."""
     return {row[0] for row in df.select(column).distinct().collect()}
@@ -95,22 +88,25 @@ class StoredTable:
         record = self._versions.latest()[1]
         return record["properties"] if record else {}
 
-    def read(self, last_write_only: bool = False) -> DataFrame:
-        """The committed rows, or just the last write's, with the column order and types that were written."""
+    def read(self, periods: Collection[Period] | None = None, skip: int = 0) -> DataFrame:
+        """The committed rows, with the column order and types that were written.
+
+        `periods` picks partitions and `skip` leaves out the oldest folders. The others are not even listed.
+        """
         record = self._versions.latest()[1]
         if record is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        folders = record["folders"][record["kept"] :] if last_write_only else record["folders"]
+        folders = [folder for folder in record["folders"][skip:] if periods is None or self._is_in(folder, periods)]
         schema = StructType.fromJson(record["schema"])
         reader = self.spark.read.schema(schema)
         if folders:
             reader = reader.option("basePath", self._data)
-        return reader.parquet(*[f"{self._data}/{folder}" for folder in folders]).select(*schema.names)
+        return reader.parquet(*[f"{self._data}/{folder}" for folder in folders]).selectExpr(*schema.names)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Make the table readable, without rows, before anything has been written to it."""
         if not self.exists():
-            self._versions.append(0, _record(schema, [], [], {}))
+            self._versions.append(0, _record(schema, [], {}))
 
     def stage(self, df: DataFrame) -> list[str]:
         """Write the rows to new folders that readers cannot see yet, and return the folders."""
@@ -122,16 +118,19 @@ class StoredTable:
 
     def replace(self, df: DataFrame, **properties: Any) -> None:
         """Make `df` the whole table."""
-        self._commit(df, lambda folder: False, properties)
+        self._commit(df, lambda folders: [], properties)
 
     def append(self, df: DataFrame, **properties: Any) -> None:
         """Add `df` to the table."""
-        self._commit(df, lambda folder: True, properties)
+        self._commit(df, lambda folders: folders, properties)
 
     def replace_periods(self, df: DataFrame, periods: Collection[Period], **properties: Any) -> None:
         """Make `df` the content of the given partitions. The files of the others stay as they are."""
-        replaced = tuple(f"/{self.layout.partition_by}={period or NULL_PARTITION}" for period in periods)
-        self._commit(df, lambda folder: not folder.endswith(replaced), properties)
+        self._commit(df, lambda folders: [each for each in folders if not self._is_in(each, periods)], properties)
+
+    def compact(self, skip: int = 0, **properties: Any) -> None:
+        """Rewrite all but the `skip` oldest folders as one write, to merge the small files of many appends."""
+        self._commit(self.read(skip=skip), lambda folders: folders[:skip], properties)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or abandoned writes, for a retention job to expire while no job runs."""
@@ -143,13 +142,16 @@ class StoredTable:
         names = Folder(self.spark, f"{self._data}/{write}").names()
         return [f"{write}/{name}" for name in names if "=" in name]
 
-    def _commit(self, df: DataFrame, keep: Callable[[str], bool], properties: dict[str, Any]) -> None:
+    def _is_in(self, folder: str, periods: Collection[Period]) -> bool:
+        return folder.rpartition("=")[2] in {str(period or NULL_PARTITION) for period in periods}
+
+    def _commit(self, df: DataFrame, keep: Callable[[list[str]], list[str]], properties: dict[str, Any]) -> None:
         version, record = self._versions.latest()
-        kept = [folder for folder in record["folders"] if keep(folder)] if record else []
+        kept = keep(record["folders"]) if record else []
         if kept and StructType.fromJson(record["schema"]).simpleString() != df.schema.simpleString():
             raise ValueError(f"the new rows do not have the schema of the table at {self.path}")
-        self._versions.append(version, _record(df.schema, kept, self.stage(df), properties))
+        self._versions.append(version, _record(df.schema, kept + self.stage(df), properties))
 
 
-def _record(schema: StructType, kept: list[str], added: list[str], properties: dict[str, Any]) -> dict[str, Any]:
-    return {"schema": schema.jsonValue(), "folders": kept + added, "kept": len(kept), "properties": properties}
+def _record(schema: StructType, folders: list[str], properties: dict[str, Any]) -> dict[str, Any]:
+    return {"schema": schema.jsonValue(), "folders": folders, "properties": properties}

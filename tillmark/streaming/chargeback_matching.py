@@ -13,9 +13,10 @@ from tillmark.operators.frames import union_all
 from tillmark.operators.picks import drop_copies
 from tillmark.staging.transactions import stage_card_transactions, stage_chargebacks
 from tillmark.storage.merge import upsert
-from tillmark.storage.tables import Layout, StoredTable, in_periods, periods_in
+from tillmark.storage.tables import Layout, Period, StoredTable, periods_in
 from tillmark.storage.workspace import checkpoint, resolve_target
-from tillmark.streaming.runner import CATCH_UP, Pace, append_once, run_stream
+from tillmark.streaming.ledger import Ledger
+from tillmark.streaming.runner import CATCH_UP, Pace, run_stream
 
 _DISPUTE = ("chargeback_id", "card_transaction_id", "org_id", "reason_category", "dispute_amount", "received_at")
 _CARD_DETAILS = ("processor_id", "amount_usd", "risk_score", "sold_at")
@@ -26,43 +27,45 @@ def stream_chargeback_matching(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP, within_days: int = 120
 ) -> DataFrame:
     """Each chargeback received within `within_days` of its card transaction, with that transaction."""
+    staged_cards = stage_card_transactions(pace.read(spark, source, "card_transactions"))
+    card_stream = staged_cards.withColumnRenamed("created_at", "sold_at").select(*_CARD)
+    dispute_stream = stage_chargebacks(pace.read(spark, source, "chargebacks")).select(*_DISPUTE)
+
     target = resolve_target(spark, target)
-    card_ledger = StoredTable(spark, f"{target}/card_ledger", Layout("month", spread_by="card_transaction_id"))
-    dispute_ledger = StoredTable(spark, f"{target}/dispute_ledger", Layout("month", spread_by="chargeback_id"))
+    card_ledger = Ledger(_cards_in(card_stream), f"{target}/card_ledger", "card_transaction_id")
+    dispute_ledger = Ledger(_disputes_in(dispute_stream), f"{target}/dispute_ledger", "chargeback_id")
     matches = StoredTable(spark, f"{target}/chargeback_matches", Layout("month", spread_by="chargeback_id"))
+    matches.create_if_missing(_match(dispute_stream, card_stream, within_days).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch)
-        waiting = dispute_ledger.read()
-        append_once(card_ledger, _side(batch, _CARD, "sold_at"), batch_id)
-        append_once(dispute_ledger, _side(batch, _DISPUTE, "received_at"), batch_id)
-        cards, disputes = card_ledger.read(last_write_only=True), dispute_ledger.read(last_write_only=True)
-        # New disputes meet all cards so far, and new cards meet the disputes that came before them.
-        earlier_cards = _within_reach(card_ledger.read(), disputes, -within_days)
-        later_disputes = _within_reach(waiting, cards, within_days)
-        found = _match(disputes, earlier_cards, within_days).union(_match(later_disputes, cards, within_days))
+        # New cards meet the disputes that came before them, and new disputes meet all cards so far.
+        cards = card_ledger.add(_cards_in(batch), batch_id)
+        waiting = dispute_ledger.read(_months_within(cards, within_days))
+        disputes = dispute_ledger.add(_disputes_in(batch), batch_id)
+        sold = card_ledger.read(_months_within(disputes, -within_days))
+        found = _match(waiting, cards, within_days).union(_match(disputes, sold, within_days))
         upsert(matches, checkpoint(drop_copies(found, "chargeback_id")), ["month", "chargeback_id"])
 
-    card_stream = stage_card_transactions(pace.read(spark, source, "card_transactions"))
-    card_stream = card_stream.withColumnRenamed("created_at", "sold_at").select(*_CARD)
-    dispute_stream = stage_chargebacks(pace.read(spark, source, "chargebacks")).select(*_DISPUTE)
-    dispute_ledger.create_if_missing(_side(dispute_stream, _DISPUTE, "received_at").schema)
-    matches.create_if_missing(_match(dispute_stream, card_stream, within_days).schema)
     run_stream(union_all([card_stream, dispute_stream]), matches, apply, pace)
     return matches.read().drop("month")
 
 
-def _side(batch: DataFrame, columns: tuple[str, ...], time: str) -> DataFrame:
-    """The dated rows of one of the two streams, each id once."""
-    rows = drop_copies(batch.where(F.col(time).isNotNull()).select(*columns), columns[0])
-    return rows.withColumn("month", period_start(time, "month"))
+def _cards_in(batch: DataFrame) -> DataFrame:
+    cards = drop_copies(batch.where("sold_at IS NOT NULL").select(*_CARD), "card_transaction_id")
+    return cards.withColumn("month", period_start("sold_at", "month"))
+
+
+def _disputes_in(batch: DataFrame) -> DataFrame:
+    disputes = drop_copies(batch.where("received_at IS NOT NULL").select(*_DISPUTE), "chargeback_id")
+    return disputes.withColumn("month", period_start("received_at", "month"))
 
 
-def _within_reach(ledger: DataFrame, rows: DataFrame, days: int) -> DataFrame:
-    """The partitions of a ledger that lie up to `days` after the months of `rows`, or before if negative."""
+def _months_within(rows: DataFrame, days: int) -> set[Period]:
+    """The months of `rows` and those up to `days` after them, or before them if `days` is negative."""
     first, last = F.date_add("month", min(days, 0)), F.date_add(F.last_day("month"), max(days, 0))
-    months = rows.select("month").distinct().select(F.explode(month_starts(first, last)).alias("month"))
-    return ledger.where(in_periods("month", periods_in(months, "month")))
+    reached = rows.select("month").distinct().select(F.explode(month_starts(first, last)).alias("month"))
+    return periods_in(reached, "month")
 
 
 def _match(disputes: DataFrame, cards: DataFrame, within_days: int) -> DataFrame:

@@ -17,10 +17,12 @@ from tillmark.functions.dates import elapsed, instant, month_starts, period_star
 from tillmark.operators.joins import attach
 from tillmark.operators.picks import drop_copies
 from tillmark.staging.transactions import stage_card_transactions
-from tillmark.storage.tables import Layout, StoredTable, in_periods, periods_in
+from tillmark.storage.tables import Layout, StoredTable, periods_in
 from tillmark.storage.workspace import checkpoint, resolve_target
-from tillmark.streaming.runner import CATCH_UP, Pace, append_once, run_stream
+from tillmark.streaming.ledger import Ledger
+from tillmark.streaming.runner import CATCH_UP, Pace, run_stream
 
+_DECLINE = ("card_transaction_id", "org_id", "created_at", "card_last4", "amount_usd")
 _BURSTS = (
     "org_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
     "decline_count bigint, distinct_cards bigint, attempted_usd double, month date"
@@ -43,31 +45,30 @@ def stream_decline_bursts(
     rule: BurstRule = BurstRule(),
 ) -> DataFrame:
     """One row per burst of declined sales, including bursts that are still going on."""
+    declines = (
+        stage_card_transactions(pace.read(spark, source, "card_transactions"))
+        .where("is_sale AND is_declined AND org_id IS NOT NULL")
+        .select(*_DECLINE, F.col("txn_month").alias("month"))
+    )
     target = resolve_target(spark, target)
-    ledger = StoredTable(spark, f"{target}/decline_ledger", Layout("month", ("org_id",), "card_transaction_id"))
+    ledger = Ledger(declines, f"{target}/decline_ledger", "card_transaction_id")
     bursts = StoredTable(spark, f"{target}/decline_bursts", Layout("month", ("org_id",), "started_at"))
+    bursts.create_if_missing(StructType.fromDDL(_BURSTS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_once(ledger, drop_copies(batch, "card_transaction_id").where("month IS NOT NULL"), batch_id)
-        stored = bursts.read()
-        stretches = checkpoint(_affected_stretches(ledger.read(last_write_only=True), stored, rule))
+        arrived = ledger.add(drop_copies(batch, "card_transaction_id").where("month IS NOT NULL"), batch_id)
+        stretches = checkpoint(_affected_stretches(arrived, bursts.read(), rule))
         months = periods_in(stretches.select(F.explode(month_starts("low", "high")).alias("month")), "month")
 
-        nearby = attach(ledger.read().where(in_periods("month", months)), stretches, ["org_id"])
-        found = find_bursts(nearby.where("created_at BETWEEN low AND high"), rule)
-        elsewhere = (
-            attach(stored.where(in_periods("month", months)), stretches, ["org_id"], "left")
+        nearby = attach(ledger.read(months), stretches, ["org_id"]).where("created_at BETWEEN low AND high")
+        found = find_bursts(nearby, rule).withColumn("month", period_start("started_at", "month"))
+        unaffected = (
+            attach(bursts.read(months), stretches, ["org_id"], "left")
             .where("(started_at BETWEEN low AND high) IS NOT TRUE")
-            .select(*stored.columns)
+            .drop("low", "high")
         )
-        bursts.replace_periods(elsewhere.unionByName(_with_month(found)), months)
+        bursts.replace_periods(unaffected.unionByName(found), months)
 
-    declines = (
-        stage_card_transactions(pace.read(spark, source, "card_transactions"))
-        .where("is_sale AND is_declined AND org_id IS NOT NULL")
-        .selectExpr("card_transaction_id", "org_id", "created_at", "card_last4", "amount_usd", "txn_month AS month")
-    )
-    bursts.create_if_missing(StructType.fromDDL(_BURSTS))
     run_stream(declines, bursts, apply, pace)
     return bursts.read().drop("month")
 
@@ -79,9 +80,8 @@ def find_bursts(declines: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame
     order. However many declines a merchant has, its window sees no more rows than there are slots.
     """
     minute = whole_elapsed(instant(date.min), "created_at", "minute")
-    columns = ("card_transaction_id", "org_id", "created_at", "card_last4", "amount_usd")
     cards = checkpoint(
-        drop_copies(declines.select(*columns), "card_transaction_id")
+        drop_copies(declines.select(*_DECLINE), "card_transaction_id")
         .groupBy("org_id", F.floor(minute / rule.gap_minutes).alias("slot"), "card_last4")
         .agg(
             F.min("created_at").alias("first"),
@@ -128,7 +128,3 @@ def _affected_stretches(batch: DataFrame, stored: DataFrame, rule: BurstRule) ->
         .groupBy("org_id")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"))
     )
-
-
-def _with_month(bursts: DataFrame) -> DataFrame:
-    return bursts.withColumn("month", period_start("started_at", "month"))

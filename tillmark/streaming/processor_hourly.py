@@ -13,9 +13,10 @@ from tillmark.functions.dates import hour_start
 from tillmark.operators.picks import drop_copies
 from tillmark.staging.transactions import stage_card_transactions
 from tillmark.storage.merge import upsert
-from tillmark.storage.tables import Layout, StoredTable, in_periods, periods_in
+from tillmark.storage.tables import Layout, StoredTable, periods_in
 from tillmark.storage.workspace import checkpoint, resolve_target
-from tillmark.streaming.runner import CATCH_UP, Pace, append_once, lacks_batch, run_stream
+from tillmark.streaming.ledger import Ledger, lacks_batch
+from tillmark.streaming.runner import CATCH_UP, Pace, run_stream
 
 _ID = "card_transaction_id"
 _HOUR = ("month", "hour_start", "processor_id")
@@ -25,20 +26,6 @@ def stream_processor_hourly(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Hourly sales, approved volume and decline rate per processor, unaffected by copies and late rows."""
-    target = resolve_target(spark, target)
-    ledger = StoredTable(spark, f"{target}/sale_id_ledger", Layout("month", spread_by=_ID))
-    hourly = StoredTable(spark, f"{target}/processor_hourly", Layout("month", ("hour_start",)))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = checkpoint(drop_copies(batch, _ID).where("month IS NOT NULL"))
-        if not ledger.is_empty():
-            seen = ledger.read().where(in_periods("month", periods_in(fresh, "month")))
-            fresh = checkpoint(fresh.join(seen, _ID, "left_anti"))
-        # The totals go first. Once the ledger has the ids, a replay no longer finds these sales fresh.
-        if lacks_batch(hourly, batch_id):
-            upsert(hourly, _add_up(fresh), _HOUR, combine=_add_up, batch=batch_id)
-        append_once(ledger, fresh.select(_ID, "month"), batch_id)
-
     sales = (
         stage_card_transactions(pace.read(spark, source, "card_transactions"))
         .where("is_sale")
@@ -53,8 +40,20 @@ def stream_processor_hourly(
             F.when(F.col("is_approved"), F.col("amount_usd")).alias("approved_usd"),
         )
     )
-    ledger.create_if_missing(sales.select(_ID, "month").schema)
+    target = resolve_target(spark, target)
+    ledger = Ledger(sales.select(_ID, "month"), f"{target}/sale_id_ledger", _ID)
+    hourly = StoredTable(spark, f"{target}/processor_hourly", Layout("month", ("hour_start",)))
     hourly.create_if_missing(_add_up(sales).schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh = checkpoint(drop_copies(batch, _ID).where("month IS NOT NULL"))
+        if not ledger.table.is_empty():
+            fresh = checkpoint(fresh.join(ledger.read(periods_in(fresh, "month")), _ID, "left_anti"))
+        # The totals go first. Once the ledger has the ids, a replay no longer finds these sales fresh.
+        if lacks_batch(hourly, batch_id):
+            upsert(hourly, _add_up(fresh), _HOUR, combine=_add_up, batch=batch_id)
+        ledger.add(fresh.select(_ID, "month"), batch_id)
+
     run_stream(sales, hourly, apply, pace)
     return hourly.read().drop("month")
 

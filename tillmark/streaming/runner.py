@@ -69,17 +69,6 @@ def maintain(aggregate: DataFrame, table: StoredTable, keys: Sequence[str], pace
     return table.read()
 
 
-def lacks_batch(table: StoredTable, batch_id: int) -> bool:
-    """Whether a batch has yet to reach a table whose writes record their `batch`."""
-    return table.properties().get("batch", -1) < batch_id
-
-
-def append_once(ledger: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch to an append-only table, unless an earlier attempt at that batch has done so."""
-    if lacks_batch(ledger, batch_id):
-        ledger.append(rows, batch=batch_id)
-
-
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them when it starts."""
