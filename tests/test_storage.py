@@ -97,7 +97,7 @@ def test_a_filter_on_the_partition_column_prunes(table, monthly):
     assert "2025-02-01" in partition_filters.split("]")[0]
 
 
-def test_a_crowded_partition_is_spread_over_sorted_files(spark, target):
+def test_a_crowded_partition_is_spread_over_sorted_files(spark, target, as_if_large):
     table = StoredTable(spark, target, Layout("month", ("tier",), "id"))
     table.replace(spark.range(4000).select(F.lit(JAN).alias("month"), (F.col("id") % 2).alias("tier"), "id"))
     files = [pq.read_table(path, columns=["tier", "id"]).to_pylist() for path in Path(target).rglob("*.parquet")]

@@ -20,6 +20,7 @@ from tillmark.quality.checks import ERROR
 from tillmark.quality.quarantine import clean_sources
 from tillmark.session import build_session
 from tillmark.sources.reader import Sources, open_sources
+from tillmark.storage.workspace import checkpoint
 
 
 def _moment(text: str) -> datetime:
@@ -29,6 +30,9 @@ def _moment(text: str) -> datetime:
 # How the text of an option becomes a value of each type. Parameters of other types are Python-only.
 _READERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: _moment, dict: json.loads}
 
+# Columns that only the reports of builds, checks and feed freshness have.
+_STATUS_REPORT_MARKS = {"failed_checks", "failures", "hours_since_load"}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and show or store its result. The exit status is 1 if a check or a build failed."""
@@ -47,11 +51,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     result = job(spark, source, **_arguments(job, options))
     if options.get("publish_to"):
         publish_marts(spark, options["target"], options["publish_to"])
+    is_status_report = not _STATUS_REPORT_MARKS.isdisjoint(result.columns)
+    if is_status_report:
+        # It is read a second time for the exit status, and the checks should not run again for that.
+        result = checkpoint(result)
     if options["output"]:
         result.write.parquet(options["output"])
     else:
         result.show(options["show"], truncate=60)
-    return int(_reports_failure(result))
+    return int(is_status_report and not result.where(F.col("status").isin(ERROR, SKIPPED)).isEmpty())
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -110,10 +118,3 @@ def _arguments(job: Job, options: dict[str, Any]) -> dict[str, Any]:
         elif parameter.name in options:
             arguments[parameter.name] = options[parameter.name]
     return arguments
-
-
-def _reports_failure(result: DataFrame) -> bool:
-    """Whether the result is a build or check report in which something failed or was held back."""
-    if {"failed_checks", "failures", "hours_since_load"}.isdisjoint(result.columns):
-        return False
-    return not result.where(F.col("status").isin(ERROR, SKIPPED)).isEmpty()

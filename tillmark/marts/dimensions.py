@@ -10,15 +10,11 @@ def plan_attributes(plans: DataFrame, key: str = "plan_id") -> DataFrame:
 
 
 def partner_attributes(partnerships: DataFrame) -> DataFrame:
-    return partnerships.selectExpr(
-        "id AS partner_id", "name AS partner_name", "partner_short_code", "partnership_type"
-    )
+    return partnerships.selectExpr("id AS partner_id", "name AS partner_name", "partner_short_code", "partnership_type")
 
 
 def industry_attributes(industries: DataFrame) -> DataFrame:
-    return industries.selectExpr(
-        "id AS industry_id", "name AS industry_name", "sector", "typical_chargeback_rate"
-    )
+    return industries.selectExpr("id AS industry_id", "name AS industry_name", "sector", "typical_chargeback_rate")
 
 
 def processor_attributes(processors: DataFrame) -> DataFrame:

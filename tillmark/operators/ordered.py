@@ -82,9 +82,7 @@ def scan_in_order(
     )
 
 
-def as_of_lookup(
-    events: DataFrame, timeline: DataFrame, key: str, time: str, event_id: str, value: str
-) -> DataFrame:
+def as_of_lookup(events: DataFrame, timeline: DataFrame, key: str, time: str, event_id: str, value: str) -> DataFrame:
     """Add to each event the `value` that its key had at its time, or null if it had none yet.
 
     `timeline` has the columns `key`, `since` and `value`, with one row per key and `since`. The two

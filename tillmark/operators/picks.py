@@ -1,10 +1,14 @@
-"""Pick one row per key. Each pick is an aggregate, so a hot key shrinks before it is shuffled."""
+"""Sort out copies and versions of a row. Each step is an aggregate, so a hot key shrinks before it is shuffled."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.operators.frames import shuffle_width
+
+_COPIES_PER_CHUNK = 10_000
+
 
 def drop_copies(df: DataFrame, key: str) -> DataFrame:
     """One row per `key`, where rows that share it are known to be identical."""
@@ -13,6 +17,24 @@ def drop_copies(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key, *text])
 
 
+def number_copies(df: DataFrame, name: str) -> DataFrame:
+    """All rows, with identical ones numbered from 1 in the column `name`.
+
+    Copies cross the shuffle as a count and are written back out after it. Those of a much-repeated
+    row are written out in chunks, by many tasks.
+    """
+    count, first = F.col("_count"), F.col("_first")
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_count"))
+    further_chunks = (
+        counted.where(count > _COPIES_PER_CHUNK)
+        .withColumn("_first", F.explode(F.sequence(F.lit(_COPIES_PER_CHUNK + 1), count, F.lit(_COPIES_PER_CHUNK))))
+        .repartition(shuffle_width(df), "_first", *df.columns)
+    )
+    chunks = counted.withColumn("_first", F.lit(1)).union(further_chunks)
+    numbers = F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, count))
+    return chunks.select(*df.columns, F.explode(numbers).alias(name))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in `order_by`, nulls ranking lowest.
 

@@ -197,9 +197,7 @@ def feed_freshness(
 def card_feed_lateness(spark: SparkSession, source: Source) -> DataFrame:
     """How late each month's card rows arrived, and how much came after the month's closing build."""
     cards = facts.card_transactions(Warehouse(spark, source), "created_at", "loaded_at", "amount_usd")
-    closing_build = F.timestamp_add(
-        "HOUR", F.lit(BUILD_HOUR), F.add_months("txn_month", 1).cast("timestamp_ntz")
-    )
+    closing_build = F.timestamp_add("HOUR", F.lit(BUILD_HOUR), F.add_months("txn_month", 1).cast("timestamp_ntz"))
     lag, after_close = F.col("lag_hours"), F.col("after_close")
     return (
         cards.where(F.col("created_at").isNotNull())

@@ -52,9 +52,7 @@ def check_unique(spark: SparkSession, source: Source, checks: Sequence[Unique] =
     )
 
 
-def check_not_null(
-    spark: SparkSession, source: Source, checks: Sequence[NotNull] = REQUIRED_VALUES
-) -> DataFrame:
+def check_not_null(spark: SparkSession, source: Source, checks: Sequence[NotNull] = REQUIRED_VALUES) -> DataFrame:
     """The id of every row that lacks a required value."""
     warehouse = _tables_of(spark, source, checks)
     return union_all(

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillmark.catalog import STAGING, tagged
 from tillmark.concurrency import run_together
-from tillmark.operators.frames import shuffle_width, union_all
+from tillmark.operators.frames import union_all
 from tillmark.operators.joins import attach
+from tillmark.operators.picks import number_copies
 from tillmark.quality.checks import ERROR, AcceptedValues, NotNull
 from tillmark.quality.suites import checks_on
 from tillmark.sources.reader import Source, Sources, open_sources
@@ -19,9 +20,6 @@ VERSIONED_FEEDS = ("payments",)
 
 CLEAN = "clean"
 
-# The most copies of one row that are written back out in one piece.
-_COPIES_PER_CHUNK = 10_000
-
 
 class ScreenedFeed:
     """A feed's clean rows and its quarantine, stored under `screened/<feed>` in a target folder.
@@ -53,15 +51,12 @@ def with_reasons(raw: DataFrame, feed: str) -> DataFrame:
     `missing_amount` and `unexpected_value` for failed error checks. A bad latest version does not
     bring an older one back.
     """
-    rows = raw.groupBy(*raw.columns).agg((F.count("*") - 1).alias("_repeats"))
-    originals, reasons = rows, _failed_checks(feed)
+    rows = number_copies(raw, "_copy")
+    reasons = [F.when(F.col("_copy") > 1, "repeat")]
     if feed in VERSIONED_FEEDS:
-        originals = attach(rows, raw.groupBy("id").agg(F.max("loaded_at").alias("_newest")), ["id"])
-        reasons.insert(0, F.when(F.col("loaded_at") < F.col("_newest"), "superseded"))
-    # The filter drops nothing. It makes both branches need the same columns, so they share one shuffle.
-    labelled = originals.where("_repeats >= 0").withColumn("reason", F.coalesce(*reasons, F.lit(CLEAN)))
-    repeats = _expand(rows, "_repeats").withColumn("reason", F.lit("repeat"))
-    return union_all([labelled, repeats]).select(*raw.columns, "reason")
+        rows = attach(rows, raw.groupBy("id").agg(F.max("loaded_at").alias("_newest")), ["id"])
+        reasons.append(F.when(F.col("loaded_at") < F.col("_newest"), "superseded"))
+    return rows.select(*raw.columns, F.coalesce(*reasons, *_failed_checks(feed), F.lit(CLEAN)).alias("reason"))
 
 
 def screen_feeds(spark: SparkSession, sources: Sources, target: str) -> list[ScreenedFeed]:
@@ -98,14 +93,3 @@ def _failed_checks(feed: str) -> list[Column]:
         *[F.when(check.suspect(), "missing_amount") for check in amounts],
         *[F.when(check.suspect(), "unexpected_value") for check in values],
     ]
-
-
-def _expand(df: DataFrame, times: str) -> DataFrame:
-    """Each row as many times as its column `times` says, with a much-repeated row spread over tasks."""
-    count, first = F.col(times), F.col("_first")
-    chunks = df.where(count > 0).withColumn(
-        "_first", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_CHUNK)))
-    )
-    return chunks.repartition(shuffle_width(df), "id", "_first").withColumn(
-        "_copy", F.explode(F.sequence(first, F.least(first + (_COPIES_PER_CHUNK - 1), count)))
-    )

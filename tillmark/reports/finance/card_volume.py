@@ -98,9 +98,7 @@ def interchange_mix_shift(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def processor_daily_volume(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
-) -> DataFrame:
+def processor_daily_volume(spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each processor's approved sales for every day, with month-to-date volume and its 28-day share.
 
     Days without sales are present as zeros, so an outage or a change in routing shows as such.

@@ -58,9 +58,7 @@ def stg_subscriptions(spark: SparkSession, source: Source) -> DataFrame:
     return publish_view(Warehouse(spark, source), "stg_subscriptions")
 
 
-def stg_customer_health_scores(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
-) -> DataFrame:
+def stg_customer_health_scores(spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Typed weekly health snapshots, with red, sleeping, high-risk and fading orgs flagged."""
     return publish_view(Warehouse(spark, source, settings=settings), "stg_customer_health_scores")
 
@@ -70,22 +68,16 @@ def stg_kyc_check_steps(spark: SparkSession, source: Source) -> DataFrame:
     return publish_view(Warehouse(spark, source), "stg_kyc_check_steps")
 
 
-def stg_sanctions_screenings(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
-) -> DataFrame:
+def stg_sanctions_screenings(spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Typed sanctions screenings, with outcomes, delays and the noisy list version flagged."""
     return publish_view(Warehouse(spark, source, settings=settings), "stg_sanctions_screenings")
 
 
-def stg_support_tickets(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
-) -> DataFrame:
+def stg_support_tickets(spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Typed support tickets with resolution, sentiment and incident flags and calendar buckets."""
     return publish_view(Warehouse(spark, source, settings=settings), "stg_support_tickets")
 
 
-def stg_marketing_campaigns(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
-) -> DataFrame:
+def stg_marketing_campaigns(spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Typed campaigns with their self-reported early churn rate and the bad-fit flag."""
     return publish_view(Warehouse(spark, source, settings=settings), "stg_marketing_campaigns")

@@ -49,7 +49,8 @@ class Layout:
         order = [name for name in (self.partition_by, *self.cluster_by, self.spread_by) if name]
         if self.partition_by and not self.spread_by:
             return df.repartition(shuffle_width(df), self.partition_by).sortWithinPartitions(*order)
-        return df.repartitionByRange(shuffle_width(df), *order).sortWithinPartitions(*order)
+        # No number of tasks is given, so adaptive execution fits the number of files to the size of the write.
+        return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def periods_in(df: DataFrame, column: str) -> set[Period]:

@@ -38,9 +38,7 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(
-    stream: DataFrame, table: StoredTable, on_batch: Callable[[DataFrame, int], None], pace: Pace
-) -> None:
+def run_stream(stream: DataFrame, table: StoredTable, on_batch: Callable[[DataFrame, int], None], pace: Pace) -> None:
     """Hand the new or changed rows of each batch to `on_batch`, which must tolerate a replay.
 
     A batch is computed anew each time it is read, so `on_batch` should read it only once.
