@@ -58,7 +58,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
         roots = trace_roots(edges.groupBy("node").agg(F.min("parent").alias("parent"))).select("node", "root")
         labels = _replace_by_root(labels, "component", roots).unionByName(roots.toDF("node", "component"))
-        edges = _replace_by_root(_replace_by_root(edges, "node", roots), "parent", roots)
+        # The edges of a large group turn into copies of each other, which must go before the second join.
+        edges = _replace_by_root(_replace_by_root(edges, "node", roots).distinct(), "parent", roots)
 
 
 def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
@@ -68,9 +69,9 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     nearest origins; members out of reach have no row. The search steps from members to groups and
     back, so a group of n members costs n rows rather than n² pairs.
     """
-    memberships = materialize(memberships.toDF("member", "group").distinct())
+    memberships = memberships.toDF("member", "group").distinct()
     shared = memberships.groupBy("group").count().where("count > 1").select("group")
-    unexplored = attach(memberships, shared, ["group"], "left_semi")
+    unexplored = materialize(attach(memberships, shared, ["group"], "left_semi"))
     frontier = materialize(origins.toDF("member").distinct().withColumn("origin", F.col("member")))
 
     rings = [frontier]

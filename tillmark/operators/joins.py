@@ -11,7 +11,8 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 
     Adaptive execution splits a hot key over many tasks only if the join has shuffles of its own.
     A plain join shares them with any aggregation on the same key just before or after it, and the
-    hot key then lands in one task. A null-safe join is partitioned differently, so it never shares.
+    hot key then lands in one task. A null-safe join is partitioned differently, so it does not share.
+    Two such joins in a row on the same keys would share with each other; materialize between them.
     """
     aliases = {key: f"_attached_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
