@@ -1,6 +1,8 @@
 """Each stream must end with its batch answer, however its rows arrive and wherever it is stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import pytest
@@ -10,6 +12,7 @@ from tests.helpers import assert_same, at, deliver, failing_write, raw_rows, row
 from tillmark.operators.frames import literal_frame
 from tillmark.sources.conform import SchemaError
 from tillmark.statements import statement
+from tillmark.storage.tables import StoredTable
 from tillmark.streaming.aggregates import stream_latest_health, stream_support_mart
 from tillmark.streaming.chargeback_matching import stream_chargeback_matching
 from tillmark.streaming.decline_bursts import stream_decline_bursts
@@ -103,6 +106,24 @@ def test_a_payment_gets_stuck_as_the_clock_advances_and_an_old_version_cannot_re
     assert after(1, "initiated", "2026-01-02 00:00") == []
 
 
+def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path, target):
+    source = deliver(tmp_path / "source", "customer_health_scores", [{"id": 1, "organization_id": 1}])
+    table = StoredTable(spark, f"{target}/latest_health")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_latest_health, spark, source, target, Pace(interval="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(tmp_path / "source", "customer_health_scores", [{"id": 2, "organization_id": 1}])
+            query.processAllAvailable()
+            assert rows(table.read(), "health_score_id", "snapshots_seen") == [(2, 2)]
+        finally:
+            query.stop()
+    assert job.result().count() == 1
+
+
 def test_a_stream_holds_its_files_against_the_declared_schema(spark, tables, tmp_path):
     folder = tables(customer_health_scores=[{"organization_id": 1}])
     scores = spark.read.parquet(f"{folder}/customer_health_scores.parquet")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmark import facts
-from tillmark.learning.binary import log_size
+from tillmark.functions.scales import log_size
 from tillmark.marts.dimensions import org_links
 from tillmark.operators.joins import attach
 from tillmark.operators.ordered import row_count, scan_in_order

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillmark import facts
 from tillmark.functions.conditions import is_true
+from tillmark.functions.scales import log_odds, log_size
 from tillmark.learning import binary
-from tillmark.learning.binary import log_odds, log_size
 from tillmark.learning.store import ModelStore
 from tillmark.sources.reader import Source
 from tillmark.storage.workspace import materialize, resolve_target

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillmark import facts
 from tillmark.functions.dates import instant
+from tillmark.functions.scales import log_odds, log_size
 from tillmark.learning import binary
-from tillmark.learning.binary import log_odds, log_size
 from tillmark.learning.store import ModelStore
 from tillmark.marts.dimensions import org_links
 from tillmark.sources.reader import Source

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.concurrency import run_together
-from tillmark.learning.binary import log_size
+from tillmark.functions.scales import log_size
 from tillmark.operators.picks import latest_per_key
 from tillmark.sources.reader import Source
 from tillmark.storage.tables import StoredTable

@@ -56,8 +56,7 @@ def source_scan(spark: SparkSession, source: Source) -> DataFrame:
     sources = open_sources(spark, source)
     sources.open_together(SOURCE_COLUMNS)
     arrived = union_all(
-        sources.read(name).select(F.lit(number).alias("source"), "id")
-        for number, name in enumerate(SOURCE_COLUMNS)
+        sources.read(name).select(F.lit(number).alias("source"), "id") for number, name in enumerate(SOURCE_COLUMNS)
     )
     counts = arrived.groupBy("source").agg(
         F.count("*").alias("row_count"),
@@ -81,7 +80,7 @@ def unreadable_value_audit(spark: SparkSession, source: Source) -> DataFrame:
     audited = [(table, column) for table, columns in tables.items() for column in columns]
 
     readings = union_all(
-        _readings(sources.read_table(table), columns, audited.index((table, next(iter(columns)))))
+        _readings(sources.read_table(table), columns, [audited.index((table, column)) for column in columns])
         for table, columns in tables.items()
     )
     totals = [F.sum(F.when(F.col("reading") == code, F.col("count"))).alias(name) for code, name in enumerate(_COUNTS)]
@@ -102,10 +101,10 @@ def unreadable_value_audit(spark: SparkSession, source: Source) -> DataFrame:
     return declared.join(counts, "column", "left").fillna(0, list(_COUNTS)).drop("column")
 
 
-def _readings(table: DataFrame, columns: Columns, first_number: int) -> DataFrame:
+def _readings(table: DataFrame, columns: Columns, numbers: list[int]) -> DataFrame:
     """How each value of the columns reads, from one scan. Only unreadable text is carried along."""
     values = []
-    for number, (name, kind) in enumerate(columns.items(), first_number):
+    for number, (name, kind) in zip(numbers, columns.items(), strict=True):
         values += [F.lit(number), F.col(name).cast("string"), read_as(table, name, kind.type).isNotNull()]
     null, blank, readable, unreadable = range(len(_COUNTS))
     raw = F.col("raw")

@@ -17,7 +17,8 @@ class Sources:
     """Reads sources against their declared schemas. No row is dropped or altered on the way.
 
     The small and the narrow sources normally share the tables `lookups` and `org_records`. With
-    `shared_tables=False` each of them is expected in a table of its own name.
+    `shared_tables=False` each of them is expected in a table of its own name. A table's files are
+    listed once, so all models of a run see the same rows; make a new `Sources` for the next run.
     """
 
     def __init__(

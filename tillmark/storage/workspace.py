@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillmark-"))
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillmark-"))
     return context.getCheckpointDir()
 
 
 def resolve_target(spark: SparkSession, target: str | None) -> str:
     """The caller's target folder, or a new one in the shared folder if none is given."""
-    return str(target) if target else f"{shared_folder(spark)}/tillmark-{uuid.uuid4().hex}"
+    return str(target) if target else _new_folder(spark, "target")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def materialize(df: DataFrame) -> DataFrame:
     This is for results that grow with the data, and for loops. The table can be read column by column
     and has a true size, which is what Spark goes by when it considers a broadcast.
     """
-    path = f"{shared_folder(df.sparkSession)}/tillmark-step-{uuid.uuid4().hex}"
+    path = _new_folder(df.sparkSession, "step")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -41,5 +42,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
     This is for small totals and for streaming batches: it starts faster, and Spark can reclaim it.
     """
-    shared_folder(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
+
+
+def _new_folder(spark: SparkSession, kind: str) -> str:
+    """An unused path, under one folder per application so that an application's leftovers expire together."""
+    return f"{shared_folder(spark)}/tillmark-{spark.sparkContext.applicationId}/{kind}-{uuid.uuid4().hex}"
