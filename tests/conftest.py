@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_awkward_tables
-from tests.helpers import spark_settings, write_tables
-from tillmark.session import build_session
+from tests.helpers import write_tables
+from tillmark.session import build_session, spark_settings
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at their three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

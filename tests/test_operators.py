@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import executed_plan, keyed, rows, spark_settings
+from tests.helpers import executed_plan, keyed, rows
 from tillmark.operators.frames import literal_frame
 from tillmark.operators.graph import connected_components, nearest_origins, trace_roots
 from tillmark.operators.intervals import precedence_timeline
@@ -19,6 +19,7 @@ from tillmark.operators.medians import counts_and_median
 from tillmark.operators.ordered import as_of_lookup, greatest, row_count, scan_in_order, total
 from tillmark.operators.picks import drop_copies, latest_per_key, latest_version
 from tillmark.operators.series import earliest, fill_gaps
+from tillmark.session import spark_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

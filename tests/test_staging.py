@@ -5,9 +5,10 @@ from datetime import date
 
 import pytest
 
-from tests.helpers import at, executed_plan, rows, spark_settings
+from tests.helpers import at, executed_plan, rows
 from tillmark.catalog import STAGING, tagged
 from tillmark.config import DEFAULT_SETTINGS
+from tillmark.session import spark_settings
 from tillmark.staging import views
 from tillmark.warehouse import Warehouse
 

@@ -12,7 +12,7 @@ from tillmark.storage.journal import Journal
 from tillmark.storage.merge import upsert
 from tillmark.storage.tables import Layout, StoredTable
 from tillmark.storage.views import publish_table
-from tillmark.storage.workspace import materialize, resolve_target, shared_folder
+from tillmark.storage.workspace import Scratch, materialize, resolve_target, shared_folder
 
 JAN, FEB, MAR = (date(2025, month, 1) for month in (1, 2, 3))
 
@@ -154,7 +154,17 @@ def test_working_space_lies_in_the_checkpoint_folder(spark):
     assert "Range" not in executed_plan(materialize(spark.range(3)))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+def test_the_shared_folder_is_the_setting_or_else_lies_in_the_warehouse():
+    warehouse = {"spark.sql.warehouse.dir": "hdfs:///warehouse/"}
+    assert shared_folder(SimpleNamespace(conf=warehouse)) == "hdfs:///warehouse/_scratch"
+    assert shared_folder(SimpleNamespace(conf=warehouse | {"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
+
+
+def test_scratch_tables_end_with_their_block_and_kept_ones_outlast_it(spark):
+    with Scratch() as scratch:
+        step = scratch.store(spark.range(3))
+        folder = Path(step.inputFiles()[0].removeprefix("file://")).parent
+        result = scratch.keep(step)
+        assert folder.exists()
+    assert not folder.exists()
+    assert rows(result) == [(0,), (1,), (2,)]

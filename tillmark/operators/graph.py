@@ -1,7 +1,8 @@
 """Roots, connected groups and shortest distances, as repeated joins.
 
-Each pass is checkpointed, so plans stay short and a lost executor costs at most one pass. Every
-loop runs until its answer is final; none has a limit on depth.
+Each pass is stored in the shared folder, so plans stay short and a lost executor costs at most one
+pass. Only the answer outlasts a loop. Every loop runs until its answer is final; none has a limit
+on depth.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.frames import union_all
 from tillmark.operators.joins import attach
-from tillmark.storage.workspace import materialize
+from tillmark.storage.workspace import Scratch
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -18,25 +19,8 @@ def trace_roots(links: DataFrame) -> DataFrame:
     A root is a parent without a link of its own. Nodes on or leading into a cycle get a null root
     and depth. Each pass doubles the distance covered, so a chain of n takes about log2(n) passes.
     """
-    pending = materialize(links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS rooted"))
-    rooted: list[DataFrame] = []
-    while True:
-        onward = union_all([pending, *rooted]).toDF("ancestor", "next", "further", "next_rooted")
-        jumped = materialize(
-            pending.join(onward, "ancestor", "left").selectExpr(
-                "node",
-                "coalesce(next, ancestor) AS ancestor",
-                "depth + coalesce(further, 0) AS depth",
-                "coalesce(next_rooted, true) AS rooted",
-            )
-        )
-        rooted.append(jumped.where("rooted"))
-        pending = jumped.where("NOT rooted")
-        # Depths have no gaps, so if a pass roots nothing, what remains can only be circular.
-        arrived, remaining = jumped.selectExpr("count_if(rooted)", "count_if(NOT rooted)").first()
-        if arrived == 0 or remaining == 0:
-            break
-    return union_all([union_all(rooted).selectExpr("node", "ancestor AS root", "depth"), pending.select("node")])
+    with Scratch() as scratch:
+        return scratch.keep(_trace_roots(links, scratch))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,18 +32,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.toDF("node", "parent")
     labels = edges.selectExpr("node", "parent AS component").limit(0)
-    while True:
-        edges = materialize(
-            edges.where("node <> parent")
-            .selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent")
-            .distinct()
-        )
-        if edges.isEmpty():
-            return labels
-        roots = trace_roots(edges.groupBy("node").agg(F.min("parent").alias("parent"))).select("node", "root")
-        labels = _replace_by_root(labels, "component", roots).unionByName(roots.toDF("node", "component"))
-        # The edges of a large group turn into copies of each other, which must go before the second join.
-        edges = _replace_by_root(_replace_by_root(edges, "node", roots).distinct(), "parent", roots)
+    with Scratch() as scratch:
+        edges = scratch.store(_each_edge_once(edges))
+        while not edges.isEmpty():
+            least = edges.groupBy("node").agg(F.min("parent").alias("parent"))
+            roots = _trace_roots(least, scratch).select("node", "root")
+            labels = _replace_by_root(labels, "component", roots).unionByName(roots.toDF("node", "component"))
+            # The edges of a large group turn into copies of each other, which must go before the second join.
+            between = _replace_by_root(_replace_by_root(edges, "node", roots).distinct(), "parent", roots)
+            earlier, edges = edges, scratch.store(_each_edge_once(between))
+            scratch.release(earlier)
+        return scratch.keep(labels)
 
 
 def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
@@ -71,22 +54,52 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """
     memberships = memberships.toDF("member", "group").distinct()
     shared = memberships.groupBy("group").count().where("count > 1").select("group")
-    unexplored = materialize(attach(memberships, shared, ["group"], "left_semi"))
-    frontier = materialize(origins.toDF("member").distinct().withColumn("origin", F.col("member")))
+    with Scratch() as scratch:
+        unexplored = others = scratch.store(attach(memberships, shared, ["group"], "left_semi"))
+        frontier = scratch.store(origins.toDF("member").distinct().withColumn("origin", F.col("member")))
+        rings = [frontier]
+        while True:
+            entered = unexplored.join(frontier, "member").groupBy("group").agg(F.min("origin").alias("origin"))
+            # Visited members and groups are dropped, so each pass has less to read than the one before.
+            unvisited = unexplored.join(frontier, "member", "left_anti")
+            earlier, others = others, scratch.store(attach(unvisited, entered, ["group"], "left"))
+            scratch.release(earlier)
+            reached = others.where("origin IS NOT NULL")
+            frontier = scratch.store(reached.groupBy("member").agg(F.min("origin").alias("origin")))
+            if frontier.isEmpty():
+                break
+            rings.append(frontier)
+            unexplored = others.where("origin IS NULL").drop("origin")
+        return scratch.keep(
+            union_all(ring.selectExpr("member", f"{hops}L AS hops", "origin") for hops, ring in enumerate(rings))
+        )
+
 
-    rings = [frontier]
+def _trace_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
+    pending = scratch.store(links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS rooted"))
+    rooted: list[DataFrame] = []
     while True:
-        entered = unexplored.join(frontier, "member").groupBy("group").agg(F.min("origin").alias("origin"))
-        # Visited members and groups are dropped, so each pass has less to read than the one before.
-        others = materialize(attach(unexplored.join(frontier, "member", "left_anti"), entered, ["group"], "left"))
-        frontier = materialize(
-            others.where("origin IS NOT NULL").groupBy("member").agg(F.min("origin").alias("origin"))
+        onward = union_all([pending, *rooted]).toDF("ancestor", "next", "further", "next_rooted")
+        jumped = scratch.store(
+            pending.join(onward, "ancestor", "left").selectExpr(
+                "node",
+                "coalesce(next, ancestor) AS ancestor",
+                "depth + coalesce(further, 0) AS depth",
+                "coalesce(next_rooted, true) AS rooted",
+            )
         )
-        if frontier.isEmpty():
+        rooted.append(jumped.where("rooted"))
+        pending = jumped.where("NOT rooted")
+        # Depths have no gaps, so if a pass roots nothing, what remains can only be circular.
+        arrived, remaining = jumped.selectExpr("count_if(rooted)", "count_if(NOT rooted)").first()
+        if arrived == 0 or remaining == 0:
             break
-        rings.append(frontier)
-        unexplored = others.where("origin IS NULL").drop("origin")
-    return union_all(ring.selectExpr("member", f"{hops}L AS hops", "origin") for hops, ring in enumerate(rings))
+    return union_all([union_all(rooted).selectExpr("node", "ancestor AS root", "depth"), pending.select("node")])
+
+
+def _each_edge_once(edges: DataFrame) -> DataFrame:
+    downward = ["greatest(node, parent) AS node", "least(node, parent) AS parent"]
+    return edges.where("node <> parent").selectExpr(*downward).distinct()
 
 
 def _replace_by_root(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
-"""A many-to-one join that survives a hot key."""
+"""Many-to-one joins that survive a hot key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# As many as a long has bits, so that one number records which salts a group uses.
+_SALTS = 64
+
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table with one row per key. A null key matches a null key.
@@ -17,3 +20,20 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     aliases = {key: f"_attached_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(per_key.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def with_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], having: str = "true", **totals: Column
+) -> DataFrame:
+    """Give each row the aggregates of its group, and keep the groups that satisfy `having`.
+
+    A window would gather each group in one task. Here the totals are partial aggregates, and the
+    join back is salted by the `spread_by` columns. A group's totals are copied only to the salts
+    that its rows use, so small groups pay nothing for it. `rows` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
+    used = F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts")
+    groups = salted.groupBy(*keys).agg(used, *[total.alias(name) for name, total in totals.items()]).where(having)
+    salts = F.expr(f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1)")
+    copies = groups.withColumn("_salt", F.explode(salts)).drop("_salts")
+    return attach(salted, copies, [*keys, "_salt"]).drop("_salt")

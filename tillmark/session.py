@@ -1,6 +1,7 @@
 """A Spark session tuned for these jobs. Results do not depend on any of its settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -28,3 +29,16 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     if master:
         settings.setMaster(master)
     return SparkSession.builder.config(conf=settings).getOrCreate()
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a `with` block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

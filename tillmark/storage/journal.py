@@ -44,6 +44,10 @@ class Folder:
         if self.holds(name) or not self._files.rename(draft, final):
             raise FileExistsError(f"another job wrote {final.toString()} first")
 
+    def remove(self) -> None:
+        """Delete the folder. This is only for one that the caller has just made under a name of its own."""
+        self._files.delete(self._path, True)
+
 
 class Journal:
     """A numbered sequence of records, of which the last is the current one."""

@@ -3,38 +3,46 @@
 Whatever is kept there survives the loss of any executor.
 """
 
-import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.session import spark_settings
+from tillmark.storage.journal import Folder
+
+_STEP_SETTINGS = {
+    # Nothing reads a step's shuffles once its table is written, so they need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # If a task that is run again deals out its rows differently, all that read its first attempt is run again too.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillmark-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint folder or, where none is set, a folder inside its warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    return folder.rstrip("/") if folder else f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
+
+
+def new_folder(spark: SparkSession, kind: str) -> str:
+    """An unused path, under one folder per application so that an application's leftovers expire together."""
+    return f"{shared_folder(spark)}/tillmark-{spark.sparkContext.applicationId}/{kind}-{uuid.uuid4().hex}"
 
 
 def resolve_target(spark: SparkSession, target: str | None) -> str:
     """The caller's target folder, or a new one in the shared folder if none is given."""
-    return str(target) if target else _new_folder(spark, "target")
+    return str(target) if target else new_folder(spark, "target")
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a Parquet table in the shared folder, and continue from that table.
 
-    This is for results that grow with the data, and for loops. The table can be read column by column
-    and has a true size, which is what Spark goes by when it considers a broadcast.
+    This is for results that grow with the data. The table can be read column by column and has a
+    true size, which is what Spark goes by when it considers a broadcast.
     """
-    path = _new_folder(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write_and_reread(df, new_folder(df.sparkSession, "step"))
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -48,6 +56,41 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _new_folder(spark: SparkSession, kind: str) -> str:
-    """An unused path, under one folder per application so that an application's leftovers expire together."""
-    return f"{shared_folder(spark)}/tillmark-{spark.sparkContext.applicationId}/{kind}-{uuid.uuid4().hex}"
+class Scratch:
+    """The intermediate tables of a loop or a job of many steps, which end with the `with` block.
+
+    It removes only the tables that it has written itself.
+    """
+
+    def __init__(self) -> None:
+        self._tables: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._tables.values())
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Materialize a step until it is released or the block ends."""
+        path = new_folder(df.sparkSession, "scratch")
+        with spark_settings(df.sparkSession, _STEP_SETTINGS):
+            self._tables[path] = _write_and_reread(df, path)
+        return self._tables[path]
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Materialize a result, which outlasts the block."""
+        with spark_settings(df.sparkSession, _STEP_SETTINGS):
+            return materialize(df)
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored steps that nothing will read again."""
+        for path, stored in list(self._tables.items()):
+            if any(stored is table for table in tables):
+                Folder(stored.sparkSession, path).remove()
+                del self._tables[path]
+
+
+def _write_and_reread(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
