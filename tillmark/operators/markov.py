@@ -1,56 +1,34 @@
 """Expected visits in an absorbing Markov chain."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.storage.workspace import materialize
-
-# Up to this many states the matrix is inverted directly. It then takes 2 MB, whatever it was counted from.
-MAX_DENSE_STATES = 500
+from tillmark.storage.workspace import Scratch
 
 # The chance of still being unabsorbed below which further moves no longer change a double.
 _NEGLIGIBLE = 1e-16
 
 
-def expected_visits(states: DataFrame, moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def expected_visits(states: DataFrame, moves: DataFrame) -> DataFrame:
     """The fundamental matrix `(source, target, weight)`: how often a walk from one state visits another.
 
-    `states` lists the transient states in one bigint column. `moves` holds the probabilities between
-    them as `(source, target, weight)`. Every state must lead to absorption. Both inputs are read more
-    than once.
-    """
-    known = states.limit(max_dense_states + 1).collect()
-    if len(known) <= max_dense_states:
-        return _by_inversion(np.sort([row[0] for row in known]).astype(np.int64), moves)
-    return _by_squaring(states, moves)
-
-
-def _by_inversion(states: np.ndarray, moves: DataFrame) -> DataFrame:
-    source, target, weight = (column.to_numpy() for column in moves.toArrow().columns)
-    step = np.zeros((len(states), len(states)))
-    step[np.searchsorted(states, source), np.searchsorted(states, target)] = weight
-    visits = np.linalg.inv(np.eye(len(states)) - step)
-    rows, columns = np.nonzero(visits)
-    table = pa.table({"source": states[rows], "target": states[columns], "weight": visits[rows, columns]})
-    return moves.sparkSession.createDataFrame(table)
+    `states` lists the transient states in one column. `moves` holds the probabilities Q between them as
+    `(source, target, weight)`. Every state must lead to absorption.
 
-
-def _by_squaring(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """I + Q + Q² + ... as (I + Q)(I + Q²)(I + Q⁴)..., so each pass doubles the number of moves covered."""
-    visits = states.toDF("source").selectExpr("source", "source AS target", "1D AS weight")
-    power = materialize(moves)
-    while (power.agg(F.sum("weight")).first()[0] or 0) > _NEGLIGIBLE:
-        visits = materialize(_add_up(visits.unionByName(_products(visits, power))))
-        power = materialize(_add_up(_products(power, power)))
-    return visits
-
-
-def _products(left: DataFrame, right: DataFrame) -> DataFrame:
-    paths = left.toDF("source", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    return paths.selectExpr("source", "target", "first * second AS weight")
+    I + Q + Q² + ... is taken as (I + Q)(I + Q²)(I + Q⁴)..., so each pass doubles the number of moves
+    covered. The sum so far and the next power share one table, and one join multiplies both.
+    """
+    identity = states.toDF("source").selectExpr("source", "source AS target", "1D AS weight", "0D AS power")
+    first_power = moves.selectExpr("source", "target", "0D", "weight")
+    with Scratch() as scratch:
+        matrix = scratch.store(_add_up(identity.union(first_power)))
+        while (matrix.agg(F.sum("power")).first()[0] or 0) > _NEGLIGIBLE:
+            onward = matrix.where("power > 0").selectExpr("source AS target", "target AS end", "power AS chance")
+            products = matrix.join(onward, "target").selectExpr("source", "end", "weight * chance", "power * chance")
+            earlier, matrix = matrix, scratch.store(_add_up(matrix.withColumn("power", F.lit(0.0)).union(products)))
+            scratch.release(earlier)
+        return scratch.keep(matrix.drop("power"))
 
 
 def _add_up(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    return terms.groupBy("source", "target").agg(F.sum("weight").alias("weight"), F.sum("power").alias("power"))
