@@ -4,12 +4,15 @@ All content is made up for the tests, including the deliberately corrupted text.
 """
 
 import random
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
 from tests.helpers import at, write_tables
 from tillmark.sources import schemas
-from tillmark.sources.schemas import SOURCE_COLUMNS, Kind
+from tillmark.sources.schemas import BILLING_TABLES, SOURCE_COLUMNS, Kind
+
+DECLARED = SOURCE_COLUMNS | BILLING_TABLES
 
 ROW_COUNTS = {
     "organizations": 90,
@@ -25,6 +28,10 @@ ROW_COUNTS = {
     "campaign_attributions": 500,
     "kyc_kyb_checks": 110,
     "payment_methods": 100,
+    "bills": 150,
+    "invoices": 150,
+    "billing_payments": 700,
+    "fx_rates": 120,
 }
 
 # The source whose ids each column holds.
@@ -44,6 +51,8 @@ POINTS_TO = {
     "sanctions_screening_id": "sanctions_screenings",
     "upgraded_from_subscription_id": "subscriptions",
     "kyc_kyb_check_id": "kyc_kyb_checks",
+    "document_id": "billing_documents",
+    ("billing_payments", "payment_id"): "payments",
 }
 
 # Values by column, or by source and column. A value that is listed twice is twice as likely.
@@ -58,6 +67,12 @@ CHOICES = {
     ("subscriptions", "status"): ["active", "active", "past_due", "canceled", "paused"],
     ("kyc_kyb_check_steps", "status"): ["passed", "passed", "failed", "failed", "skipped"],
     ("support_tickets", "status"): ["open", "resolved", "closed", "Closed"],
+    ("bills", "status"): ["received", "approved", "disputed", "paid", "voided", "sent"],
+    ("invoices", "status"): ["sent", "overdue", "partially_paid", "write_off", "draft", "approved"],
+    ("billing_documents", "currency_code"): ["USD", "USD", "USD", "EUR", "EUR", "GBP", "eur", "CHF"],
+    ("billing_documents", "amount"): [25.0, 25.005, 25.01, 800.0, 0.0, -25.0],
+    ("fx_rates", "currency_code"): ["EUR", "EUR", "EUR", "GBP", "USD", "gbp"],
+    "usd_per_unit": [1.08, 1.123456, 0.9, 1.27, 0.0, -1.0],
     ("industries", "name"): ["Subscription Box / DTC Recurring", "Retail"],
     ("processors", "name"): ["Helios Acquiring", "Other"],
     "direction": ["outbound"] * 5 + ["inbound", "OUT"],
@@ -97,13 +112,13 @@ UNREADABLE = ["", "  ", "n/a", "#4471", "$4.50", "2025-02-30 10:00:00", "0x1A",
 UNREADABLE += ["2025-1-1", "2025-01-01 24:00:00", "2025-01-01 10:00", "2025-01-01T", "\t2025-01-01"]
 
 COPIED = ["card_transactions", "chargebacks", "payments", "kyc_kyb_check_steps", "sanctions_screenings"]
-COPIED += list(schemas.SHARED_TABLES["org_records"])
+COPIED += [*schemas.SHARED_TABLES["org_records"], "billing_payments"]
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     rng = random.Random(seed)
     sources = {}
-    for source, columns in SOURCE_COLUMNS.items():
+    for source, columns in DECLARED.items():
         ids = list(_ids(source))
         if source == "payments":
             ids += rng.sample(ids, 300) + [ids[0]] * 40
@@ -119,8 +134,10 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     return write_tables(folder, **sources, org_records=strays)
 
 
-def _ids(source: str) -> range:
-    first = 310000016 if source == "marketing_campaigns" else 10_000 * (list(SOURCE_COLUMNS).index(source) + 1)
+def _ids(source: str) -> Sequence[int]:
+    if source == "billing_documents":
+        return [*_ids("bills")[5:], *_ids("invoices")[5:], 1]
+    first = 310000016 if source == "marketing_campaigns" else 10_000 * (list(DECLARED).index(source) + 1)
     return range(first, first + ROW_COUNTS.get(source, 5))
 
 
@@ -134,8 +151,8 @@ def _value(rng: random.Random, source: str, name: str, kind: Kind):
 
 
 def _meaning(rng: random.Random, source: str, name: str, kind: Kind):
-    if name in POINTS_TO:
-        ids = _ids(POINTS_TO[name])
+    if pointed_to := POINTS_TO.get((source, name), POINTS_TO.get(name)):
+        ids = _ids(pointed_to)
         return rng.choices([ids[0], ids[-1] + 1, rng.choice(ids)], [30, 5, 65])[0]
     if options := CHOICES.get((source, name), CHOICES.get(name)):
         return rng.choice(options)

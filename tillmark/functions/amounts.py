@@ -53,3 +53,8 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def difference(minuend: Column | str, subtrahend: Column | str) -> Column:
     """One amount less another, without binary noise in the last digits."""
     return (to_micros(minuend) - to_micros(subtrahend)) / MILLION
+
+
+def without_dust(amount: str) -> Column:
+    """An amount, with the traces that conversions leave, under a two-hundredth of a cent, as 0."""
+    return F.when(F.abs(amount) < 0.00005, 0.0).otherwise(F.col(amount))

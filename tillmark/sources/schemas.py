@@ -1,4 +1,4 @@
-"""The declared schema of each of the 23 raw sources."""
+"""The declared schema of each of the 23 raw sources and of the billing tables."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -18,6 +18,7 @@ STRING = Kind(T.StringType())
 BOOLEAN = Kind(T.BooleanType())
 BIGINT = Kind(T.LongType())
 DOUBLE = Kind(T.DoubleType())
+DATE = Kind(T.DateType())
 TIMESTAMP = Kind(T.TimestampNTZType())
 BIGINT_TEXT = Kind(T.LongType(), as_text=True)
 DOUBLE_TEXT = Kind(T.DoubleType(), as_text=True)
@@ -270,6 +271,27 @@ SHARED_TABLES: dict[str, dict[str, Columns]] = {
     },
 }
 
+# Tables that only the billing jobs read. The builds neither open nor need them.
+BILLING_TABLES: dict[str, Columns] = {
+    "billing_documents": {
+        "id": BIGINT,
+        "counterparty_id": BIGINT,
+        "currency_code": STRING,
+        "amount": DOUBLE,
+        "issued_on": DATE,
+        "due_on": DATE,
+    },
+    "billing_payments": {
+        "id": BIGINT,
+        "document_id": BIGINT,
+        "payment_id": BIGINT,
+        "amount": DOUBLE,
+        "paid_on": DATE,
+        "loaded_at": TIMESTAMP,
+    },
+    "fx_rates": {"id": BIGINT, "currency_code": STRING, "rate_date": DATE, "usd_per_unit": DOUBLE},
+}
+
 SOURCE_COLUMNS: dict[str, Columns] = OWN_TABLES | {
     source: columns for members in SHARED_TABLES.values() for source, columns in members.items()
 }
@@ -278,7 +300,7 @@ TABLE_OF: dict[str, str] = {source: source for source in OWN_TABLES} | {
     source: table for table, members in SHARED_TABLES.items() for source in members
 }
 
-TABLE_COLUMNS: dict[str, Columns] = OWN_TABLES | {
+TABLE_COLUMNS: dict[str, Columns] = OWN_TABLES | BILLING_TABLES | {
     table: {"source_name": STRING} | {name: kind for part in members.values() for name, kind in part.items()}
     for table, members in SHARED_TABLES.items()
 }

@@ -22,6 +22,7 @@ _SHORTHANDS = {
     "units": f"ifnull({_MILLIONTHS}, 0)",
     "total": f"ifnull({_MILLIONTHS} / 1e6, 0)",
     "mean": f"({_MILLIONTHS} / (count(@) * 1e6))",
+    "without_dust": "if(abs(@) < 0.00005, 0, @)::DOUBLE",
     "key_part": f"ifnull(@::VARCHAR, '{NULL_PLACEHOLDER}')",
     "read_bigint": "CASE WHEN regexp_full_match(@, ' *[+-]?[0-9]+ *') THEN TRY_CAST(@ AS BIGINT) END",
     "read_double": (
