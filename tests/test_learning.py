@@ -168,26 +168,35 @@ def test_no_forecast_without_a_holiday_season_to_learn_from(spark, tables):
     assert rows(forecast, "forecast_usd", "daily_trend_usd", "holiday_effect_usd") == [(None, None, None)] * 6
 
 
-def test_payments_that_break_their_own_orgs_habits_lead_the_queue(spark, tables):
-    rng = random.Random(1)
+def daily_payment(day, org=1, amount=100.0, hour=14):
+    habits = {"organization_id": org, "counterparty_id": org, "delivery_method_id": org, "amount_usd": amount}
+    return habits | {"initiated_at": at("2025-01-01") + timedelta(days=day, hours=hour)}
 
-    def usual(org, scale, hour):
-        habits = {"organization_id": org, "counterparty_id": org, "delivery_method_id": org}
-        return habits | {"amount_usd": scale * rng.uniform(0.9, 1.1), "initiated_at": at(f"2026-01-01 {hour}:00")}
 
+def test_payments_that_break_their_own_orgs_habits_lead_the_queue(spark, tables, as_if_large):
+    rng = random.Random(1)
     # Each break is routine for the other org.
-    breaks = [{"amount_usd": 90_000.0}, {"counterparty_id": 2}, {"delivery_method_id": 2}]
-    breaks += [{"initiated_at": at("2026-01-01 02:00")}]
-    payments = [usual(1, 100, "14") | change for change in breaks]
-    payments += [usual(1, 100, "14") for _ in range(300)] + [usual(2, 90_000, "02") for _ in range(300)]
-    folder = tables(organizations=[{"industry_id": 1}, {"industry_id": 2}], payments=[*payments, {}])
+    payments = [daily_payment(300, amount=90_000.0), daily_payment(301) | {"counterparty_id": 2}]
+    payments += [daily_payment(302) | {"delivery_method_id": 2}, daily_payment(304, hour=2)]
+    payments += [daily_payment(day, amount=100 * rng.uniform(0.9, 1.1)) for day in range(300)]
+    payments += [daily_payment(day, 2, 90_000 * rng.uniform(0.9, 1.1), 2) for day in range(300)]
 
-    queue = rows(payment_anomaly_scores(spark, folder), "review_rank", "payment_id", "main_reason", "anomaly_score")
+    scores = payment_anomaly_scores(spark, tables(payments=[*payments, {}]))
+    queue = rows(scores, "review_rank", "payment_id", "main_reason", "anomaly_score")
     assert [rank for rank, *_ in queue] == list(range(1, len(payments) + 2))
     assert {id_: reason for _, id_, reason, _ in queue[:4]} == {1: "amount", 2: "payee", 3: "rail", 4: "timing"}
     assert queue[-1][1:] == (len(payments) + 1, None, 0.0)
 
 
+def test_a_burst_to_a_new_payee_leads_the_queue_and_changes_no_earlier_score(spark, tables, as_if_large):
+    routine = [daily_payment(day) | {"counterparty_id": day % 10} for day in range(100)]
+    burst = [daily_payment(100, hour=14 + minute / 60) | {"counterparty_id": 77} for minute in range(12)]
+    before, after = (payment_anomaly_scores(spark, tables(payments=each)) for each in (routine, routine + burst))
+    leading = after.where("review_rank <= 12 AND payee_surprise > 2")
+    assert rows(leading, "payment_id") == [(id_,) for id_ in range(101, 113)]
+    assert rows(after.where("payment_id <= 100").drop("review_rank")) == rows(before.drop("review_rank"))
+
+
 def test_every_payment_gets_one_finite_score(spark, awkward):
     scores = rows(payment_anomaly_scores(spark, awkward), "payment_id", "anomaly_score")
     assert [id_ for id_, _ in scores] == sorted({payment["id"] for payment in raw_rows(awkward, "payments")})

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tests.helpers import executed_plan, keyed, rows
 from tillmark.operators.frames import literal_frame
 from tillmark.operators.graph import connected_components, nearest_origins, trace_roots
+from tillmark.operators.histories import with_history
 from tillmark.operators.intervals import precedence_timeline
-from tillmark.operators.joins import attach
+from tillmark.operators.joins import attach, with_totals
 from tillmark.operators.markov import expected_visits
 from tillmark.operators.medians import counts_and_median
 from tillmark.operators.ordered import as_of_lookup, greatest, row_count, scan_in_order, total
@@ -169,14 +170,12 @@ def test_nearest_origin_is_the_least_at_the_shortest_distance(spark):
     assert rows(reached) == sorted((member, *found) for member, found in expected.items())
 
 
-@pytest.mark.parametrize("max_dense_states", [10, 2], ids=["inverted", "squared"])
-def test_expected_visits_agree_on_both_paths(spark, max_dense_states):
+def test_expected_visits_are_the_sum_of_all_powers(spark):
     step = np.array([[0.9, 0.05, 0.0], [0.3, 0.0, 0.6], [0.0, 0.0, 0.0]])
     moves = [(10 * int(i), 10 * int(j), float(step[i, j])) for i, j in zip(*np.nonzero(step))]
     visits = expected_visits(
         literal_frame(spark, [(20,), (0,), (10,)], "state bigint"),
         literal_frame(spark, moves, "source bigint, target bigint, weight double"),
-        max_dense_states,
     )
     found = np.zeros((3, 3))
     for source, target, weight in visits.collect():
@@ -196,3 +195,32 @@ def test_attach_splits_a_hot_key_between_aggregations_on_that_key(spark):
     }
     with spark_settings(spark, tiny_partitions):
         assert "skew=true" in executed_plan(above)
+
+
+def test_group_totals_reach_every_row_and_a_hot_key_is_salted(spark):
+    key = "CASE WHEN id % 3 = 0 THEN NULL WHEN id < 9 THEN id ELSE id % 7 + 9 END"
+    events = spark.range(6000).selectExpr(f"{key} AS key", "id")
+    counted = with_totals(events, ["key"], ["id"], "size > 1", size=F.count("*"), least=F.min("id"))
+    per_key = "OVER (PARTITION BY key)"
+    windowed = events.selectExpr("*", f"count(*) {per_key} AS size", f"min(id) {per_key} AS least")
+    assert rows(counted) == rows(windowed.where("size > 1"))
+    hot_rows_per_task = counted.select("key", F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(keyed(hot_rows_per_task, "task", "count").values()) < 1500
+
+
+def test_histories_equal_a_walk_through_the_earlier_events(spark):
+    rng = random.Random(1)
+    choices = [[1, 1, 1, 2, 3, None], [*range(40), None], [*range(25), None], ["a", "a", "b", None]]
+    events = [(number, *map(rng.choice, choices)) for number in range(400)]
+    given = literal_frame(spark, events, "id int, key int, time int, payee int, rail string")
+    found = with_history(given, "key", "time", "id", {"id_sum": total(F.col("id"))}, ["payee", "rail"]).collect()
+    found.sort(key=lambda row: (row.time is None, row.time, row.id))
+    assert len(found) == len(events)
+    for position, row in enumerate(found):
+        earlier = [each for each in found[:position] if each.key == row.key]
+        assert row.id_sum == sum(each.id for each in earlier)
+        for habit in (name for name in ("payee", "rail") if row[name] is not None):
+            values = [each[habit] for each in earlier if each[habit] is not None]
+            since = next((each.time for each in earlier if each[habit] == row[habit]), None)
+            expected = [len(values), len(set(values)), values.count(row[habit]), since]
+            assert [row[f"{habit}_{name}"] for name in ("events", "values", "uses", "since")] == expected

@@ -1,99 +1,105 @@
-"""Order the risk review queue by how unusual each payment is for its org."""
+"""Order the risk review queue by how unusual each payment is, given what its org had done before."""
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark import facts
+from tillmark.functions.dates import elapsed
 from tillmark.functions.scales import log_size
-from tillmark.marts.dimensions import org_links
-from tillmark.operators.joins import attach
-from tillmark.operators.ordered import row_count, scan_in_order
+from tillmark.operators.histories import with_history
+from tillmark.operators.ordered import greatest, least, row_count, scan_in_order, total
 from tillmark.sources.reader import Source
-from tillmark.storage.workspace import materialize
 from tillmark.warehouse import Warehouse
 
-# The habits of an org that a payment can break, with the column that holds each.
-HABITS = {"payee": "counterparty_id", "rail": "delivery_method_id", "timing": "part_of_day"}
 HOURS_PER_PART_OF_DAY = 4
 
-# An org's industry counts as this many of its own payments, so that a new org has a norm too.
-_PEER_WEIGHT = 3
+# A payee, rail or time of day stays new for so long, so that a burst cannot make itself a habit.
+NEW_FOR_HOURS = 24
+
+# An org starts as if it had made so many payments whose log amounts vary by 1, so a short history is no alarm.
+_PRIOR_PAYMENTS = 2
 # The least spread of log amounts, so that a cent's difference from a fixed fee is no alarm.
 _MIN_SPREAD = 0.1
+# Log amounts are counted in whole thousandths, so that their sums do not depend on how rows are split.
+_STEPS = 1000
 
 
 def payment_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """Each current payment with a surprise for its amount, payee, rail and time of day.
+    """Each current payment with a surprise for its amount, payee, rail and timing.
 
-    A surprise is -ln of the chance that the org makes a payment at least this unusual: 0 is routine,
-    3 is one in twenty. `anomaly_score` is their sum, `main_reason` names the largest, and
-    `review_rank` is the place in the queue. A missing value is no surprise.
+    A surprise is about -ln of a chance under the org's earlier payments: 0 is routine, 3 is one in twenty.
+    Timing covers the time of day and the pause since the last payment. `anomaly_score` is their sum,
+    `main_reason` names the largest, and `review_rank` is the place in the queue. A later payment never
+    changes a score. A missing value is no surprise, and neither is an org's first payment.
     """
-    warehouse = Warehouse(spark, source)
-    payments = materialize(
-        facts.current_payments(
-            warehouse,
-            "org_id",
-            "initiated_at",
-            "amount_usd",
-            "counterparty_id",
-            "delivery_method_id",
-            F.floor(F.hour("initiated_at") / HOURS_PER_PART_OF_DAY).alias("part_of_day"),
-            F.when(F.col("amount_usd").isNotNull(), log_size("amount_usd")).alias("size"),
-        )
+    payments = facts.current_payments(
+        Warehouse(spark, source),
+        "org_id",
+        "initiated_at",
+        "amount_usd",
+        F.col("counterparty_id").alias("payee"),
+        F.col("delivery_method_id").alias("rail"),
+        F.floor(F.hour("initiated_at") / HOURS_PER_PART_OF_DAY).alias("hours"),
+        F.when(F.col("amount_usd").isNotNull(), F.rint(log_size("amount_usd") * _STEPS)).alias("size"),
     )
-    scored = _with_amount_surprise(payments, org_links(warehouse["organizations"]))
-    for habit, column in HABITS.items():
-        rarity = _rarity(payments, column).withColumnRenamed("surprise", f"{habit}_surprise")
-        scored = attach(scored, rarity, ["org_id", column], "left")
-
-    surprises = {reason: f"{reason}_surprise" for reason in ("amount", *HABITS)}
-    largest = F.greatest(*surprises.values())
-    reasons = [F.when((largest > 0) & (F.col(name) == largest), reason) for reason, name in surprises.items()]
-    queue = scored.select(
+    size, time = F.col("size"), F.col("initiated_at")
+    folds = {
+        "sizes": total(size.isNotNull().cast("long")),
+        "size_sum": total(size),
+        "size_squares": total(size * size),
+        "first_at": least(time),
+        "previous_at": greatest(time),
+    }
+    known = with_history(payments, "org_id", "initiated_at", "payment_id", folds, ["payee", "rail", "hours"])
+
+    surprises = {
+        "amount": _amount_surprise(),
+        "payee": _habit_surprise("payee"),
+        "rail": _habit_surprise("rail"),
+        "timing": F.zeroifnull(_habit_surprise("hours")) + F.zeroifnull(_haste_surprise()),
+    }
+    columns = {reason: F.col(f"{reason}_surprise") for reason in surprises}
+    largest = F.greatest(*columns.values())
+    reasons = [F.when((largest > 0) & (column == largest), reason) for reason, column in columns.items()]
+    queue = known.select(
         "payment_id",
         "org_id",
         "initiated_at",
         "amount_usd",
-        *[F.round(F.zeroifnull(name), 6).alias(name) for name in surprises.values()],
-    ).withColumns({"anomaly_score": sum(map(F.col, surprises.values())), "main_reason": F.coalesce(*reasons)})
+        *[
+            F.round(F.greatest(F.when(F.col("org_id").isNotNull(), value), F.lit(0.0)), 6).alias(f"{reason}_surprise")
+            for reason, value in surprises.items()
+        ],
+    ).withColumns({"anomaly_score": sum(columns.values()), "main_reason": F.coalesce(*reasons)})
     ranked = scan_in_order(queue, [], [F.desc("anomaly_score"), "payment_id"], before={"review_rank": row_count()})
     return ranked.withColumn("review_rank", F.col("review_rank") + 1)
 
 
-def _rarity(payments: DataFrame, column: str) -> DataFrame:
-    """Per org and value, from the share of the org's payments whose value is no more common than this one."""
-    uses = payments.dropna(subset=["org_id", column]).groupBy("org_id", column).agg(F.count("*").alias("uses"))
-    # An org of n payments has fewer than sqrt(2n) different use counts, which bounds these windows.
-    org = Window.partitionBy("org_id")
-    tails = (
-        uses.groupBy("org_id", "uses")
-        .agg(F.sum("uses").alias("payments"))
-        .withColumn("surprise", F.log(F.sum("payments").over(org) / F.sum("payments").over(org.orderBy("uses"))))
-    )
-    return attach(uses, tails, ["org_id", "uses"]).select("org_id", column, "surprise")
+def _amount_surprise() -> Column:
+    """From the two-sided tail of a logistic distribution of log amounts, which is heavier than a normal one."""
+    mean = F.try_divide("size_sum", "sizes")
+    scatter = (F.col("size_squares") - mean * F.col("size_sum")) / _STEPS**2
+    variance = (scatter + _PRIOR_PAYMENTS) / (F.col("sizes") + _PRIOR_PAYMENTS - 1)
+    spread = F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2)))
+    distance = F.abs(F.col("size") - mean) / _STEPS / spread * (math.pi / math.sqrt(3))
+    return distance + F.log1p(F.exp(-distance)) - math.log(2)
 
 
-def _with_amount_surprise(payments: DataFrame, orgs: DataFrame) -> DataFrame:
-    """Compare each log amount with the org's other payments, so that an outlier cannot mask itself."""
-    size = F.col("size")
-    own = (
-        payments.groupBy("org_id")
-        .agg(F.count(size).alias("n"), F.sum(size).alias("sum"), F.sum(size * size).alias("squares"))
-        .join(orgs, "org_id", "left")
-    )
-    peers = own.groupBy("industry_id").agg(
-        F.try_divide(F.sum("sum"), F.sum("n")).alias("peer_mean"),
-        F.try_divide(F.sum("squares"), F.sum("n")).alias("peer_square"),
-    )
-    weight = F.col("n") - 1 + _PEER_WEIGHT
-    mean = (F.col("sum") - size + F.col("peer_mean") * _PEER_WEIGHT) / weight
-    mean_square = (F.col("squares") - size * size + F.col("peer_square") * _PEER_WEIGHT) / weight
-    spread = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_MIN_SPREAD**2)))
-    # The two-sided tail of a logistic distribution with that spread, which is heavier than a normal one.
-    distance = F.abs(size - mean) / spread * (math.pi / math.sqrt(3))
-    surprise = distance + F.log1p(F.exp(-distance)) - math.log(2)
-    with_norms = attach(payments, attach(own, peers, ["industry_id"]), ["org_id"])
-    return with_norms.select(*payments.columns, surprise.alias("amount_surprise"))
+def _habit_surprise(habit: str) -> Column:
+    """A new value is as surprising as new ones have been rare, and a known one as it is rarer than the average."""
+    average_uses = F.try_divide(f"{habit}_events", f"{habit}_values")
+    is_new = (F.col(f"{habit}_uses") == 0) | (elapsed(f"{habit}_since", "initiated_at", "hour") < NEW_FOR_HOURS)
+    was_there_from_the_start = elapsed("first_at", f"{habit}_since", "hour") < NEW_FOR_HOURS
+    novelty = F.when(is_new & ~was_there_from_the_start.eqNullSafe(True), F.log1p(average_uses))
+    return F.when(F.col(habit).isNotNull(), F.coalesce(novelty, F.log(F.try_divide(average_uses, f"{habit}_uses"))))
+
+
+def _haste_surprise() -> Column:
+    """From the chance of so short a pause, at least a minute, if the org paid at random at its earlier pace."""
+    usual_pause = F.try_divide(elapsed("first_at", "previous_at", "minute"), F.col("hours_events") - 1)
+    pause = elapsed("previous_at", "initiated_at", "minute")
+    in_usual_pauses = F.try_divide(F.when(pause < 1, 1.0).otherwise(pause), usual_pause)
+    # The chance is doubled, so that a pause from the median up is routine.
+    return -F.log(-2 * F.expm1(-in_usual_pauses))

@@ -15,7 +15,7 @@ from tillmark.operators.frames import union_all
 from tillmark.operators.joins import attach
 from tillmark.storage.workspace import materialize
 
-_SLICE = "_slice"
+SLICE = "_slice"
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,16 @@ def greatest(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
+def least(value: Column) -> Fold:
+    """The least non-null value."""
+    return Fold(value, F.min, F.least)
+
+
+def slice_in_order(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+    """The rows, stored with the number of their slice. Slices are of similar size and follow the order."""
+    return materialize(df.repartitionByRange(*keys, *order_by).withColumn(SLICE, F.spark_partition_id()))
+
+
 def scan_in_order(
     df: DataFrame,
     keys: Sequence[str],
@@ -56,13 +66,13 @@ def scan_in_order(
     """
     overall = overall or {}
     folds = {**before, **overall}
-    sliced = materialize(df.repartitionByRange(*keys, *order_by).withColumn(_SLICE, F.spark_partition_id()))
+    sliced = slice_in_order(df, keys, order_by)
 
     # At most two carry rows per slice, so the broadcast is bounded by the number of shuffle partitions.
-    per_slice = _groups_at_slice_ends(sliced, keys).groupBy(_SLICE, *keys)
-    across = Window.partitionBy(*keys).orderBy(_SLICE)
+    per_slice = groups_at_slice_ends(sliced, keys).groupBy(SLICE, *keys)
+    across = Window.partitionBy(*keys).orderBy(SLICE)
     carries = per_slice.agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]).select(
-        _SLICE,
+        SLICE,
         *keys,
         *[
             fold.aggregate(F.col(name)).over(_frame(across, name in overall)).alias(_carry(name))
@@ -70,12 +80,12 @@ def scan_in_order(
         ],
     )
 
-    within = Window.partitionBy(_SLICE, *keys).orderBy(*order_by)
+    within = Window.partitionBy(SLICE, *keys).orderBy(*order_by)
     local = sliced.withColumns(
         {name: fold.aggregate(fold.value).over(_frame(within, name in overall)) for name, fold in folds.items()}
     )
     return (
-        attach(local, F.broadcast(carries), [_SLICE, *keys], "left")
+        attach(local, F.broadcast(carries), [SLICE, *keys], "left")
         .withColumns({name: fold.merge(F.col(_carry(name)), F.col(name)) for name, fold in before.items()})
         .withColumns({name: F.coalesce(_carry(name), name) for name in overall})
         .select(*df.columns, *folds)
@@ -99,13 +109,13 @@ def as_of_lookup(events: DataFrame, timeline: DataFrame, key: str, time: str, ev
     return merged.where(F.col("_change").isNull()).select(*events.columns, f"_in_force.{value}")
 
 
-def _groups_at_slice_ends(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+def groups_at_slice_ends(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of each slice's first and last group. No other group can reach into another slice."""
     if not keys:
         return sliced
     group = F.struct(*keys)
-    ends = sliced.groupBy(_SLICE).agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
-    return sliced.join(F.broadcast(ends), _SLICE).where((group == F.col("_first")) | (group == F.col("_last")))
+    ends = sliced.groupBy(SLICE).agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
+    return sliced.join(F.broadcast(ends), SLICE).where((group == F.col("_first")) | (group == F.col("_last")))
 
 
 def _frame(window: WindowSpec, whole: bool) -> WindowSpec:
