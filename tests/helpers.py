@@ -1,17 +1,20 @@
 """Build small tables for a test, and compare results with each other or with a SQL statement."""
 
+import json
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillmark.sources.schemas import TABLE_COLUMNS, TABLE_OF, stored_schema
@@ -43,9 +46,9 @@ def write_tables(folder: Path, **sources: Sequence[Mapping]) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, table: str, records: Sequence[Mapping]) -> str:
-    """Add one more file to a table that is a folder of files."""
-    files = folder / f"{table}.parquet"
+def deliver(folder: Path, table: str, records: Sequence[Mapping], partition: str = "") -> str:
+    """Add one more file to a table that is a folder of files, or to one of its partition folders."""
+    files = folder / f"{table}.parquet" / partition
     files.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(table, records), files / f"delivery-{len(list(files.iterdir()))}.parquet")
     return str(folder)
@@ -68,8 +71,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a query on DuckDB over the raw tables in a folder."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            files = f"{path}/*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+            files = f"{path}/**/*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', hive_partitioning = false)")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -93,6 +96,39 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@dataclass
+class RowsMoved:
+    read: int
+    shuffled: int
+    written: int
+
+
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> RowsMoved:
+    """How many rows the tasks of an action read, shuffle and write, by an event log that is kept meanwhile."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder), settings, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return RowsMoved(
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        sum(task["Output Metrics"]["Records Written"] for task in tasks),
+    )
+
+
 @contextmanager
 def failing_write(table_name: str, after_commit: bool = False) -> Iterator[None]:
     """Expect a job to stop at a table, with its files written and its commit just before or just behind it."""

@@ -1,3 +1,5 @@
+from datetime import UTC, datetime, timedelta
+
 import pytest
 
 from tests.helpers import at, rows
@@ -6,7 +8,7 @@ from tillmark.jobs import all_jobs
 
 
 def test_every_job_is_listed_with_its_purpose():
-    listing = build_parser().format_help()
+    listing = build_parser(all_jobs()).format_help()
     assert all(name in listing and job.__doc__ for name, job in all_jobs().items())
 
 
@@ -17,6 +19,16 @@ def test_options_reach_the_job_and_its_settings(spark, tables, target):
     assert rows(spark.read.parquet(target), "days_as_customer", "is_bad_fit_campaign_org") == [(10, True)]
 
 
+def test_without_a_time_the_real_clock_counts(spark, tables, target):
+    folder = tables(organizations=[{"created_at": datetime.now(UTC).replace(tzinfo=None) - timedelta(days=3)}])
+    assert main(["stg_organizations", "--source", folder, "--output", target]) == 0
+    assert rows(spark.read.parquet(target), "days_as_customer") == [(3,)]
+
+
+def test_a_job_on_stored_marts_takes_no_source_and_fails_if_they_are_missing(spark, target):
+    assert main(["audit_stored_marts", "--target", target]) == 1
+
+
 def test_a_metric_query_is_printed(spark, tables, capsys):
     folder = tables(support_tickets=[{"priority": "high", "channel": "chat"}, {"priority": "low", "channel": "email"}])
     query = ["--metrics", "total_support_tickets", "--group-by", "channel", "--where", '{"priority": "high"}']

@@ -13,11 +13,12 @@ from tillmark.marts.tables import mart_card_interchange_by_processor_month, mart
 from tillmark.plans.build import build_from_clean_feeds, check_results, daily_build, rebuild_changed_models
 from tillmark.plans.current_payments import CurrentPayments, merge_payments
 from tillmark.plans.late_interchange import refresh_interchange
-from tillmark.plans.refresh import refresh_marts, refresh_tagged_marts, resume_refresh
+from tillmark.plans.refresh import RefreshRun, refresh_marts, refresh_tagged_marts, resume_refresh
 from tillmark.sources.conform import SchemaError
 from tillmark.sources.reader import Sources
 from tillmark.sources.schemas import SOURCE_COLUMNS
 from tillmark.statements import statement
+from tillmark.warehouse import Warehouse
 
 MARTS = [model.name for model in catalog.tagged(catalog.MART)]
 
@@ -152,6 +153,15 @@ def test_a_restart_builds_only_what_its_own_run_left_undone(spark, tables, targe
     assert keyed(another_day, "model", "action") == dict.fromkeys(MARTS, "built")
 
 
+def test_a_restart_finishes_the_full_run_although_a_tagged_one_followed_it(spark, tables, target):
+    folder = tables(**HEALTHY)
+    RefreshRun.start(Warehouse(spark, folder), target).build([catalog.MODELS[catalog.ORG_SUMMARY]])
+    refresh_tagged_marts(spark, folder, target, ["product"])
+    report = resume_refresh(spark, folder, target)
+    assert keyed(report, "model", "action") == dict.fromkeys(MARTS, "built") | {catalog.ORG_SUMMARY: "kept"}
+    assert versions(spark, target) == dict.fromkeys(MARTS, 1) | {catalog.SUPPORT_LOAD: 2}
+
+
 def test_merging_in_any_order_and_again_gives_the_current_payments(spark, awkward, tables, target):
     feed = raw_rows(awkward, "payments")
     random.Random(1).shuffle(feed)
@@ -191,11 +201,27 @@ def test_late_rows_replace_only_their_months(spark, tables, target):
     assert (mart.version(), mart.properties()) == (2, {"loaded_through": "2026-06-01T00:00:00"})
 
 
-def test_refreshes_with_a_stop_and_a_full_build_between_them_equal_a_full_build(spark, awkward, target):
+def test_a_refresh_goes_on_from_where_a_full_build_has_read(spark, tables, target):
+    def loaded(count):
+        days = [f"2026-0{month}-10" for month in range(1, count + 1)]
+        return tables(**HEALTHY | {"card_transactions": [SALE | {"created_at": d, "loaded_at": at(d)} for d in days]})
+
+    refresh_interchange(spark, loaded(1), target)
+    mart_card_interchange_by_processor_month(spark, loaded(2), target)
+    assert refresh_interchange(spark, loaded(2), target).where("replaced").isEmpty()
+    mart_card_interchange_by_processor_month(spark, loaded(3), target)
+    assert rows(refresh_interchange(spark, loaded(4), target), "txn_month", "replaced", "txn_count") == [
+        (date(2026, month, 1), month == 4, 1) for month in (1, 2, 3, 4)
+    ]
+
+
+def test_refreshes_with_a_stop_and_a_full_build_between_them_equal_a_full_build(spark, awkward, tables, target):
     expected = run_sql(statement(catalog.CARD_INTERCHANGE), awkward)
     mart = mart_table(spark, target, catalog.CARD_INTERCHANGE)
     refresh_interchange(spark, awkward, target, loaded_before=at("2020-01-01"))
-    mart_card_interchange_by_processor_month(spark, awkward, target)
+    so_far = [card for card in raw_rows(awkward, "card_transactions") if card["loaded_at"] < at("2024-11-01")]
+    dimensions = {table: raw_rows(awkward, table) for table in ("organizations", "lookups")}
+    mart_card_interchange_by_processor_month(spark, tables(card_transactions=so_far, **dimensions), target)
     refresh_interchange(spark, awkward, target, loaded_before=at("2025-03-01"))
     with failing_write(catalog.CARD_INTERCHANGE):
         refresh_interchange(spark, awkward, target, loaded_before=at("2026-09-01"))

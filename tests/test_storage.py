@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests.helpers import executed_plan, rows
 from tillmark.operators.frames import literal_frame
 from tillmark.storage.journal import Journal
-from tillmark.storage.merge import upsert
+from tillmark.storage.merge import KeyedTable, upsert
+from tillmark.storage.pruning import near_values_of
 from tillmark.storage.tables import Layout, StoredTable
-from tillmark.storage.views import publish_table
+from tillmark.storage.views import CatalogView
 from tillmark.storage.workspace import Scratch, materialize, resolve_target, shared_folder
 
 JAN, FEB, MAR = (date(2025, month, 1) for month in (1, 2, 3))
@@ -77,12 +78,39 @@ def test_replacing_periods_keeps_the_files_of_the_others(table, monthly):
     ]
 
 
-def test_upsert_moves_a_row_between_partitions(table, monthly):
-    upsert(table, monthly((JAN, 1, "a"), (FEB, 2, "b"), (FEB, None, "c")), ["id"])
+def test_upsert_rewrites_only_the_partitions_of_its_keys(table, monthly):
+    upsert(table, monthly((JAN, 1, "a"), (FEB, 2, "b"), (None, None, "c")), ["month", "id"])
     january = files_of(table, JAN)
-    upsert(table, monthly((MAR, 2, None), (None, None, "d"), (MAR, 3, "e")), ["id"])
-    assert rows(table.read()) == [(None, None, "d"), (JAN, 1, "a"), (MAR, 2, None), (MAR, 3, "e")]
+    upsert(table, monthly((FEB, 2, None), (None, None, "d"), (MAR, 3, "e")), ["month", "id"])
+    assert rows(table.read()) == [(None, None, "d"), (JAN, 1, "a"), (FEB, 2, None), (MAR, 3, "e")]
     assert files_of(table, JAN) == january
+    with pytest.raises(ValueError, match="KeyedTable"):
+        upsert(table, monthly(), ["id"])
+
+
+def test_a_keyed_table_cuts_its_ranges_to_fit_its_keys_and_rewrites_only_those_touched(spark, target):
+    def notes(count, key, note):
+        return spark.range(count).selectExpr(f"{key} AS key", f"'{note}' AS note")
+
+    scattered, dense = notes(5000, "xxhash64(id)", "a"), notes(3000, "id", "b")
+    ends = notes(2, "shiftleft(1L, 63) ^ -id", "c")
+    table, expected = KeyedTable(scattered, target, "key"), {}
+    for batch in (scattered, dense, ends, notes(0, "id", "d"), notes(1, "id", "e")):
+        before = set(table.read().inputFiles())
+        table.merge(batch)
+        expected |= dict(rows(batch))
+        assert rows(table.read()) == sorted(expected.items())
+    after = set(table.read().inputFiles())
+    assert len(before - after) == 1
+    assert max(pq.read_metadata(path.removeprefix("file://")).num_rows for path in after) < 800
+
+
+def test_the_ranges_around_a_batch_hold_its_values_and_leave_out_the_gaps(spark):
+    values = [None, -(2**63), *range(0, 1000, 7), 2**63 - 1]
+    batch = literal_frame(spark, [(value,) for value in values], "id long")
+    assert batch.where(near_values_of(batch, "id")).count() == len(values) - 1
+    assert spark.range(-5000, 5000).where(near_values_of(batch, "id")).count() == 995
+    assert batch.where(near_values_of(batch.limit(0), "id")).isEmpty()
 
 
 def test_appending_rows_of_another_schema_is_refused(table, monthly):
@@ -106,18 +134,23 @@ def test_a_crowded_partition_is_spread_over_sorted_files(spark, target, as_if_la
     assert [row for run in runs for row in run] == sorted((id_ % 2, id_) for id_ in range(4000))
 
 
-def test_a_published_view_shows_the_version_at_which_it_was_published(spark, table, monthly):
-    def published():
-        publish_table(table, "monthly_notes")
-        assert spark.table("monthly_notes").dtypes == table.read().dtypes
-        return rows(spark.table("monthly_notes"))
-
+def test_a_published_view_follows_every_commit_until_its_name_is_given_away(spark, table, monthly, target):
     table.replace(monthly())
-    assert published() == []
-    table.replace(monthly((JAN, 1, "a"), (FEB, 2, "b"), (None, 3, "c")))
-    assert rows(spark.table("monthly_notes")) == []
-    table.replace_periods(monthly((None, 4, "d")), {FEB, None})
-    assert published() == [(None, 4, "d"), (JAN, 1, "a")]
+    table.publish(CatalogView("monthly_notes", "Someone's notes", {"note": "What was noted"}))
+    assert (spark.table("monthly_notes").dtypes, rows(spark.table("monthly_notes"))) == (table.read().dtypes, [])
+
+    later_job = StoredTable(spark, target, table.layout)
+    later_job.replace(monthly((JAN, 1, "a"), (FEB, 2, "b"), (None, 3, "c")))
+    later_job.replace_periods(monthly((None, 4, "d")), {FEB, None})
+    assert rows(spark.table("monthly_notes")) == [(None, 4, "d"), (JAN, 1, "a")]
+    assert spark.catalog.getTable("monthly_notes").description == "Someone's notes"
+    assert spark.catalog.listColumns("monthly_notes")[2].description == "What was noted"
+
+    successor = StoredTable(spark, f"{target}-successor")
+    successor.replace(monthly((MAR, 5, "e")))
+    successor.publish(CatalogView("monthly_notes"))
+    later_job.replace(monthly())
+    assert rows(spark.table("monthly_notes")) == [(MAR, 5, "e")]
 
 
 def test_a_missing_table_says_so(table):

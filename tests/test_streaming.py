@@ -34,14 +34,15 @@ each_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name
 
 
 @each_stream
-def test_shuffled_deliveries_and_a_stop_after_each_write(spark, awkward, tmp_path, target, job):
+def test_shuffled_deliveries_into_partition_folders_and_a_stop_after_each_write(spark, awkward, tmp_path, target, job):
     feeds, written = STREAMS[job]
     shuffled = {feed: raw_rows(awkward, feed) for feed in feeds}
     for records in shuffled.values():
         random.Random(1).shuffle(records)
 
     def deliver_part(part):
-        return [deliver(tmp_path / "source", feed, records[part::3]) for feed, records in shuffled.items()][0]
+        day = f"load_date=2026-06-2{part}"
+        return [deliver(tmp_path / "source", feed, records[part::3], day) for feed, records in shuffled.items()][0]
 
     source = deliver_part(0)
     assert_same(job(spark, source, target), run_sql(statement(job.__name__), source))
@@ -106,8 +107,9 @@ def test_a_payment_gets_stuck_as_the_clock_advances_and_an_old_version_cannot_re
     assert after(1, "initiated", "2026-01-02 00:00") == []
 
 
-def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path, target):
-    source = deliver(tmp_path / "source", "customer_health_scores", [{"id": 1, "organization_id": 1}])
+def test_with_an_interval_a_stream_keeps_taking_new_files_and_folders(spark, tmp_path, target):
+    source = str(tmp_path / "source")
+    (tmp_path / "source" / "customer_health_scores.parquet").mkdir(parents=True)
     table = StoredTable(spark, f"{target}/latest_health")
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(stream_latest_health, spark, source, target, Pace(interval="1 second"))
@@ -116,8 +118,10 @@ def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path, targe
         (query,) = spark.streams.active
         try:
             query.processAllAvailable()
-            deliver(tmp_path / "source", "customer_health_scores", [{"id": 2, "organization_id": 1}])
-            query.processAllAvailable()
+            for id_ in (1, 2):
+                score = {"id": id_, "organization_id": 1}
+                deliver(tmp_path / "source", "customer_health_scores", [score], f"day={id_}")
+                query.processAllAvailable()
             assert rows(table.read(), "health_score_id", "snapshots_seen") == [(2, 2)]
         finally:
             query.stop()

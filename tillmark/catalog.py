@@ -1,16 +1,18 @@
 """The 17 models: what each reads, how it is built and how it is stored."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from inspect import signature
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tillmark.marts.activation_funnel import activation_funnel
 from tillmark.marts.campaign_churn import campaign_cohort_churn
-from tillmark.marts.card_interchange import card_interchange
+from tillmark.marts.card_interchange import INTERCHANGE_GRAIN, card_interchange
 from tillmark.marts.chargeback_rate import chargeback_rate
 from tillmark.marts.org_summary import org_summary
-from tillmark.marts.support_load import support_load
+from tillmark.marts.support_load import SUPPORT_GRAIN, support_load
 from tillmark.marts.time_spine import time_spine
 from tillmark.staging.accounts import (
     stage_campaigns,
@@ -40,7 +42,8 @@ class Model:
     """A staging view or a stored mart.
 
     `build` takes the DataFrames named in `inputs`, in that order, and whichever of `spark`, `as_of`
-    and `settings` it declares. `control_column` is summed to reconcile a stored table.
+    and `settings` it declares. `grain` says what a mart's row stands for, and `control_column` is summed
+    to reconcile a stored table.
     """
 
     name: str
@@ -50,11 +53,17 @@ class Model:
     area: str | None = None
     layout: Layout = Layout()
     control_column: str | None = None
+    grain: tuple[str, ...] = ()
 
     @property
     def tags(self) -> set[str]:
         return {self.layer, self.area} - {None}
 
+    def apply(self, inputs: Sequence[DataFrame], **offered: Any) -> DataFrame:
+        """The model over its inputs, with those of the offered options that it takes."""
+        taken = signature(self.build).parameters
+        return self.build(*inputs, **{key: value for key, value in offered.items() if key in taken})
+
 
 # Every model stands after the models that it reads.
 _MODELS = (
@@ -83,6 +92,7 @@ _MODELS = (
         area="acquisition",
         layout=Layout("org_created_month", ("account_status", "plan_tier", "partner_short_code"), "org_id"),
         control_column="mrr_usd",
+        grain=("org_id",),
     ),
     Model(
         CAMPAIGN_CHURN,
@@ -91,6 +101,7 @@ _MODELS = (
         inputs=("stg_marketing_campaigns", "campaign_attributions", ORG_SUMMARY),
         area="acquisition",
         control_column="attributed_orgs",
+        grain=("campaign_id",),
     ),
     Model(
         ACTIVATION_FUNNEL,
@@ -100,6 +111,7 @@ _MODELS = (
         area="activation",
         layout=Layout(None, ("partner_short_code", "signup_source", "plan_tier"), "org_id"),
         control_column="legal_details_attempts",
+        grain=("org_id",),
     ),
     Model(
         CARD_INTERCHANGE,
@@ -109,6 +121,7 @@ _MODELS = (
         area="finance",
         layout=Layout("txn_month", ("processor_name", "mcc_category")),
         control_column="volume_usd",
+        grain=INTERCHANGE_GRAIN,
     ),
     Model(
         CHARGEBACK_RATE,
@@ -118,6 +131,7 @@ _MODELS = (
         area="risk",
         layout=Layout("txn_month", ("industry_name",)),
         control_column="chargeback_count",
+        grain=("txn_month", "industry_name", "sector"),
     ),
     Model(
         SUPPORT_LOAD,
@@ -127,6 +141,7 @@ _MODELS = (
         area="product",
         layout=Layout("ticket_week", ("feature_area", "category")),
         control_column="ticket_count",
+        grain=SUPPORT_GRAIN,
     ),
     Model(TIME_SPINE, MART, time_spine),
 )

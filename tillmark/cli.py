@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillmark.jobs import Job, all_jobs
 from tillmark.marts.tables import publish_marts
 from tillmark.plans.build import SKIPPED
-from tillmark.quality.checks import ERROR
+from tillmark.quality.checks import ERROR, MISSING
 from tillmark.quality.quarantine import clean_sources
 from tillmark.session import build_session
 from tillmark.sources.reader import Sources, open_sources
@@ -31,12 +31,13 @@ def _moment(text: str) -> datetime:
 _READERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: _moment, dict: json.loads}
 
 # Columns that only the reports of builds, checks and feed freshness have.
-_STATUS_REPORT_MARKS = {"failed_checks", "failures", "hours_since_load"}
+_STATUS_REPORT_MARKS = {"failed_checks", "failures", "hours_silent"}
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job and show or store its result. The exit status is 1 if a check or a build failed."""
-    parser = build_parser()
+    jobs = jobs or all_jobs()
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(argv))
     if options.get("publish_to") and not options["target"]:
         parser.error("--publish-to needs --target")
@@ -44,11 +45,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillmark").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
 
-    job = all_jobs()[options["job"]]
-    source = options["source"] or Sources.in_catalog(spark, options["database"])
+    job = jobs[options["job"]]
+    if "source" in options:
+        options["source"] = options["source"] or Sources.in_catalog(spark, options["database"])
     if options.get("clean_feeds"):
-        source = clean_sources(open_sources(spark, source), options["clean_feeds"])
-    result = job(spark, source, **_arguments(job, options))
+        options["source"] = clean_sources(open_sources(spark, options["source"]), options["clean_feeds"])
+    result = job(spark, **_arguments(job, options))
     if options.get("publish_to"):
         publish_marts(spark, options["target"], options["publish_to"])
     is_status_report = not _STATUS_REPORT_MARKS.isdisjoint(result.columns)
@@ -59,31 +61,39 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.write.parquet(options["output"])
     else:
         result.show(options["show"], truncate=60)
-    return int(is_status_report and not result.where(F.col("status").isin(ERROR, SKIPPED)).isEmpty())
+    return int(is_status_report and not result.where(F.col("status").isin(ERROR, SKIPPED, MISSING)).isEmpty())
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillmark", description="Analytics for a business payments platform.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        origin = command.add_mutually_exclusive_group(required=True)
-        origin.add_argument("--source", help="folder that holds the raw tables")
-        if inspect.signature(job).parameters["source"].annotation is not str:
-            origin.add_argument("--database", help="catalog database that holds the raw tables")
-            command.add_argument("--clean-feeds", help="target of a quarantine run, to read its clean feeds instead")
         command.add_argument("--output", help="write the result to this new folder as Parquet")
         command.add_argument("--show", type=int, default=40, help="rows to print without --output")
         for parameter in _parameters(job):
-            _add_option(command, parameter.name, parameter.annotation, parameter.default)
+            if parameter.name == "source":
+                _add_source_options(command, only_folders=parameter.annotation is str)
+            else:
+                # A scheduled run goes by the real clock.
+                default = "now" if parameter.name == "as_of" and parameter.default else parameter.default
+                _add_option(command, parameter.name, parameter.annotation, default)
         if "target" in inspect.signature(job).parameters:
             command.add_argument("--publish-to", help="catalog database in which to name the target's marts")
     return parser
 
 
 def _parameters(job: Job) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())[2:]
+    return list(inspect.signature(job).parameters.values())[1:]
+
+
+def _add_source_options(command: argparse.ArgumentParser, only_folders: bool) -> None:
+    origin = command.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--source", help="folder that holds the raw tables")
+    if not only_folders:
+        origin.add_argument("--database", help="catalog database that holds the raw tables")
+        command.add_argument("--clean-feeds", help="target of a quarantine run, to read its clean feeds instead")
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:

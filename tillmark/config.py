@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 from datetime import date, datetime
 
-# The close of the reporting period, in UTC. Jobs use it in place of the clock, so reruns agree.
+# The close of the reporting period, in UTC. Called from Python, jobs use it in place of the clock, so
+# reruns agree. The command line defaults to the real clock.
 DEFAULT_AS_OF = datetime(2026, 6, 30)
 
 

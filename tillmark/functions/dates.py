@@ -32,6 +32,11 @@ def instant(moment: datetime | date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def utc_now() -> Column:
+    """The time at which a query runs, as a UTC `timestamp_ntz`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(F.current_timestamp()), instant(date(1970, 1, 1)))
+
+
 def period_start(time: Column | str, grain: str) -> Column:
     """The first day of the day, week, month, quarter or year holding `time`. Weeks start on Sunday."""
     if grain not in GRAINS:

@@ -1,4 +1,4 @@
-"""Every job by name. A job is a public function of `(spark, source, ...)` that returns a DataFrame."""
+"""Every job by name. A job is a public function from a session and a place to read to a DataFrame."""
 
 import importlib
 import inspect
@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
-_PACKAGES = ("plans", "staging", "marts", "metrics", "quality", "reports", "streaming", "learning")
+_PACKAGES = ("plans", "staging", "marts", "metrics", "quality", "reports", "billing", "streaming", "learning")
+
+# What a job reads: raw tables, or only what a build has stored.
+_INPUTS = ("source", "target", "production")
 
 
 @cache
-def all_jobs() -> dict[str, Job]:
-    """The jobs found in the packages above, so that a new one needs no registration."""
+def all_jobs(packages: tuple[str, ...] = _PACKAGES) -> dict[str, Job]:
+    """The jobs found in the given subpackages, so that a new one needs no registration."""
     jobs: dict[str, Job] = {}
-    for name in _PACKAGES:
+    for name in packages:
         package = importlib.import_module(f"tillmark.{name}")
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             members = vars(importlib.import_module(found.name))
@@ -30,5 +33,6 @@ def _is_job(value: object, module: str) -> bool:
         inspect.isfunction(value)
         and value.__module__ == module
         and not value.__name__.startswith("_")
-        and list(inspect.signature(value).parameters)[:2] == ["spark", "source"]
+        and list(inspect.signature(value).parameters)[:2] in [["spark", name] for name in _INPUTS]
+        and inspect.signature(value).return_annotation is DataFrame
     )

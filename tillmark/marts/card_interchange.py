@@ -1,6 +1,6 @@
 """Card interchange: what card sales cost the platform, by processor, merchant category, plan and partner."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.config import DEFAULT_SETTINGS, Settings
@@ -14,7 +14,7 @@ from tillmark.marts.dimensions import (
     processor_attributes,
 )
 
-_GRAIN = (
+INTERCHANGE_GRAIN = (
     "txn_month",
     "processor_name",
     "processor_type",
@@ -44,11 +44,11 @@ def card_interchange(
     return roll_up_interchange(totals, organizations, processors, mcc_codes, plans, partnerships, settings)
 
 
-def merchant_sale_totals(cards: DataFrame) -> DataFrame:
+def merchant_sale_totals(cards: DataFrame, *also_by: Column) -> DataFrame:
     """Sums and counts per merchant, month, processor and category. Totals of separate loads add up."""
     return (
         cards.where("is_sale")
-        .groupBy("txn_month", "org_id", "processor_id", "mcc_id")
+        .groupBy("txn_month", "org_id", "processor_id", "mcc_id", *also_by)
         .agg(
             F.count("*").alias("sales"),
             F.count_if("is_declined").alias("declines"),
@@ -78,7 +78,7 @@ def roll_up_interchange(
         .join(merchant_category_attributes(mcc_codes), "mcc_id", "left")
         .join(plan_attributes(plans, "current_plan_id"), "current_plan_id", "left")
         .join(partner_attributes(partnerships), "partner_id", "left")
-        .groupBy(*_GRAIN)
+        .groupBy(*INTERCHANGE_GRAIN)
         .agg(
             *[F.sum(name).alias(name) for name in ("sales", "declines", "bps_sum", "bps_count", "risk_count")],
             *[exact_sum(name).alias(name) for name in ("volume", "interchange", "risk_sum")],
@@ -88,7 +88,7 @@ def roll_up_interchange(
     is_focus = F.col("processor_name").eqNullSafe(settings.focus_processor)
     return groups.select(
         surrogate_key(*_KEY).alias("processor_month_key"),
-        *_GRAIN,
+        *INTERCHANGE_GRAIN,
         F.col("sales").alias("txn_count"),
         F.col("volume").alias("volume_usd"),
         F.col("interchange").alias("total_interchange_usd"),

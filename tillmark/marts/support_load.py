@@ -9,7 +9,7 @@ from tillmark.functions.amounts import exact_mean
 from tillmark.functions.keys import surrogate_key
 from tillmark.sources.conform import read_as
 
-GRAIN = ("ticket_week", "feature_area", "category", "sub_category", "priority", "channel")
+SUPPORT_GRAIN = ("ticket_week", "feature_area", "category", "sub_category", "priority", "channel")
 
 # Each count column, with the ticket flag that it counts.
 _FLAG_COUNTS = {
@@ -29,7 +29,7 @@ def support_load(tickets: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
     seconds = F.col("time_to_resolution_seconds").cast("double")
     return (
         tickets.withColumn("csat", read_as(tickets, "csat_score", DoubleType()))
-        .groupBy(*GRAIN)
+        .groupBy(*SUPPORT_GRAIN)
         .agg(
             F.count("*").alias("ticket_count"),
             *[F.count_if(flag).alias(name) for name, flag in _FLAG_COUNTS.items()],
@@ -38,7 +38,7 @@ def support_load(tickets: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
             F.count_if(F.col("linked_release_id") == settings.incident_release_id).alias("linked_to_v418"),
         )
         .select(
-            surrogate_key(*GRAIN).alias("feature_week_key"),
+            surrogate_key(*SUPPORT_GRAIN).alias("feature_week_key"),
             "*",
             F.col("ticket_week").between(*settings.incident_weeks).alias("in_spike_window"),
         )

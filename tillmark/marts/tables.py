@@ -8,22 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark import catalog
 from tillmark.config import DEFAULT_AS_OF, DEFAULT_SETTINGS, Settings
+from tillmark.descriptions import documented_view
 from tillmark.sources.reader import Source
 from tillmark.storage.tables import StoredTable
-from tillmark.storage.views import publish_table
 from tillmark.storage.workspace import resolve_target
 from tillmark.warehouse import Warehouse
 
+# The table property that says up to which `loaded_at` of the card feed, inclusive, a table is current.
+LOADED_THROUGH = "loaded_through"
+
 
 def mart_table(spark: SparkSession, target: str, name: str) -> StoredTable:
     """The stored table of a mart in a target folder."""
     return StoredTable(spark, f"{target}/{name}", catalog.MODELS[name].layout)
 
 
+def read_mart(warehouse: Warehouse, name: str, target: str | None) -> DataFrame:
+    """A mart as `target` holds it or, without a target, as computed from the sources."""
+    return mart_table(warehouse.spark, target, name).read() if target else warehouse[name]
+
+
 def store_mart(warehouse: Warehouse, name: str, target: str | None, **properties: Any) -> DataFrame:
     """Replace a stored mart. Models built on `warehouse` afterwards read the stored rows."""
     table = mart_table(warehouse.spark, resolve_target(warehouse.spark, target), name)
-    table.replace(warehouse.derive(name), **properties)
+    rows = warehouse.derive(name)
+    if name == catalog.CARD_INTERCHANGE:
+        # The refreshes between two builds go on from here.
+        newest = warehouse["stg_card_transactions"].selectExpr("max(loaded_at)").first()[0]
+        properties[LOADED_THROUGH] = (newest or datetime.min).isoformat()
+    table.replace(rows, **properties)
     warehouse[name] = table.read()
     return warehouse[name]
 
@@ -36,12 +49,12 @@ def use_stored_inputs(warehouse: Warehouse, models: Sequence[catalog.Model], tar
 
 
 def publish_marts(spark: SparkSession, target: str, database: str) -> None:
-    """Make the marts stored in `target` available as views in a catalog database."""
+    """Make the marts stored in `target` available as documented views, which follow every later build."""
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
     for model in catalog.tagged(catalog.MART):
         table = mart_table(spark, target, model.name)
         if table.exists():
-            publish_table(table, f"{database}.{model.name}")
+            table.publish(documented_view(database, model.name, table.read().columns))
 
 
 def mart_org_summary(

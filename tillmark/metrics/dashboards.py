@@ -1,5 +1,6 @@
 """The standing metric query of each business area.
 
+With a `target`, the mart is read as it is stored there, and otherwise computed from the sources.
 Any field of `MetricQuery` can be overridden by keyword, as in `metrics_org(spark, source, grain="year")`.
 """
 
@@ -13,31 +14,31 @@ from tillmark.metrics.query import MetricQuery
 from tillmark.sources.reader import Source
 
 
-def metrics_org(spark: SparkSession, source: Source, **choices: Any) -> DataFrame:
+def metrics_org(spark: SparkSession, source: Source, target: str | None = None, **choices: Any) -> DataFrame:
     """Count, current recurring revenue and health of retained orgs, by signup month, plan and band."""
     query = MetricQuery(list(ORG.metrics), ["plan_tier", "health_band"], "month", {"is_churned": False})
-    return replace(query, **choices).from_sources(spark, source)
+    return replace(query, **choices).answer(spark, source, target)
 
 
-def metrics_campaign(spark: SparkSession, source: Source, **choices: Any) -> DataFrame:
+def metrics_campaign(spark: SparkSession, source: Source, target: str | None = None, **choices: Any) -> DataFrame:
     """Spend, attributed orgs, early churn and acquisition cost by start year and channel, with a total."""
     query = MetricQuery(list(CAMPAIGN.metrics), ["channel"], "year", with_total=True)
-    return replace(query, **choices).from_sources(spark, source)
+    return replace(query, **choices).answer(spark, source, target)
 
 
-def metrics_chargeback(spark: SparkSession, source: Source, **choices: Any) -> DataFrame:
+def metrics_chargeback(spark: SparkSession, source: Source, target: str | None = None, **choices: Any) -> DataFrame:
     """Sales, chargebacks, losses and the mean monthly rate by quarter and sector."""
     query = MetricQuery(list(CHARGEBACK.metrics), ["sector", "is_subscription_box"], "quarter")
-    return replace(query, **choices).from_sources(spark, source)
+    return replace(query, **choices).answer(spark, source, target)
 
 
-def metrics_interchange(spark: SparkSession, source: Source, **choices: Any) -> DataFrame:
+def metrics_interchange(spark: SparkSession, source: Source, target: str | None = None, **choices: Any) -> DataFrame:
     """Card transactions, volume and interchange cost by month and merchant category."""
     query = MetricQuery(list(INTERCHANGE.metrics), ["mcc_category"], "month")
-    return replace(query, **choices).from_sources(spark, source)
+    return replace(query, **choices).answer(spark, source, target)
 
 
-def metrics_support(spark: SparkSession, source: Source, **choices: Any) -> DataFrame:
+def metrics_support(spark: SparkSession, source: Source, target: str | None = None, **choices: Any) -> DataFrame:
     """Volume, service levels and satisfaction of high and urgent tickets by week and feature area."""
     query = MetricQuery(list(SUPPORT.metrics), ["feature_area"], "week", {"priority": ["high", "urgent"]})
-    return replace(query, **choices).from_sources(spark, source)
+    return replace(query, **choices).answer(spark, source, target)

@@ -18,6 +18,7 @@ from tillmark.functions.amounts import exact_mean, exact_sum
 class Metric:
     aggregate: Callable[[str], Column]
     column: str
+    label: str
 
 
 @dataclass(frozen=True)
@@ -48,12 +49,12 @@ ORG = MetricSet(
         "is_bad_fit_campaign_org",
     ),
     metrics={
-        "org_count": Metric(F.count, "org_id"),
-        "total_mrr": Metric(exact_sum, "mrr_usd"),
-        "total_arr": Metric(exact_sum, "arr_usd"),
-        "avg_mrr_per_org": Metric(exact_mean, "mrr_usd"),
-        "avg_health_score": Metric(F.avg, "health_score"),
-        "avg_churn_risk": Metric(exact_mean, "churn_risk_score"),
+        "org_count": Metric(F.count, "org_id", "Customer orgs"),
+        "total_mrr": Metric(exact_sum, "mrr_usd", "Total MRR (USD)"),
+        "total_arr": Metric(exact_sum, "arr_usd", "Total ARR (USD)"),
+        "avg_mrr_per_org": Metric(exact_mean, "mrr_usd", "Mean MRR per org (USD)"),
+        "avg_health_score": Metric(F.avg, "health_score", "Mean health score"),
+        "avg_churn_risk": Metric(exact_mean, "churn_risk_score", "Mean churn risk"),
     },
 )
 
@@ -64,11 +65,11 @@ CAMPAIGN = MetricSet(
     grain="day",
     dimensions=("channel", "campaign_type", "is_bad_fit_campaign"),
     metrics={
-        "total_campaign_spend": Metric(exact_sum, "spend_usd"),
-        "total_attributed_orgs": Metric(F.sum, "attributed_orgs"),
-        "total_churned_within_90d": Metric(F.sum, "churned_within_90d"),
-        "avg_churn_rate_90d": Metric(exact_mean, "churn_rate_90d"),
-        "avg_cac": Metric(exact_mean, "cac_usd"),
+        "total_campaign_spend": Metric(exact_sum, "spend_usd", "Campaign spend (USD)"),
+        "total_attributed_orgs": Metric(F.sum, "attributed_orgs", "Orgs attributed to campaigns"),
+        "total_churned_within_90d": Metric(F.sum, "churned_within_90d", "Attributed orgs lost within 90 days"),
+        "avg_churn_rate_90d": Metric(exact_mean, "churn_rate_90d", "Mean 90-day churn rate of campaigns"),
+        "avg_cac": Metric(exact_mean, "cac_usd", "Mean acquisition cost (USD)"),
     },
 )
 
@@ -79,10 +80,10 @@ CHARGEBACK = MetricSet(
     grain="month",
     dimensions=("industry_name", "sector", "is_subscription_box"),
     metrics={
-        "total_approved_sales": Metric(F.sum, "approved_sale_count"),
-        "total_chargebacks": Metric(F.sum, "chargeback_count"),
-        "total_chargeback_losses": Metric(exact_sum, "lost_amount_usd"),
-        "avg_chargeback_rate": Metric(exact_mean, "chargeback_rate"),
+        "total_approved_sales": Metric(F.sum, "approved_sale_count", "Approved card sales"),
+        "total_chargebacks": Metric(F.sum, "chargeback_count", "Chargebacks received"),
+        "total_chargeback_losses": Metric(exact_sum, "lost_amount_usd", "Amount lost to chargebacks"),
+        "avg_chargeback_rate": Metric(exact_mean, "chargeback_rate", "Mean chargeback rate of industries"),
     },
 )
 
@@ -93,11 +94,11 @@ INTERCHANGE = MetricSet(
     grain="month",
     dimensions=("processor_name", "mcc_category", "plan_tier", "partner_short_code"),
     metrics={
-        "total_card_txn_count": Metric(F.sum, "txn_count"),
-        "total_card_volume": Metric(exact_sum, "volume_usd"),
-        "total_interchange_cost": Metric(exact_sum, "total_interchange_usd"),
-        "avg_interchange_bps": Metric(exact_mean, "avg_interchange_bps"),
-        "avg_helios_volume_share": Metric(exact_mean, "helios_volume_share"),
+        "total_card_txn_count": Metric(F.sum, "txn_count", "Card sales attempted"),
+        "total_card_volume": Metric(exact_sum, "volume_usd", "Card volume (USD)"),
+        "total_interchange_cost": Metric(exact_sum, "total_interchange_usd", "Interchange cost (USD)"),
+        "avg_interchange_bps": Metric(exact_mean, "avg_interchange_bps", "Mean interchange rate (bps)"),
+        "avg_helios_volume_share": Metric(exact_mean, "helios_volume_share", "Mean share of the focus processor"),
     },
 )
 
@@ -108,11 +109,11 @@ SUPPORT = MetricSet(
     grain="week",
     dimensions=("feature_area", "category", "priority", "channel", "in_spike_window"),
     metrics={
-        "total_support_tickets": Metric(F.sum, "ticket_count"),
-        "total_resolved_tickets": Metric(F.sum, "resolved_count"),
-        "sla_breach_count": Metric(F.sum, "sla_breached_count"),
-        "avg_hours_to_resolve": Metric(exact_mean, "avg_hours_to_resolve"),
-        "avg_csat_score": Metric(exact_mean, "avg_csat"),
+        "total_support_tickets": Metric(F.sum, "ticket_count", "Tickets opened"),
+        "total_resolved_tickets": Metric(F.sum, "resolved_count", "Tickets resolved"),
+        "sla_breach_count": Metric(F.sum, "sla_breached_count", "Tickets that breached their SLA"),
+        "avg_hours_to_resolve": Metric(exact_mean, "avg_hours_to_resolve", "Mean hours to resolution"),
+        "avg_csat_score": Metric(exact_mean, "avg_csat", "Mean satisfaction (1 to 5)"),
     },
 )
 

@@ -47,6 +47,10 @@ class MetricQuery:
     def metric_set(self) -> MetricSet:
         return next(each for each in METRIC_SETS if self.metrics[0] in each.metrics)
 
+    def answer(self, spark: SparkSession, source: Source, target: str | None) -> DataFrame:
+        """The answer from the stored marts if there is a `target`, and otherwise from the sources."""
+        return self.from_stored(spark, target) if target else self.from_sources(spark, source)
+
     def from_sources(self, spark: SparkSession, source: Source) -> DataFrame:
         """The answer from the raw sources. Spark computes only the part of the mart that it needs."""
         return self.over(Warehouse(spark, source)[self.metric_set.mart])
@@ -100,8 +104,7 @@ def query_metrics(
     target: str | None = None,
 ) -> DataFrame:
     """Any named metrics by time grain, dimensions and filter; from the stored marts if `target` is given."""
-    query = MetricQuery(metrics, group_by, grain, where or {}, between, with_total)
-    return query.from_stored(spark, target) if target else query.from_sources(spark, source)
+    return MetricQuery(metrics, group_by, grain, where or {}, between, with_total).answer(spark, source, target)
 
 
 def _require(what: str, names: Iterable[str], offered: Collection[str]) -> None:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.dates import period_start
 from tillmark.operators.joins import attach
-from tillmark.operators.ordered import row_count, scan_in_order
+from tillmark.operators.ordered import least, row_count, scan_in_order
 from tillmark.storage.workspace import materialize
 
 
@@ -41,6 +42,23 @@ def precedence_timeline(periods: DataFrame, key: str, start: str, end: str, clai
     )
 
 
+def with_last_change(events: DataFrame, timeline: DataFrame, key: str, time: str) -> DataFrame:
+    """Add `unchanged_since`: the last `since` of the event's key up to its time, or else the start of its month.
+
+    `timeline` has one row per key and `since`. An event meets only the changes of its own key and month.
+    """
+    spans = scan_in_order(timeline.select(key, "since"), [key], [F.desc("since")], {"until": least(F.col("since"))})
+    month, at = period_start(time, "month"), F.col(time)
+    # Null-safe keys give the join shuffles of its own, which lets adaptive execution split a hot key.
+    matches = [
+        F.col(key).eqNullSafe(F.col("_changed")),
+        month.eqNullSafe(period_start("since", "month")),
+        (at >= F.col("since")) & (F.isnull("until") | (at < F.col("until"))),
+    ]
+    joined = events.join(spans.withColumnRenamed(key, "_changed"), matches, "left")
+    return joined.select(*events.columns, F.coalesce("since", month.cast("timestamp_ntz")).alias("unchanged_since"))
+
+
 def _aligned_blocks(spans: DataFrame) -> DataFrame:
     """Cover the positions from `low` up to `high` with the outermost whole blocks of each size."""
     return (

@@ -1,18 +1,20 @@
 """Builds with check gates: a model is only built on inputs that passed their error checks."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.catalog import MART, MODELS, Model, in_waves, with_dependents
+from tillmark.catalog import MART, MODELS, STAGING, Model, in_waves, with_dependents
 from tillmark.concurrency import run_together
 from tillmark.config import DEFAULT_AS_OF, DEFAULT_SETTINGS, Settings
 from tillmark.marts.tables import store_mart, use_stored_inputs
 from tillmark.operators.frames import literal_frame
 from tillmark.plans.controls import control_figures
-from tillmark.quality.checks import ERROR, PASS, REPORT_SCHEMA, WARN, run_checks
+from tillmark.quality.checks import ERROR, PASS, REPORT_SCHEMA, WARN, AnyCheck, checks_and_row_counts, run_checks
 from tillmark.quality.quarantine import clean_sources, screen_feeds
 from tillmark.quality.suites import checks_on
 from tillmark.sources.reader import Source, open_sources
@@ -99,7 +101,11 @@ def build_models(
     # Opening every source first lets a broken schema stop the job before anything is written.
     warehouse.open_together(checked_sources)
     raw = {name: warehouse[name] for name in checked_sources}
-    results = run_checks(spark, raw, checks_on(raw)).collect()
+    # A staging model keeps every row, so one pass over each source also checks and counts its model.
+    staged = [model.name for model in models if model.layer == STAGING]
+    on_source = partial(_on_source, warehouse)
+    early, row_counts = checks_and_row_counts(spark, warehouse, checks_on([*raw, *staged]), staged, on_source)
+    results = [result for result in early if result.table_name in raw]
 
     def build(model: Model) -> None:
         if model.layer == MART:
@@ -113,20 +119,35 @@ def build_models(
         skipped |= {model.name for model in wave if blocked.intersection(model.inputs)}
         ready = [model for model in wave if model.name not in skipped]
         run_together(spark, build, ready)
-        results += run_checks(spark, warehouse, checks_on([model.name for model in ready])).collect()
+        built = {model.name for model in ready}
+        results += [result for result in early if result.table_name in built]
+        results += run_checks(spark, warehouse, checks_on(built.difference(staged))).collect()
     check_results(spark, target).replace(literal_frame(spark, results, REPORT_SCHEMA).coalesce(1))
 
     statuses = literal_frame(
         spark,
-        [(model.name, model.layer, *_verdict(model.name, skipped, results)) for model in models],
-        "model string, layer string, status string, failed_checks bigint",
+        [(each.name, each.layer, *_verdict(each.name, skipped, results), row_counts.get(each.name)) for each in models],
+        "model string, layer string, status string, failed_checks bigint, staged_rows bigint",
     )
-    figures = control_figures(warehouse, [model for model in models if model.name not in skipped])
+    figures = control_figures(warehouse, [each for each in models if each.layer == MART and each.name not in skipped])
+    row_count = F.when(F.col("status") != SKIPPED, F.coalesce("staged_rows", "row_count"))
     return statuses.join(figures, "model", "left").select(
-        "model", "layer", "status", "row_count", "failed_checks", "control_total"
+        "model", "layer", "status", row_count.alias("row_count"), "failed_checks", "control_total"
     )
 
 
+def _on_source(warehouse: Warehouse, check: AnyCheck) -> AnyCheck:
+    """A staging model's check as one of its source, if the model passes the checked column through unchanged."""
+    model = MODELS.get(check.table)
+    if model is None or model.layer != STAGING:
+        return check
+    (source,) = model.inputs
+    # Every model has its id in the first column.
+    column = "id" if check.column == warehouse[model.name].columns[0] else check.column
+    unchanged = {"*", *(name for name, kind in SOURCE_COLUMNS[source].items() if not kind.as_text)}
+    return replace(check, table=source, column=column) if column in unchanged else check
+
+
 def _verdict(model: str, skipped: set[str], results: list[Row]) -> tuple[str, int | None]:
     """A model's status and the number of its own checks that failed."""
     if model in skipped:

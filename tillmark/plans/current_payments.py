@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import period_start
+from tillmark.operators.frames import literal_frame
 from tillmark.sources.reader import Source, open_sources
+from tillmark.sources.schemas import stored_schema
 from tillmark.staging.transactions import stage_payments
-from tillmark.storage.merge import upsert
-from tillmark.storage.tables import Layout, StoredTable
-from tillmark.storage.workspace import materialize
+from tillmark.storage.merge import KeyedTable
+from tillmark.storage.workspace import checkpoint
 
 _STATE = ("org_id", "direction", "status", "amount_usd", "initiated_at", "completed_at")
 
@@ -16,23 +16,19 @@ _STATE = ("org_id", "direction", "status", "amount_usd", "initiated_at", "comple
 class CurrentPayments:
     """The table `current_payments` in a target folder.
 
-    It is partitioned by the month in which a payment was first loaded. Payments settle within weeks,
-    so a batch rewrites the last few months and leaves the years before them alone.
+    It is partitioned by ranges of ids, so a merge reads and rewrites only the neighbours of its batch.
     """
 
     def __init__(self, spark: SparkSession, target: str):
-        layout = Layout("first_loaded_month", spread_by="payment_id")
-        self.table = StoredTable(spark, f"{target}/current_payments", layout)
+        no_payments = literal_frame(spark, [], stored_schema("payments").toDDL())
+        self._table = KeyedTable(_versions(no_payments), f"{target}/current_payments", "payment_id")
 
     def merge(self, batch: DataFrame) -> None:
         """Merge raw payment rows. The outcome is the same for any split, order or replay of batches."""
-        versions = stage_payments(batch).selectExpr(
-            "payment_id", *_STATE, "loaded_at AS first_loaded_at", "loaded_at AS last_loaded_at"
-        )
-        upsert(self.table, materialize(_newest(versions)), ["payment_id"], combine=_newest)
+        self._table.merge(checkpoint(_newest(_versions(batch))), combine=_newest)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("first_loaded_month")
+        return self._table.read()
 
 
 def merge_payments(spark: SparkSession, source: Source, target: str) -> DataFrame:
@@ -42,14 +38,15 @@ def merge_payments(spark: SparkSession, source: Source, target: str) -> DataFram
     return payments.read()
 
 
+def _versions(raw: DataFrame) -> DataFrame:
+    loads = ("loaded_at AS first_loaded_at", "loaded_at AS last_loaded_at")
+    return stage_payments(raw).selectExpr("payment_id", *_STATE, *loads)
+
+
 def _newest(versions: DataFrame) -> DataFrame:
     """One row per payment: its last loaded version as a whole, nulls included, and its span of loads."""
-    return (
-        versions.groupBy("payment_id")
-        .agg(
-            *[F.max_by(name, "last_loaded_at").alias(name) for name in _STATE],
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-        )
-        .withColumn("first_loaded_month", period_start("first_loaded_at", "month"))
+    return versions.groupBy("payment_id").agg(
+        *[F.max_by(name, "last_loaded_at").alias(name) for name in _STATE],
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
     )

@@ -15,15 +15,12 @@ from tillmark.functions.amounts import exact_sum
 from tillmark.functions.conditions import is_among
 from tillmark.functions.dates import instant
 from tillmark.marts.card_interchange import merchant_sale_totals, roll_up_interchange
-from tillmark.marts.tables import mart_table
+from tillmark.marts.tables import LOADED_THROUGH, mart_table
 from tillmark.operators.joins import attach
 from tillmark.sources.reader import Source
 from tillmark.storage.tables import Layout, Period, StoredTable, periods_in
 from tillmark.warehouse import Warehouse
 
-# The table property that says up to which `loaded_at`, inclusive, a table is current.
-LOADED_THROUGH = "loaded_through"
-
 _DIMENSIONS = ("organizations", "processors", "mcc_codes", "plans", "partnerships")
 
 
@@ -38,7 +35,7 @@ def refresh_interchange(
 
     All rows of one `loaded_at` must be visible when the job reads them. If the loader may still be
     writing, pass the start of that load as `loaded_before`. Each of the two tables records how far
-    it has got, so the job can stop anywhere and be run again.
+    it has got, and so does a full build, so the job can stop anywhere and be run again.
     """
     warehouse = Warehouse(spark, source, settings=settings)
     totals = StoredTable(spark, f"{target}/merchant_sale_totals", Layout("txn_month", spread_by="org_id"))
@@ -48,44 +45,50 @@ def refresh_interchange(
     cards = warehouse["stg_card_transactions"]
     if loaded_before:
         cards = cards.where(F.col("loaded_at") < instant(loaded_before))
-    _append_new_totals(cards, totals)
+    _append_new_totals(cards, totals, _mark(mart))
     replaced = _roll_up_touched_months(warehouse, totals, mart)
 
     after = mart.read()
     return _compare(after.limit(0) if before is None else before, after, replaced)
 
 
-def _append_new_totals(cards: DataFrame, totals: StoredTable) -> None:
+def _append_new_totals(cards: DataFrame, totals: StoredTable, in_mart_through: datetime | None) -> None:
+    """Rows that a full build has put in the mart already get a `load` of their own, so that they touch no month."""
     new_rows = _newer_than(cards, "loaded_at", totals)
     newest = new_rows.agg(F.max("loaded_at")).first()[0]
     if newest is None and totals.exists():
         return
     newest = newest or datetime.min
-    addition = merchant_sale_totals(new_rows).withColumn("load", instant(newest))
-    totals.append(addition, **{LOADED_THROUGH: newest.isoformat()})
+    built_through = instant(in_mart_through or newest)
+    load = F.when(F.col("loaded_at") <= built_through, built_through).otherwise(instant(newest))
+    totals.append(merchant_sale_totals(new_rows, load.alias("load")), **{LOADED_THROUGH: newest.isoformat()})
 
 
 def _roll_up_touched_months(warehouse: Warehouse, totals: StoredTable, mart: StoredTable) -> set[Period]:
     def roll_up(rows: DataFrame) -> DataFrame:
         return roll_up_interchange(rows, *[warehouse[name] for name in _DIMENSIONS], warehouse.settings)
 
-    progress = {LOADED_THROUGH: totals.properties()[LOADED_THROUGH]}
-    if mart.properties() == progress:
+    current_through, available_through = _mark(mart), _mark(totals)
+    if current_through and current_through >= available_through:
         return set()
     touched = periods_in(roll_up(_newer_than(totals.read(), "load", mart)), "txn_month")
-    rows = roll_up(totals.read(touched))
-    if LOADED_THROUGH in mart.properties():
+    rows, progress = roll_up(totals.read(touched)), {LOADED_THROUGH: available_through.isoformat()}
+    if current_through:
         mart.replace_periods(rows, touched, **progress)
     else:
-        # A full build does not record how far it read, so nothing of its table can be relied on.
         mart.replace(rows, **progress)
     return touched
 
 
-def _newer_than(df: DataFrame, column: str, table: StoredTable) -> DataFrame:
-    """The rows that `table` does not hold yet. The filter reaches the scan, which skips older files."""
+def _mark(table: StoredTable) -> datetime | None:
     mark = table.properties().get(LOADED_THROUGH)
-    return df.where(F.col(column) > instant(datetime.fromisoformat(mark))) if mark else df
+    return datetime.fromisoformat(mark) if mark else None
+
+
+def _newer_than(df: DataFrame, column: str, table: StoredTable) -> DataFrame:
+    """The rows that `table` does not hold yet."""
+    mark = _mark(table)
+    return df.where(F.col(column) > instant(mark)) if mark else df
 
 
 def _compare(before: DataFrame, after: DataFrame, replaced: set[Period]) -> DataFrame:

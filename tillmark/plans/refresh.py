@@ -3,12 +3,12 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.catalog import MART, MODELS, ORG_SUMMARY, Model, in_waves, tagged
+from tillmark.catalog import MART, ORG_SUMMARY, Model, in_waves, tagged
 from tillmark.concurrency import run_together
 from tillmark.config import DEFAULT_AS_OF, DEFAULT_SETTINGS, Settings
 from tillmark.marts.tables import mart_table, store_mart, use_stored_inputs
@@ -22,7 +22,7 @@ from tillmark.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class RefreshRun:
-    """One refresh of a target, recorded in that target so that it can be restarted.
+    """One full refresh of a target, recorded in that target so that it can be restarted.
 
     The run's id is committed together with each table. So a table is either finished and known to
     be, or unchanged; there is no moment at which its rows and the record of them disagree.
@@ -31,40 +31,32 @@ class RefreshRun:
     warehouse: Warehouse
     target: str
     run_id: str
-    models: Sequence[Model]
 
     @classmethod
-    def start(cls, warehouse: Warehouse, target: str, models: Sequence[Model]) -> "RefreshRun":
+    def start(cls, warehouse: Warehouse, target: str) -> "RefreshRun":
         """Record a new run, which owes nothing to earlier ones."""
-        run = cls(warehouse, target, uuid.uuid4().hex, models)
+        run = cls(warehouse, target, uuid.uuid4().hex)
         journal = _run_journal(warehouse.spark, target)
-        record = {"id": run.run_id, "inputs": _inputs(warehouse), "models": [model.name for model in models]}
-        journal.append(journal.latest()[0], record)
+        journal.append(journal.latest()[0], {"id": run.run_id, "inputs": _inputs(warehouse)})
         return run
 
     @classmethod
     def resume(cls, warehouse: Warehouse, target: str) -> "RefreshRun":
-        """The target's last run if it had the same source, clock and settings; else a new, full one."""
+        """The target's last full run if it had the same source, clock and settings; else a new one."""
         record = _run_journal(warehouse.spark, target).latest()[1]
         if record is None or record["inputs"] != _inputs(warehouse):
-            return cls.start(warehouse, target, tagged(MART))
-        return cls(warehouse, target, record["id"], [MODELS[name] for name in record["models"]])
+            return cls.start(warehouse, target)
+        return cls(warehouse, target, record["id"])
 
     def table(self, model: Model) -> StoredTable:
         return mart_table(self.warehouse.spark, self.target, model.name)
 
     def unfinished(self) -> list[Model]:
-        return [model for model in self.models if self.table(model).properties().get("run") != self.run_id]
+        return [model for model in tagged(MART) if self.table(model).properties().get("run") != self.run_id]
 
     def build(self, models: Sequence[Model]) -> None:
-        """Replace the given tables. Marts that they read but that are not among them are read as stored."""
-        use_stored_inputs(self.warehouse, models, self.target)
-        for wave in in_waves(models):
-            run_together(
-                self.warehouse.spark,
-                lambda model: store_mart(self.warehouse, model.name, self.target, run=self.run_id),
-                wave,
-            )
+        """Replace the given tables as part of this run."""
+        _store_marts(self.warehouse, self.target, models, run=self.run_id)
 
 
 def refresh_marts(
@@ -76,9 +68,9 @@ def refresh_marts(
 ) -> DataFrame:
     """Replace all seven stored tables, picking up late rows, and give the control figures of each."""
     warehouse = Warehouse(spark, source, as_of, settings)
-    run = RefreshRun.start(warehouse, resolve_target(spark, target), tagged(MART))
-    run.build(run.models)
-    return control_figures(warehouse, run.models)
+    run = RefreshRun.start(warehouse, resolve_target(spark, target))
+    run.build(tagged(MART))
+    return control_figures(warehouse, tagged(MART))
 
 
 def refresh_tagged_marts(
@@ -95,8 +87,7 @@ def refresh_tagged_marts(
     """
     warehouse = Warehouse(spark, source, as_of, settings)
     selected = [model for model in tagged(*tags) if model.layer == MART]
-    if selected:
-        RefreshRun.start(warehouse, target, selected).build(selected)
+    _store_marts(warehouse, target, selected)
 
     untouched = _read_stored(warehouse, target, [model for model in tagged(MART) if model not in selected])
     stored = [
@@ -112,21 +103,37 @@ def resume_refresh(
     spark: SparkSession,
     source: Source,
     target: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Finish a refresh that stopped midway. Each table of the run is reported as `kept` or `built`."""
+    """Finish the last full refresh, if it stopped midway. Each table is reported as `kept` or `built`.
+
+    Other jobs may have run since. A table that they replaced is built again, so the end state is
+    always that of an uninterrupted run. `as_of` defaults to that run's; with another, nothing is reused.
+    """
+    record = _run_journal(spark, target).latest()[1]
+    as_of = as_of or (datetime.fromisoformat(record["inputs"]["as_of"]) if record else datetime.now(UTC))
     warehouse = Warehouse(spark, source, as_of, settings)
     run = RefreshRun.resume(warehouse, target)
     remaining = run.unfinished()
     run.build(remaining)
 
-    kept = _read_stored(warehouse, target, [model for model in run.models if model not in remaining])
+    kept = _read_stored(warehouse, target, [model for model in tagged(MART) if model not in remaining])
+    for model in kept:
+        # The run may have stopped between this table's commit and the update of its views.
+        run.table(model).update_views()
     action = F.when(F.col("model").isin([model.name for model in kept]), "kept").otherwise("built")
-    figures = control_figures(warehouse, run.models)
+    figures = control_figures(warehouse, tagged(MART))
     return figures.select("model", action.alias("action"), "row_count", "control_total")
 
 
+def _store_marts(warehouse: Warehouse, target: str, models: Sequence[Model], **properties: str) -> None:
+    """Replace the given tables. Marts that they read but that are not among them are read as stored."""
+    use_stored_inputs(warehouse, models, target)
+    for wave in in_waves(models):
+        run_together(warehouse.spark, lambda model: store_mart(warehouse, model.name, target, **properties), wave)
+
+
 def _read_stored(warehouse: Warehouse, target: str, models: Sequence[Model]) -> list[Model]:
     """Point the warehouse at those of the marts that the target holds, and return them."""
     stored = [model for model in models if mart_table(warehouse.spark, target, model.name).exists()]

@@ -1,19 +1,16 @@
 """Audits of what arrived, and of what the models would otherwise lose without a word."""
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark import facts
-from tillmark.config import DEFAULT_AS_OF
 from tillmark.functions.aggregates import most_frequent
 from tillmark.functions.amounts import exact_sum, sum_or_zero
-from tillmark.functions.dates import elapsed, instant, period_start
+from tillmark.functions.dates import elapsed, period_start
 from tillmark.marts.dimensions import org_links
 from tillmark.operators.frames import literal_frame, union_all
-from tillmark.quality.checks import ERROR, PASS, WARN
 from tillmark.sources.conform import read_as
 from tillmark.sources.reader import Source, open_sources
 from tillmark.sources.schemas import SOURCE_COLUMNS, Columns, text_columns
@@ -121,11 +118,12 @@ def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     sources = open_sources(spark, source)
     targets = list(dict.fromkeys(link.target for link in LINKS))
     sources.open_together([*targets, *[link.table for link in LINKS]])
+    cells: dict[str, list[str]] = {}
+    for number, link in enumerate(LINKS):
+        cells.setdefault(link.table, []).append(f"{number}, {targets.index(link.target)}, {link.column}")
     used = union_all(
-        sources.read(link.table).selectExpr(
-            f"{number} AS link", f"{targets.index(link.target)} AS target", f"{link.column} AS id"
-        )
-        for number, link in enumerate(LINKS)
+        sources.read(table).selectExpr(f"stack({len(links)}, {', '.join(links)}) AS (link, target, id)")
+        for table, links in cells.items()
     )
     known = union_all(
         sources.read(target).selectExpr(f"{number} AS target", "id") for number, target in enumerate(targets)
@@ -155,44 +153,6 @@ def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     return declared.join(counts, "link", "left").fillna(0, list(totals)).drop("link")
 
 
-def feed_freshness(
-    spark: SparkSession,
-    source: Source,
-    as_of: datetime = DEFAULT_AS_OF,
-    warn_after_hours: float = 12,
-    error_after_hours: float = 36,
-    baseline_days: int = 28,
-) -> DataFrame:
-    """Whether each feed is still arriving: its last load by `as_of`, and its last day beside the days before.
-
-    A stalled feed passes every column check, and the build would publish yesterday's figures as today's.
-    """
-    sources = open_sources(spark, source)
-    feeds = [name for name, columns in SOURCE_COLUMNS.items() if "loaded_at" in columns]
-    loads = union_all(
-        [
-            literal_frame(spark, [(feed,) for feed in feeds], "source_name string"),
-            *[sources.read(feed).select(F.lit(feed).alias("source_name"), "loaded_at") for feed in feeds],
-        ]
-    )
-    age, silence = F.col("age"), F.col("hours_since_load")
-    return (
-        loads.withColumn("age", elapsed("loaded_at", instant(as_of), "hour"))
-        .where("age IS NULL OR age >= 0")
-        .groupBy("source_name")
-        .agg(
-            F.max("loaded_at").alias("last_loaded_at"),
-            F.min(age).alias("hours_since_load"),
-            F.count_if(age < 24).alias("rows_last_day"),
-            (F.count_if((age >= 24) & (age < 24 * (baseline_days + 1))) / baseline_days).alias("usual_rows_per_day"),
-        )
-        .withColumn(
-            "status",
-            F.when(silence <= warn_after_hours, PASS).when(silence <= error_after_hours, WARN).otherwise(ERROR),
-        )
-    )
-
-
 def card_feed_lateness(spark: SparkSession, source: Source) -> DataFrame:
     """How late each month's card rows arrived, and how much came after the month's closing build."""
     cards = facts.card_transactions(Warehouse(spark, source), "created_at", "loaded_at", "amount_usd")

@@ -1,10 +1,10 @@
 """Checks on any table and column: list what breaks one, or count the failures of many at once."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field, replace
 from typing import ClassVar, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -14,6 +14,8 @@ from tillmark.operators.frames import literal_frame, union_all
 ERROR = "error"
 WARN = "warn"
 PASS = "pass"
+# The status of a check whose table is not there.
+MISSING = "missing"
 
 REPORT_SCHEMA = (
     "table_name string, column_name string, check_name string, severity string, failures bigint, status string"
@@ -83,6 +85,15 @@ class NonNegative(RowCheck):
         return F.col(self.column) < 0
 
 
+class _EveryRow(RowCheck):
+    """Counts a table's rows in the scan that its checks take anyway."""
+
+    name = "every_row"
+
+    def suspect(self) -> Column:
+        return F.lit(True)
+
+
 class Unique(ValueCheck):
     """No value occurs twice. Null passes."""
 
@@ -115,18 +126,26 @@ class Assertion(Check):
 
 AnyCheck = RowCheck | ValueCheck | Assertion
 
+# From a check to one that is known to have the same failures.
+Equivalence = Callable[[AnyCheck], AnyCheck]
+
 
-def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[AnyCheck]) -> DataFrame:
+def run_checks(
+    spark: SparkSession, tables: Tables, checks: Sequence[AnyCheck], same_as: Equivalence | None = None
+) -> DataFrame:
     """One row per check with its failures and status. A failing check does not stop the others.
 
-    Each table is scanned once for all its column checks, and all tables share one shuffle.
+    Each table is scanned once for all its column checks, and all tables share one shuffle. Checks that
+    `same_as` reduces to the same one are counted once.
     """
     if not checks:
         return literal_frame(spark, [], REPORT_SCHEMA)
 
+    reduced = [replace(same_as(check) if same_as else check, severity=ERROR) for check in checks]
+    numbers = {check: number for number, check in enumerate(reduced)}
     column_checks: dict[str, dict[int, RowCheck | ValueCheck]] = {}
     findings = []
-    for number, check in enumerate(checks):
+    for check, number in numbers.items():
         if isinstance(check, Assertion):
             failed = check.verdict(tables[check.table]).where("NOT passed")
             findings.append(failed.select(F.lit(number).alias("check")))
@@ -144,7 +163,7 @@ def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[AnyCheck])
     )
     declared = literal_frame(
         spark,
-        [(number, each.table, each.column, each.name, each.severity) for number, each in enumerate(checks)],
+        [(numbers[same], each.table, each.column, each.name, each.severity) for each, same in zip(checks, reduced)],
         "check int, table_name string, column_name string, check_name string, severity string",
     )
     return (
@@ -155,6 +174,19 @@ def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[AnyCheck])
     )
 
 
+def checks_and_row_counts(
+    spark: SparkSession,
+    tables: Tables,
+    checks: Sequence[AnyCheck],
+    counted: Iterable[str],
+    same_as: Equivalence | None = None,
+) -> tuple[list[Row], dict[str, int]]:
+    """The rows of `run_checks`, and from the same pass the number of rows in each of the `counted` tables."""
+    results = run_checks(spark, tables, [*checks, *(_EveryRow(name, "*") for name in counted)], same_as).collect()
+    row_counts = {result.table_name: result.failures for result in results if result.check_name == _EveryRow.name}
+    return [result for result in results if result.check_name != _EveryRow.name], row_counts
+
+
 def _suspects(df: DataFrame, checks: dict[int, RowCheck | ValueCheck]) -> DataFrame:
     """One row per check and suspect row. Only checks that count by value carry the value along."""
     numbers = [F.when(check.suspect(), number) for number, check in checks.items()]

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.catalog import CAMPAIGN_CHURN, CHARGEBACK_RATE
+from tillmark.catalog import CAMPAIGN_CHURN, CHARGEBACK_RATE, MART, Model, in_waves, tagged
+from tillmark.concurrency import run_together
+from tillmark.marts.tables import read_mart
 from tillmark.operators.frames import union_all
 from tillmark.quality.assertions import chargeback_ramp, cohort_churn_lift
 from tillmark.quality.checks import AcceptedValues, Check, NonNegative, NotNull, Unique, run_checks
 from tillmark.quality.quarantine import FEEDS
 from tillmark.quality.suites import MART_CHECKS, SOURCE_CHECKS, STAGING_CHECKS
 from tillmark.sources.reader import Source
+from tillmark.storage.workspace import materialize
 from tillmark.warehouse import Warehouse
 
 FEED_KEYS = tuple(Unique(feed, "id") for feed in FEEDS)
@@ -36,9 +39,22 @@ def quality_report_staging(spark: SparkSession, source: Source) -> DataFrame:
     return run_checks(spark, _tables_of(spark, source, STAGING_CHECKS), STAGING_CHECKS)
 
 
-def quality_report_marts(spark: SparkSession, source: Source) -> DataFrame:
-    """The failures and status of every check and business assertion on marts built without gates."""
-    return run_checks(spark, _tables_of(spark, source, MART_CHECKS), MART_CHECKS)
+def quality_report_marts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """The failures and status of every check and business assertion on the marts.
+
+    With a `target`, the marts are checked as it holds them and no source is read. Without one, each is
+    first built once, without gates.
+    """
+    checked = [model for model in tagged(MART) if any(check.table == model.name for check in MART_CHECKS)]
+    warehouse = Warehouse(spark, source)
+
+    def prepare(model: Model) -> None:
+        mart = read_mart(warehouse, model.name, target)
+        warehouse[model.name] = mart if target else materialize(mart)
+
+    for wave in in_waves(checked):
+        run_together(spark, prepare, wave)
+    return run_checks(spark, warehouse, MART_CHECKS)
 
 
 def check_unique(spark: SparkSession, source: Source, checks: Sequence[Unique] = FEED_KEYS) -> DataFrame:
@@ -89,14 +105,14 @@ def check_non_negative(
     )
 
 
-def check_cohort_churn_lift(spark: SparkSession, source: Source) -> DataFrame:
+def check_cohort_churn_lift(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The bad-fit campaign's early churn beside that of the other campaigns, and whether it stands out."""
-    return cohort_churn_lift(Warehouse(spark, source)[CAMPAIGN_CHURN])
+    return cohort_churn_lift(read_mart(Warehouse(spark, source), CAMPAIGN_CHURN, target))
 
 
-def check_chargeback_ramp(spark: SparkSession, source: Source) -> DataFrame:
+def check_chargeback_ramp(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The focus industry's chargeback rate in two half-years, and whether it rose."""
-    return chargeback_ramp(Warehouse(spark, source)[CHARGEBACK_RATE])
+    return chargeback_ramp(read_mart(Warehouse(spark, source), CHARGEBACK_RATE, target))
 
 
 def _tables_of(spark: SparkSession, source: Source, checks: Sequence[Check]) -> Warehouse:

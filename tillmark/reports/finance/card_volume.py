@@ -9,11 +9,12 @@ from tillmark.config import DEFAULT_SETTINGS, Settings
 from tillmark.functions.amounts import exact_sum, exact_sum_over, ratio, sum_or_zero
 from tillmark.functions.dates import month_number, period_start
 from tillmark.marts.dimensions import industry_attributes, org_links, plan_attributes
-from tillmark.operators.intervals import precedence_timeline
+from tillmark.marts.tables import read_mart
+from tillmark.operators.intervals import precedence_timeline, with_last_change
 from tillmark.operators.ordered import as_of_lookup
 from tillmark.operators.series import earliest, fill_gaps, latest, trailing_days
 from tillmark.sources.reader import Source
-from tillmark.storage.workspace import checkpoint
+from tillmark.storage.workspace import checkpoint, materialize
 from tillmark.warehouse import Warehouse
 
 BASIS_POINTS = 10_000
@@ -24,16 +25,17 @@ _SKETCH_BITS = 14
 
 
 def interchange_pooled_subtotals(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, source: Source, target: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Volume-weighted interchange rates and the focus processor's share, with every subtotal.
 
     The named metrics average mart rows, which gives a tiny group the weight of a large one; this
     report pools the amounts. `rolled_up` adds 4, 2 and 1 when quarter, category and plan are left out.
+    With a `target`, the mart is read as it is stored there.
     """
     is_focus = F.col("processor_name") == settings.focus_processor
     return (
-        Warehouse(spark, source, settings=settings)[CARD_INTERCHANGE]
+        read_mart(Warehouse(spark, source, settings=settings), CARD_INTERCHANGE, target)
         .withColumn("txn_quarter", period_start("txn_month", "quarter"))
         .cube("txn_quarter", "mcc_category", "plan_tier")
         .agg(
@@ -57,15 +59,16 @@ def interchange_pooled_subtotals(
     )
 
 
-def interchange_mix_shift(spark: SparkSession, source: Source) -> DataFrame:
+def interchange_mix_shift(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Why the pooled interchange rate moved from one quarter to the next: routing, or the processors' rates.
 
     `mix_effect_bps` comes from a processor's share of volume changing, and is positive when volume
     moves to one that is dearer than average. `rate_effect_bps` comes from its own rate changing. Over
     a quarter's processors the two add up to the change in the pooled rate.
+    With a `target`, the mart is read as it is stored there.
     """
     quarters = checkpoint(
-        Warehouse(spark, source)[CARD_INTERCHANGE]
+        read_mart(Warehouse(spark, source), CARD_INTERCHANGE, target)
         .groupBy("processor_name", period_start("txn_month", "quarter").alias("txn_quarter"))
         .agg(sum_or_zero("volume_usd").alias("volume_usd"), sum_or_zero("total_interchange_usd").alias("cost"))
         .where("txn_quarter IS NOT NULL AND volume_usd > 0")
@@ -154,24 +157,28 @@ def card_volume_by_plan_at_sale(spark: SparkSession, source: Source) -> DataFram
     applies again when a newer one ends. Sales that no subscription covers fall under a null tier.
     """
     warehouse = Warehouse(spark, source)
-    plans_over_time = precedence_timeline(
+    claims = precedence_timeline(
         warehouse["stg_subscriptions"].where(F.col("org_id").isNotNull()),
         "org_id",
         start="started_at",
         end="canceled_at",
         claim=F.struct("started_at", "subscription_id", "plan_id"),
-    ).select("org_id", "since", "claim.plan_id")
+    )
+    plans_over_time = materialize(claims.select("org_id", "since", "claim.plan_id"))
 
+    # The sales of a month between two changes have one plan, so they are added up before it is looked up.
     sales = facts.approved_sales(warehouse, "org_id", "created_at", "amount_usd", "platform_fee_amount")
-    dated = sales.where(F.col("created_at").isNotNull())
-    return (
-        as_of_lookup(dated, plans_over_time, "org_id", "created_at", "card_transaction_id", "plan_id")
-        .groupBy(period_start("created_at", "month").alias("txn_month"), "plan_id", "org_id")
+    stretches = (
+        with_last_change(sales.where("created_at IS NOT NULL"), plans_over_time, "org_id", "created_at")
+        .groupBy("org_id", "unchanged_since", period_start("unchanged_since", "month").alias("txn_month"))
         .agg(
             F.count("*").alias("sales"),
             exact_sum("amount_usd").alias("volume"),
             exact_sum("platform_fee_amount").alias("fees"),
         )
+    )
+    return (
+        as_of_lookup(stretches, plans_over_time, "org_id", "unchanged_since", "txn_month", "plan_id")
         .join(plan_attributes(warehouse["plans"]), "plan_id", "left")
         .groupBy("txn_month", "plan_tier")
         .agg(

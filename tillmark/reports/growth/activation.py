@@ -7,6 +7,7 @@ from tillmark import facts
 from tillmark.catalog import ACTIVATION_FUNNEL
 from tillmark.functions.aggregates import most_frequent
 from tillmark.functions.conditions import is_true
+from tillmark.marts.tables import read_mart
 from tillmark.operators.joins import attach
 from tillmark.operators.medians import counts_and_median
 from tillmark.sources.reader import Source
@@ -41,10 +42,11 @@ def kyc_step_dropoff(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def activation_cohort_conversion(spark: SparkSession, source: Source) -> DataFrame:
+def activation_cohort_conversion(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """How many orgs of each signup month and partner reached each stage, and their median days to pay.
 
     The stages are nested. Orgs that paid without the earlier stages on record are `paid_out_of_order`.
+    With a `target`, the mart is read as it is stored there.
     """
     passed = is_true("reached_legal_details_pass")
     ready = passed & F.col("added_payment_method")
@@ -57,7 +59,7 @@ def activation_cohort_conversion(spark: SparkSession, source: Source) -> DataFra
         "paid_out_of_order": has_paid & ~ready,
     }
     cohort = ["cohort_month", "partner_short_code"]
-    funnel = Warehouse(spark, source)[ACTIVATION_FUNNEL]
+    funnel = read_mart(Warehouse(spark, source), ACTIVATION_FUNNEL, target)
     return counts_and_median(funnel, cohort, stages, F.col("days_reg_to_first_payment"), "median").select(
         *cohort,
         *stages,

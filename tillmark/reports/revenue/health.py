@@ -11,6 +11,8 @@ from tillmark.config import DEFAULT_AS_OF
 from tillmark.functions.amounts import exact_mean
 from tillmark.functions.dates import instant, period_start
 from tillmark.marts.org_summary import BILLED_STATUSES
+from tillmark.marts.tables import read_mart
+from tillmark.operators.picks import latest_per_key
 from tillmark.sources.reader import Source
 from tillmark.storage.tables import Layout, StoredTable
 from tillmark.storage.workspace import resolve_target
@@ -24,12 +26,15 @@ RISK_REASONS = {
 }
 
 
-def mrr_at_risk(spark: SparkSession, source: Source) -> DataFrame:
-    """A call list of paying orgs that are sleeping, fading or likely to churn."""
+def mrr_at_risk(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """A call list of paying orgs that are sleeping, fading or likely to churn.
+
+    With a `target`, the org summary is read as it is stored there.
+    """
     warehouse = Warehouse(spark, source)
     reasons = F.concat_ws(",", *[F.when(F.col(flag), reason) for reason, flag in RISK_REASONS.items()])
     at_risk = (
-        warehouse[ORG_SUMMARY]
+        read_mart(warehouse, ORG_SUMMARY, target)
         .where(F.col("account_status").isin(*BILLED_STATUSES) & (F.col("mrr_usd") > 0) & (reasons != ""))
         .select(
             "org_id",
@@ -91,20 +96,22 @@ def health_band_history(spark: SparkSession, source: Source, target: str | None
 
 
 def health_band_transitions(spark: SparkSession, source: Source) -> DataFrame:
-    """Month by month, where orgs in each health band stood at their next snapshot.
+    """How many orgs went from each health band to each other between the ends of two months.
 
-    It shows whether red orgs recover and whether more green ones are starting to slide.
+    An org's band at the end of a month is that of its last snapshot in it, so the org counts once in each
+    month for which it has that and one in the month before. It shows whether red orgs recover and whether
+    more green ones are starting to slide.
     """
-    by_date = Window.partitionBy("org_id").orderBy("score_date")
+    scores = Warehouse(spark, source)["stg_customer_health_scores"].dropna(subset=["org_id", "score_date"])
+    recency = ["score_date", "health_score_id"]
+    month = period_start("score_date", "month").alias("score_month")
+    monthly = scores.select("org_id", month, *recency, "health_band", "health_score")
+    by_month = Window.partitionBy("org_id").orderBy("score_month")
     moves = (
-        facts.health_snapshots(Warehouse(spark, source), "health_band", "health_score")
-        .withColumn("before", F.lag(F.struct("health_band", "health_score")).over(by_date))
-        .where("before IS NOT NULL")
-        .groupBy(
-            period_start("score_date", "month").alias("score_month"),
-            F.col("before.health_band").alias("from_band"),
-            F.col("health_band").alias("to_band"),
-        )
+        latest_per_key(monthly, ["org_id", "score_month"], recency)
+        .withColumn("before", F.lag(F.struct("score_month", "health_band", "health_score")).over(by_month))
+        .where("add_months(before.score_month, 1) = score_month")
+        .groupBy("score_month", F.col("before.health_band").alias("from_band"), F.col("health_band").alias("to_band"))
         .agg(
             F.count("*").alias("transition_count"),
             F.avg(F.col("health_score") - F.col("before.health_score")).alias("avg_score_change"),

@@ -9,6 +9,7 @@ from tillmark.functions.amounts import exact_sum
 from tillmark.functions.conditions import is_true
 from tillmark.functions.dates import period_start
 from tillmark.marts.dimensions import plan_attributes
+from tillmark.marts.tables import read_mart
 from tillmark.operators.graph import trace_roots
 from tillmark.operators.joins import attach
 from tillmark.sources.reader import Source
@@ -71,10 +72,11 @@ def subscription_lineage(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def grandfathered_overage(spark: SparkSession, source: Source) -> DataFrame:
+def grandfathered_overage(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The months in which a customer sent more payments than its current plan includes.
 
     `is_grandfathered` marks those who hold unlimited-usage terms and so cannot be billed for it.
+    With a `target`, the org summary is read as it is stored there.
     """
     warehouse = Warehouse(spark, source)
     usage = (
@@ -85,7 +87,7 @@ def grandfathered_overage(spark: SparkSession, source: Source) -> DataFrame:
     )
     overage = F.col("payment_count") - F.col("included_payments_count")
     return (
-        usage.join(warehouse[ORG_SUMMARY], "org_id")
+        usage.join(read_mart(warehouse, ORG_SUMMARY, target), "org_id")
         .where(F.col("payment_count") > F.col("included_payments_count"))
         .select(
             "org_id",

@@ -101,21 +101,23 @@ def merchant_chargeback_watchlist(
     )
 
 
-def risk_threshold_tradeoff(spark: SparkSession, source: Source, steps: int = 20) -> DataFrame:
+def risk_threshold_tradeoff(
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, maturity_days: int = 120, steps: int = 20
+) -> DataFrame:
     """What declining every sale from a given risk score upward would have saved and cost.
 
     It saves the amounts of the sales that were later disputed, and costs the margin on the others.
-    There is a row for each multiple of 1/`steps` at which some scored sale is first declined.
+    There is a row for each multiple of 1/`steps` at which some scored sale is first declined. Only sales
+    that are `maturity_days` old at `as_of` count, because younger ones can still be disputed.
     """
     warehouse = Warehouse(spark, source)
     margin = difference(F.zeroifnull("platform_fee_amount"), F.zeroifnull("interchange_amount"))
     step = F.floor(to_micros(F.least(F.greatest("risk_score", F.lit(0.0)), F.lit(1.0))) * steps / MILLION)
     disputed = F.col("disputed")
+    approved = facts.approved_sales(warehouse, "created_at", "risk_score", "amount_usd", margin.alias("margin"))
+    mature = approved.where(elapsed("created_at", instant(as_of), "day") >= maturity_days)
     bands = (
-        facts.with_dispute_flag(
-            warehouse, facts.approved_sales(warehouse, "risk_score", "amount_usd", margin.alias("margin"))
-        )
-        .where("risk_score IS NOT NULL")
+        facts.with_dispute_flag(warehouse, mature.where("risk_score IS NOT NULL"))
         .groupBy((step / steps).alias("threshold"))
         .agg(
             F.count("*").alias("sales"),

@@ -5,7 +5,7 @@ WITH scored AS (
         if(disputed, 0, ifnull(platform_fee_amount, 0) - ifnull(interchange_amount, 0)) AS lost
     FROM approved_sales
     LEFT JOIN (SELECT DISTINCT card_transaction_id AS named FROM chargebacks) ON named = card_transaction_id
-    WHERE risk_score IS NOT NULL
+    WHERE risk_score IS NOT NULL AND created_at + INTERVAL 120 DAY <= TIMESTAMP '2026-06-30'
 )
 SELECT cut / 20 AS threshold,
     count(*) AS declined_sales,

@@ -51,18 +51,24 @@ def ticket_spike_detection(
     )
 
 
-def release_incident_impact(spark: SparkSession, source: Source, horizon_days: int = 90) -> DataFrame:
+def release_incident_impact(
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, horizon_days: int = 90
+) -> DataFrame:
     """For each release that tickets blame: the support load that it caused, and the customers lost after it.
 
-    An org is affected from its first such ticket. It is lost if it churned within `horizon_days` of that.
+    An org is affected from its first such ticket. It is observed once `horizon_days` have passed since
+    then, and lost if it churned in that time. Only observed customers count as lost or kept, so `loss_rate`
+    is null for a release that is too recent to judge. Tickets from `as_of` on are left out.
     """
     warehouse = Warehouse(spark, source)
     days_to_churn = elapsed("first_ticket_at", "churned_at", "day")
     was_customer = F.col("first_ticket_at").isNotNull() & F.coalesce(days_to_churn >= 0, F.lit(True))
     affected = F.col("is_customer_org") & was_customer
+    observed = affected & (elapsed("first_ticket_at", instant(as_of), "day") >= horizon_days)
     return (
         warehouse["stg_support_tickets"]
         .where("linked_release_id IS NOT NULL")
+        .where(F.isnull("created_at") | (F.col("created_at") < instant(as_of)))
         .groupBy(F.col("linked_release_id").alias("release_id"), "org_id")
         .agg(
             F.min("created_at").alias("first_ticket_at"),
@@ -76,9 +82,10 @@ def release_incident_impact(spark: SparkSession, source: Source, horizon_days: i
             F.min("first_ticket_at").alias("first_ticket_at"),
             *[F.sum(name).alias(name) for name in ("ticket_count", "escalated_count", "sla_breached_count")],
             F.count_if(affected).alias("affected_customers"),
-            F.count_if(affected & (days_to_churn < horizon_days)).alias("lost_customers"),
+            F.count_if(observed).alias("observed_customers"),
+            F.count_if(observed & (days_to_churn < horizon_days)).alias("lost_customers"),
         )
-        .withColumn("loss_rate", F.try_divide("lost_customers", "affected_customers"))
+        .withColumn("loss_rate", F.try_divide("lost_customers", "observed_customers"))
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tillmark.concurrency import run_together
 from tillmark.sources.conform import conform
 from tillmark.sources.schemas import SOURCE_COLUMNS, STRING, TABLE_COLUMNS, TABLE_OF, stored_schema
+from tillmark.storage.journal import Folder
 
 
 class Sources:
@@ -22,10 +23,17 @@ class Sources:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, open_table: Callable[[str], DataFrame], shared_tables: bool = True
+        self,
+        spark: SparkSession,
+        location: str,
+        open_table: Callable[[str], DataFrame],
+        shared_tables: bool = True,
+        name_in_sql: Callable[[str], str] | None = None,
     ):
         self.spark = spark
         self.location = location
+        # How any session can name a table in SQL; None where the tables exist only in this one.
+        self.name_in_sql = name_in_sql
         # The feeds that are known to hold each id once. Reports skip their largest shuffle for these.
         self.deduplicated: frozenset[str] = frozenset()
         self._open = cache(open_table)
@@ -40,12 +48,19 @@ class Sources:
         def open_table(table: str) -> DataFrame:
             return spark.read.load(f"{folder}/{table}.{file_format}", format=file_format)
 
-        return cls(spark, folder, open_table, shared_tables)
+        def name_in_sql(table: str) -> str:
+            return f"{file_format}.`{Folder(spark, folder).address()}/{table}.{file_format}`"
+
+        return cls(spark, folder, open_table, shared_tables, name_in_sql)
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str, shared_tables: bool = True) -> "Sources":
         """Tables or views named `<database>.<table>`."""
-        return cls(spark, database, lambda table: spark.table(f"{database}.{table}"), shared_tables)
+
+        def name_in_sql(table: str) -> str:
+            return f"{database}.{table}"
+
+        return cls(spark, database, lambda table: spark.table(name_in_sql(table)), shared_tables, name_in_sql)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Sources":
@@ -100,20 +115,24 @@ def open_sources(spark: SparkSession, source: Source) -> Sources:
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet table as a stream of its files, with the declared schema."""
-    reader = spark.readStream.schema(_stream_schema(spark, folder, table))
+    """A Parquet table as a stream of its files, with the declared columns. It may be partitioned, or a single file."""
+    present = _present_schema(spark, folder, table)
+    # Partition folders that appear only after the stream has started must not add columns to it.
+    reader = spark.readStream.schema(present or stored_schema(table)).option("recursiveFileLookup", present is None)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Written as a glob, the path may name a single file as well as a folder that keeps receiving files.
-    return reader.parquet(f"{folder}/{{{table}.parquet}}")
+    name = f"{table}.parquet"
+    # A stream takes a single file only as a glob.
+    path = f"{folder}/{{{name}}}" if Folder(spark, folder).holds_file(name) else f"{folder}/{name}"
+    return reader.parquet(path).select(*TABLE_COLUMNS[table])
 
 
-def _stream_schema(spark: SparkSession, folder: str, table: str) -> StructType:
-    """The declared columns. Files that are there already are held against them, as in a batch read."""
+def _present_schema(spark: SparkSession, folder: str, table: str) -> StructType | None:
+    """The declared columns as the files hold them, checked as in a batch read; None if there is no file yet."""
     try:
         present = spark.read.parquet(f"{folder}/{table}.parquet")
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return stored_schema(table)
+        return None
     return StructType([present.schema[name] for name in conform(present, table, TABLE_COLUMNS[table]).columns])

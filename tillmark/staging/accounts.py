@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tillmark.config import DEFAULT_AS_OF, DEFAULT_SETTINGS, Settings
-from tillmark.functions.dates import instant, period_start, whole_elapsed
+from tillmark.functions.dates import instant, period_start, utc_now, whole_elapsed
 from tillmark.sources.conform import read_as
 from tillmark.staging.base import ORG_ID, stage
 
@@ -18,11 +18,11 @@ UNLIMITED_USAGE = '%"unlimited_usage": true%'
 
 
 def stage_organizations(
-    raw: DataFrame, as_of: datetime = DEFAULT_AS_OF, settings: Settings = DEFAULT_SETTINGS
+    raw: DataFrame, as_of: datetime | None = DEFAULT_AS_OF, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Flag customers, statuses and the bad-fit campaign, and count tenure up to churn or `as_of`."""
+    """Flag customers, statuses and the bad-fit campaign, and count tenure up to churn, or `as_of`, or else now."""
     status = F.col("account_status")
-    tenure_end = F.coalesce("churned_at", instant(as_of))
+    tenure_end = F.coalesce("churned_at", instant(as_of) if as_of else utc_now())
     return stage(raw, "organizations", {"id": "org_id", "created_at": "org_created_at"}).withColumns(
         {
             "is_customer_org": ~F.col("display_name").startswith(INTERNAL_PREFIX),

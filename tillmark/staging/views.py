@@ -4,11 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.catalog import STAGING, tagged
+from tillmark.catalog import STAGING, Model, tagged
 from tillmark.concurrency import run_together
 from tillmark.config import DEFAULT_AS_OF, DEFAULT_SETTINGS, Settings
-from tillmark.operators.frames import union_all
-from tillmark.sources.reader import Source
+from tillmark.descriptions import documented_view
+from tillmark.operators.frames import literal_frame, union_all
+from tillmark.sources.reader import Source, Sources
+from tillmark.storage.views import projection_as_sql
 from tillmark.warehouse import Warehouse
 
 
@@ -18,6 +20,25 @@ def publish_view(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.spark.table(name)
 
 
+def publish_lasting_views(
+    sources: Sources, database: str, as_of: datetime | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> None:
+    """Define all staging models as documented views in a catalog database. Without `as_of` they read the clock."""
+    if sources.name_in_sql is None:
+        raise ValueError("lasting views need raw tables that lie in a folder or in the catalog")
+    spark = sources.spark
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+
+    def publish(model: Model) -> None:
+        relation = sources.name_in_sql(*model.inputs)
+        like_raw = literal_frame(spark, [], spark.sql(f"SELECT * FROM {relation}").schema.toDDL())
+        staged = model.apply([like_raw], as_of=as_of, settings=settings).drop("loaded_at")
+        view = documented_view(database, model.name, staged.columns)
+        view.define(spark, staged.columns, projection_as_sql(staged, relation), relation)
+
+    run_together(spark, publish, tagged(STAGING))
+
+
 def publish_staging_views(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

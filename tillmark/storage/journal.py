@@ -25,6 +25,13 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path_type(self._path, name))
 
+    def holds_file(self, name: str) -> bool:
+        return self._files.isFile(self._path_type(self._path, name))
+
+    def address(self) -> str:
+        """The path in full, which means the same in every application."""
+        return self._files.makeQualified(self._path).toString()
+
     def read(self, name: str) -> bytes:
         stream = self._files.open(self._path_type(self._path, name))
         try:

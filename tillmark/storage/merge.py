@@ -1,41 +1,83 @@
-"""Upserts that rewrite only the calendar partitions which a batch touches."""
+"""Upserts that read and rewrite only the partitions which a batch touches."""
 
 from collections.abc import Callable, Sequence
+from math import isqrt
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillmark.functions.ranges import long_array, range_number
 from tillmark.operators.joins import attach
-from tillmark.storage.tables import StoredTable, periods_in
+from tillmark.storage.tables import Layout, StoredTable, periods_in
+from tillmark.storage.workspace import checkpoint
+
+# Takes stored and changed rows together, and returns one row per key.
+Combine = Callable[[DataFrame], DataFrame]
+
+_RANGE = "keys_from"
+_LEAST_KEY = -(2**63)
+_MIN_RANGE_ROWS = 500
 
 
 def upsert(
-    table: StoredTable,
-    changes: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame] | None = None,
-    **properties: Any,
+    table: StoredTable, changes: DataFrame, keys: Sequence[str], combine: Combine | None = None, **properties: Any
 ) -> None:
-    """Merge `changes`, which has one row per key, into a table partitioned by a calendar period.
+    """Merge `changes`, which has one row per key, into a table whose partition column is one of the keys.
 
-    By default a changed row replaces the stored row of its key. `combine` can decide instead: it gets
-    stored and changed rows together and returns one row per key, in the partition of either. Null
-    keys match each other. `changes` is read several times, so materialize or checkpoint it first.
+    A changed row replaces the stored row of its key, unless `combine` decides. Null keys match each
+    other. `changes` is read several times, so materialize or checkpoint it first.
     """
+    if table.layout.partition_by not in keys:
+        raise ValueError("the keys must say in which partition a row lies; otherwise use a KeyedTable")
     if table.is_empty():
         table.replace(changes, **properties)
         return
+    touched = periods_in(changes, table.layout.partition_by)
+    table.replace_periods(_merged(table.read(touched), changes, keys, combine), touched, **properties)
+
+
+class KeyedTable:
+    """A table of rows like those of `like`, one for each value of an integer `key` that is never null.
+
+    It is partitioned by ranges of the key, each named for its start, so a merge finds its rows without
+    a scan. A range is cut when it outgrows a multiple of the square root of the table's size. That
+    keeps both the partitions few and each of them small, however the keys are spread.
+    """
+
+    def __init__(self, like: DataFrame, path: str, key: str):
+        self.key = key
+        self.table = StoredTable(like.sparkSession, path, Layout(_RANGE, (key,)))
+        self.table.create_if_missing(self._placed(like, [_LEAST_KEY]).schema)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(_RANGE)
+
+    def merge(self, changes: DataFrame, combine: Combine | None = None) -> None:
+        """Merge rows as `upsert` does."""
+        starts = sorted({_LEAST_KEY, *map(int, self.table.partitions())})
+        touched = periods_in(self._placed(changes, starts), _RANGE)
+        if touched:
+            rows = checkpoint(_merged(self.table.read(touched).drop(_RANGE), changes, [self.key], combine))
+            self.table.replace_periods(self._placed(rows, sorted({*starts, *self._cuts(rows, starts)})), touched)
+
+    def _placed(self, rows: DataFrame, starts: Sequence[int]) -> DataFrame:
+        return rows.withColumn(_RANGE, long_array(starts)[range_number(F.col(self.key), starts)])
+
+    def _cuts(self, rows: DataFrame, starts: Sequence[int]) -> list[int]:
+        """Keys that cut the overfull ranges into pieces of half the allowed size."""
+        placed = self._placed(rows, starts)
+        sizes = dict(placed.groupBy(_RANGE).count().collect())
+        allowed = max(_MIN_RANGE_ROWS, 25 * len(starts), 10 * isqrt(sum(sizes.values())))
+        overfull = [start for start, size in sizes.items() if size > allowed]
+        if not overfull:
+            return []
+        pieces = 2 * sum(map(sizes.get, overfull)) // allowed
+        quantiles = F.percentile_approx(self.key, [share / pieces for share in range(1, pieces)], 10 * pieces)
+        return placed.where(F.col(_RANGE).isin(overfull)).agg(quantiles).first()[0]
 
-    period = table.layout.partition_by
-    affected = changes.select(period)
-    if period not in keys:
-        # The stored row of a key may lie in another partition. Finding it reads only the key columns.
-        affected = affected.union(attach(table.read(), changes.select(*keys), keys, "left_semi").select(period))
-    touched = periods_in(affected, period)
 
-    neighbours = table.read(touched)
+def _merged(stored: DataFrame, changes: DataFrame, keys: Sequence[str], combine: Combine | None) -> DataFrame:
     if combine:
-        rows = combine(neighbours.unionByName(changes))
-    else:
-        rows = attach(neighbours, changes.select(*keys), keys, "left_anti").unionByName(changes)
-    table.replace_periods(rows, touched, **properties)
+        return combine(stored.unionByName(changes))
+    return attach(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)

@@ -12,8 +12,9 @@ A job that stops midway leaves the earlier record in force. Nothing is ever dele
 
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
+from itertools import filterfalse
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,16 @@ from pyspark.sql.types import StructType
 
 from tillmark.operators.frames import shuffle_width
 from tillmark.storage.journal import Folder, Journal
+from tillmark.storage.views import CatalogView
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Tables that are updated in part are partitioned by a calendar period, so their partitions are few.
-Period = date | None
+# Tables that are updated in part are partitioned by a calendar period or a range of keys, so their partitions are few.
+Period = date | int | None
+
+# A scan skips pages by their least and greatest values, so small pages make lookups in sorted files cheap.
+_PAGE_ROWS = 2000
 
 
 @dataclass(frozen=True)
@@ -54,7 +59,7 @@ class Layout:
 
 
 def periods_in(df: DataFrame, column: str) -> set[Period]:
-    """The distinct values of a calendar column."""
+    """The distinct values of a partition column."""
     return {row[0] for row in df.select(column).distinct().collect()}
 
 
@@ -67,6 +72,7 @@ class StoredTable:
         self.layout = layout
         self._data = f"{path}/_data"
         self._versions = Journal(spark, f"{path}/_versions")
+        self._views = Journal(spark, f"{path}/_views")
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -80,6 +86,10 @@ class StoredTable:
         record = self._versions.latest()[1]
         return [f"{self._data}/{folder}" for folder in record["folders"]] if record else []
 
+    def partitions(self) -> set[str]:
+        """The values of the partition column, as their folders spell them."""
+        return set(map(_partition_of, self.folders()))
+
     def version(self) -> int:
         """The number of writes committed so far."""
         return self._versions.latest()[0]
@@ -97,7 +107,9 @@ class StoredTable:
         record = self._versions.latest()[1]
         if record is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        folders = [folder for folder in record["folders"][skip:] if periods is None or self._is_in(folder, periods)]
+        folders = record["folders"][skip:]
+        if periods is not None:
+            folders = list(filter(_lies_in(periods), folders))
         schema = StructType.fromJson(record["schema"])
         reader = self.spark.read.schema(schema)
         if folders:
@@ -112,7 +124,7 @@ class StoredTable:
     def stage(self, df: DataFrame) -> list[str]:
         """Write the rows to new folders that readers cannot see yet, and return the folders."""
         write = f"write=w{uuid.uuid4().hex}"
-        writer = self.layout.arrange(df).write
+        writer = self.layout.arrange(df).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
         column = self.layout.partition_by
         writer.parquet(f"{self._data}/{write}", partitionBy=column)
         return self._partitions_of(write) if column else [write]
@@ -127,12 +139,25 @@ class StoredTable:
 
     def replace_periods(self, df: DataFrame, periods: Collection[Period], **properties: Any) -> None:
         """Make `df` the content of the given partitions. The files of the others stay as they are."""
-        self._commit(df, lambda folders: [each for each in folders if not self._is_in(each, periods)], properties)
+        self._commit(df, lambda folders: list(filterfalse(_lies_in(periods), folders)), properties)
 
     def compact(self, skip: int = 0, **properties: Any) -> None:
         """Rewrite all but the `skip` oldest folders as one write, to merge the small files of many appends."""
         self._commit(self.read(skip=skip), lambda folders: folders[:skip], properties)
 
+    def publish(self, view: CatalogView) -> None:
+        """Give the table a name in the catalog. Every later commit points that name at its rows."""
+        number, published = self._views.latest()
+        self._views.append(number, {**(published or {}), view.name: asdict(view)})
+        self._define(view)
+
+    def update_views(self) -> None:
+        """Point the published names at the current version, except those since dropped or given to another table."""
+        for recorded in (self._views.latest()[1] or {}).values():
+            view = CatalogView(**recorded)
+            if view.still_shows(self.spark, self._address()):
+                self._define(view)
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier or abandoned writes, for a retention job to expire while no job runs."""
         writes = Folder(self.spark, self._data).names()
@@ -143,8 +168,25 @@ class StoredTable:
         names = Folder(self.spark, f"{self._data}/{write}").names()
         return [f"{write}/{name}" for name in names if "=" in name]
 
-    def _is_in(self, folder: str, periods: Collection[Period]) -> bool:
-        return folder.rpartition("=")[2] in {str(period or NULL_PARTITION) for period in periods}
+    def _define(self, view: CatalogView) -> None:
+        record, period = self._versions.latest()[1], self.layout.partition_by
+        schema, address = StructType.fromJson(record["schema"]), self._address()
+        values: dict[str, list[str]] = {}
+        for folder in record["folders"]:
+            write, _, value = folder.partition(f"/{period}=")
+            values.setdefault(write, []).append(f"'{value}'")
+
+        typed = ", ".join(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+        blank = ", ".join(f"NULL AS {field.name}" for field in schema)
+        parts = [f"SELECT {typed} FROM (SELECT {blank}) WHERE false"]
+        for write, kept in values.items():
+            # A write may hold partitions that a later one has replaced.
+            current = f"ifnull(string({period}), '{NULL_PARTITION}') IN ({', '.join(kept)})" if period else "true"
+            parts.append(f"SELECT {typed} FROM parquet.`{address}/{write}` WHERE {current}")
+        view.define(self.spark, schema.names, " UNION ALL ".join(parts), address)
+
+    def _address(self) -> str:
+        return Folder(self.spark, self._data).address()
 
     def _commit(self, df: DataFrame, keep: Callable[[list[str]], list[str]], properties: dict[str, Any]) -> None:
         version, record = self._versions.latest()
@@ -152,6 +194,16 @@ class StoredTable:
         if kept and StructType.fromJson(record["schema"]).simpleString() != df.schema.simpleString():
             raise ValueError(f"the new rows do not have the schema of the table at {self.path}")
         self._versions.append(version, _record(df.schema, kept + self.stage(df), properties))
+        self.update_views()
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _lies_in(periods: Collection[Period]) -> Callable[[str], bool]:
+    spelled = {NULL_PARTITION if period is None else str(period) for period in periods}
+    return lambda folder: _partition_of(folder) in spelled
 
 
 def _record(schema: StructType, folders: list[str], properties: dict[str, Any]) -> dict[str, Any]:

@@ -1,21 +1,53 @@
-"""Give a stored table a lasting name in the catalog, for dashboards and other SQL users."""
-
-from tillmark.storage.tables import NULL_PARTITION, StoredTable
-
-
-def publish_table(table: StoredTable, view: str) -> None:
-    """Point a catalog view at the table's current version. Call it again after each write."""
-    schema, period = table.read().schema, table.layout.partition_by
-    values: dict[str, list[str]] = {}
-    for folder in table.folders():
-        write, _, value = folder.partition(f"/{period}=")
-        values.setdefault(write, []).append(f"'{value}'")
-
-    typed = ", ".join(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    blank = ", ".join(f"NULL AS {field.name}" for field in schema)
-    parts = [f"SELECT {typed} FROM (SELECT {blank}) WHERE false"]
-    for write, kept in values.items():
-        # A write may hold partitions that a later one has replaced.
-        current = f"ifnull(string({period}), '{NULL_PARTITION}') IN ({', '.join(kept)})" if period else "true"
-        parts.append(f"SELECT {typed} FROM parquet.`{write}` WHERE {current}")
-    table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
+"""Lasting, documented views in the catalog, for dashboards and other SQL users."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+
+# The view property that says which table or source a view shows.
+_SHOWS = "tillmark.shows"
+
+
+@dataclass(frozen=True)
+class CatalogView:
+    """The name of a view, its description, and the descriptions of those columns that have one."""
+
+    name: str
+    description: str = ""
+    comments: Mapping[str, str] = field(default_factory=dict)
+
+    def define(self, spark: SparkSession, columns: Sequence[str], query: str, shows: str) -> None:
+        """Create the view over a query with the given columns, in place of any earlier definition."""
+        listed = [f"{name} COMMENT {_text(self.comments[name])}" if name in self.comments else name for name in columns]
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name} ({', '.join(listed)}) COMMENT {_text(self.description)} "
+            f"TBLPROPERTIES ({_text(_SHOWS)} = {_text(shows)}) AS {query}"
+        )
+
+    def still_shows(self, spark: SparkSession, shows: str) -> bool:
+        """Whether the view has been neither dropped nor given to something else since it was defined."""
+        exists = spark.catalog.tableExists(self.name)
+        return exists and dict(spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(_SHOWS) == shows
+
+
+def projection_as_sql(df: DataFrame, relation: str) -> str:
+    """The query for a DataFrame that only computes columns from one table, with `relation` as that table.
+
+    A lasting view needs SQL. Spark renders its own expressions, so a model is not written twice.
+    """
+    step, selections = df._jdf.queryExecution().analyzed(), []
+    while not step.children().isEmpty():
+        if step.nodeName() != "Project":
+            raise ValueError(f"only projections can be written as SQL, not {step.nodeName()}")
+        columns = step.projectList().toIndexedSeq()
+        selections.append(", ".join(columns.apply(number).sql() for number in range(columns.size())))
+        step = step.child()
+    query = f"SELECT * FROM {relation}"
+    for selection in reversed(selections):
+        query = f"SELECT {selection} FROM ({query})"
+    return query
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

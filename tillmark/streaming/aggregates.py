@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tillmark.catalog import MODELS, SUPPORT_LOAD
 from tillmark.config import DEFAULT_SETTINGS, Settings
-from tillmark.functions.dates import period_start
 from tillmark.marts import support_load
 from tillmark.staging.accounts import stage_health_scores
 from tillmark.staging.support import stage_tickets
-from tillmark.storage.tables import Layout, StoredTable
-from tillmark.storage.workspace import resolve_target
-from tillmark.streaming.runner import CATCH_UP, Pace, maintain
+from tillmark.storage.merge import KeyedTable
+from tillmark.storage.tables import StoredTable
+from tillmark.storage.workspace import checkpoint, resolve_target
+from tillmark.streaming.runner import CATCH_UP, Pace, maintain, run_stream
 
 _HEALTH = (
     "health_score",
@@ -41,11 +41,10 @@ def stream_latest_health(
         )
         .select("org_id", "latest.*", "snapshots_seen")
         .select("org_id", "health_score_id", "score_date", *_HEALTH, "snapshots_seen")
-        # Orgs that are no longer scored stay behind in old partitions, which are never written again.
-        .withColumn("month", period_start("score_date", "month"))
     )
-    table = StoredTable(spark, f"{resolve_target(spark, target)}/latest_health", Layout("month", spread_by="org_id"))
-    return maintain(latest, table, ["org_id"], pace).drop("month")
+    stored = KeyedTable(latest, f"{resolve_target(spark, target)}/latest_health", "org_id")
+    run_stream(latest, stored.table, lambda changes, _: stored.merge(checkpoint(changes)), pace)
+    return stored.read()
 
 
 def stream_support_mart(
@@ -59,4 +58,4 @@ def stream_support_mart(
     tickets = stage_tickets(pace.read(spark, source, "support_tickets"), settings)
     path = f"{resolve_target(spark, target)}/live_support_tickets_by_feature_week"
     table = StoredTable(spark, path, MODELS[SUPPORT_LOAD].layout)
-    return maintain(support_load.support_load(tickets, settings), table, support_load.GRAIN, pace)
+    return maintain(support_load.support_load(tickets, settings), table, support_load.SUPPORT_GRAIN, pace)

@@ -1,8 +1,8 @@
 """Match chargebacks to the card transactions that they dispute, whichever arrives first.
 
 A stream-stream join would hold every card transaction in executor state, with all disputes of one
-transaction in a single task. Instead both sides are appended to ledgers partitioned by month. A
-batch reads only the months that its rows can match, with an ordinary join that can split a hot key.
+transaction in a single task. Instead both sides are appended to ledgers partitioned by month and sorted
+by transaction. A batch reads only the pages that its rows can match, with a join that can split a hot key.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +12,16 @@ from tillmark.functions.dates import elapsed, month_starts, period_start, whole_
 from tillmark.operators.frames import union_all
 from tillmark.operators.picks import drop_copies
 from tillmark.staging.transactions import stage_card_transactions, stage_chargebacks
-from tillmark.storage.merge import upsert
-from tillmark.storage.tables import Layout, Period, StoredTable, periods_in
+from tillmark.storage.merge import KeyedTable
+from tillmark.storage.tables import Period, periods_in
 from tillmark.storage.workspace import checkpoint, resolve_target
 from tillmark.streaming.ledger import Ledger
 from tillmark.streaming.runner import CATCH_UP, Pace, run_stream
 
 _DISPUTE = ("chargeback_id", "card_transaction_id", "org_id", "reason_category", "dispute_amount", "received_at")
 _CARD_DETAILS = ("processor_id", "amount_usd", "risk_score", "sold_at")
-_CARD = ("card_transaction_id", *_CARD_DETAILS)
+_CARD_ID = "card_transaction_id"
+_CARD = (_CARD_ID, *_CARD_DETAILS)
 
 
 def stream_chargeback_matching(
@@ -32,23 +33,23 @@ def stream_chargeback_matching(
     dispute_stream = stage_chargebacks(pace.read(spark, source, "chargebacks")).select(*_DISPUTE)
 
     target = resolve_target(spark, target)
-    card_ledger = Ledger(_cards_in(card_stream), f"{target}/card_ledger", "card_transaction_id")
-    dispute_ledger = Ledger(_disputes_in(dispute_stream), f"{target}/dispute_ledger", "chargeback_id")
-    matches = StoredTable(spark, f"{target}/chargeback_matches", Layout("month", spread_by="chargeback_id"))
-    matches.create_if_missing(_match(dispute_stream, card_stream, within_days).schema)
+    card_ledger = Ledger(_cards_in(card_stream), f"{target}/card_ledger", _CARD_ID)
+    dispute_ledger = Ledger(_disputes_in(dispute_stream), f"{target}/dispute_ledger", _CARD_ID, "chargeback_id")
+    path = f"{target}/chargeback_matches"
+    matches = KeyedTable(_match(dispute_stream, card_stream, within_days), path, "chargeback_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch)
         # New cards meet the disputes that came before them, and new disputes meet all cards so far.
         cards = card_ledger.add(_cards_in(batch), batch_id)
-        waiting = dispute_ledger.read(_months_within(cards, within_days))
+        waiting = dispute_ledger.read(_months_within(cards, within_days), card_transaction_id=cards)
         disputes = dispute_ledger.add(_disputes_in(batch), batch_id)
-        sold = card_ledger.read(_months_within(disputes, -within_days))
+        sold = card_ledger.read(_months_within(disputes, -within_days), card_transaction_id=disputes)
         found = _match(waiting, cards, within_days).union(_match(disputes, sold, within_days))
-        upsert(matches, checkpoint(drop_copies(found, "chargeback_id")), ["month", "chargeback_id"])
+        matches.merge(checkpoint(drop_copies(found, "chargeback_id")))
 
-    run_stream(union_all([card_stream, dispute_stream]), matches, apply, pace)
-    return matches.read().drop("month")
+    run_stream(union_all([card_stream, dispute_stream]), matches.table, apply, pace)
+    return matches.read()
 
 
 def _cards_in(batch: DataFrame) -> DataFrame:
@@ -77,6 +78,5 @@ def _match(disputes: DataFrame, cards: DataFrame, within_days: int) -> DataFrame
             *_DISPUTE,
             *_CARD_DETAILS,
             whole_elapsed("sold_at", "received_at", "day").alias("days_to_dispute"),
-            period_start("received_at", "month").alias("month"),
         )
     )

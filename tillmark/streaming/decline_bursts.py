@@ -1,22 +1,23 @@
 """Detect card testing: bursts of declined sales at one merchant.
 
 Spark's session windows need a watermark, and a late decline may extend a burst or join two. So the
-declines are kept in a ledger partitioned by month, and each batch finds the bursts anew in just the
+declines are kept in a ledger sorted by day and merchant, and each batch finds the bursts anew in just the
 stretch of time that it can have changed, for just the merchants in it.
 """
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmark.functions.amounts import exact_sum, sum_or_zero
-from tillmark.functions.dates import elapsed, instant, month_starts, period_start, whole_elapsed
+from tillmark.functions.dates import elapsed, instant, period_start, whole_elapsed
 from tillmark.operators.joins import attach
 from tillmark.operators.picks import drop_copies
 from tillmark.staging.transactions import stage_card_transactions
+from tillmark.storage.pruning import near_values_of
 from tillmark.storage.tables import Layout, StoredTable, periods_in
 from tillmark.storage.workspace import checkpoint, resolve_target
 from tillmark.streaming.ledger import Ledger
@@ -48,26 +49,17 @@ def stream_decline_bursts(
     declines = (
         stage_card_transactions(pace.read(spark, source, "card_transactions"))
         .where("is_sale AND is_declined AND org_id IS NOT NULL")
-        .select(*_DECLINE, F.col("txn_month").alias("month"))
+        .select(*_DECLINE, F.col("txn_month").alias("month"), F.unix_date("txn_date").alias("day"))
     )
     target = resolve_target(spark, target)
-    ledger = Ledger(declines, f"{target}/decline_ledger", "card_transaction_id")
+    ledger = Ledger(declines, f"{target}/decline_ledger", "day", "org_id", "card_transaction_id")
     bursts = StoredTable(spark, f"{target}/decline_bursts", Layout("month", ("org_id",), "started_at"))
     bursts.create_if_missing(StructType.fromDDL(_BURSTS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrived = ledger.add(drop_copies(batch, "card_transaction_id").where("month IS NOT NULL"), batch_id)
-        stretches = checkpoint(_affected_stretches(arrived, bursts.read(), rule))
-        months = periods_in(stretches.select(F.explode(month_starts("low", "high")).alias("month")), "month")
-
-        nearby = attach(ledger.read(months), stretches, ["org_id"]).where("created_at BETWEEN low AND high")
-        found = find_bursts(nearby, rule).withColumn("month", period_start("started_at", "month"))
-        unaffected = (
-            attach(bursts.read(months), stretches, ["org_id"], "left")
-            .where("(started_at BETWEEN low AND high) IS NOT TRUE")
-            .drop("low", "high")
-        )
-        bursts.replace_periods(unaffected.unionByName(found), months)
+        if arrived.inputFiles():
+            _update_bursts(bursts, ledger, arrived, rule)
 
     run_stream(declines, bursts, apply, pace)
     return bursts.read().drop("month")
@@ -112,13 +104,39 @@ def find_bursts(declines: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame
     )
 
 
+def _update_bursts(bursts: StoredTable, ledger: Ledger, arrived: DataFrame, rule: BurstRule) -> None:
+    """A burst lies in the month in which it ends, and only months that hold a changed one are written."""
+    earliest = arrived.agg(period_start(F.min("created_at") - _reach(rule), "month")).first()[0]
+    recent = [month for month in map(date.fromisoformat, bursts.partitions()) if month >= earliest]
+    stored = bursts.read(recent).where(near_values_of(arrived, "org_id"))
+    stretches = checkpoint(_affected_stretches(arrived, stored, rule))
+
+    each_date = F.explode(F.sequence(period_start("low", "day"), period_start("high", "day")))
+    dates = stretches.select(each_date.alias("date"))
+    days = dates.distinct().select(F.unix_date("date").alias("day"), period_start("date", "month").alias("month"))
+    declines = ledger.read(periods_in(days, "month"), day=days, org_id=stretches)
+    nearby = attach(declines, stretches, ["org_id"]).where("created_at BETWEEN low AND high")
+    found = checkpoint(find_bursts(nearby, rule).withColumn("month", period_start("ended_at", "month")))
+
+    is_outdated = F.expr("(started_at BETWEEN low AND high) IS TRUE")
+    outdated = attach(stored, stretches, ["org_id"]).where(is_outdated)
+    months = periods_in(found.select("month").union(outdated.select("month")), "month")
+    if months:
+        unaffected = attach(bursts.read(months), stretches, ["org_id"], "left").where(~is_outdated).drop("low", "high")
+        bursts.replace_periods(unaffected.unionByName(found), months)
+
+
+def _reach(rule: BurstRule) -> Column:
+    return F.make_dt_interval(mins=F.lit(rule.min_declines * rule.gap_minutes))
+
+
 def _affected_stretches(batch: DataFrame, stored: DataFrame, rule: BurstRule) -> DataFrame:
     """Per merchant in the batch, the times from `low` to `high` outside which no burst can change.
 
     A run that is too short to be stored lies within `min_declines` gaps of any decline that joins it.
     A longer one is stored, and the stretch is widened to hold all of it.
     """
-    reach = F.make_dt_interval(mins=F.lit(rule.min_declines * rule.gap_minutes))
+    reach = _reach(rule)
     near = batch.groupBy("org_id").agg(
         (F.min("created_at") - reach).alias("low"), (F.max("created_at") + reach).alias("high")
     )

@@ -4,6 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from tillmark.storage.pruning import near_values_of
 from tillmark.storage.tables import Layout, Period, StoredTable
 
 
@@ -15,17 +16,22 @@ def lacks_batch(table: StoredTable, batch_id: int) -> bool:
 class Ledger:
     """An append-only table of rows like those of `stream`, partitioned by their column `month`.
 
-    A batch reads only the months that concern it, however long the history. Once the batches have
-    left `merge_after` small folders, those are merged, so a row is written twice at most.
+    Its files are sorted by `sorted_by`, columns of whole numbers of which the last is an id. A batch
+    reads only the months that concern it, and in them only the pages near its own values. Once the batches
+    have left `merge_after` small folders, those are merged, so a row is written twice at most.
     """
 
-    def __init__(self, stream: DataFrame, path: str, id_column: str, merge_after: int = 200):
-        self.table = StoredTable(stream.sparkSession, path, Layout("month", spread_by=id_column))
+    def __init__(self, stream: DataFrame, path: str, *sorted_by: str, merge_after: int = 200):
+        self.table = StoredTable(stream.sparkSession, path, Layout("month", sorted_by[:-1], sorted_by[-1]))
         self.table.create_if_missing(stream.schema)
         self._merge_after = merge_after
 
-    def read(self, months: Collection[Period]) -> DataFrame:
-        return self.table.read(months)
+    def read(self, months: Collection[Period], **near: DataFrame) -> DataFrame:
+        """The rows of some months. Each keyword names a column, and gives rows that hold all its wanted values."""
+        rows = self.table.read(months)
+        for column, wanted in near.items() if rows.inputFiles() else ():
+            rows = rows.where(near_values_of(wanted, column))
+        return rows
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, unless an earlier attempt at it has done so, and return its rows as stored."""

@@ -2,7 +2,7 @@
 
 A copy of a sale can come at any later time, so every id must be remembered. That is too much for
 executor state, but a copy has the time of its original. So the ids are kept in a ledger partitioned by
-the month of the sale, and a batch looks only at the months that it has rows for.
+the month of the sale, and a batch looks only at the stretches of ids that it has rows in.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +48,9 @@ def stream_processor_hourly(
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = checkpoint(drop_copies(batch, _ID).where("month IS NOT NULL"))
         if not ledger.table.is_empty():
-            fresh = checkpoint(fresh.join(ledger.read(periods_in(fresh, "month")), _ID, "left_anti"))
+            # The ledger is first cut down to the batch's ids, so that a small batch never has it shuffled.
+            seen = ledger.read(periods_in(fresh, "month"), card_transaction_id=fresh).join(fresh, _ID, "left_semi")
+            fresh = checkpoint(fresh.join(seen, _ID, "left_anti"))
         # The totals go first. Once the ledger has the ids, a replay no longer finds these sales fresh.
         if lacks_batch(hourly, batch_id):
             upsert(hourly, _add_up(fresh), _HOUR, combine=_add_up, batch=batch_id)

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Iterator
 from datetime import datetime
-from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,9 +40,8 @@ class Warehouse:
         """A model as computed from its inputs, even if a stored copy of it has been set."""
         model = MODELS[name]
         self.open_together(model.inputs)
-        offered = {"spark": self.spark, "as_of": self.as_of, "settings": self.settings}
-        options = {key: value for key, value in offered.items() if key in signature(model.build).parameters}
-        return model.build(*[self[needed] for needed in model.inputs], **options)
+        inputs = [self[needed] for needed in model.inputs]
+        return model.apply(inputs, spark=self.spark, as_of=self.as_of, settings=self.settings)
 
     def open_together(self, names: Iterable[str]) -> None:
         """Open at once all the raw tables that the named sources and models still need."""
