@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.corpus import text_bytes
 from tillmark.llm.hashing import MULTIPLIER, code_points, word_hashes
+from tillmark.llm.sampling import bounded_sample
 from tillmark.llm.tasks import Batches, per_text, ship_library
 from tillmark.storage.workspace import Scratch
 
@@ -132,7 +133,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     texts = docs.select("doc_id", text_bytes().alias("text"))
     known = labels.select("doc_id", "label").where("label IN (0, 1)").join(texts, "doc_id", "left_semi")
     each_once = known.groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
-    chosen = each_once.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = bounded_sample(each_once, "doc_id", max_examples)
     return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 

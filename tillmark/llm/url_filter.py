@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.boosting import BoostedTrees, Boosting, fit_trees
 from tillmark.llm.corpus import quoted
+from tillmark.llm.sampling import bounded_sample
 from tillmark.operators.frames import literal_frame
 from tillmark.storage.workspace import Scratch
 
@@ -102,10 +103,9 @@ def train_url_model(labelled: DataFrame, max_examples: int = 20_000, boosting: B
     Rows with a null in either column are ignored, and repeated rows count once. Without examples
     the model scores 0.5, which allows.
     """
-    usable = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna().distinct()
-    sample = usable.orderBy(F.xxhash64("url"), "url", "label").limit(max_examples)
+    usable = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna()
     with Scratch() as scratch:
-        described = scratch.store(describe_urls(sample))
+        described = scratch.store(describe_urls(bounded_sample(usable, "url", max_examples)))
         pairs = ", ".join(f"'{kind}', {kind}" for kind in _SUFFIXES)
         endings = described.selectExpr("label", f"stack({len(_SUFFIXES)}, {pairs}) AS (kind, suffix)")
         shares = endings.groupBy("kind", "suffix").agg(F.avg("label"), F.count("*").alias("examples"))
