@@ -58,5 +58,6 @@ def test_odd_rows_and_an_empty_table(spark):
         *[(doc_id, 0, 0, None) for doc_id in (1, 2, 3)],
         *[(4, 0, 10, 10), (5, 0, 10, 10), (5, 10, 10, 10), (5, 20, 3, 3), (6, 0, 3, 3), (6, 0, 3, 3)],
     ]
-    assert rows(result.where("n_tokens > 0"), "batch_id", "slot") == [(0, n) for n in range(4)] + [(1, 0), (1, 1), (2, 0)]
+    places = [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0), (1, 1), (2, 0)]
+    assert rows(result.where("n_tokens > 0"), "batch_id", "slot") == places
     assert rows(pack_batches(counted(spark, [])), "batch_id") == []

@@ -1,7 +1,7 @@
-import hashlib
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -61,7 +61,7 @@ def test_against_a_count_of_every_window(spark, as_if_large, length, part_runs):
 def test_the_job_against_a_count_of_every_window(spark, sample):
     texts = sample_texts(sample)
     assert rows(repeated_passages(spark, sample)) == sorted(
-        (doc_id, len(text.encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(b"".join(kept)).hexdigest())
+        (doc_id, len(text.encode()), sum(b - a for a, b in spans), len(spans), sha256(b"".join(kept)).hexdigest())
         for (doc_id, text), (spans, kept) in zip(texts.items(), count_every_window(texts.values(), 400))
     )
 

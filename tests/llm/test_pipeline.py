@@ -41,7 +41,8 @@ def source(spark, tmp_path):
 def test_each_stage_removes_its_planted_cases_and_leaves_clean_documents_alone(spark, source):
     docs = original = read_table(spark, source, "documents")
     expected = CLEAN | PLANTED | {None: CLEAN[3]}
-    changes = [{}, {100: None, 102: prose(102, 200)}, {103: None}, {104: f"{prose(104, 200)}(", 105: f"{prose(105, 200)}["}]
+    without_passage = {doc_id: PLANTED[doc_id].removesuffix(PASSAGE) for doc_id in (104, 105)}
+    changes = [{}, {100: None, 102: prose(102, 200)}, {103: None}, without_passage]
     for (name, stage), changed in zip(corpus_pipeline.STAGES, changes):
         docs = materialize(stage(spark, docs, source))
         expected = {doc_id: text for doc_id, text in (expected | changed).items() if text}

@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-They read the columns `doc_id` and `text`, and share these rules:
+They read the columns `doc_id`, an integer, and `text`, and share these rules:
 
 - A null text is an empty text, and every text is processed whole, however long.
 - An empty table gives an empty table with the usual columns.

@@ -92,9 +92,9 @@ def ship_library(context: SparkContext) -> None:
         for module in package.rglob("*.py"):
             bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     spark = SparkSession.active()
-    folder = new_folder(spark, "library")
-    Folder(spark, folder).publish("tillmark-library.zip", archive.getvalue())
-    context.addPyFile(f"{folder}/tillmark-library.zip")
+    folder = Folder(spark, new_folder(spark, "library"))
+    folder.publish("tillmark-library.zip", archive.getvalue())
+    context.addPyFile(f"{folder.address()}/tillmark-library.zip")
 
 
 def _portions(texts: pa.Array) -> list[slice]:
