@@ -54,13 +54,22 @@ class Corpus:
         """`(doc_id, text)` of the documents that are compared, without nulls."""
         return self.rows.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
+    def texts_of(self, wanted: DataFrame) -> DataFrame:
+        """The rows of `wanted`, at most one per `doc_id`, each with its `text`."""
+        return self.texts.join(_never_broadcast(wanted), "doc_id")
+
     def annotate(self, notes: DataFrame, outcome: Callable[[Column], Column]) -> DataFrame:
         """Every row, with the fields of the struct `outcome(note)` as columns.
 
         `notes` has at most one row per `doc_id`. `note` is that row as a struct, or null.
         """
         unused = "_" * (max(map(len, self.rows.columns)) + 1)
-        joined = self.rows.join(notes.select("doc_id", F.struct("*").alias(unused)), "doc_id", "left")
+        joined = self.rows.join(_never_broadcast(notes.select("doc_id", F.struct("*").alias(unused))), "doc_id", "left")
         judged = joined.withColumn(unused, outcome(F.col(unused)))
         fields = judged.schema[unused].dataType.names
         return judged.withColumns({field: F.col(unused)[field] for field in fields}).drop(unused)
+
+
+def _never_broadcast(per_document: DataFrame) -> DataFrame:
+    """Such a table grows with the corpus, and takes many times the size of its files, by which Spark would judge it."""
+    return per_document.hint("merge")

@@ -37,7 +37,7 @@ def mark_exact_copies(docs: DataFrame, content_hash: Callable[[Column], Column]
     with Scratch() as scratch:
         hashes = scratch.store(corpus.texts.select("doc_id", content_hash(normalised_text()).alias("hash")))
         suspects = with_totals(hashes, ["hash"], ["doc_id"], "holders > 1", holders=F.count("*"))
-        contents = corpus.texts.join(suspects, "doc_id").select("doc_id", "hash", normalised_text().alias("content"))
+        contents = corpus.texts_of(suspects).select("doc_id", "hash", normalised_text().alias("content"))
         copies = with_totals(
             scratch.store(contents), ["hash", "content"], ["doc_id"], keep_id=F.min("doc_id"), group_size=F.count("*")
         )

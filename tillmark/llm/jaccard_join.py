@@ -56,7 +56,7 @@ def group_similar_documents(
         canopies = scratch.store(_with_blocks(scratch.store(_canopies(shared)), block_sets))
 
         encode = per_text(lambda texts: [scheme.shingles(text).tobytes() for text in texts], "binary")
-        candidates = corpus.texts.join(canopies, "doc_id", "left_semi")
+        candidates = corpus.texts_of(canopies.select("doc_id").distinct())
         sets = scratch.store(candidates.select("doc_id", encode(text_bytes()).alias("shingles")))
         labels = connected_components(_links(_dealt_twice(canopies), sets, scheme))
 

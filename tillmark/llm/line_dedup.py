@@ -45,7 +45,7 @@ def remove_repeated_lines(
     with Scratch() as scratch:
         firsts = scratch.store(_first_occurrences(corpus.texts, max_edits, min_chars))
         contested = scratch.store(_contested_segments(firsts))
-        entries = scratch.store(_with_lines(contested, corpus.texts))
+        entries = scratch.store(_with_lines(contested, corpus))
         near = _near_repeats(entries, max_edits, block_lines)
         flagged = firsts.select(*_PLACE, F.lit(False).alias("near")).union(near.withColumn("near", F.lit(True)))
         notes = flagged.groupBy("doc_id").agg(
@@ -111,12 +111,12 @@ def _contested_segments(firsts: DataFrame) -> DataFrame:
     return met.drop("listed")
 
 
-def _with_lines(contested: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_lines(contested: DataFrame, corpus: Corpus) -> DataFrame:
     """Fetch the line behind each key, splitting each document once."""
     wanted = contested.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("keys"))
     fetched = let(_lines(), lambda lines: F.transform("keys", lambda key: key.withField("line", lines[key["line_no"]])))
     sketch = F.when(F.col("crowd") >= _SKETCH_FROM, pair_parities(F.col("line"))).otherwise(0)
-    entries = texts.join(wanted, "doc_id").select(F.inline(fetched))
+    entries = corpus.texts_of(wanted).select(F.inline(fetched))
     return entries.withColumns({"length": F.length("line"), "sketch": sketch})
 
 

@@ -53,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, part_runs: i
     with Scratch() as scratch:
         parsed = map_texts(corpus.texts, partial(_parse, parser, sieve), sieve.schema)
         runs = scratch.store(_with_copies(scratch.store(sieve.repeated(parsed))))
-        excerpts = _excerpts(_contested(runs, part_runs), corpus.texts, min_bytes)
+        excerpts = _excerpts(_contested(runs, part_runs), corpus, min_bytes)
         results = scratch.store(map_groups(excerpts, partial(_sort, parser, sieve), f"{sieve.schema}, settled boolean"))
 
         in_parts = results.where("settled").select(F.inline(F.arrays_zip(*_RUN)))
@@ -85,7 +85,7 @@ def _contested(runs: DataFrame, part_runs: int) -> DataFrame:
     return rivals.select(F.xxhash64("key", F.pmod("content", parts)).alias("part"), (parts > 1).alias("split"), *_RUN)
 
 
-def _excerpts(contested: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
+def _excerpts(contested: DataFrame, corpus: Corpus, min_bytes: int) -> DataFrame:
     """`(part, split, doc_id, first, excerpt)`: each run with the bytes that its windows cover."""
 
     def cut(text: Column, run: Column) -> Column:
@@ -94,7 +94,7 @@ def _excerpts(contested: DataFrame, texts: DataFrame, min_bytes: int) -> DataFra
 
     wanted = contested.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("runs"))
     excerpts = let(text_bytes(), lambda text: F.transform("runs", lambda run: cut(text, run)))
-    return texts.join(wanted, "doc_id").select(F.inline(excerpts))
+    return corpus.texts_of(wanted).select(F.inline(excerpts))
 
 
 def _sort(parser: PrefixFreeParser, sieve: Sieve, parts: Iterable[list[tuple]]) -> Batches:
