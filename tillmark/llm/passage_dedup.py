@@ -33,7 +33,7 @@ _RUN = ["doc_id", "first", "last"]
 _RUNS_PER_SORT = 256
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, part_runs: int = 512) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, part_runs: int = 256) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` bytes which also starts somewhere else.
 
     Texts are taken as UTF-8. The other place may be in the same document and may overlap, but no string
