@@ -14,7 +14,7 @@ from tillmark.operators.frames import literal_frame
 from tillmark.operators.graph import connected_components, nearest_origins, trace_roots
 from tillmark.operators.histories import with_history
 from tillmark.operators.intervals import precedence_timeline
-from tillmark.operators.joins import attach, with_totals
+from tillmark.operators.joins import attach, attach_salted, with_totals
 from tillmark.operators.markov import expected_visits
 from tillmark.operators.medians import counts_and_median
 from tillmark.operators.ordered import as_of_lookup, greatest, row_count, scan_in_order, total
@@ -224,3 +224,11 @@ def test_histories_equal_a_walk_through_the_earlier_events(spark):
             since = next((each.time for each in earlier if each[habit] == row[habit]), None)
             expected = [len(values), len(set(values)), values.count(row[habit]), since]
             assert [row[f"{habit}_{name}"] for name in ("events", "values", "uses", "since")] == expected
+
+
+def test_a_salted_join_equals_a_plain_one(spark):
+    events = spark.range(3000).selectExpr("if(id % 3 = 0, 0, nullif(id % 50, 7)) AS key", "id")
+    names = spark.range(40).selectExpr("nullif(id, 7) AS key", "string(id) AS name")
+    some = events.where("id % 2 = 0")
+    salted = attach_salted(some, names, ["key"], ["id"], "left", among=events)
+    assert rows(salted) == rows(attach(some, names, ["key"], "left"))

@@ -11,6 +11,7 @@ from tillmark.functions.scales import log_odds, log_size
 from tillmark.learning import binary
 from tillmark.learning.store import ModelStore
 from tillmark.marts.dimensions import org_links
+from tillmark.operators.joins import attach_salted
 from tillmark.sources.reader import Source
 from tillmark.storage.workspace import materialize, resolve_target
 from tillmark.warehouse import Warehouse
@@ -55,19 +56,17 @@ def dispute_examples(warehouse: Warehouse) -> DataFrame:
     Risk and size are taken in steps, so the distinct examples are bounded however many sales there are.
     """
     sales = facts.approved_sales(warehouse, "org_id", "created_at", "amount_usd", "risk_score", *_CARD_TRAITS)
-    return (
-        facts.with_dispute_flag(warehouse, sales.where("created_at IS NOT NULL"))
-        .join(org_links(warehouse["organizations"]), "org_id", "left")
-        .select(
-            "card_transaction_id",
-            "created_at",
-            "risk_score",
-            "disputed",
-            *_CARD_TRAITS,
-            F.col("industry_id").cast("string").alias("industry"),
-            F.round(log_odds("risk_score"), 1).alias("risk"),
-            F.col("risk_score").isNull().cast("double").alias("is_unscored"),
-            F.rint(log_size("amount_usd")).alias("size"),
-            (F.col("amount_usd") < _TINY_SALE).cast("double").alias("is_tiny"),
-        )
+    labelled = facts.with_dispute_flag(warehouse, sales.where("created_at IS NOT NULL"))
+    orgs, feed = org_links(warehouse["organizations"]), warehouse["stg_card_transactions"]
+    return attach_salted(labelled, orgs, ["org_id"], ["card_transaction_id"], "left", among=feed).select(
+        "card_transaction_id",
+        "created_at",
+        "risk_score",
+        "disputed",
+        *_CARD_TRAITS,
+        F.col("industry_id").cast("string").alias("industry"),
+        F.round(log_odds("risk_score"), 1).alias("risk"),
+        F.col("risk_score").isNull().cast("double").alias("is_unscored"),
+        F.rint(log_size("amount_usd")).alias("size"),
+        (F.col("amount_usd") < _TINY_SALE).cast("double").alias("is_tiny"),
     )

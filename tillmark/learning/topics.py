@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.text import phrases, words
 from tillmark.operators.frames import union_all
-from tillmark.operators.joins import attach
+from tillmark.operators.joins import attach, attach_salted
 from tillmark.operators.series import trailing_days
 from tillmark.sources.reader import Source
 from tillmark.storage.workspace import checkpoint, materialize
@@ -106,7 +106,8 @@ def assign_topics(tickets: DataFrame, topics: DataFrame) -> DataFrame:
         "phrase",
         "home_area",
     )
-    best = attach(mentions, topics, ["phrase"]).groupBy("ticket_id").agg(F.max(merit).alias("best"))
+    candidates = attach_salted(mentions, topics, ["phrase"], ["ticket_id"])
+    best = candidates.groupBy("ticket_id").agg(F.max(merit).alias("best"))
     return tickets.join(best, "ticket_id", "left").withColumns(
         {"feature_area": F.coalesce("best.home_area", "area"), "topic": F.col("best.phrase")}
     )

@@ -3,13 +3,16 @@
 Each pass is stored in the shared folder, so plans stay short and a lost executor costs at most one
 pass. Only the answer outlasts a loop. Every loop runs until its answer is final; none has a limit
 on depth.
+
+The joins that meet a hub are salted. Adaptive execution cannot stand in for that here: it splits a hot
+key by the tasks that wrote it, and after one pass a single task has written all of a hub's rows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.frames import union_all
-from tillmark.operators.joins import attach
+from tillmark.operators.joins import attach_salted
 from tillmark.storage.workspace import Scratch
 
 
@@ -37,11 +40,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while not edges.isEmpty():
             least = edges.groupBy("node").agg(F.min("parent").alias("parent"))
             roots = _trace_roots(least, scratch).select("node", "root")
-            labels = _replace_by_root(labels, "component", roots).unionByName(roots.toDF("node", "component"))
+            relabelled = _replace_by_root(labels, "component", roots).union(roots)
             # The edges of a large group turn into copies of each other, which must go before the second join.
             between = _replace_by_root(_replace_by_root(edges, "node", roots).distinct(), "parent", roots)
-            earlier, edges = edges, scratch.store(_each_edge_once(between))
-            scratch.release(earlier)
+            earlier = labels, edges
+            labels, edges = scratch.store(relabelled), scratch.store(_each_edge_once(between))
+            scratch.release(*earlier)
         return scratch.keep(labels)
 
 
@@ -62,7 +66,8 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
             entered = unexplored.join(frontier, "member").groupBy("group").agg(F.min("origin").alias("origin"))
             # Visited members and groups are dropped, so each pass has less to read than the one before.
             unvisited = unexplored.join(frontier, "member", "left_anti")
-            earlier, others = others, scratch.store(attach(unvisited, entered, ["group"], "left"))
+            stepped = attach_salted(unvisited, entered, ["group"], ["member"], "left", among=unexplored)
+            earlier, others = others, scratch.store(stepped)
             scratch.release(earlier)
             reached = others.where("origin IS NOT NULL")
             frontier = scratch.store(reached.groupBy("member").agg(F.min("origin").alias("origin")))
@@ -81,7 +86,7 @@ def _trace_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     while True:
         onward = union_all([pending, *rooted]).toDF("ancestor", "next", "further", "next_rooted")
         jumped = scratch.store(
-            pending.join(onward, "ancestor", "left").selectExpr(
+            attach_salted(pending, onward, ["ancestor"], ["node"], "left").selectExpr(
                 "node",
                 "coalesce(next, ancestor) AS ancestor",
                 "depth + coalesce(further, 0) AS depth",
@@ -103,5 +108,5 @@ def _each_edge_once(edges: DataFrame) -> DataFrame:
 
 
 def _replace_by_root(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    joined = attach(df, roots.toDF(column, "root"), [column], "left")
+    joined = attach_salted(df, roots.toDF(column, "root"), [column], df.drop(column).columns, "left")
     return joined.withColumn(column, F.coalesce("root", column)).drop("root")

@@ -31,9 +31,37 @@ def with_totals(
     join back is salted by the `spread_by` columns. A group's totals are copied only to the salts
     that its rows use, so small groups pay nothing for it. `rows` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-    used = F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts")
-    groups = salted.groupBy(*keys).agg(used, *[total.alias(name) for name, total in totals.items()]).where(having)
+    groups = _salts_in_use(rows, keys, spread_by, *[total.alias(name) for name, total in totals.items()])
+    return _join_on_salts(rows, groups.where(having), keys, spread_by, "inner")
+
+
+def attach_salted(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    among: DataFrame | None = None,
+) -> DataFrame:
+    """`attach`, salted as in `with_totals`, for where a hot key is certain.
+
+    `rows` is read a second time to learn their salts, unless they are all `among` the rows of a cheaper table.
+    """
+    salts = _salts_in_use(rows if among is None else among, keys, spread_by)
+    return _join_on_salts(rows, attach(salts, per_key, keys), keys, spread_by, how)
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
+
+
+def _salts_in_use(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *totals: Column) -> DataFrame:
+    return _salted(rows, spread_by).groupBy(*keys).agg(F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"), *totals)
+
+
+def _join_on_salts(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
     salts = F.expr(f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1)")
     copies = groups.withColumn("_salt", F.explode(salts)).drop("_salts")
-    return attach(salted, copies, [*keys, "_salt"]).drop("_salt")
+    return attach(_salted(rows, spread_by), copies, [*keys, "_salt"], how).drop("_salt")

@@ -9,7 +9,7 @@ from tillmark.functions.conditions import is_true
 from tillmark.functions.dates import elapsed, whole_elapsed
 from tillmark.operators.frames import union_all
 from tillmark.operators.graph import connected_components, trace_roots
-from tillmark.operators.joins import attach
+from tillmark.operators.joins import attach, with_totals
 from tillmark.operators.ordered import greatest, scan_in_order
 from tillmark.sources.reader import Source
 from tillmark.storage.workspace import materialize
@@ -107,15 +107,13 @@ def linked_org_groups(spark: SparkSession, source: Source) -> DataFrame:
         .distinct()
     )
     # Linking a user's orgs to the least of them connects the same groups as linking all pairs would.
-    hubs = acts_for.groupBy("user_id").agg(F.min("org_id").alias("hub"))
-    components = connected_components(attach(acts_for, hubs, ["user_id"]).select("org_id", "hub"))
+    hubs = with_totals(acts_for, ["user_id"], ["org_id"], hub=F.min("org_id"))
+    components = connected_components(hubs.select("org_id", "hub"))
 
     members = materialize(
         orgs.join(components.toDF("org_id", "component"), "org_id", "left").select(
             "org_id", F.coalesce("component", "org_id").alias("group_id"), "is_flagged"
         )
     )
-    groups = members.groupBy("group_id").agg(
-        F.count("*").alias("group_size"), F.count_if("is_flagged").alias("flagged_orgs")
-    )
-    return attach(members.drop("is_flagged"), groups, ["group_id"])
+    totals = {"group_size": F.count("*"), "flagged_orgs": F.count_if("is_flagged")}
+    return with_totals(members, ["group_id"], ["org_id"], **totals).drop("is_flagged")

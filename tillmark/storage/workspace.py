@@ -11,13 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.session import spark_settings
 from tillmark.storage.journal import Folder
 
-_STEP_SETTINGS = {
-    # Nothing reads a step's shuffles once its table is written, so they need not wait for a garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # If a task that is run again deals out its rows differently, all that read its first attempt is run again too.
-    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
-}
+# Nothing reads a step's shuffles once its table is written, so they need not wait for a garbage collection.
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
