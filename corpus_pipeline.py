@@ -37,8 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of 400 bytes that occur more than once, and the documents of which that leaves nothing."""
-    cleaned = remove_repeated_passages(_wrapped(docs), min_bytes=400)
+    """Remove passages of 200 bytes, some fifty tokens, that occur more than once, and the documents left empty."""
+    cleaned = remove_repeated_passages(_wrapped(docs), min_bytes=200)
     return _unwrapped(cleaned.where(~_is_emptied_by("removed_spans")), docs)
 
 
