@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of a folder that holds one `<name>.parquet` file or folder for each."""
-    return spark.read.parquet(f"{source}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def text_or_empty(column: str = "text") -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillmark.llm.corpus import text_bytes
 from tillmark.llm.hashing import MULTIPLIER, code_points, word_hashes
 from tillmark.llm.sampling import bounded_sample
-from tillmark.llm.tasks import Batches, per_text, ship_library
+from tillmark.llm.tasks import Batches, per_text, prepare_for_python
 from tillmark.storage.workspace import Scratch
 
 _LABELS = 2
@@ -98,7 +98,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
     partitioned, and no other column is read.
     """
     spark = docs.sparkSession
-    ship_library(spark.sparkContext)
+    prepare_for_python(spark)
     model = QualityModel.untrained(training)
     with Scratch() as scratch:
         examples = scratch.store(_sample(docs, labels, training.max_examples))

@@ -26,6 +26,8 @@ from tillmark.storage.workspace import new_folder
 
 PORTION_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -36,7 +38,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 def per_text(work: Callable[[list[bytes]], Sequence[Any]], returns: str) -> Callable[[Column], Column]:
     """A column function from UTF-8 texts to one value each. `work` gets a portion of the texts at a time."""
-    ship_library(SparkSession.active().sparkContext)
+    prepare_for_python(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(texts: pa.Array) -> pa.Array:
@@ -47,7 +49,7 @@ def per_text(work: Callable[[list[bytes]], Sequence[Any]], returns: str) -> Call
 
 def per_array(work: Callable[[np.ndarray], Any], returns: str) -> Callable[[Column], Column]:
     """A column function from arrays of numbers to one value each. A null array gives null."""
-    ship_library(SparkSession.active().sparkContext)
+    prepare_for_python(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(arrays: pa.Array) -> pa.Array:
@@ -58,7 +60,7 @@ def per_array(work: Callable[[np.ndarray], Any], returns: str) -> Callable[[Colu
 
 def map_texts(texts: DataFrame, work: Callable[[np.ndarray, list[bytes]], pa.RecordBatch], schema: str) -> DataFrame:
     """The rows that `work` makes of each portion of ids and UTF-8 texts."""
-    ship_library(texts.sparkSession.sparkContext)
+    prepare_for_python(texts.sparkSession)
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
@@ -73,7 +75,7 @@ def map_groups(rows: DataFrame, work: Callable[[Iterable[list[tuple]]], Batches]
 
     It is for very many groups of bounded size, for which `applyInArrow` would pay a call each.
     """
-    ship_library(rows.sparkSession.sparkContext)
+    prepare_for_python(rows.sparkSession)
 
     def run(batches: Batches) -> Batches:
         stream = (row for batch in batches for row in zip(*batch.to_pydict().values()))
@@ -83,8 +85,15 @@ def map_groups(rows: DataFrame, work: Callable[[Iterable[list[tuple]]], Batches]
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
 
 
+def prepare_for_python(spark: SparkSession) -> None:
+    """Ship this package to the executors, and keep Arrow batches small unless the session sets their size."""
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * PORTION_BYTES)
+
+
 @lru_cache(maxsize=1)
-def ship_library(context: SparkContext) -> None:
+def _ship_library(context: SparkContext) -> None:
     """Let executors import this package without having it installed."""
     package = Path(tillmark.__file__).parent
     archive = io.BytesIO()
