@@ -1,10 +1,11 @@
 import random
+from string import ascii_lowercase
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import keyed, rows
+from tests.helpers import keyed, rows, rows_moved
 from tests.llm.helpers import assert_carried, documents, edited, prose, with_clashing_columns
 from tillmark.llm.edit_distance import PAIRS_PER_EDIT, pair_parities, within_edits
 from tillmark.llm.line_dedup import remove_repeated_lines
@@ -69,3 +70,15 @@ def test_odd_rows(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert rows(remove_repeated_lines(documents(spark, [])), "n_lines") == []
+
+
+def test_the_work_follows_the_number_of_lines_that_fill_in_one_template(spark):
+    def shuffled_rows(count):
+        rng, opening = random.Random(count), "This page was put together from our archive for the visitor "
+        lines = [opening + "".join(rng.choices(ascii_lowercase, k=24)) for _ in range(count)]
+        docs, near = documents(spark, [*lines, lines[0] + "!"]), []
+        moved = rows_moved(spark, lambda: near.extend(rows(remove_repeated_lines(docs).where("n_near > 0"), "doc_id")))
+        assert near == [(count,)]
+        return moved.shuffled
+
+    assert shuffled_rows(8000) < 5 * shuffled_rows(2000)

@@ -36,17 +36,20 @@ def remove_repeated_lines(
     document, and rows without an id lose nothing. An empty table stays empty, and columns with
     the names of results are replaced.
 
-    Copies of a line collapse before the first shuffle. The different lines under one segment are dealt
-    into blocks of about `block_lines`, which meet in separate tasks; no pair is ever written out.
+    Copies of a line collapse before the first shuffle. A segment with more than `block_lines` different
+    lines is split by a second exact key. What is crowded even then is dealt into blocks of that size, which
+    meet in separate tasks; no pair is ever written out.
     """
     if min_chars < _band_width(max_edits) + max_edits:
         raise ValueError(f"lines of {min_chars} characters are too short to be cut for {max_edits} edits")
     corpus = Corpus.of(docs)
     with Scratch() as scratch:
         firsts = scratch.store(_first_occurrences(corpus.texts, max_edits, min_chars))
-        contested = scratch.store(_contested_segments(firsts))
+        contested = scratch.store(_contested(firsts.select(*_PLACE, F.inline("segments"))))
         entries = scratch.store(_with_lines(contested, corpus))
-        near = _near_repeats(entries, max_edits, block_lines)
+        is_crowded = F.col("crowd") > block_lines
+        split = _split_by_alphabet(entries.where(is_crowded), max_edits, scratch)
+        near = _near_repeats(entries.where(~is_crowded).unionByName(split), max_edits, block_lines)
         flagged = firsts.select(*_PLACE, F.lit(False).alias("near")).union(near.withColumn("near", F.lit(True)))
         notes = flagged.groupBy("doc_id").agg(
             F.collect_list(F.when(~F.col("near"), F.col("line_no"))).alias("first"),
@@ -104,9 +107,8 @@ def _segments(line: Column, length: Column, max_edits: int) -> Column:
     return F.flatten(F.transform(bands, keys_in))
 
 
-def _contested_segments(firsts: DataFrame) -> DataFrame:
+def _contested(keys: DataFrame) -> DataFrame:
     """The keys under which a probe meets an indexed line, with the `crowd` of lines under each."""
-    keys = firsts.select(*_PLACE, F.inline("segments"))
     met = with_totals(keys, ["segment"], _PLACE, "crowd > 1 AND listed", crowd=F.count("*"), listed=F.max("indexed"))
     return met.drop("listed")
 
@@ -120,6 +122,24 @@ def _with_lines(contested: DataFrame, corpus: Corpus) -> DataFrame:
     return entries.withColumns({"length": F.length("line"), "sketch": sketch})
 
 
+def _split_by_alphabet(crowded: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
+    """Part the lines of a template, which share a segment, wherever it is that they differ.
+
+    An edit touches at most two characters. If the alphabet is dealt into more than twice as many
+    classes as there may be edits, lines that match are therefore equal in the characters of some class.
+    """
+    classes = 2 * max_edits + 1
+
+    def keys(chars: Column) -> Column:
+        def key(number: Column) -> Column:
+            return F.xxhash64("segment", number, F.filter(chars, lambda char: char % classes == number))
+
+        return F.transform(F.lit(list(range(classes))), key)
+
+    finer = let(F.transform(F.split("line", ""), lambda char: F.ascii(char)), keys)
+    return scratch.store(_contested(scratch.store(crowded.drop("crowd").withColumn("segment", F.explode(finer)))))
+
+
 def _near_repeats(entries: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
     """The places of the lines that lie within `max_edits` of an earlier one, each at least once."""
     blocks = F.ceil(F.col("crowd") / block_lines)
