@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import at, keyed, rows
 from tillmark.billing.balances import billing_month_end_close, receivables_aging
+from tillmark.billing.cash_flow import cash_flow_outlook, settlement_curves
 from tillmark.billing.reconciliation import payment_application_reconciliation
 from tillmark.billing.settlement import chargebacks_in_usd, merchant_payout_ledger
 
@@ -112,3 +113,31 @@ def test_each_disagreement_between_payments_and_books_gets_its_finding(spark, ta
     expected = {id_: finding for id_, (finding, _, _) in enumerate(cases, 1)} | {99: "unknown_payment"}
     assert keyed(result, "payment_id", "finding") == expected
     assert rows(result.where("payment_id = 1"), "application_count", "applied_amount") == [(2, pytest.approx(0.3))]
+
+
+def test_the_outlook_puts_arrears_in_the_first_week_and_carries_the_net_forward(spark, tables):
+    due = [("2026-01-01", 1.0), ("2026-07-06", 2.0), ("2026-07-07", 4.0), ("2026-07-14", 8.0), (None, 16.0)]
+    document = {"currency_code": "EUR", "issued_on": day("2026-01-01")}
+    documents = [document | {"due_on": on and day(on), "amount": amount} for on, amount in due]
+    folder = tables(
+        bills=[{"id": id_, "organization_id": 1, "status": "approved"} for id_ in (1, 2)],
+        invoices=[{"id": id_, "organization_id": 1, "status": "sent"} for id_ in (3, 4, 5, 6)],
+        billing_documents=[*documents, documents[2] | {"currency_code": "CHF"}],
+        fx_rates=RATES,
+    )
+    assert rows(cash_flow_outlook(spark, folder, weeks=2)) == [
+        (1, day("2026-06-30"), 0.0, 9.0, 0, -9.0),
+        (1, day("2026-07-07"), 12.0, 0.0, 1, 3.0),
+    ]
+
+
+def test_a_curve_counts_no_overpayment_and_ends_at_the_age_that_its_whole_month_has_reached(spark, tables):
+    paid = [(1, 50.0, "2026-05-15"), (2, 5.0, "2026-05-16"), (2, 25.0, "2026-06-29"), (2, -30.0, "2026-06-30")]
+    document = {"currency_code": "USD", "issued_on": day("2026-04-30")}
+    folder = tables(
+        invoices=[{"organization_id": 1}] * 2,
+        billing_documents=[document | {"amount": amount} for amount in (10.0, 30.0)],
+        billing_payments=[{"document_id": id_, "amount": amount, "paid_on": day(on)} for id_, amount, on in paid],
+    )
+    curve = rows(settlement_curves(spark, folder), "days_after", "settled_count", "paid_share")
+    assert curve == [(15, 1, 0.25), (30, 1, 0.375), (45, 1, 0.375), (60, 2, 1.0)]

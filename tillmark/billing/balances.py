@@ -5,11 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmark.billing.documents import PAYABLE, applications, billing_documents
+from tillmark.billing.documents import applications, booked_documents, open_documents
 from tillmark.billing.rates import DailyRates
 from tillmark.config import DEFAULT_AS_OF
-from tillmark.functions.amounts import difference, exact_sum, exact_sum_over, sum_or_zero, without_dust
-from tillmark.functions.conditions import is_among
+from tillmark.functions.amounts import exact_sum, exact_sum_over, sum_or_zero, without_dust
 from tillmark.functions.dates import in_utc, month_starts, period_start
 from tillmark.operators.frames import union_all
 from tillmark.operators.joins import attach
@@ -17,16 +16,9 @@ from tillmark.sources.reader import Source, open_sources
 from tillmark.storage.tables import Layout, StoredTable
 from tillmark.storage.workspace import resolve_target
 
-# The statuses of documents that still await payment, and of those that never entered the books.
-OPEN_BILL_STATUSES = ("received", "pending_approval", "pending", "approved", "scheduled", "disputed")
-OPEN_INVOICE_STATUSES = ("sent", "viewed", "overdue", "partially_paid")
-UNBOOKED_STATUSES = ("draft", "voided", "canceled", "rejected")
-
 # Each bucket with the most days overdue that it holds.
 AGE_BUCKETS = {"current": 0, "1-30": 30, "31-60": 60, "61-90": 90}
 
-HALF_A_CENT = 0.005
-
 _ACCOUNT = ["org_id", "side"]
 _SUBACCOUNT = [*_ACCOUNT, "currency_code"]
 
@@ -38,17 +30,8 @@ def receivables_aging(spark: SparkSession, source: Source, as_of: datetime = DEF
     nothing to `balance_usd`, and shows in `unconverted_count`.
     """
     sources, today = open_sources(spark, source), in_utc(as_of).date()
-    paid = applications(sources, where=f"paid_on < DATE '{today}'").groupBy("document_id")
-    status = F.col("status")
-    awaits_payment = F.when(F.col("side") == PAYABLE, status.isin(*OPEN_BILL_STATUSES)).otherwise(
-        status.isin(*OPEN_INVOICE_STATUSES)
-    )
     per_currency = (
-        billing_documents(sources)
-        .where(awaits_payment & (F.col("issued_on") < today))
-        .join(paid.agg(exact_sum("applied").alias("paid")), "document_id", "left")
-        .withColumn("balance", difference("amount", F.zeroifnull("paid")))
-        .where(F.col("balance") > HALF_A_CENT)
+        open_documents(sources, today)
         .groupBy(*_SUBACCOUNT, _age_bucket(F.date_diff(F.lit(today), "due_on")).alias("bucket"))
         .agg(F.count("*").alias("documents"), exact_sum("balance").alias("balance"))
     )
@@ -72,8 +55,7 @@ def billing_month_end_close(
     """
     sources, today = open_sources(spark, source), in_utc(as_of).date()
     rates = DailyRates(sources.read_table("fx_rates"))
-    booked = billing_documents(sources).where(~is_among("status", UNBOOKED_STATUSES) & (F.col("issued_on") < today))
-    documents = rates.added_to(booked, F.col("issued_on")).dropna(subset=["org_id", "amount", "rate"])
+    documents = booked_documents(sources, rates, today)
     payments = attach(applications(sources, "paid_on", where=f"paid_on < DATE '{today}'"), documents, ["document_id"])
     movements = union_all(
         [

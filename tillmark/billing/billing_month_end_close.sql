@@ -1,13 +1,8 @@
-WITH kept AS (
-    SELECT sided_documents.*
-    FROM sided_documents JOIN rate_periods ON code = currency_code AND issued_on >= since AND issued_on < until
-    WHERE issued_on < DATE '2026-06-30' AND org_id IS NOT NULL AND amount IS NOT NULL
-        AND ifnull(status, '') NOT IN ('draft', 'voided', 'canceled', 'rejected')
-), moved AS (
-    SELECT org_id, side, currency_code, issued_on AS day, amount AS issued, 0 AS paid FROM kept
+WITH moved AS (
+    SELECT org_id, side, currency_code, issued_on AS day, amount AS issued, 0 AS paid FROM documents_in_books
     UNION ALL
     SELECT org_id, side, currency_code, greatest(paid_on, issued_on), 0, ifnull(applied.amount, 0)
-    FROM (SELECT DISTINCT * FROM billing_payments) AS applied JOIN kept USING (document_id)
+    FROM (SELECT DISTINCT * FROM billing_payments) AS applied JOIN documents_in_books USING (document_id)
     WHERE paid_on < DATE '2026-06-30'
 ), carried AS (
     SELECT *, unnest(range(date_trunc('month', day), DATE '2026-06-30', INTERVAL 1 MONTH))::DATE AS close_month

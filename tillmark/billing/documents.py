@@ -1,8 +1,13 @@
 """Bills, invoices and the amounts applied to them, each counted once."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.billing.rates import DailyRates
+from tillmark.functions.amounts import difference, exact_sum
+from tillmark.functions.conditions import is_among
 from tillmark.operators.frames import union_all
 from tillmark.operators.picks import drop_copies
 from tillmark.sources.reader import Sources
@@ -12,6 +17,13 @@ PAYABLE, RECEIVABLE = "payable", "receivable"
 # An org owes its bills and is owed its invoices.
 _SIDES = {"bills": PAYABLE, "invoices": RECEIVABLE}
 
+# The statuses of documents that still await payment, and of those that never entered the books.
+OPEN_BILL_STATUSES = ("received", "pending_approval", "pending", "approved", "scheduled", "disputed")
+OPEN_INVOICE_STATUSES = ("sent", "viewed", "overdue", "partially_paid")
+UNBOOKED_STATUSES = ("draft", "voided", "canceled", "rejected")
+
+HALF_A_CENT = 0.005
+
 
 def billing_documents(sources: Sources) -> DataFrame:
     """Each `document_id` with its `org_id`, `side`, `status`, `currency_code`, `amount`, `issued_on` and `due_on`."""
@@ -24,3 +36,28 @@ def applications(sources: Sources, *columns: str, where: str) -> DataFrame:
     """The `applied` amount and the `document_id` of each application that satisfies `where`."""
     rows = sources.read_table("billing_payments").where(where)
     return drop_copies(rows.selectExpr("id", "document_id", "amount AS applied", *columns), "id").drop("id")
+
+
+def open_documents(sources: Sources, today: date) -> DataFrame:
+    """The documents that await payment, each with the `balance` that is left of it as the day begins."""
+    paid = applications(sources, where=f"paid_on < DATE '{today}'").groupBy("document_id")
+    status = F.col("status")
+    awaits_payment = F.when(F.col("side") == PAYABLE, status.isin(*OPEN_BILL_STATUSES)).otherwise(
+        status.isin(*OPEN_INVOICE_STATUSES)
+    )
+    return (
+        billing_documents(sources)
+        .where(awaits_payment & (F.col("issued_on") < today))
+        .join(paid.agg(exact_sum("applied").alias("paid")), "document_id", "left")
+        .withColumn("balance", difference("amount", F.zeroifnull("paid")))
+        .where(F.col("balance") > HALF_A_CENT)
+    )
+
+
+def booked_documents(sources: Sources, rates: DailyRates, today: date) -> DataFrame:
+    """The documents in the books as the day begins, with the `rate` of their day of issue.
+
+    Those without an org, an amount or such a rate are left out.
+    """
+    booked = billing_documents(sources).where(~is_among("status", UNBOOKED_STATUSES) & (F.col("issued_on") < today))
+    return rates.added_to(booked, F.col("issued_on")).dropna(subset=["org_id", "amount", "rate"])

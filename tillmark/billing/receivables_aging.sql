@@ -1,18 +1,7 @@
-WITH paid AS (
-    SELECT document_id, sum(exact(amount)) AS so_far
-    FROM (SELECT DISTINCT * FROM billing_payments) WHERE paid_on < DATE '2026-06-30' GROUP BY ALL
-), owing AS (
-    SELECT *, exact(amount) - ifnull(so_far, 0) AS balance, DATE '2026-06-30' - due_on AS late
-    FROM sided_documents LEFT JOIN paid USING (document_id)
-    WHERE issued_on < DATE '2026-06-30' AND balance > 0.005 AND if(side = 'payable',
-        status IN ('received', 'pending_approval', 'pending', 'approved', 'scheduled', 'disputed'),
-        status IN ('sent', 'viewed', 'overdue', 'partially_paid'))
-)
 SELECT org_id, side,
     CASE WHEN late > 90 THEN 'over_90' WHEN late > 60 THEN '61-90' WHEN late > 30 THEN '31-60'
         WHEN late > 0 THEN '1-30' WHEN late <= 0 THEN 'current' ELSE 'undated' END AS bucket,
     count(*) AS document_count, ifnull(sum(balance * rate), 0) AS balance_usd,
     count(*) - count(rate) AS unconverted_count
-FROM owing
-LEFT JOIN rate_periods ON code = currency_code AND since <= DATE '2026-06-30' AND until > DATE '2026-06-30'
+FROM owing_documents
 GROUP BY ALL

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark import facts
-from tillmark.billing.balances import HALF_A_CENT
-from tillmark.billing.documents import PAYABLE, applications, billing_documents
+from tillmark.billing.documents import HALF_A_CENT, PAYABLE, applications, billing_documents
 from tillmark.functions.amounts import difference, sum_or_zero
 from tillmark.functions.conditions import is_true
 from tillmark.operators.joins import attach
