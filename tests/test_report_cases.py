@@ -5,14 +5,38 @@ from datetime import date
 import pytest
 
 from tests.helpers import at, rows
+from tillmark.metrics.dashboards import metrics_interchange, metrics_org, metrics_support
+from tillmark.plans.exports import export_chargebacks
+from tillmark.quality.audits import orphan_reference_audit, unreadable_value_audit
+from tillmark.quality.findings import check_accepted_values, check_not_null, check_unique, quality_report_staging
 from tillmark.quality.freshness import feed_freshness
+from tillmark.reports.finance.card_volume import holiday_volume_lift, processor_daily_volume
+from tillmark.reports.finance.merchants import merchant_volume_concentration, org_unit_economics
 from tillmark.reports.finance.payments import payment_reversals
 from tillmark.reports.growth.activation import kyc_step_dropoff
 from tillmark.reports.growth.payback import campaign_payback
-from tillmark.reports.growth.retention import churn_survival_curves
-from tillmark.reports.revenue.health import health_band_history, health_band_transitions
-from tillmark.reports.risk.chargebacks import chargeback_vintage_curves, risk_threshold_tradeoff
-from tillmark.reports.support.tickets import release_incident_impact, support_backlog_daily
+from tillmark.reports.growth.retention import churn_survival_curves, payment_cohort_retention
+from tillmark.reports.revenue.health import (
+    churn_score_calibration,
+    health_band_history,
+    health_band_transitions,
+    pre_churn_login_trend,
+)
+from tillmark.reports.revenue.subscriptions import plan_migration_matrix, subscription_lineage
+from tillmark.reports.risk.chargebacks import (
+    chargeback_outcomes,
+    chargeback_vintage_curves,
+    merchant_chargeback_watchlist,
+    risk_threshold_tradeoff,
+)
+from tillmark.reports.risk.related import linked_org_groups
+from tillmark.reports.risk.sanctions import (
+    sanctions_exposure_hops,
+    sanctions_false_positive_rates,
+    sanctions_payment_delay,
+)
+from tillmark.reports.support.tickets import release_incident_impact, support_backlog_daily, ticket_spike_detection
+from tillmark.staging.views import publish_staging_views
 
 CUSTOMER = {"display_name": "Acme", "account_status": "active", "created_at": at("2026-01-01")}
 SALE = {"transaction_type": "sale", "outcome": "approved", "amount_usd": 100.0}
@@ -150,3 +174,173 @@ def test_a_first_try_is_the_earliest_attempt_over_all_checks_of_an_org(spark, ta
         ],
     )
     assert rows(kyc_step_dropoff(spark, folder)) == [(None, "industry", 4, 4, 3, 2, 1, 1 / 3, "aged")]
+
+
+def test_a_day_without_sales_has_a_row_and_a_sale_leaves_the_trailing_sum_after_28_days(spark, tables):
+    sales = [SALE | {"processor_id": id_, "created_at": on} for id_, on in ((1, "2026-01-31"), (2, "2026-02-28"))]
+    series = processor_daily_volume(spark, tables(card_transactions=sales)).where("processor_id = 1")
+    days = [row[1:] for row in rows(series, "date_day", "month_to_date_usd", "trailing_28d_usd", "trailing_28d_share")]
+    assert days == [(100, 100, 1), *[(0, 100, 1)] * 27, (0, 0, 0)]
+
+
+def test_october_is_no_holiday_and_a_leap_year_has_305_other_days(spark, tables):
+    amounts = {"2024-10-31 23:59:59": 305.0, "2024-11-01": 122.0, "2025-10-01": 1.0}
+    folder = tables(card_transactions=[SALE | {"created_at": on, "amount_usd": usd} for on, usd in amounts.items()])
+    assert rows(holiday_volume_lift(spark, folder)) == [(None, 2024, 1, 1, 2.0, 1.0, 2.0)]
+
+
+def test_tied_merchants_are_ranked_by_id_and_less_than_half_a_cent_is_no_volume(spark, tables):
+    volumes = {3: 25.0, 2: 25.004, 1: 50.0, 4: 0.004}
+    sales = [SALE | {"organization_id": org, "amount_usd": usd} for org, usd in volumes.items()]
+    assert rows(merchant_volume_concentration(spark, tables(card_transactions=sales))) == [
+        (1, 50.0, 1, 0.5, 34),
+        (2, 25.0, 2, 0.75, 67),
+        (3, 25.0, 3, 1.0, 100),
+    ]
+
+
+def test_the_rows_of_one_table_do_not_multiply_the_profit_from_another(spark, tables):
+    owned = {"organization_id": 1}
+    payment = owned | {"status": "completed", "platform_fee_amount": 0.3, "third_party_fee_amount": "0.1"}
+    folder = tables(
+        organizations=[CUSTOMER] * 2,
+        payments=[payment, payment, payment | {"id": 2, "status": "returned", "loaded_at": at("2026-02-01")}],
+        card_transactions=[SALE | owned | {"platform_fee_amount": 3.0, "interchange_amount": 2.0}] * 2,
+        support_tickets=[owned] * 2,
+    )
+    assert rows(org_unit_economics(spark, folder).drop("account_status")) == [
+        (1, 1, 0.2, 2, 2.0, 2.2, 0, 2, 1.1),
+        (2, 0, 0.0, 0, 0.0, 0.0, 0, 0, None),
+    ]
+
+
+def test_an_org_that_pauses_counts_again_when_it_pays_again(spark, tables):
+    paid = [(1, "2026-04-30"), (2, "2026-04-01"), (1, "2026-06-30 23:59:59"), (2, "2026-07-01")]
+    outbound = {"direction": "outbound", "status": "completed"}
+    folder = tables(payments=[outbound | {"organization_id": org, "completed_at": on} for org, on in paid])
+    assert rows(payment_cohort_retention(spark, folder), "months_since", "retention") == [(0, 1), (1, 0), (2, 0.5)]
+
+
+def test_snapshots_are_counted_back_from_the_day_of_churn_and_hit_within_90_days(spark, tables):
+    scored = {"2026-01-01": 0.7, "2026-01-02": 0.7, "2026-03-25": 0.69, "2026-03-26": 0.69, "2026-04-02": 0.9}
+    folder = tables(
+        organizations=[CUSTOMER | {"account_status": "churned", "churned_at": "2026-04-01"}],
+        customer_health_scores=[
+            {"organization_id": 1, "score_date": on, "churn_risk_score": risk} for on, risk in scored.items()
+        ],
+    )
+    trend = rows(pre_churn_login_trend(spark, folder), "weeks_before", "snapshot_count", "high_risk_share")
+    assert trend == [(0, 1, 0), (1, 1, 0), (12, 2, 1)]
+    bins = rows(churn_score_calibration(spark, folder), "score_bin", "hit_rate", "alert_precision", "alert_recall")
+    assert bins == [(6, 1, 0.75, 1), (7, 0.5, 0.5, 1 / 3)]
+
+
+def test_a_subscription_that_replaces_itself_is_circular_and_no_migration(spark, tables):
+    chain = [("99", 10.0), ("1", 20.0), ("2", None), ("4", 5.0), ("4", 5.0)]
+    folder = tables(subscriptions=[{"upgraded_from_subscription_id": old, "mrr_usd": usd} for old, usd in chain])
+    assert rows(plan_migration_matrix(spark, folder)) == [(None, None, None, 3, 1, 1, 35.0, 25.0)]
+    lineage = rows(subscription_lineage(spark, folder), "subscription_id", "depth", "original_mrr_usd", "is_circular")
+    assert lineage == [*[(n, n - 1, 10.0, False) for n in (1, 2, 3)], (4, None, None, True), (5, None, None, True)]
+
+
+def test_a_merchant_is_flagged_only_above_twice_its_baseline_within_90_days(spark, tables):
+    owned = {"organization_id": 1}
+    folder = tables(
+        organizations=[{"industry_id": 1}],
+        industries=[{"typical_chargeback_rate": 0.25}],
+        card_transactions=[SALE | owned | {"created_at": on} for on in ["2026-01-01"] + ["2026-02-01"] * 5],
+        chargebacks=[owned | {"received_at": f"2026-{on}"} for on in ("01-01", "03-31", "03-31", "04-01")],
+    )
+    watched = rows(merchant_chargeback_watchlist(spark, folder), "received_date", "rate_90d", "is_flagged")
+    assert [row[1:] for row in watched] == [(1, False), (0.5, False), (0.6, True)]
+
+
+def test_an_answer_at_the_deadline_is_on_time_and_an_open_dispute_is_neither_won_nor_lost(spark, tables):
+    due = {"received_at": "2026-01-01", "respond_by": "2026-01-10", "responded_at": "2026-01-10"}
+    ends = [("won", "2026-01-02"), ("accepted", "2026-01-03 12:00:00"), ("open", None)]
+    disputes = [due | {"status": status, "resolved_at": on} for status, on in ends]
+    outcomes = chargeback_outcomes(spark, tables(chargebacks=[*disputes, due | {"responded_at": "2026-01-11"}]))
+    assert rows(outcomes, "response", "chargeback_count", "win_rate", "median_days_to_resolve") == [
+        ("late", 1, None, None),
+        ("on_time", 3, 0.5, 1.75),
+    ]
+
+
+def test_orgs_are_linked_through_other_orgs_but_not_through_unknown_ones(spark, tables):
+    filled_in = [(1, "7"), (2, "7"), (2, "8"), (3, "8"), (5, "8"), (5, "9"), (4, "9"), (1, None), (4, None)]
+    folder = tables(
+        organizations=[CUSTOMER, CUSTOMER, CUSTOMER | {"account_status": "suspended"}, CUSTOMER],
+        kyc_kyb_checks=[{"organization_id": org} for org in range(1, 6)],
+        kyc_kyb_check_steps=[{"kyc_kyb_check_id": check, "user_id": user} for check, user in filled_in],
+    )
+    assert rows(linked_org_groups(spark, folder)) == [(1, 1, 3, 1), (2, 1, 3, 1), (3, 1, 3, 1), (4, 4, 1, 0)]
+
+
+def test_exposure_spreads_through_shared_payees_from_the_least_of_the_nearest_origins(spark, tables):
+    pays = [(1, 70), (2, 70), (3, 70), (3, 80), (4, 80), (5, 90)]
+    outbound = {"direction": "outbound", "status": "completed"}
+    folder = tables(
+        sanctions_screenings=[{"organization_id": org, "outcome": "confirmed_match"} for org in (2, 1, 6)],
+        payments=[outbound | {"organization_id": org, "counterparty_id": payee} for org, payee in pays],
+    )
+    assert rows(sanctions_exposure_hops(spark, folder)) == [(1, 0, 1), (2, 0, 2), (3, 1, 1), (4, 2, 1), (6, 0, 6)]
+
+
+def test_a_redelivered_screening_counts_once_for_its_list_and_for_its_payment(spark, tables):
+    noisy = {"id": 1, "screening_list_version": "v2026.03", "outcome": "potential_match"}
+    done = {"status": "completed", "initiated_at": at("2026-01-01")}
+    screened = [("1", "2026-01-04 01:00:00"), ("n/a", "2026-01-04 00:59:59"), (None, None)]
+    folder = tables(
+        sanctions_screenings=[noisy, noisy, noisy | {"id": 2, "outcome": "clear"}, {"screening_list_version": "v1"}],
+        payments=[done | {"sanctions_screening_id": screening, "completed_at": on} for screening, on in screened],
+    )
+    rates = sanctions_false_positive_rates(spark, folder)
+    assert rows(rates, "screening_count", "false_positive_rate", "other_versions_rate") == [(1, 0, 0.5), (2, 0.5, 0)]
+    delays = rows(sanctions_payment_delay(spark, folder), "screening_result", "payment_count", "over_72h_count")
+    assert delays == [("not_screened", 1, 0), ("potential_match", 1, 1), ("unmatched", 1, 0)]
+
+
+def test_a_spike_is_more_than_three_times_the_28_days_before(spark, tables):
+    days = ["2026-01-01"] * 56 + ["2026-01-29"] * 6 + ["2026-01-30"] * 5 + ["2026-01-31"] * 4
+    tickets = [{"created_at": on, "linked_release_id": str(number % 2)} for number, on in enumerate(days)]
+    spikes = ticket_spike_detection(spark, tables(support_tickets=tickets))
+    found = rows(spikes, "ticket_date", "is_spike", "top_release_id")
+    assert [row[1:] for row in found] == [(True, 1), (False, 1), (True, 0), (False, 1)]
+
+
+def test_the_audits_and_checks_count_every_delivered_row(spark, tables):
+    payment = {"id": 1, "organization_id": 9, "direction": "Outbound", "completed_at": "n/a"}
+    others = [{"id": id_, "amount_usd": 0.0, "completed_at": text} for id_, text in ((2, " "), (3, "2026"), (4, None))]
+    folder = tables(payments=[payment, payment, *others])
+    of_payments = "table_name = 'payments'"
+    unreadable = unreadable_value_audit(spark, folder).where(f"{of_payments} AND column_name = 'completed_at'")
+    assert rows(unreadable) == [("payments", "completed_at", "timestamp", 1, 1, 0, 3, "n/a")]
+    assert rows(orphan_reference_audit(spark, folder).where(of_payments))[0][2:] == (5, 3, 2, 1)
+    assert rows(check_unique(spark, folder)) == [("payments", 1, 2)]
+    assert rows(check_not_null(spark, folder)) == [("payments", "amount_usd", 1)] * 2
+    assert rows(check_accepted_values(spark, folder)) == [("payments", "direction", "Outbound", 2)]
+    failed = rows(quality_report_staging(spark, folder).where("failures > 0"), "column_name", "failures")
+    assert failed == [("amount_usd", 2), ("direction", 1), ("payment_id", 1)]
+
+
+def test_a_view_keeps_redelivered_rows_and_an_export_does_not(spark, tables):
+    folder = tables(chargebacks=[{"id": 1, "status": "accepted"}] * 2)
+    listed = publish_staging_views(spark, folder).where("row_count > 0")
+    assert rows(listed, "view_name", "row_count") == [("stg_chargebacks", 2)]
+    assert spark.table("stg_chargebacks").count() == 2
+    assert rows(export_chargebacks(spark, folder), "chargeback_id", "merchant_lost") == [(1, True)]
+
+
+def test_the_standing_metric_queries_apply_their_filters_and_grains(spark, tables):
+    folder = tables(
+        organizations=[CUSTOMER, CUSTOMER, CUSTOMER | {"account_status": "churned"}],
+        subscriptions=[{"organization_id": org, "status": "active", "mrr_usd": 30.0} for org in (1, 3)],
+        processors=[{"name": "One"}, {"name": "Two"}],
+        card_transactions=[
+            SALE | {"organization_id": 1, "processor_id": id_, "interchange_rate_bps": 100 * id_} for id_ in (1, 1, 2)
+        ],
+        support_tickets=[{"created_at": "2026-01-10", "priority": level} for level in ("high", "urgent", "low")],
+    )
+    assert rows(metrics_org(spark, folder), "org_count", "avg_mrr_per_org") == [(2, 15.0)]
+    assert rows(metrics_interchange(spark, folder), "total_card_volume", "avg_interchange_bps") == [(300.0, 150.0)]
+    assert rows(metrics_support(spark, folder), "metric_time", "total_support_tickets") == [(date(2026, 1, 4), 2)]
