@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same, rows, run_sql
+from tests.helpers import assert_same, rows, rows_moved, run_sql
 from tests.llm.helpers import assert_carried, documents, edited, prose, with_clashing_columns, words
 from tillmark.llm.jaccard_join import group_similar_documents
 from tillmark.llm.jobs import similar_document_groups
@@ -69,3 +69,15 @@ def test_odd_rows_and_a_tie_at_the_threshold(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert rows(group_similar_documents(documents(spark, [])), "component_id") == []
+
+
+def test_the_work_follows_the_size_of_a_group_of_near_copies_and_of_a_template(spark):
+    def shuffled_rows(count):
+        near_copies = [f"{prose(1, 60)} {number}" for number in range(count)]
+        filled_in = [prose(2, 60) + f" {number} is its id and {number} is all" for number in range(count)]
+        docs, found = documents(spark, near_copies + filled_in), []
+        moved = rows_moved(spark, lambda: found.extend(rows(group_similar_documents(docs, 5, 80, 16), "component_id")))
+        assert found == [(0,)] * count + [(doc_id,) for doc_id in range(count, 2 * count)]
+        return moved.shuffled
+
+    assert shuffled_rows(2000) < 5 * shuffled_rows(500)

@@ -7,10 +7,11 @@
    the same most typical holder pool their sets in one canopy.
 4. Each canopy is verified in blocks, which emit one link per set, never pairs. A large group of
    near copies is connected by two random deals into blocks, at a cost that follows its size.
-5. Only the sets that are then still outside their canopy's main group meet all of its blocks.
+5. Only the sets that are then still outside their canopy's main group meet its other blocks, and not
+   even those whose private shingles rule a link out, as with pages that fill in one template.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import islice
 
 import numpy as np
@@ -32,6 +33,14 @@ _SHINGLES_PER_PLACE = 1024
 
 _LINKS_PER_BATCH = 10_000
 
+# Two sets of a canopy's main group are connected already, and two far ones cannot link.
+_MUST_MEET = {
+    "near_main": ("near_stray", "far_stray"),
+    "near_stray": ("near_main", "near_stray", "far_main", "far_stray"),
+    "far_main": ("near_stray",),
+    "far_stray": ("near_main", "near_stray"),
+}
+
 
 def group_similar_documents(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, block_sets: int = 512
@@ -48,11 +57,12 @@ def group_similar_documents(
     """
     scheme = PartEnum(shingle_words, min_percent)
     corpus = Corpus.of(docs)
+    sieve = Sieve.sized_for(corpus, "key", "doc_id")
     with Scratch() as scratch:
         profiles = scratch.store(_profiles(corpus.texts, scheme))
         equals = with_totals(profiles, ["digest"], ["doc_id"], leader=F.min("doc_id"))
         members = scratch.store(equals.withColumn("leader", F.expr("if(n_shingles > 0, leader, doc_id)")))
-        shared = scratch.store(_shared_signatures(corpus, members.where("doc_id = leader"), scheme))
+        shared = scratch.store(_shared_signatures(corpus.texts, members.where("doc_id = leader"), scheme, sieve))
         canopies = scratch.store(_with_blocks(scratch.store(_canopies(shared)), block_sets))
 
         encode = per_text(lambda texts: [scheme.shingles(text).tobytes() for text in texts], "binary")
@@ -61,7 +71,8 @@ def group_similar_documents(
         labels = connected_components(_links(_dealt_twice(canopies), sets, scheme))
 
         crowded = scratch.store(_labelled(canopies.where("blocks > 1"), "doc_id", labels, "label"))
-        late_links = _links(_strays_against_all(crowded, block_sets, scratch), sets, scheme)
+        prospects = _prospects(crowded, sets, scheme, sieve)
+        late_links = _links(_remaining_tiles(scratch.store(prospects), block_sets), sets, scheme)
         between = _labelled(_labelled(late_links, "node", labels, "node"), "root", labels, "root")
         mergers = connected_components(between.select("node", "root"))
 
@@ -83,22 +94,27 @@ def _profiles(texts: DataFrame, scheme: PartEnum) -> DataFrame:
     return texts.select("doc_id", describe(text_bytes()).alias("profile")).select("doc_id", "profile.*")
 
 
-def _shared_signatures(corpus: Corpus, leaders: DataFrame, scheme: PartEnum) -> DataFrame:
-    """The signatures of distinct sets that are not unique. A set is the more `typical`, the more of them it has."""
-    sieve = Sieve.sized_for(corpus, "key", "doc_id")
+def _packed(contents: DataFrame, keys_of: Callable[[bytes], np.ndarray], sieve: Sieve) -> DataFrame:
+    """The keys of each `(doc_id, text)` row, on their way into the sieve."""
 
-    def sign(ids: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
-        keys = [scheme.signatures(scheme.shingles(text)) for text in texts]
+    def pack(ids: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
+        keys = list(map(keys_of, texts))
         return sieve.pack({"key": np.concatenate(keys), "doc_id": np.repeat(ids, [len(each) for each in keys])})
 
-    shared = sieve.repeated(map_texts(corpus.texts, sign, sieve.schema)).join(leaders, "doc_id")
+    return map_texts(contents, pack, sieve.schema)
+
+
+def _shared_signatures(texts: DataFrame, leaders: DataFrame, scheme: PartEnum, sieve: Sieve) -> DataFrame:
+    """The signatures of distinct sets that are not unique. A set is the more `typical`, the more of them it has."""
+    signatures = _packed(texts, lambda text: scheme.signatures(scheme.shingles(text)), sieve)
+    shared = sieve.repeated(signatures).join(leaders, "doc_id")
     typical = F.shiftleft(F.count("*").over(Window.partitionBy("doc_id")), 32) + F.hash("doc_id")
     spare = F.expr("if(key < 0, spare_odd, spare_even)")
     return shared.select("key", "doc_id", "n_shingles", spare.alias("spare"), typical.alias("typical"))
 
 
 def _canopies(shared: DataFrame) -> DataFrame:
-    """`(canopy, doc_id, places)`, such that any two sets that link have a canopy in common.
+    """`(canopy, doc_id, n_shingles, places)`, such that any two sets that link have a canopy in common.
 
     Both have more signatures in common than either spares. All sets drop theirs in the same order,
     so both keep the rarest of those.
@@ -107,7 +123,7 @@ def _canopies(shared: DataFrame) -> DataFrame:
     in_band = Window.partitionBy("doc_id", F.col("key") < 0).orderBy(F.desc("holders"), "key")
     needed = counted.withColumn("rank", F.row_number().over(in_band)).where("rank > spare")
     places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
-    return needed.select("canopy", "doc_id", places.alias("places")).distinct()
+    return needed.select("canopy", "doc_id", "n_shingles", places.alias("places")).distinct()
 
 
 def _with_blocks(canopies: DataFrame, block_sets: int) -> DataFrame:
@@ -126,19 +142,38 @@ def _dealt_twice(canopies: DataFrame) -> DataFrame:
     return deals.select(F.xxhash64("canopy", "deal", block).alias("tile"), "doc_id")
 
 
-def _strays_against_all(crowded: DataFrame, block_sets: int, scratch: Scratch) -> DataFrame:
-    """`(tile, doc_id)` for each pair of a canopy's blocks, except where both lie within its largest group."""
+def _prospects(crowded: DataFrame, sets: DataFrame, scheme: PartEnum, sieve: Sieve) -> DataFrame:
+    """The members of large canopies that can still link, each with its `kind`.
+
+    A shingle that no other of them holds is a difference from every one. A set is dropped if such private
+    shingles use up all the differences that a link allows, and is `far` if they use up over half.
+    """
+    contents = sets.join(crowded, "doc_id", "left_semi").toDF("doc_id", "text")
+    private = sieve.unique(_packed(contents, lambda encoded: np.frombuffer(encoded, np.int64), sieve))
     sizes = crowded.groupBy("canopy", "label").count()
     largest = sizes.groupBy("canopy").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    flagged = scratch.store(attach(crowded, largest, ["canopy"]).withColumn("stray", F.expr("label <> main")))
-    stray = F.col("stray")
-    blocks = {"stray_blocks": _blocks_for(stray, block_sets), "main_blocks": _blocks_for(~stray, block_sets)}
-    paired = with_totals(flagged, ["canopy"], ["doc_id"], "stray_blocks > 0", **blocks).selectExpr(
-        "canopy",
-        "doc_id",
-        "if(stray, pmod(xxhash64(doc_id), stray_blocks), stray_blocks + pmod(xxhash64(doc_id), main_blocks)) AS own",
-        "explode(sequence(0L, stray_blocks + if(stray, main_blocks, 0) - 1)) AS other",
-    )
+
+    own, allowance = F.zeroifnull("count"), F.col("n_shingles") * (100 - scheme.percent)
+    reach = F.when(own * (100 + scheme.percent) > allowance, "far_").otherwise("near_")
+    kind = F.concat(reach, F.expr("if(label = main, 'main', 'stray')"))
+    measured = attach(crowded, largest, ["canopy"]).join(private.groupBy("doc_id").count(), "doc_id", "left")
+    return measured.where(own * 100 <= allowance).select("canopy", "doc_id", "places", kind.alias("kind"))
+
+
+def _remaining_tiles(prospects: DataFrame, block_sets: int) -> DataFrame:
+    """`(tile, doc_id)` for each pair of a canopy's blocks whose kinds must meet."""
+
+    def blocks_of(kind: str) -> Column:
+        return F.expr(f"transform(array_repeat('{kind}', int({kind})), (name, number) -> concat(name, number))")
+
+    def by_kind(values: Mapping[str, Column]) -> Column:
+        return F.coalesce(*[F.when(F.col("kind") == kind, value) for kind, value in values.items()])
+
+    counts = {kind: _blocks_for(F.col("kind") == kind, block_sets) for kind in _MUST_MEET}
+    own = F.concat("kind", F.pmod(F.xxhash64("doc_id"), by_kind({kind: F.col(kind) for kind in _MUST_MEET})))
+    others = by_kind({kind: F.concat(*map(blocks_of, partners)) for kind, partners in _MUST_MEET.items()})
+    sized = with_totals(prospects, ["canopy"], ["doc_id"], **counts)
+    paired = sized.select("canopy", "doc_id", own.alias("own"), F.explode(others).alias("other"))
     return paired.selectExpr("xxhash64(canopy, least(own, other), greatest(own, other)) AS tile", "doc_id")
 
 

@@ -1,4 +1,4 @@
-"""Of very many small records, keep those whose key occurs more than once.
+"""Of very many small records, tell those whose key occurs more than once from the others.
 
 Most signatures of a corpus are unique, and shuffling each as a row of its own would cost more than
 all other steps together. Here a task sends each shard one row that holds its records as arrays.
@@ -58,11 +58,17 @@ class Sieve:
 
     def repeated(self, packed: DataFrame) -> DataFrame:
         """From packed rows to one row for each record whose key is not unique."""
+        return self._sifted(packed, keep_repeated=True)
 
+    def unique(self, packed: DataFrame) -> DataFrame:
+        """From packed rows to one row for each of the other records."""
+        return self._sifted(packed, keep_repeated=False)
+
+    def _sifted(self, packed: DataFrame, keep_repeated: bool) -> DataFrame:
         def sift(shard: pa.Table) -> pa.Table:
             records = pa.table({name: shard[name].combine_chunks().flatten() for name in ("repeated", *self.fields)})
-            wanted = records["repeated"].to_numpy() | _repeats(records["key"].to_numpy())[0]
-            return records.select(self.fields).filter(wanted)
+            repeated = records["repeated"].to_numpy() | _repeats(records["key"].to_numpy())[0]
+            return records.select(self.fields).filter(repeated == keep_repeated)
 
         return packed.groupBy("shard").applyInArrow(sift, ", ".join(f"{name} long" for name in self.fields))
 
