@@ -12,7 +12,7 @@
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import islice
+from itertools import islice, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from tillmark.llm.corpus import Corpus, text_bytes
 from tillmark.llm.partenum import PartEnum
-from tillmark.llm.sieve import Sieve
+from tillmark.llm.sieve import Records, Sieve
 from tillmark.llm.tasks import Batches, map_groups, map_texts, per_text
 from tillmark.operators.graph import connected_components
 from tillmark.operators.joins import attach, with_totals
@@ -97,11 +97,11 @@ def _profiles(texts: DataFrame, scheme: PartEnum) -> DataFrame:
 def _packed(contents: DataFrame, keys_of: Callable[[bytes], np.ndarray], sieve: Sieve) -> DataFrame:
     """The keys of each `(doc_id, text)` row, on their way into the sieve."""
 
-    def pack(ids: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
+    def records(ids: np.ndarray, texts: list[bytes]) -> Records:
         keys = list(map(keys_of, texts))
-        return sieve.pack({"key": np.concatenate(keys), "doc_id": np.repeat(ids, [len(each) for each in keys])})
+        return {"key": np.concatenate(keys), "doc_id": np.repeat(ids, [len(each) for each in keys])}
 
-    return map_texts(contents, pack, sieve.schema)
+    return map_texts(contents, lambda portions: sieve.pack(starmap(records, portions)), sieve.schema)
 
 
 def _shared_signatures(texts: DataFrame, leaders: DataFrame, scheme: PartEnum, sieve: Sieve) -> DataFrame:

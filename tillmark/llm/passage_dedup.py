@@ -10,7 +10,7 @@ each phrase of the parse, and runs can hold equal windows only if they have the
 4. An anchor with too many of those is sorted in parts, whose distinct windows are then matched by hash.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
@@ -21,16 +21,17 @@ from xxhash import xxh3_128_digest
 
 from tillmark.llm.corpus import Corpus, let, text_bytes
 from tillmark.llm.prefix_free import PrefixFreeParser, number_within
-from tillmark.llm.sieve import Sieve
-from tillmark.llm.tasks import Batches, map_groups, map_texts
+from tillmark.llm.sieve import Records, Sieve
+from tillmark.llm.tasks import Batches, Portion, in_chunks, map_groups, map_texts
 from tillmark.operators.frames import union_all
 from tillmark.operators.joins import with_totals
 from tillmark.storage.workspace import Scratch
 
 _RUN = ["doc_id", "first", "last"]
 
-# Small parts are sorted together until they have so many runs.
+# Small parts are sorted together until they have so many runs, and so many results leave a task at a time.
 _RUNS_PER_SORT = 256
+_RESULTS_PER_BATCH = 100_000
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, part_runs: int = 256) -> DataFrame:
@@ -63,11 +64,15 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, part_runs: i
         return corpus.annotate(spans, _without_spans)
 
 
-def _parse(parser: PrefixFreeParser, sieve: Sieve, ids: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
-    runs = [parser.runs(text) for text in texts]
-    columns = np.array([run for each in runs for run in each], np.uint64).reshape(-1, 4).view(np.int64).T
-    records = dict(zip(("key", "content", "first", "last"), columns))
-    return sieve.pack({**records, "doc_id": np.repeat(ids, [len(each) for each in runs])})
+def _parse(parser: PrefixFreeParser, sieve: Sieve, portions: Iterable[Portion]) -> Batches:
+    def records(ids: np.ndarray, texts: list[bytes]) -> Records:
+        runs = [parser.runs(text) for text in texts]
+        key, content, first, last = np.array([run for each in runs for run in each], np.uint64).reshape(-1, 4).T
+        fields = {"key": key, "content": content, "first": first, "last": last}
+        owners = np.repeat(ids, [len(each) for each in runs])
+        return {name: values.view(np.int64) for name, values in fields.items()} | {"doc_id": owners}
+
+    return sieve.pack(records(*portion) for portion in portions)
 
 
 def _with_copies(runs: DataFrame) -> DataFrame:
@@ -99,36 +104,31 @@ def _excerpts(contested: DataFrame, corpus: Corpus, min_bytes: int) -> DataFrame
 
 def _sort(parser: PrefixFreeParser, sieve: Sieve, parts: Iterable[list[tuple]]) -> Batches:
     """Packed rows of two kinds: `settled` runs of repeated windows, and the distinct windows of split anchors."""
-    for rows in _together(parts):
-        _, split, doc_ids, firsts, excerpts = zip(*rows)
-        order, tied = parser.sort_windows(excerpts)
-        run, offset = number_within([len(excerpt) - parser.length + 1 for excerpt in excerpts])
-        doc_id, start = np.array(doc_ids)[run], np.array(firsts)[run] + offset
-
-        repeated = np.zeros(len(order), bool)
-        repeated[order] = tied | np.roll(tied, -1)
-        continues = repeated & np.roll(repeated, 1) & (offset > 0)
-        opens, closes = repeated & ~continues, repeated & ~np.roll(continues, -1)
-        found = {"doc_id": doc_id[opens], "first": start[opens], "last": start[closes]}
+    results = (_sort_together(parser, together) for together in in_chunks(parts, len, _RUNS_PER_SORT))
+    for chunk in in_chunks(results, lambda both: sum(len(each["doc_id"]) for each in both), _RESULTS_PER_BATCH):
+        found, windows = zip(*chunk)
         yield _tagged(sieve.bundle(found), settled=True)
-
-        distinct = np.sort(order[~tied & np.array(split)[run[order]]])
-        places = zip(run[distinct].tolist(), offset[distinct].tolist())
-        digests = b"".join(xxh3_128_digest(excerpts[number][at : at + parser.length]) for number, at in places)
-        key, content = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-        windows = {"doc_id": doc_id[distinct], "first": start[distinct], "last": start[distinct]}
-        yield _tagged(sieve.pack({"key": key, "content": content, **windows}), settled=False)
-
-
-def _together(parts: Iterable[list[tuple]]) -> Iterator[list[tuple]]:
-    rows: list[tuple] = []
-    for part in parts:
-        rows += part
-        if len(rows) >= _RUNS_PER_SORT:
-            yield rows
-            rows = []
-    if rows:
-        yield rows
+        yield from (_tagged(packed, settled=False) for packed in sieve.pack(windows))
+
+
+def _sort_together(parser: PrefixFreeParser, parts: list[list[tuple]]) -> tuple[Records, Records]:
+    _, split, doc_ids, firsts, excerpts = zip(*(row for part in parts for row in part))
+    order, tied = parser.sort_windows(excerpts)
+    run, offset = number_within([len(excerpt) - parser.length + 1 for excerpt in excerpts])
+    doc_id, start = np.array(doc_ids)[run], np.array(firsts)[run] + offset
+
+    repeated = np.zeros(len(order), bool)
+    repeated[order] = tied | np.roll(tied, -1)
+    continues = repeated & np.roll(repeated, 1) & (offset > 0)
+    opens, closes = repeated & ~continues, repeated & ~np.roll(continues, -1)
+    found = {"doc_id": doc_id[opens], "first": start[opens], "last": start[closes]}
+
+    distinct = np.sort(order[~tied & np.array(split)[run[order]]])
+    places = zip(run[distinct].tolist(), offset[distinct].tolist())
+    digests = b"".join(xxh3_128_digest(excerpts[number][at : at + parser.length]) for number, at in places)
+    key, content = np.frombuffer(digests, "<i8").reshape(-1, 2).T
+    windows = {"doc_id": doc_id[distinct], "first": start[distinct], "last": start[distinct]}
+    return found, {"key": key, "content": content, **windows}
 
 
 def _tagged(packed: pa.RecordBatch, settled: bool) -> pa.RecordBatch:

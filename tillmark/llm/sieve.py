@@ -4,7 +4,7 @@ Most signatures of a corpus are unique, and shuffling each as a row of its own w
 all other steps together. Here a task sends each shard one row that holds its records as arrays.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,10 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillmark.llm.corpus import Corpus
+from tillmark.llm.tasks import Batches, in_chunks
 from tillmark.operators.frames import shuffle_width
 
 # A shard holds the records that come from about so much text.
-_TEXT_PER_SHARD = 4 << 20
+_TEXT_PER_SHARD = 16 << 20
+
+# A task gathers about so many records before it deals them out.
+_RECORDS_PER_DEAL = 1 << 19
+
+# An array for each field.
+Records = Mapping[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -34,25 +41,19 @@ class Sieve:
         """The columns of packed rows."""
         return ", ".join(["shard long", "repeated array<boolean>", *[f"{name} array<long>" for name in self.fields]])
 
-    def pack(self, records: Mapping[str, np.ndarray]) -> pa.RecordBatch:
-        """Deal a portion of records out to the shards.
+    def pack(self, records: Iterable[Records]) -> Batches:
+        """Deal a task's records out to the shards.
 
-        A key that repeats within the portion needs no other proof. One of its records goes to the
+        A key that repeats within one deal needs no other proof. One of its records goes to the
         key's shard as a witness and the rest are spread evenly, so a hot key fills no shard.
         """
-        keys = records["key"]
-        repeated, surplus = _repeats(keys)
-        shard = (keys + surplus * np.arange(len(keys))) % self.shards
-        order = np.argsort(shard.astype(np.min_scalar_type(self.shards)), kind="stable")
-        starts = np.flatnonzero(np.diff(shard[order], prepend=-1))
-        offsets = np.append(starts, len(keys)).astype(np.int32)
-        columns = {"repeated": repeated, **{name: records[name] for name in self.fields}}
-        lists = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in columns.items()}
-        return pa.record_batch({"shard": shard[order[starts]], **lists})
+        for chunk in in_chunks(records, lambda each: len(each["key"]), _RECORDS_PER_DEAL):
+            yield self._deal(_joined(chunk))
 
-    def bundle(self, records: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    def bundle(self, records: Sequence[Records]) -> pa.RecordBatch:
         """Records that need no sifting, as one row in the packed layout. Fields that they lack are null."""
-        lists = {name: pa.array([records.get(name)], pa.list_(pa.int64())) for name in self.fields}
+        joined = _joined(records)
+        lists = {name: pa.array([joined.get(name)], pa.list_(pa.int64())) for name in self.fields}
         blank = {"shard": pa.nulls(1, pa.int64()), "repeated": pa.nulls(1, pa.list_(pa.bool_()))}
         return pa.record_batch(blank | lists)
 
@@ -64,6 +65,17 @@ class Sieve:
         """From packed rows to one row for each of the other records."""
         return self._sifted(packed, keep_repeated=False)
 
+    def _deal(self, records: Records) -> pa.RecordBatch:
+        keys = records["key"]
+        repeated, surplus = _repeats(keys)
+        shard = (keys + surplus * np.arange(len(keys))) % self.shards
+        order = np.argsort(shard.astype(np.min_scalar_type(self.shards)), kind="stable")
+        starts = np.flatnonzero(np.diff(shard[order], prepend=-1))
+        offsets = np.append(starts, len(keys)).astype(np.int32)
+        columns = {"repeated": repeated, **{name: records[name] for name in self.fields}}
+        lists = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in columns.items()}
+        return pa.record_batch({"shard": shard[order[starts]], **lists})
+
     def _sifted(self, packed: DataFrame, keep_repeated: bool) -> DataFrame:
         def sift(shard: pa.Table) -> pa.Table:
             records = pa.table({name: shard[name].combine_chunks().flatten() for name in ("repeated", *self.fields)})
@@ -73,6 +85,10 @@ class Sieve:
         return packed.groupBy("shard").applyInArrow(sift, ", ".join(f"{name} long" for name in self.fields))
 
 
+def _joined(records: Sequence[Records]) -> Records:
+    return {name: np.concatenate([each[name] for each in records]) for name in records[0]}
+
+
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys occur more than once, and which of those remain when one of each is taken away."""
     order = np.argsort(keys)

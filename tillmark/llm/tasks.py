@@ -8,7 +8,7 @@ from functools import lru_cache
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,10 @@ PORTION_BYTES = 2 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
+Item = TypeVar("Item")
+
+# The ids of some documents, and their texts in UTF-8.
+Portion = tuple[np.ndarray, list[bytes]]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -58,16 +62,16 @@ def per_array(work: Callable[[np.ndarray], Any], returns: str) -> Callable[[Colu
     return F.arrow_udf(apply, returns)
 
 
-def map_texts(texts: DataFrame, work: Callable[[np.ndarray, list[bytes]], pa.RecordBatch], schema: str) -> DataFrame:
-    """The rows that `work` makes of each portion of ids and UTF-8 texts."""
+def map_texts(texts: DataFrame, work: Callable[[Iterator[Portion]], Batches], schema: str) -> DataFrame:
+    """The rows that `work` makes of a stream of portions of documents, which have distinct ids."""
     prepare_for_python(texts.sparkSession)
 
     def run(batches: Batches) -> Batches:
-        for batch in batches:
-            for part in _portions(batch["text"]):
-                yield work(batch["doc_id"][part].to_numpy(), batch["text"][part].to_pylist())
+        parts = ((batch, part) for batch in batches for part in _portions(batch["text"]))
+        return work((batch["doc_id"][part].to_numpy(), batch["text"][part].to_pylist()) for batch, part in parts)
 
-    return texts.select("doc_id", text_bytes().alias("text")).mapInArrow(run, schema)
+    # With the order fixed, a task that is run again after a lost executor makes the very same rows.
+    return texts.select("doc_id", text_bytes().alias("text")).sortWithinPartitions("doc_id").mapInArrow(run, schema)
 
 
 def map_groups(rows: DataFrame, work: Callable[[Iterable[list[tuple]]], Batches], schema: str) -> DataFrame:
@@ -85,6 +89,19 @@ def map_groups(rows: DataFrame, work: Callable[[Iterable[list[tuple]]], Batches]
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
 
 
+def in_chunks(items: Iterable[Item], size_of: Callable[[Item], int], enough: int) -> Iterator[list[Item]]:
+    """Consecutive items, gathered until their sizes add up to `enough`."""
+    chunk, size = [], 0
+    for item in items:
+        chunk.append(item)
+        size += size_of(item)
+        if size >= enough:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
 def prepare_for_python(spark: SparkSession) -> None:
     """Ship this package to the executors, and keep Arrow batches small unless the session sets their size."""
     _ship_library(spark.sparkContext)
