@@ -1,8 +1,6 @@
 """Encode texts into the ids of a byte-level BPE and decode ids into bytes, with tiktoken and a rank file."""
 
 import base64
-import re
-from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -12,14 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.corpus import text_bytes
+from tillmark.llm.splitting import safe_parts
 from tillmark.llm.tasks import per_array, per_text
 
 # The split pattern that belongs to the rank files: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# No match of the pattern crosses the start of white space or looks beyond it.
-_SAFE_BOUNDARY = re.compile(r"(?<=\S)[ \t\r\n]")
-
 PART_CHARS = 8192
 
 
@@ -56,7 +52,7 @@ class Codec:
         self._splitting = self._encoding(SPLIT_PATTERN)
 
     def encode(self, text: bytes, part_chars: int = PART_CHARS) -> np.ndarray:
-        parts = _safe_parts(text.decode(errors="replace"), part_chars)
+        parts = safe_parts(text.decode(errors="replace"), part_chars)
         return np.concatenate([np.array(self._encode_part(part, part_chars), np.int32) for part in parts])
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -81,11 +77,3 @@ class Codec:
 def _codec(rank_file: bytes) -> Codec:
     """One for each Python worker."""
     return Codec(rank_file)
-
-
-def _safe_parts(text: str, part_chars: int) -> Iterator[str]:
-    start = 0
-    while boundary := _SAFE_BOUNDARY.search(text, start + part_chars):
-        yield text[start : boundary.start()]
-        start = boundary.start()
-    yield text[start:]

@@ -33,21 +33,18 @@ def quoted(name: str) -> Column:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents with one row per id, and the size of their texts."""
+    """Documents with one row per id."""
 
     rows: DataFrame
-    n_bytes: int
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Corpus":
-        """Measure the table. Only if an id is repeated do its texts take a shuffle, which keeps the greatest."""
+        """Only if an id is repeated do the texts take a shuffle, which keeps the greatest."""
         named = docs.where("doc_id IS NOT NULL")
-        per_id = named.groupBy("doc_id").agg(F.count("*").alias("copies"), F.sum(F.octet_length("text")).alias("size"))
-        repeated, n_bytes = per_id.selectExpr("count_if(copies > 1)", "ifnull(sum(size), 0)").first()
-        if repeated:
+        if named.selectExpr("count(*) > count(DISTINCT doc_id)").first()[0]:
             chosen = named.groupBy("doc_id").agg(F.max_by(F.struct("*"), text_or_empty()).alias("chosen"))
             docs = chosen.select("chosen.*").union(docs.where("doc_id IS NULL"))
-        return cls(docs, n_bytes)
+        return cls(docs)
 
     @property
     def texts(self) -> DataFrame:

@@ -4,6 +4,7 @@ Words, pairs of words and character n-grams are hashed to rows of an embedding t
 mean of its rows, and a softmax layer turns that into the chance of each label.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from tillmark.llm.corpus import text_bytes
 from tillmark.llm.hashing import MULTIPLIER, code_points, word_hashes
 from tillmark.llm.sampling import bounded_sample
+from tillmark.llm.splitting import safe_parts
 from tillmark.llm.tasks import Batches, per_text, prepare_for_python
 from tillmark.storage.workspace import Scratch
 
 _LABELS = 2
+_PART_CHARS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -56,28 +59,26 @@ class QualityModel:
         output[:, -1] = 0
         return cls(np.zeros((1 << training.hash_bits, training.dimensions), np.float32), output, training.longest_ngram)
 
-    def features(self, text: bytes) -> np.ndarray:
-        """The embedding rows of a text's words, pairs of words and character n-grams, with repeats."""
-        words = word_hashes(text)
-        # A word that follows itself is the same feature whichever word it is.
-        hashes = [words, np.where(words[1:] == words[:-1], 1, words[:-1] * MULTIPLIER + words[1:])]
-        grams = chars = code_points(f" {text.decode(errors='replace')} ").astype(np.uint64)
-        for last in range(1, self.longest_ngram):
-            grams = grams[:-1] * MULTIPLIER + chars[last:]
-            hashes.append(grams)
-        return ((np.concatenate(hashes) * MULTIPLIER) >> (65 - len(self.embeddings).bit_length())).view(np.int64)
+    def features(self, text: bytes) -> Iterator[np.ndarray]:
+        """The embedding rows of a text's words, pairs of words and character n-grams, with repeats, part by part."""
+        return map(self._features_of, safe_parts(text.decode(errors="replace"), _PART_CHARS))
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """The chance of label 1 for each text."""
         # The output layer is linear, so it can be applied to the table before rows are averaged.
         contrast = self.output[1] - self.output[0]
         evidence = self.embeddings @ contrast[:-1]
-        margins = np.array([evidence.take(self.features(text)).mean(dtype=np.float64) for text in texts])
-        return (1 + np.tanh((margins + contrast[-1]) / 2)) / 2
+
+        def margin(text: bytes) -> float:
+            sums, counts = zip(*((evidence.take(rows).sum(dtype=float), len(rows)) for rows in self.features(text)))
+            return sum(sums) / sum(counts) + contrast[-1]
+
+        return (1 + np.tanh(np.array(list(map(margin, texts))) / 2)) / 2
 
     def descend(self, text: bytes, label: int, rate: float) -> None:
         """Take one step of stochastic gradient descent on the cross-entropy of one example."""
-        rows, counts = np.unique(self.features(text).astype(np.int32), return_counts=True)
+        features = np.concatenate([rows.astype(np.int32) for rows in self.features(text)])
+        rows, counts = np.unique(features, return_counts=True)
         shares = (counts / counts.sum()).astype(np.float32)
         vectors = self.embeddings.take(rows, axis=0)
         hidden = np.append(shares @ vectors, np.float32(1))
@@ -88,6 +89,16 @@ class QualityModel:
         self.embeddings[rows] = vectors - np.outer(shares / (shares @ shares), rate * error @ self.output[:, :-1])
         self.output[:] -= rate * np.outer(error, hidden)
 
+    def _features_of(self, part: str) -> np.ndarray:
+        words = word_hashes(part.encode())
+        # A word that follows itself is the same feature whichever word it is.
+        hashes = [words, np.where(words[1:] == words[:-1], 1, words[:-1] * MULTIPLIER + words[1:])]
+        grams = chars = code_points(f" {part} ").astype(np.uint64)
+        for last in range(1, self.longest_ngram):
+            grams = grams[:-1] * MULTIPLIER + chars[last:]
+            hashes.append(grams)
+        return ((np.concatenate(hashes) * MULTIPLIER) >> (65 - len(self.embeddings).bit_length())).view(np.int64)
+
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
     """Learn from `labels`, which holds `(doc_id, label)` with 1 for a good document and 0 for a bad one.

@@ -34,7 +34,8 @@ class Sieve:
 
     @classmethod
     def sized_for(cls, corpus: Corpus, *fields: str) -> "Sieve":
-        return cls(fields, max(2 * shuffle_width(corpus.rows), corpus.n_bytes // _TEXT_PER_SHARD))
+        n_bytes = corpus.texts.selectExpr("ifnull(sum(octet_length(text)), 0)").first()[0]
+        return cls(fields, max(2 * shuffle_width(corpus.rows), n_bytes // _TEXT_PER_SHARD))
 
     @property
     def schema(self) -> str:

@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -10,19 +11,22 @@ from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillmark.llm.corpus import text_bytes
-from tillmark.llm.tasks import per_text
+from tillmark.llm.splitting import safe_parts
+from tillmark.llm.tasks import PORTION_BYTES, in_chunks, per_text
 from tillmark.llm.transducers import Splitter, TokenCounter
 
 # A byte-level vocabulary writes these bytes as themselves, and the others as the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+_PART_CHARS = 1 << 18
+
 
 def count_tokens(docs: DataFrame, tokenizer_json: bytes) -> DataFrame:
     """Add `n_tokens`: how many tokens the `tokenizers` library makes of the whole text, with none added.
 
     `tokenizer_json` is the content of the file of a byte-level BPE. The string of a special token
-    counts as that one token. A null or empty text has none, and time and memory are linear in the
-    length of a text, whatever it holds. Every row is returned, also repeated ones and those
+    counts as that one token. A null or empty text has none. Long texts are read in parts, in time
+    that is linear in their length whatever they hold. Every row is returned, also repeated ones and those
     without an id. An empty table stays empty, and a column of that name is replaced. Nothing is shuffled.
     """
     _require_byte_level_bpe(json.loads(tokenizer_json))
@@ -45,14 +49,24 @@ class CompiledTokenizer:
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
 
     def count(self, texts: list[bytes]) -> np.ndarray:
-        """The number of tokens of each text.
-
-        All texts are read as one. A NUL follows each text and stands for each special token; it is
-        a piece and a token of its own.
-        """
+        """The number of tokens of each text: its special tokens, and those of the parts between them."""
         stretches = [self._special.split(text.decode(errors="replace")) for text in texts]
-        joined = "\0".join([*(stretch for each in stretches for stretch in each), ""])
-        ends = np.cumsum([len(stretch) + 1 for each in stretches for stretch in each]) - 1
+        totals = np.array([len(each) - 1 for each in stretches], np.int64)
+        parts = (
+            (number, part)
+            for number, each in enumerate(stretches)
+            for stretch in each
+            for part in safe_parts(stretch, _PART_CHARS)
+        )
+        for chunk in in_chunks(parts, lambda numbered: len(numbered[1]) + 1, PORTION_BYTES + _PART_CHARS):
+            numbers, together = zip(*chunk)
+            np.add.at(totals, list(numbers), self._count_together(together))
+        return totals
+
+    def _count_together(self, parts: Sequence[str]) -> np.ndarray:
+        """All parts are read as one text, with a NUL after each that is a piece and a token of its own."""
+        joined = "\0".join([*parts, ""])
+        ends = np.cumsum([len(part) + 1 for part in parts]) - 1
         starts = self._splitter.piece_starts(joined, ends)
 
         encoded = np.frombuffer(joined.encode(), np.uint8)
@@ -64,9 +78,7 @@ class CompiledTokenizer:
         bounds = np.frombuffer(bounds, np.int64, len(pieces.dictionary) + 1)
         counts = self._counter.count(np.frombuffer(distinct, np.uint8), bounds)
         so_far = np.cumsum(counts[pieces.indices.to_numpy()])
-
-        text_ends = ends[np.cumsum([len(each) for each in stretches]) - 1]
-        return np.diff(so_far[np.searchsorted(starts, text_ends)], prepend=0) - 1
+        return np.diff(so_far[np.searchsorted(starts, ends)], prepend=0) - 1
 
 
 @lru_cache(maxsize=1)
