@@ -11,6 +11,7 @@ from tillmark.quality import audits
 from tillmark.quality.assertions import chargeback_ramp, cohort_churn_lift
 from tillmark.quality.checks import WARN, AcceptedValues, NonNegative, NotNull, Unique, run_checks
 from tillmark.quality.findings import check_non_negative
+from tillmark.quality.freshness import feed_freshness
 from tillmark.quality.quarantine import (
     FEEDS,
     ScreenedFeed,
@@ -142,7 +143,9 @@ def test_a_stalled_or_silent_feed_is_reported(spark, tables):
         card_transactions=[{"loaded_at": at("2026-06-29 12:00")}],
         payments=[{"loaded_at": at("2026-06-29 11:00")}, {"loaded_at": at("2026-07-01")}],
     )
-    assert rows(audits.feed_freshness(spark, folder), "source_name", "hours_since_load", "status") == [
+    by_load_time = feed_freshness(spark, folder).where("clock = 'loaded_at'")
+    assert rows(by_load_time, "source_name", "hours_silent", "status") == [
+        ("billing_payments", None, "error"),
         ("card_transactions", 12.0, "pass"),
         ("chargebacks", None, "error"),
         ("payments", 13.0, "warn"),
