@@ -30,7 +30,12 @@ def cash_flow_outlook(
     sources, today = open_sources(spark, source), in_utc(as_of).date()
     days_ahead = F.date_diff("due_on", F.lit(today))
     week_start = F.date_add(F.lit(today), (F.greatest(days_ahead, F.lit(0)) / 7).cast("int") * 7)
-    due = open_documents(sources, today).where(days_ahead < 7 * weeks)
+    due = (
+        open_documents(sources, today)
+        .where(days_ahead < 7 * weeks)
+        .groupBy("org_id", week_start.alias("week_start"), "side", "currency_code")
+        .agg(F.count("*").alias("documents"), exact_sum("balance").alias("balance"))
+    )
 
     def due_on(side: str) -> Column:
         return sum_or_zero(F.when(F.col("side") == side, F.expr("balance * rate")))
@@ -39,11 +44,11 @@ def cash_flow_outlook(
     return (
         DailyRates(sources.read_table("fx_rates"))
         .added_to(due, F.lit(today))
-        .groupBy("org_id", week_start.alias("week_start"))
+        .groupBy("org_id", "week_start")
         .agg(
             due_on(RECEIVABLE).alias("incoming_usd"),
             due_on(PAYABLE).alias("outgoing_usd"),
-            F.count_if(F.isnull("rate")).alias("unconverted_count"),
+            F.sum(F.expr("if(rate IS NULL, documents, 0)")).alias("unconverted_count"),
         )
         .withColumn("running_net_usd", exact_sum_over(difference("incoming_usd", "outgoing_usd"), so_far))
     )
