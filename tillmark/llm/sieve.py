@@ -40,7 +40,7 @@ class Sieve:
     @property
     def schema(self) -> str:
         """The columns of packed rows."""
-        return ", ".join(["shard long", "repeated array<boolean>", *[f"{name} array<long>" for name in self.fields]])
+        return ", ".join(["shard int", "repeated array<boolean>", *[f"{name} array<long>" for name in self.fields]])
 
     def pack(self, records: Iterable[Records]) -> Batches:
         """Deal a task's records out to the shards.
@@ -55,7 +55,7 @@ class Sieve:
         """Records that need no sifting, as one row in the packed layout. Fields that they lack are null."""
         joined = _joined(records)
         lists = {name: pa.array([joined.get(name)], pa.list_(pa.int64())) for name in self.fields}
-        blank = {"shard": pa.nulls(1, pa.int64()), "repeated": pa.nulls(1, pa.list_(pa.bool_()))}
+        blank = {"shard": pa.nulls(1, pa.int32()), "repeated": pa.nulls(1, pa.list_(pa.bool_()))}
         return pa.record_batch(blank | lists)
 
     def repeated(self, packed: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ class Sieve:
         offsets = np.append(starts, len(keys)).astype(np.int32)
         columns = {"repeated": repeated, **{name: records[name] for name in self.fields}}
         lists = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in columns.items()}
-        return pa.record_batch({"shard": shard[order[starts]], **lists})
+        return pa.record_batch({"shard": shard[order[starts]].astype(np.int32), **lists})
 
     def _sifted(self, packed: DataFrame, keep_repeated: bool) -> DataFrame:
         def sift(shard: pa.Table) -> pa.Table:
@@ -83,7 +83,9 @@ class Sieve:
             repeated = records["repeated"].to_numpy() | _repeats(records["key"].to_numpy())[0]
             return records.select(self.fields).filter(repeated == keep_repeated)
 
-        return packed.groupBy("shard").applyInArrow(sift, ", ".join(f"{name} long" for name in self.fields))
+        # Hashing the few shard numbers would give some tasks several times their share.
+        dealt = packed.repartitionById(shuffle_width(packed), "shard")
+        return dealt.groupBy("shard").applyInArrow(sift, ", ".join(f"{name} long" for name in self.fields))
 
 
 def _joined(records: Sequence[Records]) -> Records:
