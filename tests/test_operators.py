@@ -13,11 +13,11 @@ from tests.helpers import executed_plan, keyed, rows
 from tillmark.operators.frames import literal_frame
 from tillmark.operators.graph import connected_components, nearest_origins, trace_roots
 from tillmark.operators.histories import with_history
-from tillmark.operators.intervals import precedence_timeline
+from tillmark.operators.intervals import precedence_timeline, with_what_applied
 from tillmark.operators.joins import attach, attach_salted, with_totals
 from tillmark.operators.markov import expected_visits
 from tillmark.operators.medians import counts_and_median
-from tillmark.operators.ordered import as_of_lookup, greatest, row_count, scan_in_order, total
+from tillmark.operators.ordered import greatest, row_count, scan_in_order, total
 from tillmark.operators.picks import drop_copies, latest_per_key, latest_version
 from tillmark.operators.series import earliest, fill_gaps
 from tillmark.session import spark_settings
@@ -89,15 +89,17 @@ def test_the_strongest_covering_period_applies_to_each_event(spark):
         periods.append((rng.choice([0, 0, rng.randint(1, 30)]), rng.choices([start, None], [20, 1])[0], end, id_))
     events = [(skewed_key(rng), rng.randint(-5, 520), id_) for id_ in range(1500)]
 
+    # Times are counted in days, and reach beyond the usual ones on both sides.
+    days = {name: F.date_add(F.lit(date(2025, 1, 1)), name).cast("timestamp_ntz") for name in ("start", "end", "time")}
     spells = literal_frame(spark, periods, "key int, start int, end int, id int")
-    timeline = precedence_timeline(spells, "key", "start", "end", F.struct("start", "id"))
-    found = as_of_lookup(
-        literal_frame(spark, events, "key int, time int, event int"),
-        timeline.selectExpr("key", "since", "claim.id AS winner"),
+    dated = spells.withColumns({name: days[name] for name in ("start", "end")})
+    timeline = precedence_timeline(dated, "key", "start", "end", F.struct("start", "id"))
+    found = with_what_applied(
+        literal_frame(spark, events, "key int, time int, event int").withColumn("time", days["time"]),
+        timeline.selectExpr("key", "since", "until", "claim.id AS winner"),
         "key",
         "time",
-        "event",
-        "winner",
+        (date(2025, 3, 1), date(2025, 9, 15)),
     )
 
     def winner(key, time):
@@ -105,7 +107,7 @@ def test_the_strongest_covering_period_applies_to_each_event(spark):
         covering = [(start, id_) for _, start, end, id_ in own if start <= time and (end is None or end > time)]
         return max(covering, default=(None, None))[1]
 
-    assert keyed(found, "event", "winner") == {event: winner(key, time) for key, time, event in events}
+    assert rows(found, "event", "winner") == [(event, winner(key, time)) for key, time, event in events]
 
 
 def test_fill_gaps_keeps_null_keys(spark):

@@ -1,11 +1,14 @@
-"""Flatten overlapping periods into a timeline of which one applies."""
+"""Flatten overlapping periods into a timeline of which one applies, and look events up in it."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import period_start
+from tillmark.functions.dates import month_starts, period_start
+from tillmark.operators.frames import union_all
 from tillmark.operators.joins import attach
-from tillmark.operators.ordered import least, row_count, scan_in_order
+from tillmark.operators.ordered import row_count, scan_in_order
 from tillmark.storage.workspace import materialize
 
 
@@ -13,8 +16,8 @@ def precedence_timeline(periods: DataFrame, key: str, start: str, end: str, clai
     """For each key and each instant at which a period starts or ends, the greatest claim from then on.
 
     A period runs from `start` up to but excluding `end`, or forever if that is null. `claim` must be
-    unique within a key. The result has the columns `key`, `since` and `claim`; the claim is null
-    while no period applies.
+    unique within a key. The result has the columns `key`, `since`, `until` (the next such instant, or null)
+    and `claim`, and no row while no period applies.
 
     Comparing every period with every instant would be quadratic for a key with many periods. So the
     instants are numbered, each period is cut into a few aligned blocks of 1, 2, 4, ... instants, and
@@ -29,34 +32,42 @@ def precedence_timeline(periods: DataFrame, key: str, start: str, end: str, clai
     strongest = _aligned_blocks(spans).groupBy(key, "level", "block").agg(F.max("claim").alias("claim"))
 
     # Of several edges at one instant, the last shows the state after all of them.
-    instants = numbered.where(F.col("since").isNotNull()).groupBy(key, "since")
-    lookups = (
-        instants.agg(F.max("position").alias("position"))
-        .withColumn("level", _levels_up_to("position"))
-        .withColumn("block", F.expr("shiftright(position, level)"))
-    )
-    return (
-        attach(lookups, strongest, [key, "level", "block"], "left")
+    instants = (
+        numbered.where(F.col("since").isNotNull())
         .groupBy(key, "since")
-        .agg(F.max("claim").alias("claim"))
+        .agg(F.max("position").alias("position"), (F.min("position") - 1).alias("follows"))
     )
+    lookups = instants.withColumn("level", _levels_up_to("position"))
+    located = lookups.withColumn("block", F.expr("shiftright(position, level)"))
+    claims = attach(located, strongest, [key, "level", "block"]).select(key, "position", "since", "claim")
+    ends = instants.selectExpr(key, "follows AS position", "since AS until")
+    together = union_all([claims, ends]).groupBy(key, "position")
+    timeline = together.agg(*[F.max(name).alias(name) for name in ("since", "until", "claim")])
+    return timeline.where("claim IS NOT NULL").drop("position")
 
 
-def with_last_change(events: DataFrame, timeline: DataFrame, key: str, time: str) -> DataFrame:
-    """Add `unchanged_since`: the last `since` of the event's key up to its time, or else the start of its month.
+def with_what_applied(
+    events: DataFrame, timeline: DataFrame, key: str, time: str, usual_times: tuple[date, date]
+) -> DataFrame:
+    """Add to each event the other columns of the timeline's row that covers its time; nulls if none does.
 
-    `timeline` has one row per key and `since`. An event meets only the changes of its own key and month.
+    The timeline is cut into months, so an event meets only the few rows of its own key and month. All that
+    lies outside `usual_times` shares the first or the last month, so a stray date multiplies no rows.
     """
-    spans = scan_in_order(timeline.select(key, "since"), [key], [F.desc("since")], {"until": least(F.col("since"))})
-    month, at = period_start(time, "month"), F.col(time)
+    first, last = map(F.lit, usual_times)
+
+    def month_of(moment: Column | str) -> Column:
+        return period_start(F.greatest(F.least(period_start(moment, "day"), last), first), "month")
+
+    months = F.explode(month_starts(month_of("since"), month_of("until")))
+    pieces = timeline.withColumnRenamed(key, "_key").withColumn("_month", months)
     # Null-safe keys give the join shuffles of its own, which lets adaptive execution split a hot key.
     matches = [
-        F.col(key).eqNullSafe(F.col("_changed")),
-        month.eqNullSafe(period_start("since", "month")),
-        (at >= F.col("since")) & (F.isnull("until") | (at < F.col("until"))),
+        F.col(key).eqNullSafe(F.col("_key")),
+        month_of(time).eqNullSafe(F.col("_month")),
+        (F.col(time) >= F.col("since")) & (F.isnull("until") | (F.col(time) < F.col("until"))),
     ]
-    joined = events.join(spans.withColumnRenamed(key, "_changed"), matches, "left")
-    return joined.select(*events.columns, F.coalesce("since", month.cast("timestamp_ntz")).alias("unchanged_since"))
+    return events.join(pieces, matches, "left").drop("_key", "_month", "since", "until")
 
 
 def _aligned_blocks(spans: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running totals, ranks, previous rows and as-of lookups over groups of any size.
+"""Running totals, ranks and previous rows over groups of any size.
 
 A window sends each group to one task. Here the rows are sorted across the cluster into slices of
 similar size, each slice is scanned by itself, and a group that crosses slices receives one small
@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillmark.operators.frames import union_all
 from tillmark.operators.joins import attach
 from tillmark.storage.workspace import materialize
 
@@ -92,23 +91,6 @@ def scan_in_order(
     )
 
 
-def as_of_lookup(events: DataFrame, timeline: DataFrame, key: str, time: str, event_id: str, value: str) -> DataFrame:
-    """Add to each event the `value` that its key had at its time, or null if it had none yet.
-
-    `timeline` has the columns `key`, `since` and `value`, with one row per key and `since`. The two
-    inputs are merged in time order rather than joined, so the work is that of one sort.
-    """
-    changes = timeline.select(key, F.col("since").alias(time), F.struct("since", value).alias("_change"))
-    merged = scan_in_order(
-        union_all([events, changes]),
-        [key],
-        # A change has no event id, so it sorts ahead of the events of the same instant.
-        [time, F.asc_nulls_first(event_id)],
-        before={"_in_force": greatest(F.col("_change"))},
-    )
-    return merged.where(F.col("_change").isNull()).select(*events.columns, f"_in_force.{value}")
-
-
 def groups_at_slice_ends(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of each slice's first and last group. No other group can reach into another slice."""
     if not keys:

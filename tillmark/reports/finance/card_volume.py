@@ -1,5 +1,7 @@
 """Card volume by processor, season and plan."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,11 +12,10 @@ from tillmark.functions.amounts import exact_sum, exact_sum_over, ratio, sum_or_
 from tillmark.functions.dates import month_number, period_start
 from tillmark.marts.dimensions import industry_attributes, org_links, plan_attributes
 from tillmark.marts.tables import read_mart
-from tillmark.operators.intervals import precedence_timeline, with_last_change
-from tillmark.operators.ordered import as_of_lookup
+from tillmark.operators.intervals import precedence_timeline, with_what_applied
 from tillmark.operators.series import earliest, fill_gaps, latest, trailing_days
 from tillmark.sources.reader import Source
-from tillmark.storage.workspace import checkpoint, materialize
+from tillmark.storage.workspace import checkpoint
 from tillmark.warehouse import Warehouse
 
 BASIS_POINTS = 10_000
@@ -164,28 +165,18 @@ def card_volume_by_plan_at_sale(spark: SparkSession, source: Source) -> DataFram
         end="canceled_at",
         claim=F.struct("started_at", "subscription_id", "plan_id"),
     )
-    plans_over_time = materialize(claims.select("org_id", "since", "claim.plan_id"))
-
-    # The sales of a month between two changes have one plan, so they are added up before it is looked up.
+    plans = claims.select("org_id", "since", "until", "claim.plan_id")
+    tiers = plans.join(plan_attributes(warehouse["plans"]), "plan_id")
     sales = facts.approved_sales(warehouse, "org_id", "created_at", "amount_usd", "platform_fee_amount")
-    stretches = (
-        with_last_change(sales.where("created_at IS NOT NULL"), plans_over_time, "org_id", "created_at")
-        .groupBy("org_id", "unchanged_since", period_start("unchanged_since", "month").alias("txn_month"))
-        .agg(
-            F.count("*").alias("sales"),
-            exact_sum("amount_usd").alias("volume"),
-            exact_sum("platform_fee_amount").alias("fees"),
-        )
-    )
+    usual_times = warehouse.settings.calendar[0], date.today()
     return (
-        as_of_lookup(stretches, plans_over_time, "org_id", "unchanged_since", "txn_month", "plan_id")
-        .join(plan_attributes(warehouse["plans"]), "plan_id", "left")
-        .groupBy("txn_month", "plan_tier")
+        with_what_applied(sales.where("created_at IS NOT NULL"), tiers, "org_id", "created_at", usual_times)
+        .groupBy(period_start("created_at", "month").alias("txn_month"), "plan_tier")
         .agg(
-            F.sum("sales").alias("sale_count"),
+            F.count("*").alias("sale_count"),
             F.count_distinct("org_id").alias("merchant_count"),
-            sum_or_zero("volume").alias("volume_usd"),
-            sum_or_zero("fees").alias("fee_usd"),
+            sum_or_zero("amount_usd").alias("volume_usd"),
+            sum_or_zero("platform_fee_amount").alias("fee_usd"),
         )
     )
 
