@@ -1,3 +1,4 @@
+import time
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -201,3 +202,14 @@ def test_scratch_tables_end_with_their_block_and_kept_ones_outlast_it(spark):
         assert folder.exists()
     assert not folder.exists()
     assert rows(result) == [(0,), (1,), (2,)]
+
+
+def test_a_stage_that_an_empty_join_makes_needless_ends_with_its_step(spark, as_if_large):
+    lengthy = spark.range(10**10, numPartitions=1).where("xxhash64(id) = 0")
+    nothing = spark.range(5, numPartitions=1).where("xxhash64(id) = 0")
+    with Scratch() as scratch:
+        assert scratch.store(nothing.join(lengthy, "id")).isEmpty()
+    deadline = time.monotonic() + 10
+    while spark.sparkContext.statusTracker().getActiveJobsIds():
+        assert time.monotonic() < deadline
+        time.sleep(0.05)

@@ -4,6 +4,8 @@ Whatever is kept there survives the loss of any executor.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.session import spark_settings
 from tillmark.storage.journal import Folder
 
-# Nothing reads a step's shuffles once its table is written, so they need not wait for a garbage collection.
-_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Nothing reads a step's shuffles once its table is written, so they need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.interruptOnCancel": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,13 +74,13 @@ class Scratch:
     def store(self, df: DataFrame) -> DataFrame:
         """Materialize a step until it is released or the block ends."""
         path = new_folder(df.sparkSession, "scratch")
-        with spark_settings(df.sparkSession, _STEP_SETTINGS):
+        with _as_one_step(df.sparkSession):
             self._tables[path] = _write_and_reread(df, path)
         return self._tables[path]
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Materialize a result, which outlasts the block."""
-        with spark_settings(df.sparkSession, _STEP_SETTINGS):
+        with _as_one_step(df.sparkSession):
             return materialize(df)
 
     def release(self, *tables: DataFrame) -> None:
@@ -86,6 +91,23 @@ class Scratch:
                 del self._tables[path]
 
 
+@contextmanager
+def _as_one_step(spark: SparkSession) -> Iterator[None]:
+    """Leave behind neither the shuffle files of a write nor any of its jobs.
+
+    Adaptive execution abandons a running stage when the other side of its join turns out empty. The
+    tasks of that stage would then wait for minutes for a shuffle that is gone.
+    """
+    context, tag = spark.sparkContext, f"tillmark-step-{uuid.uuid4().hex}"
+    context.addJobTag(tag)
+    try:
+        with spark_settings(spark, _STEP_SETTINGS):
+            yield
+    finally:
+        context.removeJobTag(tag)
+        context.cancelJobsWithTag(tag)
+
+
 def _write_and_reread(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
