@@ -69,14 +69,16 @@ def group_similar_documents(
         candidates = corpus.texts_of(canopies.select("doc_id").distinct())
         sets = scratch.store(candidates.select("doc_id", encode(text_bytes()).alias("shingles")))
         labels = connected_components(_links(_dealt_twice(canopies), sets, scheme))
+        grouped = _labelled(members, "leader", labels, "component_id")
 
-        crowded = scratch.store(_labelled(canopies.where("blocks > 1"), "doc_id", labels, "label"))
-        prospects = _prospects(crowded, sets, scheme, sieve)
-        late_links = _links(_remaining_tiles(scratch.store(prospects), block_sets), sets, scheme)
-        between = _labelled(_labelled(late_links, "node", labels, "node"), "root", labels, "root")
-        mergers = connected_components(between.select("node", "root"))
+        if not canopies.where("blocks > 1").isEmpty():
+            crowded = scratch.store(_labelled(canopies.where("blocks > 1"), "doc_id", labels, "label"))
+            prospects = scratch.store(_prospects(crowded, sets, scheme, sieve))
+            late_links = _links(_remaining_tiles(prospects, block_sets), sets, scheme)
+            between = _labelled(_labelled(late_links, "node", labels, "node"), "root", labels, "root")
+            mergers = connected_components(between.select("node", "root"))
+            grouped = _labelled(grouped, "component_id", mergers, "component_id")
 
-        grouped = _labelled(_labelled(members, "leader", labels, "label"), "label", mergers, "component_id")
         notes = scratch.keep(grouped.select("doc_id", "n_shingles", "component_id"))
         return corpus.annotate(notes, lambda note: note.dropFields("doc_id"))
 
