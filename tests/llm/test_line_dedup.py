@@ -82,3 +82,9 @@ def test_the_work_follows_the_number_of_lines_that_fill_in_one_template(spark):
         return moved.shuffled
 
     assert shuffled_rows(8000) < 5 * shuffled_rows(2000)
+
+
+def test_lines_that_differ_in_a_counter_are_settled_without_meeting_every_block(spark):
+    docs, kept = documents(spark, [f"entry {number:04d} of the log of this machine" for number in range(10_000)]), []
+    moved = rows_moved(spark, lambda: kept.extend(rows(remove_repeated_lines(docs).where("text <> ''"), "doc_id")))
+    assert kept == [(0,)] and moved.shuffled < 50 * 10_000

@@ -6,13 +6,13 @@ indexed under its segments and its length, and probes that index with the few su
 be a surviving segment of a line of about its length.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.llm.corpus import Corpus, let, text_or_empty
 from tillmark.llm.edit_distance import PAIRS_PER_EDIT, pair_parities, within_edits
 from tillmark.llm.exact_dedup import hash_128
-from tillmark.operators.frames import shuffle_width
+from tillmark.operators.frames import shuffle_width, union_all
 from tillmark.operators.joins import with_totals
 from tillmark.storage.workspace import Scratch
 
@@ -21,6 +21,9 @@ _PLACE = ["doc_id", "line_no"]
 # With fewer lines under a segment, verifying them costs less than sketching them.
 _SKETCH_FROM = 8
 
+# A line of a crowd tries the earliest of so many lines on either side of it.
+_NEIGHBOURS = (2, 8, 32)
+
 
 def remove_repeated_lines(
     docs: DataFrame, max_edits: int = 2, min_chars: int = 32, block_lines: int = 256
@@ -36,9 +39,9 @@ def remove_repeated_lines(
     document, and rows without an id lose nothing. An empty table stays empty, and columns with
     the names of results are replaced.
 
-    Copies of a line collapse before the first shuffle. A segment with more than `block_lines` different
-    lines is split by a second exact key. What is crowded even then is dealt into blocks of that size, which
-    meet in separate tasks; no pair is ever written out.
+    Copies of a line collapse before the first shuffle. Under a segment with more than `block_lines`
+    different lines, each first tries its neighbours in sorted order, and the segment is split by a second exact
+    key. What is crowded even then meets in blocks of that size, in separate tasks. No pair is ever written out.
     """
     if min_chars < _band_width(max_edits) + max_edits:
         raise ValueError(f"lines of {min_chars} characters are too short to be cut for {max_edits} edits")
@@ -48,8 +51,10 @@ def remove_repeated_lines(
         contested = scratch.store(_contested(firsts.select(*_PLACE, F.inline("segments"))))
         entries = scratch.store(_with_lines(contested, corpus))
         is_crowded = F.col("crowd") > block_lines
-        split = _split_by_alphabet(entries.where(is_crowded), max_edits, scratch)
-        near = _near_repeats(entries.where(~is_crowded).unionByName(split), max_edits, block_lines)
+        settled = scratch.store(_near_their_neighbours(entries.where(is_crowded), max_edits, scratch))
+        crowded = entries.where(is_crowded).join(settled.withColumn("settled", F.lit(True)), _PLACE, "left")
+        keys = union_all([entries.where(~is_crowded), _split_by_alphabet(crowded, max_edits, scratch)])
+        near = settled.union(_near_repeats(keys, max_edits, block_lines))
         flagged = firsts.select(*_PLACE, F.lit(False).alias("near")).union(near.withColumn("near", F.lit(True)))
         notes = flagged.groupBy("doc_id").agg(
             F.collect_list(F.when(~F.col("near"), F.col("line_no"))).alias("first"),
@@ -107,10 +112,10 @@ def _segments(line: Column, length: Column, max_edits: int) -> Column:
     return F.flatten(F.transform(bands, keys_in))
 
 
-def _contested(keys: DataFrame) -> DataFrame:
+def _contested(keys: DataFrame, **totals: Column) -> DataFrame:
     """The keys under which a probe meets an indexed line, with the `crowd` of lines under each."""
-    met = with_totals(keys, ["segment"], _PLACE, "crowd > 1 AND listed", crowd=F.count("*"), listed=F.max("indexed"))
-    return met.drop("listed")
+    totals |= {"crowd": F.count("*"), "listed": F.max("indexed")}
+    return with_totals(keys, ["segment"], _PLACE, "crowd > 1 AND listed", **totals).drop("listed")
 
 
 def _with_lines(contested: DataFrame, corpus: Corpus) -> DataFrame:
@@ -122,6 +127,19 @@ def _with_lines(contested: DataFrame, corpus: Corpus) -> DataFrame:
     return entries.withColumns({"length": F.length("line"), "sketch": sketch})
 
 
+def _near_their_neighbours(crowded: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
+    """The places of lines that match an earlier one close by in sorted order, and so need not probe.
+
+    That settles nearly all lines that differ only in a counter or a date, at a few comparisons each.
+    """
+    lines = crowded.select(*_PLACE, "line").distinct().repartitionByRange("line")
+    sliced = scratch.store(lines.withColumn("slice", F.spark_partition_id()))
+    in_order, line = Window.partitionBy("slice").orderBy("line"), F.col("line")
+    earliest = [F.min(F.struct(*_PLACE, line)).over(in_order.rowsBetween(-reach, reach)) for reach in _NEIGHBOURS]
+    tried = sliced.withColumn("others", F.array_except(F.array(*earliest)["line"], F.array(line)))
+    return tried.where(F.exists("others", lambda other: within_edits(other, line, max_edits))).select(*_PLACE)
+
+
 def _split_by_alphabet(crowded: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
     """Part the lines of a template, which share a segment, wherever it is that they differ.
 
@@ -137,16 +155,21 @@ def _split_by_alphabet(crowded: DataFrame, max_edits: int, scratch: Scratch) ->
         return F.transform(F.lit(list(range(classes))), key)
 
     finer = let(F.transform(F.split("line", ""), lambda char: F.ascii(char)), keys)
-    return scratch.store(_contested(scratch.store(crowded.drop("crowd").withColumn("segment", F.explode(finer)))))
+    split = scratch.store(crowded.drop("crowd").withColumn("segment", F.explode(finer)))
+    return scratch.store(_contested(split, unsettled=F.count_if(F.isnull("settled"))).where("unsettled > 0"))
 
 
 def _near_repeats(entries: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
     """The places of the lines that lie within `max_edits` of an earlier one, each at least once."""
-    blocks = F.ceil(F.col("crowd") / block_lines)
-    own, every = F.pmod(F.xxhash64(*_PLACE), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    cell = ["segment", "probe_block", "index_block"]
-    probes = entries.select("*", own.alias("probe_block"), every.alias("index_block"))
-    index = entries.where("indexed").select("*", every.alias("probe_block"), own.alias("index_block"))
+
+    def dealt(side: DataFrame, own: str, every: str) -> DataFrame:
+        placed = side.withColumn(own, F.pmod(F.xxhash64(*_PLACE), blocks[own]))
+        return placed.withColumn(every, F.explode(F.sequence(F.lit(0), blocks[every] - 1)))
+
+    lines = {"probe_block": F.coalesce("unsettled", "crowd"), "index_block": F.col("crowd")}
+    blocks, cell = {name: F.ceil(count / block_lines) for name, count in lines.items()}, ["segment", *lines]
+    probes = dealt(entries.where("settled IS NULL"), "probe_block", "index_block")
+    index = dealt(entries.where("indexed"), "index_block", "probe_block")
     # The work lies in the comparisons and not in the bytes, so the tasks must not be merged by size.
     later, earlier = (side.repartition(shuffle_width(entries), *cell) for side in (probes, index))
 
